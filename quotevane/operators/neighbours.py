@@ -1,0 +1,139 @@
+"""The train periods in which volatility across stocks looked most like a test period's.
+
+A period is a vector with one volatility per stock. Its *level* is its projection on the typical
+period, which is the direction in which periods differ most, as a wild market lifts all stocks.
+Two periods are at least as far apart as their levels. So the train periods are sorted by level
+and cut into equal blocks; a test period first searches the block at its own level, and then
+only the blocks that are nearer in level than the worst neighbour it found there. The result is
+exact, and a task never holds more than one block and as many test periods.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from quotevane.functions.numeric import root_sum_squares
+from quotevane.functions.records import as_rows, record
+from quotevane.operators import tiles
+from quotevane.operators.groups import WHOLE_TABLE
+from quotevane.operators.joins import lookup, union_all, union_tagged
+from quotevane.operators.ordered import LookBack, look_back, total_before
+from quotevane.runtime import checkpoint
+from quotevane.schemas import PERIOD, STOCK
+
+_VECTOR = ["time_id", "stocks", "deviations"]
+_TILE = ["batch", "block"]
+
+
+def similar_periods(
+    train_volatilities: DataFrame,
+    test_volatilities: DataFrame,
+    count: int = 5,
+    block_periods: int = 512,
+) -> DataFrame:
+    """The ``count`` nearest train periods of each test period, by Euclidean distance.
+
+    Only stocks with a train volatility count, and one that a period lacks stands at its mean.
+    """
+    if block_periods < count:
+        raise ValueError("a block must hold at least as many periods as are asked for")
+    periods = _period_vectors(train_volatilities, test_volatilities, count)
+    placed = look_back(
+        periods,
+        WHOLE_TABLE,
+        ["level", "split", "time_id"],
+        n_train_below=_count_before("train"),
+        n_test_below=_count_before("test"),
+    )
+    n_blocks = max(1, _split(placed, "train").count() // block_periods)
+    # The last block takes the remainder, so that none is too small to fill a result.
+    block = F.least(F.floor(F.col("n_train_below") / block_periods), F.lit(n_blocks - 1))
+    batch = F.floor(F.col("n_test_below") / block_periods)
+    placed = checkpoint(placed.withColumns({"block": block, "batch": batch}))
+    candidates, queries = _split(placed, "train"), _split(placed, "test")
+
+    found = _search(queries, candidates, count)
+    if n_blocks > 1:
+        found = checkpoint(found)
+        further_visits = _blocks_within_reach(queries, candidates, found, block)
+        found = found.unionByName(_search(further_visits, candidates, count))
+
+    nearest_first = Window.partitionBy(*PERIOD).orderBy("distance", "neighbor_time_id")
+    return (
+        found.withColumn("neighbor_rank", F.row_number().over(nearest_first))
+        .where(F.col("neighbor_rank") <= count)
+        .select(*PERIOD, "neighbor_rank", "neighbor_time_id", "distance")
+    )
+
+
+def _split(periods: DataFrame, split: str) -> DataFrame:
+    return periods.where(F.col("split") == split)
+
+
+def _count_before(split: str) -> LookBack:
+    return total_before((F.col("split") == split).cast("long"))
+
+
+def _period_vectors(train: DataFrame, test: DataFrame, count: int) -> DataFrame:
+    """Each period's level, and its vector as the deviations of its stocks from their means."""
+    both = checkpoint(union_tagged("split", {"train": train, "test": test}))
+    means = _split(both, "train").groupBy(*STOCK).agg(F.avg("volatility").alias("typical"))
+    typical_length = means.agg(root_sum_squares("typical")).first()[0] or 1.0
+    deviation = F.col("volatility") - F.col("typical")
+    entry = F.when(deviation.isNotNull(), record(stock=F.col("stock_id"), deviation=deviation))
+    periods = (
+        lookup(both, means, STOCK)
+        .groupBy("split", *PERIOD)
+        .agg(
+            F.sort_array(F.collect_list(entry)).alias("entries"),
+            F.zeroifnull(F.sum(deviation * F.col("typical")) / typical_length).alias("level"),
+        )
+    )
+    # Of identical train periods, such as those of a closed market, only the first few can win.
+    twins = Window.partitionBy("entries").orderBy(*PERIOD)
+    contenders = _split(periods, "train").withColumn("turn", F.row_number().over(twins))
+    return union_all([contenders.where(F.col("turn") <= count), _split(periods, "test")]).select(
+        "split",
+        *PERIOD,
+        "level",
+        F.col("entries.stock").alias("stocks"),
+        F.col("entries.deviation").alias("deviations"),
+    )
+
+
+def _search(visits: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
+    """The nearest periods in each block that a test period visits."""
+    offered = candidates.select("block", *_VECTOR).join(visits.select(*_TILE).distinct(), "block")
+    # Both sides stem from one table, and a cogroup needs to tell their columns apart.
+    offered = offered.select(*(F.col(name).alias(name) for name in (*_TILE, *_VECTOR)))
+    return (
+        visits.select(*_TILE, *_VECTOR)
+        .groupBy(*_TILE)
+        .cogroup(offered.groupBy(*_TILE))
+        .applyInPandas(
+            lambda wanted, block: tiles.nearest_periods(wanted, block, count), tiles.NEIGHBOURS
+        )
+    )
+
+
+def _blocks_within_reach(
+    queries: DataFrame, candidates: DataFrame, found: DataFrame, block: Column
+) -> DataFrame:
+    """One row per test period and other block that could hold a nearer neighbour."""
+    reach = found.groupBy(*PERIOD).agg(F.max("distance").alias("reach"))
+    ends = queries.join(reach, PERIOD).select(
+        *PERIOD,
+        as_rows(record(end=end, level=F.col("level") + end * F.col("reach")) for end in (-1, 1)),
+    )
+    # Sorted in among the train periods, the two ends of a reach find their blocks by counting.
+    scale = union_all([ends, candidates.select("split", "level", F.lit(0).alias("end"))])
+    located = look_back(scale, WHOLE_TABLE, ["level", "end"], n_train_below=_count_before("train"))
+    ranges = (
+        located.where(F.col("end") != 0)
+        .groupBy(*PERIOD)
+        .agg(F.min(block).alias("first_block"), F.max(block).alias("last_block"))
+    )
+    return (
+        checkpoint(queries.join(ranges, PERIOD).withColumnRenamed("block", "own_block"))
+        .withColumn("block", F.explode(F.sequence("first_block", "last_block")))
+        .where(F.col("block") != F.col("own_block"))
+    )
