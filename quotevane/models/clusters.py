@@ -38,10 +38,11 @@ def cluster_stocks(
     several starts is kept.
     """
     profiles = stock_profiles(features)
-    if profiles.isEmpty():
-        members = profiles.withColumn("cluster", F.lit(0))
+    if profiles.select("profile").distinct().count() <= n_clusters:
+        members = profiles.withColumn("cluster", F.col("profile"))
     else:
-        members = _best_model(profiles, n_clusters, range(seed, seed + n_starts)).transform(profiles)
+        seeds = range(seed, seed + n_starts)
+        members = _best_model(profiles, n_clusters, seeds).transform(profiles)
 
     coordinates = [F.col("profile")[index] for index in range(len(FEATURES))]
     centres = members.groupBy("cluster").agg(

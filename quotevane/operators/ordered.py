@@ -128,8 +128,9 @@ def _in_slices(
     )
     # A group has at most one condensed row per shuffle partition, however large it is.
     seeds = _along(condensed, keys, [_SLICE], columns)
-    # Seeds have no place, and nulls sort first.
+    # Seeds have no place, and nulls sort first. Hashing the slices would pile some of them up.
     seeded = sliced.unionByName(seeds, allowMissingColumns=True)
+    seeded = seeded.repartitionById(max(1, sliced.rdd.getNumPartitions()), _SLICE)
     return (
         _along(seeded, [*keys, _SLICE], [_PLACE], columns)
         .where(F.col(_PLACE).isNotNull())

@@ -71,10 +71,10 @@ class StoredTable:
         """The rows of some commits, with the number of each row's commit in ``commit``."""
         if not commits:
             raise FileNotFoundError(f"no finished write in {self.path}")
-        schema = StructType.fromJson(commits[-1].schema)
+        schema = StructType.fromJson(commits[-1].schema).add(_COMMIT, "integer")
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         rows = reader.parquet(*(self._folder(commit.number) for commit in commits))
-        return rows.select(*schema.names, _COMMIT)
+        return rows.select(*schema.names)
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced and abandoned writes, which can be cleared out."""

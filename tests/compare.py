@@ -32,6 +32,16 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             assert left.equals(right), f"the values of {name} differ"
 
 
+def r2(targets: np.ndarray, predictions: np.ndarray) -> float:
+    """The coefficient of determination."""
+    return 1 - np.mean((targets - predictions) ** 2) / np.var(targets)
+
+
+def rmspe(targets: np.ndarray, predictions: np.ndarray) -> float:
+    """The root mean squared relative error over the non-zero targets."""
+    return np.sqrt(np.mean((1 - predictions[targets != 0] / targets[targets != 0]) ** 2))
+
+
 def _in_order(rows: DataFrame | pa.Table) -> pa.Table:
     """The rows sorted by their exact columns first, with a column per element of an array."""
     table = rows if isinstance(rows, pa.Table) else rows.toArrow()
