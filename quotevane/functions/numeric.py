@@ -29,6 +29,14 @@ def log_ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     return F.log(ratio(numerator, denominator))
 
 
+def rounded(value: ColumnOrName, places: int) -> Column:
+    """The value to so many decimal places, so that noise in its last bits breaks no ties.
+
+    ``F.round`` goes through decimal text for every row and is many times slower.
+    """
+    return F.rint(as_column(value) * 10.0**places) / 10.0**places
+
+
 def square(value: ColumnOrName) -> Column:
     """The value times itself."""
     column = as_column(value)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quotevane.operators.features import QUOTE_CHANGE_FEATURES, link_buckets, summarise_buckets
 from quotevane.operators.joins import keep_listed, lookup, union_all
 from quotevane.runtime import checkpoint
-from quotevane.schemas import BUCKET, FEATURES
+from quotevane.schemas import BEST_QUOTE, BUCKET, FEATURES, STOCK
 from quotevane.sources.stored import KeyedTable
 
 
@@ -42,10 +42,11 @@ class LiveFeatures:
             return
         summaries = checkpoint(summarise_buckets(snapshots, self._count_copies))
         touched = summaries if buckets is None else buckets
-        stored = keep_listed(self._table.read(), touched, "stock_id")
-        others = stored.join(touched, BUCKET, "left_anti").withColumn("before", _quote_changes())
-        linked = link_buckets(union_all([others, summaries]))
-        changed = linked.where(~F.col("before").eqNullSafe(_quote_changes())).drop("before")
+        others = self._table.read().join(touched, BUCKET, "left_anti")
+        nearby = _within_reach(others, touched).withColumn("before", _quote_changes())
+        linked = link_buckets(union_all([nearby, summaries.withColumn("may_change", F.lit(True))]))
+        is_changed = F.col("may_change") & ~F.col("before").eqNullSafe(_quote_changes())
+        changed = linked.where(is_changed).select(*others.columns)
         emptied = None if buckets is None else buckets.join(summaries, BUCKET, "left_anti")
         self._table.upsert(changed, removed_keys=emptied)
 
@@ -63,5 +64,30 @@ class LiveFeatures:
         self.update(checkpoint(late.unionByName(surviving.select(*late.columns))), buckets)
 
 
+def _within_reach(stored: DataFrame, touched: DataFrame) -> DataFrame:
+    """The stretch of each stock's buckets that the touched ones can inherit from or hand on to.
+
+    On either side it ends once every best quote column has had a value. ``may_change`` is false
+    for the buckets ahead of the first touched one. The rest of the table is scanned, not sorted.
+    """
+    period, first, last = F.col("time_id"), F.col("first_touched"), F.col("last_touched")
+    spans = touched.groupBy(*STOCK).agg(
+        F.min(period).alias("first_touched"), F.max(period).alias("last_touched")
+    )
+    candidates = lookup(stored, spans, STOCK, "inner")
+    has_value = [F.isnotnull(f"last_{name}") for name in BEST_QUOTE]
+    donors = (F.max(F.when(present & (period < first), period)) for present in has_value)
+    heirs = (F.min(F.when(present & (period > last), period)) for present in has_value)
+    reach = candidates.groupBy(*STOCK).agg(
+        F.least(F.min(first), *donors).alias("reach_from"),
+        F.greatest(F.max(last), *heirs).alias("reach_to"),
+    )
+    return (
+        lookup(candidates, reach, STOCK)
+        .where(period.between(F.col("reach_from"), F.col("reach_to")))
+        .select(*stored.columns, (period >= first).alias("may_change"))
+    )
+
+
 def _quote_changes() -> Column:
     return F.struct(*QUOTE_CHANGE_FEATURES)

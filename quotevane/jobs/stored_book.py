@@ -5,12 +5,15 @@ from collections import defaultdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotevane.operators.joins import id_in, union_all
+from quotevane.operators.joins import few_ids, id_in, union_all
 from quotevane.runtime import checkpoint
 from quotevane.schemas import STOCK
 from quotevane.sources.folders import arrange_by_stock
 from quotevane.sources.stored import StoredTable
 
+# A delivery that affects more stocks than this rewrites the book instead of listing them.
+_MAX_TRACKED_STOCKS = 100_000
+
 
 class StoredBook:
     """One row per ``seq``, in ``stock_id=N`` folders, each with its ``origin``.
@@ -46,11 +49,13 @@ class StoredBook:
         """Add the late snapshots, each in place of the stored one with its ``seq``, if any."""
         stored, late = self.read(), checkpoint(late.distinct())
         outdated = checkpoint(stored.select("seq", *STOCK, "origin").join(late, "seq", "left_semi"))
-        # One id per folder to rewrite, which is less than Spark holds to list those folders.
-        affected = union_all([late, outdated]).select(*STOCK).distinct().collect()
-        stocks = sorted(row.stock_id for row in affected)
-
         origin = F.when(F.col("origin") != "inserted", "replaced").otherwise("inserted")
         incoming = late.join(outdated.drop(*STOCK), "seq", "left").withColumn("origin", origin)
-        surviving = stored.where(id_in("stock_id", stocks)).join(outdated, "seq", "left_anti")
-        self._table.append(arrange_by_stock(surviving.unionByName(incoming)), stocks=stocks)
+        merged = stored.join(outdated, "seq", "left_anti").unionByName(incoming)
+
+        stocks = few_ids(union_all([late, outdated]), "stock_id", _MAX_TRACKED_STOCKS)
+        if stocks is None:
+            self._table.replace(arrange_by_stock(merged))
+        else:
+            affected = merged.where(id_in("stock_id", stocks))
+            self._table.append(arrange_by_stock(affected), stocks=stocks)

@@ -62,6 +62,7 @@ def _best_model(profiles: DataFrame, n_clusters: int, seeds: range) -> KMeansMod
             predictionCol="cluster",
             k=n_clusters,
             initSteps=_SEEDING_ROUNDS,
+            solver="row",
             tol=0.0,
             maxIter=_MAX_ITERATIONS,
             seed=seed,

@@ -121,5 +121,6 @@ def _spread_evenly(rows: DataFrame) -> DataFrame:
     if n_rows == 0:
         raise ValueError("there are no labelled rows to fit a model on")
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(math.ceil(n_rows / _MAX_TASK_ROWS), min(cores, math.ceil(n_rows / _MIN_TASK_ROWS)))
+    fewest, most = math.ceil(n_rows / _MAX_TASK_ROWS), math.ceil(n_rows / _MIN_TASK_ROWS)
+    n_tasks = max(fewest, min(cores, most))
     return checkpoint(rows.repartition(n_tasks, *rows.columns).sortWithinPartitions(*rows.columns))

@@ -1,15 +1,15 @@
 """Group statistics, exact medians and ranks that do not need a group to fit in one task."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotevane.functions.records import as_rows, record
-from quotevane.operators.groups import Groups, find_groups
+from quotevane.operators.groups import Groups
 from quotevane.operators.joins import lookup
-from quotevane.operators.ordered import look_back, number_rows, total_before
+from quotevane.operators.ordered import look_back, total_before
 from quotevane.runtime import checkpoint
 
 
@@ -25,90 +25,96 @@ Statistics = Mapping[str, Column | Median]
 
 def summarise(rows: DataFrame, groups: Groups, statistics: Statistics) -> DataFrame:
     """One row per group, with the named statistics."""
-
-    def in_one_task(part: DataFrame) -> DataFrame:
-        # A median's partial state is as large as its input, so the rows are shuffled as they are.
-        grouped = part.repartition(*groups.keys).groupBy(*groups.keys)
-        return grouped.agg(*(_built_in(value).alias(name) for name, value in statistics.items()))
-
-    return groups.route(rows, in_one_task, lambda part: _summarise_hot(part, groups, statistics))
+    return groups.route(
+        rows,
+        ordinary=lambda part: _summarise_by_sorting(part, groups.keys, statistics),
+        hot=lambda part: _summarise_by_counting(part, groups.keys, statistics),
+    )
 
 
 def attach(rows: DataFrame, groups: Groups, statistics: Statistics) -> DataFrame:
     """Put the statistics of each group on all its rows. Each must be a bare aggregate."""
-    window = Window.partitionBy(*groups.keys)
-    return groups.route(
-        rows,
-        ordinary=lambda part: part.withColumns(
-            {name: _built_in(value).over(window) for name, value in statistics.items()}
-        ),
-        hot=lambda part: lookup(part, _summarise_hot(part, groups, statistics), groups.keys),
-    )
 
+    def by_window(part: DataFrame) -> DataFrame:
+        window = Window.partitionBy(*groups.keys)
+        medians = {name: F.median(column) for name, column in _medians(statistics).items()}
+        aggregates = {**statistics, **medians}
+        return part.withColumns({name: value.over(window) for name, value in aggregates.items()})
+
+    def by_join(part: DataFrame) -> DataFrame:
+        part = checkpoint(part)
+        summary = _summarise_by_counting(part, groups.keys, statistics)
+        return lookup(part, summary, groups.keys).select(*part.columns, *statistics)
 
-def rank(
-    rows: DataFrame,
-    groups: Groups,
-    column: str,
-    name: str,
-    ties: Callable[[str], Column] = F.min,
-) -> DataFrame:
-    """Rank the rows of each group from 1, lowest value first.
+    return groups.route(rows, by_window, by_join)
 
-    Equal values share the aggregate ``ties`` of their positions. The column must not be null.
-    """
-    numbered = number_rows(rows, groups, [column], "_position")
-    equal_values = Groups([*groups.keys, column])
-    if groups.any_hot:
-        numbered = checkpoint(numbered)
-        equal_values = find_groups(numbered, equal_values.keys)
-    return attach(numbered, equal_values, {name: ties("_position")}).drop("_position")
 
+def rank(rows: DataFrame, groups: Groups, column: str, name: str) -> DataFrame:
+    """Rank the rows of each group from 1 by a non-null column; equal values share a rank."""
 
-def _built_in(statistic: Column | Median) -> Column:
-    return F.median(statistic.column) if isinstance(statistic, Median) else statistic
+    def by_window(part: DataFrame) -> DataFrame:
+        window = Window.partitionBy(*groups.keys).orderBy(column)
+        return part.withColumn(name, F.rank().over(window).cast("long"))
 
+    def by_counting(part: DataFrame) -> DataFrame:
+        value = [*groups.keys, column]
+        running = _count_values(part, groups.keys, column)
+        ranks = running.select(*value, (F.col("_below") + 1).alias(name))
+        return lookup(part, ranks, value).select(*part.columns, name)
 
-def _summarise_hot(rows: DataFrame, groups: Groups, statistics: Statistics) -> DataFrame:
-    medians = {
-        name: value.column for name, value in statistics.items() if isinstance(value, Median)
+    return groups.route(rows, by_window, by_counting)
+
+
+def _medians(statistics: Statistics) -> dict[str, Column]:
+    """The values that each median among the statistics is taken from."""
+    return {
+        name: F.col(value.column).cast("double")
+        for name, value in statistics.items()
+        if isinstance(value, Median)
     }
-    # In a first pass each median's place is held by the number of values it is taken from.
-    totals = rows.groupBy(*groups.keys).agg(
-        *(
-            (F.count(medians[name]) if name in medians else value).alias(name)
-            for name, value in statistics.items()
-        )
-    )
+
+
+def _aggregate(rows: DataFrame, keys: list[str], aggregates: Mapping[str, Column]) -> DataFrame:
+    return rows.groupBy(*keys).agg(*(value.alias(name) for name, value in aggregates.items()))
+
+
+def _summarise_by_sorting(rows: DataFrame, keys: list[str], statistics: Statistics) -> DataFrame:
+    """For groups known to be small. A sorted array is twice as fast as ``F.median``."""
+
+    def middle(values: str) -> Column:
+        n = F.size(values)
+        return (F.get(values, F.shiftright(n - 1, 1)) + F.get(values, F.shiftright(n, 1))) / 2
+
+    medians = _medians(statistics)
+    arrays = {name: F.sort_array(F.collect_list(values)) for name, values in medians.items()}
+    summary = _aggregate(rows, keys, {**statistics, **arrays})
+    return summary.withColumns({name: middle(name) for name in medians})
+
+
+def _summarise_by_counting(rows: DataFrame, keys: list[str], statistics: Statistics) -> DataFrame:
+    """For groups of any size. A median lies where a running count of the values passes half."""
+    medians = _medians(statistics)
     if not medians:
-        return totals
-    totals = checkpoint(totals)
-    middles = _select_medians(rows, groups.keys, medians, totals.select(*groups.keys, *medians))
-    summary = totals.drop(*medians).join(middles, groups.keys, "left")
-    return summary.select(*groups.keys, *statistics)
-
-
-def _select_medians(
-    rows: DataFrame, keys: list[str], medians: Mapping[str, str], counts: DataFrame
-) -> DataFrame:
-    """Find medians from a running count over each column's distinct values."""
-    values = as_rows(
-        record(_median=name, _value=F.col(column).cast("double"))
-        for name, column in medians.items()
-    )
-    frequencies = (
-        rows.select(*keys, values)
-        .dropna(subset=["_value"])
-        .groupBy(*keys, "_median", "_value")
-        .agg(F.count("*").alias("_equal"))
-    )
-    series = Groups([*keys, "_median"], all_hot=True)
-    running = look_back(frequencies, series, ["_value"], _below=total_before("_equal"))
+        return _aggregate(rows, keys, statistics)
+    counts = {name: F.count(values) for name, values in medians.items()}
+    totals = checkpoint(_aggregate(rows, keys, {**statistics, **counts}))
+
+    tagged = as_rows(record(_median=name, _value=values) for name, values in medians.items())
+    values = rows.select(*keys, tagged).dropna(subset=["_value"])
+    running = _count_values(values, [*keys, "_median"], "_value")
+    counted = lookup(running, totals.select(*keys, *counts), keys)
     below, through = F.col("_below"), F.col("_below") + F.col("_equal")
 
     def middle(name: str) -> Column:
         covers_half = F.col(name).between(2 * below, 2 * through)
         return F.avg(F.when((F.col("_median") == name) & covers_half, F.col("_value")))
 
-    counted = lookup(running, counts, keys)
-    return counted.groupBy(*keys).agg(*(middle(name).alias(name) for name in medians))
+    middles = _aggregate(counted, keys, {name: middle(name) for name in medians})
+    return totals.drop(*counts).join(middles, keys, "left").select(*keys, *statistics)
+
+
+def _count_values(rows: DataFrame, keys: list[str], column: str) -> DataFrame:
+    """Each distinct value of a group, with how many rows are ``_equal`` to it and ``_below`` it."""
+    frequencies = _aggregate(rows, [*keys, column], {"_equal": F.count("*")})
+    groups = Groups(keys, all_hot=True)
+    return look_back(frequencies, groups, [column], _below=total_before("_equal"))

@@ -9,7 +9,7 @@ from quotevane.functions.ticks import row_id
 from quotevane.operators.groups import find_groups
 from quotevane.operators.joins import lookup
 from quotevane.operators.returns import with_log_returns
-from quotevane.schemas import BUCKET, STOCK
+from quotevane.schemas import BUCKET, STOCK, TICK
 
 # The share of the level-mean price's volatility in the blend; the pooled price's has the rest.
 LEVEL_MEAN_WEIGHT = 0.6
@@ -22,12 +22,11 @@ def bucket_volatilities(book: DataFrame) -> DataFrame:
     level-mean price; each is null if the price has no return. ``matched_volatility`` is that of
     the pooled price over just the snapshots at which the level-mean price has a return.
     """
-    returns = with_log_returns(
-        book,
-        find_groups(book, BUCKET),
-        level_mean=quotes.level_mean_wap(),
-        pooled=quotes.pooled_wap(),
+    prices = book.select(
+        *TICK, quotes.level_mean_wap().alias("level_mean"), quotes.pooled_wap().alias("pooled")
     )
+    buckets = find_groups(book, BUCKET)
+    returns = with_log_returns(prices, buckets, level_mean="level_mean", pooled="pooled")
     matched = F.when(F.col("level_mean").isNotNull(), F.col("pooled"))
     return returns.groupBy(*BUCKET).agg(
         root_sum_squares("pooled").alias("volatility"),

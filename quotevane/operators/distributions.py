@@ -1,4 +1,4 @@
-"""How values are distributed: sketched quantiles and distinct counts, drift and correlations.
+"""How values are distributed: sketched quantiles, distinct counts and drift.
 
 Sketches have a fixed size and are merged before the shuffle, so a large stock costs no more
 than its share of the scan.
@@ -10,63 +10,59 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotevane.functions import quotes
+from quotevane.functions.numeric import rounded
 from quotevane.functions.records import as_rows, record
-from quotevane.operators.aggregates import rank
-from quotevane.operators.groups import find_groups
 from quotevane.operators.joins import union_tagged
 from quotevane.runtime import checkpoint
-from quotevane.schemas import BOOK_VALUES, BUCKET, FEATURES, PERIOD, STOCK
+from quotevane.schemas import BOOK_VALUES, FEATURES, PERIOD, STOCK
 
-# A quantile's rank is off by at most one part in this many.
-_QUANTILE_ACCURACY = 10_000
+# A percentile's rank is off by at most one part in this many.
+_PERCENTILE_ACCURACY = 2_500
 # With 2 ** 14 registers a distinct count has a standard error of 0.8%.
 _DISTINCT_SKETCH_BITS = 14
-# This many quantiles trace a distribution function to within half a step, or 0.00025.
-_GRID_STEPS = 2_000
-# Features are rounded before they are compared, so that noise in the last bits breaks no ties.
-_COMPARED_PLACES = 10
+# A grid of quantiles traces a distribution function to within half a step plus the rank error.
+_GRID_STEPS, _GRID_ACCURACY = 2_000, 10_000
 
 
-def _feature_values(features: DataFrame, *keep: str) -> DataFrame:
-    """One row per bucket and feature that has a ``value``."""
-    return features.unpivot(list(keep), FEATURES, "feature", "value").dropna(subset=["value"])
-
-
-def _quantiles(value: Column, shares: Sequence[float]) -> Column:
+def _quantiles(column: str, shares: Sequence[float], accuracy: int) -> Column:
     # A single literal is far quicker to plan than an array of thousands of them.
     wanted = F.split(F.lit(",".join(map(str, shares))), ",").cast("array<double>")
-    return F.percentile_approx(value, wanted, _QUANTILE_ACCURACY)
+    return F.percentile_approx(F.col(column).cast("double"), wanted, accuracy)
 
 
-def _percentile_rows(
-    values: DataFrame, keys: Sequence[str], percentiles: Sequence[int]
+def _percentiles(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], percentiles: Sequence[int]
 ) -> DataFrame:
-    sketched = values.groupBy(*keys).agg(
-        F.count("*").alias("n_values"),
-        _quantiles(F.col("value"), [percent / 100 for percent in percentiles]).alias("estimate"),
+    """One row per group, ``measure`` with any value, and percentile."""
+    shares = [percent / 100 for percent in percentiles]
+    sketches = (
+        record(
+            measure=name,
+            n_values=F.count(name),
+            estimate=_quantiles(name, shares, _PERCENTILE_ACCURACY),
+        )
+        for name in columns
     )
     return (
-        sketched.withColumn("percentile", F.lit(list(percentiles)))
-        .select(*keys, "n_values", F.inline(F.arrays_zip("percentile", "estimate")))
-        .select(*keys, "percentile", "n_values", "estimate")
+        rows.groupBy(*keys)
+        .agg(as_rows(sketches))
+        .withColumn("percentile", F.lit(list(percentiles)))
+        .select(*keys, "measure", "n_values", F.inline(F.arrays_zip("percentile", "estimate")))
+        .select(*keys, "measure", "percentile", "n_values", "estimate")
     )
 
 
 def feature_quantiles(features: DataFrame, percentiles: Sequence[int] = range(1, 100)) -> DataFrame:
     """Estimated percentiles of each feature over all buckets."""
-    return _percentile_rows(_feature_values(features), ["feature"], percentiles)
+    return _percentiles(features, [], FEATURES, percentiles).withColumnRenamed("measure", "feature")
 
 
 def liquidity_quantiles(
     book: DataFrame, percentiles: Sequence[int] = (1, 25, 50, 75, 99)
 ) -> DataFrame:
     """Estimated percentiles of the spread and the best sizes over each stock's history."""
-    values = (
-        book.withColumn("bas", quotes.bid_ask_spread())
-        .unpivot(STOCK, ["bas", "bid_size1", "ask_size1"], "measure", "value")
-        .dropna(subset=["value"])
-    )
-    return _percentile_rows(values, [*STOCK, "measure"], percentiles)
+    measured = book.withColumn("bas", quotes.bid_ask_spread())
+    return _percentiles(measured, STOCK, ["bas", "bid_size1", "ask_size1"], percentiles)
 
 
 def distinct_profile(book: DataFrame) -> DataFrame:
@@ -91,12 +87,13 @@ def feature_shift(train_features: DataFrame, test_features: DataFrame) -> DataFr
     grid = [(step + 0.5) / _GRID_STEPS for step in range(_GRID_STEPS)]
     both = union_tagged("split", {"train": train_features, "test": test_features})
     sides = checkpoint(
-        _feature_values(both, "split")
+        both.unpivot("split", FEATURES, "feature", "value")
+        .dropna(subset=["value"])
         .groupBy("feature", "split")
         .agg(
             F.count("*").alias("n"),
             F.avg("value").alias("mean"),
-            _quantiles(F.col("value"), grid).alias("grid"),
+            _quantiles("value", grid, _GRID_ACCURACY).alias("grid"),
         )
     )
     is_train = F.col("split") == "train"
@@ -106,7 +103,7 @@ def feature_shift(train_features: DataFrame, test_features: DataFrame) -> DataFr
         F.max(F.when(is_train, F.col("mean"))).alias("mean_train"),
         F.max(F.when(~is_train, F.col("mean"))).alias("mean_test"),
     )
-    up_to_here = Window.partitionBy("feature").orderBy(F.round("point", _COMPARED_PLACES))
+    up_to_here = Window.partitionBy("feature").orderBy(rounded("point", 10))
     gaps = (
         sides.select("feature", "split", F.explode("grid").alias("point"))
         .withColumn("lead", F.sum(F.when(is_train, 1).otherwise(-1)).over(up_to_here))
@@ -115,31 +112,5 @@ def feature_shift(train_features: DataFrame, test_features: DataFrame) -> DataFr
     )
     max_gap = F.when(F.col("n_train").isNotNull() & F.col("n_test").isNotNull(), F.col("gap"))
     report = totals.join(gaps, "feature").withColumn("max_gap", max_gap).drop("gap")
-    return _for_every_feature(report, counts=["n_train", "n_test"])
-
-
-def feature_correlations(features: DataFrame, targets: DataFrame) -> DataFrame:
-    """The Pearson and the exact Spearman correlation of each feature with the label."""
-    labelled = features.join(targets.dropna(subset=["target"]).dropDuplicates(BUCKET), BUCKET)
-    values = _feature_values(labelled, "target")
-    pairs = checkpoint(values.withColumn("value", F.round("value", _COMPARED_PLACES)))
-    by_feature = find_groups(pairs, ["feature"])
-    for column in ("value", "target"):
-        pairs = rank(pairs, by_feature, column, f"{column}_rank", ties=F.avg)
-    report = pairs.groupBy("feature").agg(
-        F.count("*").alias("n_pairs"),
-        _correlation("value", "target").alias("pearson"),
-        _correlation("value_rank", "target_rank").alias("spearman"),
-    )
-    return _for_every_feature(report, counts=["n_pairs"])
-
-
-def _correlation(left: str, right: str) -> Column:
-    """Like ``F.corr``, but null where that would divide by zero."""
-    return F.try_divide(F.covar_pop(left, right), F.stddev_pop(left) * F.stddev_pop(right))
-
-
-def _for_every_feature(report: DataFrame, counts: Sequence[str]) -> DataFrame:
-    """Add a row with zero counts for each feature that has no values at all."""
-    names = report.sparkSession.tvf.explode(F.lit(FEATURES)).toDF("feature")
-    return names.join(report, "feature", "left").fillna(0, list(counts))
+    every_feature = report.sparkSession.tvf.explode(F.lit(FEATURES)).toDF("feature")
+    return every_feature.join(report, "feature", "left").fillna(0, ["n_train", "n_test"])

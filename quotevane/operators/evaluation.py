@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotevane.functions.metrics import r2_score, relative_error, rmspe, round_metric
-from quotevane.functions.numeric import square
+from quotevane.functions.numeric import rounded, square
 from quotevane.functions.records import as_rows, record
 from quotevane.operators.baselines import blend
 from quotevane.operators.groups import WHOLE_TABLE
 from quotevane.operators.ordered import look_back, rows_before
+from quotevane.runtime import checkpoint
 from quotevane.schemas import BUCKET, PERIOD, STOCK
 
 # A volatility below this is rounding noise on a price that never moved.
@@ -88,7 +89,7 @@ def worst_forecasts(volatilities: DataFrame, targets: DataFrame, per_stock: int
     return (
         _pairs(volatilities, targets)
         .withColumn("relative_error", F.abs(relative_error("target", "volatility")))
-        .withColumn("rounded_error", F.round("relative_error", 9))
+        .withColumn("rounded_error", rounded("relative_error", 9))
         .withColumn("error_rank", F.row_number().over(worst_first))
         .where(F.col("error_rank") <= per_stock)
         .select(*BUCKET, "error_rank", "target", "volatility", "relative_error")
@@ -97,9 +98,9 @@ def worst_forecasts(volatilities: DataFrame, targets: DataFrame, per_stock: int
 
 def calibration(volatilities: DataFrame, targets: DataFrame) -> DataFrame:
     """Forecasts against labels in ten equal groups, from the calmest buckets to the wildest."""
-    pairs = _pairs(volatilities, targets).withColumn("level", F.round("volatility", 10))
+    pairs = checkpoint(_pairs(volatilities, targets).withColumn("level", rounded("volatility", 10)))
     ordered = look_back(pairs, WHOLE_TABLE, ["level", *BUCKET], calmer=rows_before())
-    decile = F.floor(F.try_divide(10 * F.col("calmer"), F.lit(ordered.count()))) + 1
+    decile = F.floor(F.try_divide(10 * F.col("calmer"), F.lit(pairs.count()))) + 1
     return ordered.groupBy(decile.cast("int").alias("decile")).agg(
         F.count("*").alias("n_pairs"),
         F.avg("volatility").alias("mean_volatility"),
@@ -123,7 +124,7 @@ def search_blend_weights(
     ]
 
     def standing(trial: Column) -> Column:
-        return record(error=F.round(trial["rmspe"], 9), percent=trial["weight_percent"])
+        return record(error=rounded(trial["rmspe"], 9), percent=trial["weight_percent"])
 
     best = F.array_min(F.transform("trials", standing))["percent"]
     return (

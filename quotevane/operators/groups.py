@@ -8,7 +8,7 @@ paths give the same result.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,6 +46,19 @@ class Groups:
             return ordinary(rows)
         return ordinary(self._match(rows, "left_anti")).unionByName(hot(self.hot_rows(rows)))
 
+    def separately(
+        self, rows: DataFrame, steps: Callable[[DataFrame, "Groups"], DataFrame]
+    ) -> DataFrame:
+        """Run several steps on the ordinary rows and on the hot ones, each with its own groups.
+
+        Splitting once spares every later step from splitting the union of the one before.
+        """
+        return self.route(
+            rows,
+            ordinary=lambda part: steps(part, Groups(self.keys)),
+            hot=lambda part: steps(part, replace(self, all_hot=True)),
+        )
+
     def _match(self, rows: DataFrame, how: str) -> DataFrame:
         return rows.join(F.broadcast(self.hot_keys), self.keys, how).select(*rows.columns)
 

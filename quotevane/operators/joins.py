@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 from quotevane.operators.groups import Groups, find_groups
 from quotevane.runtime import checkpoint, max_broadcast_rows
 
-_MAX_LISTED_IDS = 1_000
-
 
 def lookup(
     rows: DataFrame,
@@ -39,9 +37,9 @@ def lookup(
     )
 
 
-def few_ids(rows: DataFrame, column: str) -> list[int] | None:
+def few_ids(rows: DataFrame, column: str, limit: int = 1_000) -> list[int] | None:
     """The distinct ids in a column, or ``None`` if they are too many to put in a filter."""
-    limit = min(_MAX_LISTED_IDS, max_broadcast_rows(rows.sparkSession))
+    limit = min(limit, max_broadcast_rows(rows.sparkSession))
     found = rows.select(column).dropna().distinct().take(limit + 1)
     return sorted(row[0] for row in found) if len(found) <= limit else None
 

@@ -1,6 +1,6 @@
 """Parsing the raw lines of label files, where a bad line must not stop the good ones."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotevane.functions.numeric import finite
@@ -8,34 +8,20 @@ from quotevane.operators.joins import lookup
 from quotevane.schemas import TARGET_SCHEMA
 
 _BLANKS = " \t\r"
-_BYTE_ORDER_MARK = "\\A\ufeff"
-_ID = r"\A[0-9]{1,18}\z"
-# Possessive quantifiers keep matching linear on very long fields.
-_DECIMAL = r"\A[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
-_NO_LABEL = ("", "NaN")
+_BYTE_ORDER_MARK = "\ufeff"
+_ID = "[0-9]{1,18}"
+# Possessive quantifiers keep matching linear on very long lines.
+_DECIMAL = r"[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 
-def _field(text: Column, index: int) -> Column:
-    """A comma-separated field, less the blanks and one pair of quotes around it."""
-    bare = F.btrim(F.split_part(text, F.lit(","), F.lit(index + 1)), F.lit(_BLANKS))
-    return F.regexp_replace(bare, r'(?s)\A"(.*)"\z', "$1")
+def _fields(*patterns: str) -> str:
+    """A pattern for comma-separated fields, each with blanks and perhaps quotes around it."""
+    blanks = f"[{_BLANKS}]*+"
+    return ",".join(f'{blanks}(?:"(?:{field})"|{field}){blanks}' for field in patterns)
 
 
-def _with_fields(lines: DataFrame, text: Column) -> DataFrame:
-    """Add the three fields as text, under the label table's names; null unless there are three."""
-    names = TARGET_SCHEMA.names
-    complete = F.size(F.split(text, ",", len(names) + 1)) == len(names)
-    return lines.withColumns(
-        {name: F.when(complete, _field(text, index)) for index, name in enumerate(names)}
-    )
-
-
-def _files_with_header(lines: DataFrame) -> DataFrame:
-    first_lines = lines.where(F.col("line_no") == 1)
-    headers = _with_fields(first_lines, F.regexp_replace("line_text", _BYTE_ORDER_MARK, ""))
-    for name in TARGET_SCHEMA.names:
-        headers = headers.where(F.col(name) == name)
-    return headers.select("file_name", F.lit(True).alias("has_header")).distinct()
+_HEADER = rf"\A{_BYTE_ORDER_MARK}?{_fields(*TARGET_SCHEMA.names)}\z"
+_LABEL = rf"\A{_fields(_ID, _ID, f'{_DECIMAL}|NaN|')}\z"
 
 
 def parse_label_lines(lines: DataFrame) -> DataFrame:
@@ -45,26 +31,29 @@ def parse_label_lines(lines: DataFrame) -> DataFrame:
     columns in order, and ``malformed`` for a line that is not two ids and a finite decimal
     number. An empty or ``NaN`` label is null. First lines and blank lines give no row.
     """
-    is_data = (F.col("line_no") != 1) & (F.btrim("line_text", F.lit(_BLANKS)) != "")
-    data = lookup(lines.where(is_data), _files_with_header(lines), ["file_name"])
-    target = F.col("target")
-    number = finite(F.when(target.rlike(_DECIMAL), target.try_cast("double")))
-    well_formed = (
-        F.col("stock_id").rlike(_ID)
-        & F.col("time_id").rlike(_ID)
-        & (target.isin(*_NO_LABEL) | F.col("number").isNotNull())
-    )
-    status = F.when(F.isnull("has_header"), "bad_header").when(well_formed, "ok")
-    judged = (
-        _with_fields(data, F.col("line_text"))
-        .withColumn("number", number)
-        .withColumn("status", status.otherwise("malformed"))
+    text, is_first = F.col("line_text"), F.col("line_no") == 1
+    headed = lines.where(is_first & text.rlike(_HEADER)).select("file_name").distinct()
+    data = lines.where(~is_first & (F.btrim(text, F.lit(_BLANKS)) != ""))
+    data = lookup(data, headed.withColumn("has_header", F.lit(True)), ["file_name"])
+
+    # In a line of the right form, blanks and quotes stand only around the fields.
+    bare = F.when(text.rlike(_LABEL), F.translate(text, f'{_BLANKS}"', ""))
+    stock_id, time_id, label = (F.col("fields")[index] for index in range(3))
+    number = label.try_cast("double")
+    status = (
+        F.when(F.isnull("has_header"), "bad_header")
+        .when(F.isnull("fields") | (F.abs(number) == float("inf")), "malformed")
+        .otherwise("ok")
     )
     is_ok = F.col("status") == "ok"
-    return judged.select(
-        *lines.columns,
-        "status",
-        F.when(is_ok, F.col("stock_id").try_cast("long")).alias("stock_id"),
-        F.when(is_ok, F.col("time_id").try_cast("long")).alias("time_id"),
-        F.when(is_ok, F.col("number")).alias("target"),
+    return (
+        data.withColumn("fields", F.split(bare, ","))
+        .withColumn("status", status)
+        .select(
+            *lines.columns,
+            "status",
+            F.when(is_ok, stock_id.cast("long")).alias("stock_id"),
+            F.when(is_ok, time_id.cast("long")).alias("time_id"),
+            F.when(is_ok, finite(number)).alias("target"),
+        )
     )

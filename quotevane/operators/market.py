@@ -8,9 +8,10 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotevane.functions.numeric import rounded
 from quotevane.operators import tiles
 from quotevane.operators.aggregates import Median, attach, rank
-from quotevane.operators.groups import find_groups
+from quotevane.operators.groups import Groups, find_groups
 from quotevane.runtime import checkpoint
 from quotevane.schemas import BUCKET, PERIOD
 
@@ -22,14 +23,17 @@ _MIN_SPAN = 1e-12
 
 def market_volatility(volatilities: DataFrame) -> DataFrame:
     """Each bucket beside the mean and median of its period, and its rank from the wildest down."""
-    rows = checkpoint(volatilities.withColumn("calmness", -F.round("volatility", 10)))
-    periods = find_groups(rows, PERIOD)
+    rows = checkpoint(volatilities.withColumn("calmness", -rounded("volatility", 10)))
     market = {
         "n_stocks": F.count("*"),
         "market_mean": F.avg("volatility"),
         "market_median": Median("volatility"),
     }
-    ranked = rank(attach(rows, periods, market), periods, "calmness", "volatility_rank")
+
+    def compare(part: DataFrame, periods: Groups) -> DataFrame:
+        return attach(rank(part, periods, "calmness", "volatility_rank"), periods, market)
+
+    ranked = find_groups(rows, PERIOD).separately(rows, compare)
     return ranked.select(*BUCKET, "volatility", *market, F.col("volatility_rank").cast("int"))
 
 

@@ -1,6 +1,7 @@
 """What happens inside a bucket: trades against quotes, spreads over time, bars and sampling."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from quotevane.functions import quotes
 from quotevane.functions.numeric import realized_volatility, root_sum_squares
 from quotevane.functions.records import as_rows, record
 from quotevane.functions.ticks import is_first_copy, within_period
-from quotevane.operators.groups import find_groups
+from quotevane.operators.groups import Groups, find_groups
 from quotevane.operators.joins import union_all
 from quotevane.operators.ordered import last_known, look_back, previous, rows_before
 from quotevane.operators.returns import with_log_returns
@@ -56,26 +57,34 @@ def window_volatility(
             volatility=realized_volatility(log_return),
         )
 
-    returns = with_log_returns(book, find_groups(book, BUCKET), log_return=quotes.pooled_wap())
+    priced = book.select(*TICK, quotes.pooled_wap().alias("wap"))
+    returns = with_log_returns(priced, find_groups(book, BUCKET), log_return="wap")
     return returns.groupBy(*BUCKET).agg(as_rows(map(stretch, start_seconds)))
 
 
 def volatility_signature(
     book: DataFrame, intervals: Sequence[int] = (1, 5, 15, 30, 60, 120)
 ) -> DataFrame:
-    """Each stock's mean bucket volatility when prices are sampled once per interval.
+    """Each stock's mean bucket volatility when prices are sampled once per interval."""
+    priced = book.select(*TICK, F.log(quotes.pooled_wap()).alias("log_wap"))
+    volatilities = find_groups(book, BUCKET).separately(
+        priced.dropna(subset=["log_wap"]), partial(_sampled_volatilities, intervals=intervals)
+    )
+    return (
+        volatilities.dropna(subset=["volatility"])
+        .groupBy(*STOCK, "interval_seconds")
+        .agg(F.count("*").alias("n_buckets"), F.avg("volatility").alias("mean_volatility"))
+    )
+
+
+def _sampled_volatilities(
+    priced: DataFrame, buckets: Groups, intervals: Sequence[int]
+) -> DataFrame:
+    """Each bucket's volatility between the closing prices of its slots, for every interval.
 
     Walking a bucket backwards, a snapshot closes its slot when the one just seen lies in another
     slot. All intervals share that one walk, and squared changes do not mind the direction.
     """
-    buckets = find_groups(book, BUCKET)
-    priced = book.select(*TICK, F.log(quotes.pooled_wap()).alias("log_wap"))
-    walked = look_back(
-        priced.where(F.col("log_wap").isNotNull()),
-        buckets,
-        _latest_first(),
-        next_second=previous("seconds_in_bucket"),
-    )
 
     def close(interval: int) -> Column:
         slot = F.floor(F.col("seconds_in_bucket") / interval)
@@ -85,18 +94,14 @@ def volatility_signature(
         change = F.col(f"next_close_{interval}") - close(interval)
         return record(interval_seconds=interval, volatility=root_sum_squares(change))
 
+    walked = look_back(priced, buckets, _latest_first(), next_second=previous("seconds_in_bucket"))
     closes = look_back(
         walked.where(close(1).isNotNull()),
         buckets,
         _latest_first(),
         **{f"next_close_{interval}": last_known(close(interval)) for interval in intervals},
     )
-    volatilities = closes.groupBy(*BUCKET).agg(as_rows(map(sampled, intervals)))
-    return (
-        volatilities.dropna(subset=["volatility"])
-        .groupBy(*STOCK, "interval_seconds")
-        .agg(F.count("*").alias("n_buckets"), F.avg("volatility").alias("mean_volatility"))
-    )
+    return closes.groupBy(*BUCKET).agg(as_rows(map(sampled, intervals)))
 
 
 def time_weighted_spread(book: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from quotevane.functions.numeric import ColumnOrName, as_column
 from quotevane.operators.groups import Groups
 from quotevane.runtime import checkpoint
 
-_ORIGIN, _SLICE, _PLACE = "_origin", "_slice", "_place"
+_SLICE, _PLACE, _ONLY_GROUP = "_slice", "_place", "_only_group"
 
 
 @dataclass(frozen=True)
@@ -122,6 +122,9 @@ def _in_slices(
     order: Sequence[ColumnOrName],
     columns: Mapping[str, LookBack],
 ) -> DataFrame:
+    if not keys:
+        keyed = rows.withColumn(_ONLY_GROUP, F.lit(0))
+        return _in_slices(keyed, [_ONLY_GROUP], order, columns).drop(_ONLY_GROUP)
     sliced = _cut_into_slices(rows, [*keys, *order])
     condensed = sliced.groupBy(*keys, _SLICE).agg(
         *(column.reduce(F.col(name)).alias(name) for name, column in columns.items())
@@ -141,13 +144,14 @@ def _in_slices(
 def _cut_into_slices(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """Give each row a slice and a place, both of which rise along ``order``.
 
-    The partition a row came from breaks ties, so that a flood of copies is cut up as well, and
-    in the same way when a task is retried. The checkpoint fixes the cuts for all later readers.
+    A provisional place breaks ties, so that a flood of copies is cut up as well. It is given out
+    after a local sort, so a retried task sends the same rows to the same slices. The checkpoint
+    then fixes the cuts for all later readers.
     """
     return checkpoint(
-        rows.withColumn(_ORIGIN, F.spark_partition_id())
-        .repartitionByRange(*order, _ORIGIN)
+        rows.sortWithinPartitions(*order)
+        .withColumn(_PLACE, F.monotonically_increasing_id())
+        .repartitionByRange(*order, _PLACE)
         .sortWithinPartitions(*order)
-        .drop(_ORIGIN)
         .withColumns({_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()})
     )

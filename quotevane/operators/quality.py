@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quotevane.functions import quotes
 from quotevane.functions.numeric import root_sum_squares
 from quotevane.functions.ticks import is_first_copy, within_period
-from quotevane.operators.groups import find_groups
+from quotevane.operators.groups import Groups, find_groups
 from quotevane.operators.joins import lookup, union_tagged
 from quotevane.operators.ordered import highest_before, look_back, previous
 from quotevane.schemas import BOOK_VALUES, BUCKET, STOCK, TICK, TICK_ORDER, TRADE_VALUES
@@ -82,8 +82,12 @@ def audit_arrival_order(book: DataFrame) -> DataFrame:
 
     A snapshot is late if one of a later second arrived before it.
     """
-    buckets = find_groups(book, BUCKET)
     priced = book.select(*TICK, F.log(quotes.pooled_wap()).alias("log_wap"))
+    audited = find_groups(book, BUCKET).separately(priced, _compare_orders)
+    return audited.where(F.col("n_late") > 0)
+
+
+def _compare_orders(priced: DataFrame, buckets: Groups) -> DataFrame:
     in_time = look_back(priced, buckets, TICK_ORDER, earlier_log_wap=previous("log_wap"))
     as_arrived = look_back(
         in_time,
@@ -95,9 +99,8 @@ def audit_arrival_order(book: DataFrame) -> DataFrame:
     )
     is_late = F.col("latest_second") > F.col("seconds_in_bucket")
     log_wap = F.col("log_wap")
-    audited = as_arrived.groupBy(*BUCKET).agg(
+    return as_arrived.groupBy(*BUCKET).agg(
         F.count_if(is_late & is_first_copy()).alias("n_late"),
         root_sum_squares(log_wap - F.col("earlier_log_wap")).alias("volatility"),
         root_sum_squares(log_wap - F.col("previous_log_wap")).alias("arrival_volatility"),
     )
-    return audited.where(F.col("n_late") > 0)

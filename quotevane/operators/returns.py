@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotevane.functions import quotes
-from quotevane.functions.numeric import log_ratio, square
+from quotevane.functions.numeric import ColumnOrName, log_ratio, square
 from quotevane.operators.aggregates import Statistics, attach
 from quotevane.operators.groups import Groups, find_groups
 from quotevane.operators.joins import lookup
@@ -25,7 +25,7 @@ def snapshot_measures(book: DataFrame) -> DataFrame:
     )
 
 
-def with_log_returns(ticks: DataFrame, groups: Groups, **prices: Column) -> DataFrame:
+def with_log_returns(ticks: DataFrame, groups: Groups, **prices: ColumnOrName) -> DataFrame:
     """Add the log return of each named price from one tick of a group to the next.
 
     A return is null on a group's first tick and on both sides of a price that is missing or not
@@ -42,7 +42,7 @@ def snapshot_returns(book: DataFrame, buckets: Groups | None = None) -> DataFram
     """The snapshots that have a return within their bucket, with ``wap`` and ``log_return``."""
     buckets = buckets or find_groups(book, BUCKET)
     priced = book.withColumn("wap", quotes.pooled_wap())
-    returns = with_log_returns(priced, buckets, log_return=F.col("wap"))
+    returns = with_log_returns(priced, buckets, log_return="wap")
     return returns.where(F.col("log_return").isNotNull())
 
 
@@ -51,9 +51,10 @@ def returns_with_volatility(book: DataFrame, statistics: Statistics | None = Non
 
     Further ``statistics`` over a bucket's returned rows are attached in the same pass.
     """
-    buckets = find_groups(book, BUCKET)
     totals = {"realized_volatility": F.sum(square("log_return")), **(statistics or {})}
-    attached = attach(snapshot_returns(book, buckets), buckets, totals)
+    attached = find_groups(book, BUCKET).separately(
+        book, lambda part, buckets: attach(snapshot_returns(part, buckets), buckets, totals)
+    )
     return attached.withColumn("realized_volatility", F.sqrt("realized_volatility"))
 
 
@@ -63,15 +64,16 @@ def number_snapshots(book: DataFrame) -> DataFrame:
     Snapshots are sorted only within buckets. A running total over the bucket sizes says where
     each bucket starts in its stock.
     """
-    buckets = find_groups(book, BUCKET)
     sizes = checkpoint(book.groupBy(*BUCKET).count())
     starts = look_back(sizes, find_groups(sizes, STOCK), PERIOD, start=total_before("count"))
-    numbered = number_rows(book.select(*TICK), buckets, TICK_ORDER, "bucket_position")
-    return lookup(numbered, starts.drop("count"), BUCKET, groups=buckets).select(
-        *TICK,
-        (F.col("start") + F.col("bucket_position")).alias("stock_position"),
-        "bucket_position",
-    )
+
+    def number(part: DataFrame, buckets: Groups) -> DataFrame:
+        numbered = number_rows(part, buckets, TICK_ORDER, "bucket_position")
+        return lookup(numbered, starts.drop("count"), BUCKET, groups=buckets)
+
+    numbered = find_groups(book, BUCKET).separately(book.select(*TICK), number)
+    stock_position = F.col("start") + F.col("bucket_position")
+    return numbered.select(*TICK, stock_position.alias("stock_position"), "bucket_position")
 
 
 def quote_log_changes(book: DataFrame) -> DataFrame:
@@ -80,19 +82,18 @@ def quote_log_changes(book: DataFrame) -> DataFrame:
     A missing value repeats the last known one. That comes from the snapshot's own bucket if it
     can, and otherwise from the values that the bucket inherits from earlier buckets.
     """
-    buckets = find_groups(book, BUCKET)
-    in_bucket = look_back(
-        book.select(*TICK, *BEST_QUOTE),
-        buckets,
-        TICK_ORDER,
-        **{f"known_{name}": last_known(name) for name in BEST_QUOTE},
-    )
+    inherited = _inherited_quotes(book)
+
+    def link(part: DataFrame, buckets: Groups) -> DataFrame:
+        known = {f"known_{name}": last_known(name) for name in BEST_QUOTE}
+        in_bucket = look_back(part, buckets, TICK_ORDER, **known)
+        return lookup(in_bucket, inherited, BUCKET, groups=buckets)
 
     def change(name: str) -> Column:
         before = F.coalesce(f"known_{name}", f"inherited_{name}")
         return log_ratio(F.coalesce(name, before), before).alias(f"log_return_{name}")
 
-    linked = lookup(in_bucket, _inherited_quotes(book), BUCKET, groups=buckets)
+    linked = find_groups(book, BUCKET).separately(book.select(*TICK, *BEST_QUOTE), link)
     return linked.select(*TICK, *map(change, BEST_QUOTE))
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotevane.jobs.feature_tables import build_in_batches, reuse_or_build
 from quotevane.jobs.forecast import stored_scoring_table, stored_training_table
-from quotevane.operators import distributions, features
+from quotevane.operators import correlations, distributions, features
 from quotevane.operators.joins import union_tagged
 from quotevane.operators.splits import ordered_split
 from quotevane.runtime import map_concurrently, new_work_folder
@@ -82,7 +82,7 @@ def ordered_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely each feature follows the label, by value and by rank."""
     targets = Tables(spark, data_dir).targets()
-    return distributions.feature_correlations(book_features(spark, data_dir), targets)
+    return correlations.feature_correlations(book_features(spark, data_dir), targets)
 
 
 def feature_shift(spark: SparkSession, data_dir: str) -> DataFrame:

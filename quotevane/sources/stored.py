@@ -9,6 +9,7 @@ out old commits is left to the owner of the folder.
 import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +40,7 @@ class StoredTable:
         self.spark = spark
         self.path = path
         self._partition_by = list(partition_by)
-        self._finished: dict[int, Commit] = {}
+        self._finished: list[Commit] = []
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -83,20 +84,27 @@ class StoredTable:
         return [self._folder(number) for number in older if number not in used]
 
     def _write(self, rows: DataFrame, label: str | None, replaces_all: bool, notes: dict) -> Commit:
-        number = max(self._numbers(), default=-1) + 1
+        taken = [commit.number for commit in self._history()[-1:]] + self._later_numbers()
+        number = max(taken, default=-1) + 1
         rows.write.partitionBy(*self._partition_by).parquet(self._folder(number))
         commit = Commit(number, label, replaces_all, notes, rows.schema.jsonValue())
         files.publish_text(self.spark, self._marker(number), json.dumps(asdict(commit)))
-        self._finished[number] = commit
+        self._finished.append(commit)
         return commit
 
     def _history(self) -> list[Commit]:
-        numbers = self._numbers()
-        for number in numbers:
-            if number not in self._finished and files.exists(self.spark, self._marker(number)):
-                marker = files.read_text(self.spark, self._marker(number))
-                self._finished[number] = Commit(**json.loads(marker))
-        return [self._finished[number] for number in numbers if number in self._finished]
+        """All finished writes. Each marker is read once, as it never changes."""
+        for marker in map(self._marker, self._later_numbers()):
+            if files.exists(self.spark, marker):
+                self._finished.append(Commit(**json.loads(files.read_text(self.spark, marker))))
+        return self._finished
+
+    def _later_numbers(self) -> list[int]:
+        """The folders after the last known commit, which are found by counting on from it."""
+        if not self._finished:
+            return self._numbers()
+        following = count(self._finished[-1].number + 1)
+        return list(takewhile(lambda n: files.exists(self.spark, self._folder(n)), following))
 
     def _numbers(self) -> list[int]:
         names = (name.partition("=") for name in files.list_names(self.spark, self.path))

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from quotevane.sources import files
 
-_MAX_FILE_ROWS = 5_000_000
+_MAX_FILE_ROWS = 500_000
 
 
 @dataclass(frozen=True)

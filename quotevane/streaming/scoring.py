@@ -50,7 +50,8 @@ class ModelScoringStream(StreamJob):
             return
         features = keep_listed(self._features.read(), batch, "time_id")
         scored = predict(self.model, batch.join(features, BUCKET, "left"))
-        self._predictions.append(scored.select("row_id", F.col("prediction").alias("target")), label)
+        answers = scored.select("row_id", F.col("prediction").alias("target"))
+        self._predictions.append(answers, label)
 
     def read(self) -> DataFrame:
         return self._predictions.read()

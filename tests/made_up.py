@@ -88,7 +88,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "scoring_keys": [(s, t, f"{s}-{t}") for s in [*_STOCKS[:-1], 99] for t in _TEST_PERIODS],
         "target_lines": label_lines(
             {
-                "good.csv": ["﻿stock_id, time_id ,\"target\"\r", *_label_texts(chance, 40)],
+                "good.csv": ['\ufeffstock_id, time_id ,"target"\r', *_label_texts(chance, 40)],
                 "also_good.csv": ["stock_id,time_id,target", *_label_texts(chance, 10)],
                 "swapped.csv": ["time_id,stock_id,target", *_label_texts(chance, 5)],
                 "headless.csv": [None, *_label_texts(chance, 3)],

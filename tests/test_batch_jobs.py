@@ -51,7 +51,8 @@ def test_a_restart_builds_only_the_unfinished_batches(spark, odd_dir, tmp_path):
     (first_batch,) = StoredTable(spark, folder).commits()
 
     result = build_in_batches(tables.targets(), tables.book(), folder, n_batches=2)
-    assert_same_rows(result, book_features(tables.book()).join(tables.targets(), "stock_id", "semi"))
+    in_one_go = book_features(tables.book()).join(tables.targets(), "stock_id", "left_semi")
+    assert_same_rows(result, in_one_go)
     batches = StoredTable(spark, folder).commits()
     assert len(batches) == 3 and batches[0] == first_batch
 
@@ -61,7 +62,8 @@ def test_a_restart_builds_only_the_unfinished_batches(spark, odd_dir, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("job", "ticks"), [(quality.validate_book, Tables.book), (quality.validate_trades, Tables.trades)]
+    ("job", "ticks"),
+    [(quality.validate_book, Tables.book), (quality.validate_trades, Tables.trades)],
 )
 def test_every_tick_is_either_sound_or_quarantined(spark, odd_dir, tmp_path, job, ticks):
     job(spark, odd_dir, str(tmp_path))
@@ -71,15 +73,15 @@ def test_every_tick_is_either_sound_or_quarantined(spark, odd_dir, tmp_path, job
 
 
 @pytest.mark.parametrize(
-    ("job", "statement", "last_write"),
+    ("job", "statement", "stop_at"),
     [
         pytest.param(revisions.merge_late_snapshots, revisions_sql.MERGED_BOOK, 2, id="book"),
         pytest.param(revisions.refresh_features, revisions_sql.MERGED_BOOK_FEATURES, 2, id="nine"),
         pytest.param(revisions.merge_label_files, revisions_sql.MERGED_LABELS, 3, id="labels"),
     ],
 )
-def test_a_delivery_can_be_stopped_and_repeated(spark, odd_dir, tmp_path, job, statement, last_write):
-    with stopped_at_write(last_write):
+def test_a_delivery_can_be_stopped_and_repeated(spark, odd_dir, tmp_path, job, statement, stop_at):
+    with stopped_at_write(stop_at):
         job(spark, odd_dir, str(tmp_path))
     for _ in range(2):
         assert_same_rows(job(spark, odd_dir, str(tmp_path)), run_sql(statement, odd_dir))

@@ -133,7 +133,9 @@ def test_a_wild_label_does_not_leak_into_its_own_forecast(spark):
     assert forecast.prediction == pytest.approx(0.0015, abs=1e-15)
 
 
-@pytest.mark.parametrize(("n_rows", "share", "n_held"), [(11, 0.2, 3), (15, 0.2, 3), (100, 0.07, 7)])
+@pytest.mark.parametrize(
+    ("n_rows", "share", "n_held"), [(11, 0.2, 3), (15, 0.2, 3), (100, 0.07, 7)]
+)
 def test_the_holdout_is_rounded_up_exactly(spark, n_rows, share, n_held):
     split = ordered_split(spark.range(n_rows), share, order=["id"])
     held = sorted(row.id for row in split.where("split = 'holdout'").collect())

@@ -41,7 +41,7 @@ def test_correlations_use_exactly_the_shared_periods(spark, tile):
 
     shared = {pair: panel[list(pair)].dropna() for pair in combinations(panel.columns, 2)}
     shared = {pair: rows for pair, rows in shared.items() if len(rows) >= 3}
-    assert sorted(row[:3] for row in result) == [(*pair, len(rows)) for pair, rows in shared.items()]
+    assert sorted(row[:3] for row in result) == [(*pair, len(shared[pair])) for pair in shared]
     for row in result:
         expected = None if 3 in row[:2] else shared[row[:2]].corr().iat[0, 1]
         assert row.correlation == pytest.approx(expected, abs=1e-10)
@@ -50,13 +50,11 @@ def test_correlations_use_exactly_the_shared_periods(spark, tile):
 def assert_true_neighbours(result, train, test):
     means = train.mean().dropna()
     train, test = (side.reindex(columns=means.index).fillna(means) for side in (train, test))
-    expected = [
-        (period, rank, neighbour, pytest.approx(distance, abs=1e-12))
-        for period, vector in test.iterrows()
-        for rank, (neighbour, distance) in enumerate(
-            ((train - vector) ** 2).sum(axis=1).pow(0.5).sort_values(kind="stable").head(5).items(), 1
-        )
-    ]
+    expected = []
+    for period, vector in test.iterrows():
+        distances = ((train - vector) ** 2).sum(axis=1).pow(0.5).sort_values(kind="stable")
+        for rank, (neighbour, distance) in enumerate(distances.head(5).items(), start=1):
+            expected.append((period, rank, neighbour, pytest.approx(distance, abs=1e-12)))
     assert sorted(map(tuple, result.collect())) == expected
 
 
@@ -130,7 +128,8 @@ def test_every_stock_lies_nearest_to_its_own_centre(spark, odd_dir):
     centres = profiles.groupby(result["cluster_id"]).mean()
     distances = np.linalg.norm(profiles.to_numpy()[:, None] - centres.to_numpy(), axis=2)
     assert len(centres) == 5
-    assert all(cluster == min(stocks) for cluster, stocks in result.groupby("cluster_id").groups.items())
+    for cluster_id, members in result.groupby("cluster_id"):
+        assert cluster_id == members.index.min()
     np.testing.assert_allclose(result["distance"], distances.min(axis=1), atol=1e-9)
 
 

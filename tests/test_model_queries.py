@@ -93,12 +93,11 @@ def test_the_submission_follows_current_volatility(result_of, medium_dir):
 
 
 def test_the_stream_and_the_explanations_agree_with_the_submission(result_of):
-    submission, streamed, explained = (
-        result_of(query).set_index("row_id").sort_index()
-        for query in (models.train_and_score, streams.stream_model_scoring, models.explain_forecasts)
-    )
+    queries = models.train_and_score, streams.stream_model_scoring, models.explain_forecasts
+    submission, streamed, explained = (result_of(query).sort_values("row_id") for query in queries)
+    parts = explained.filter(regex="base_value|contribution_")
     np.testing.assert_allclose(streamed["target"], submission["target"])
-    np.testing.assert_allclose(explained.drop(columns="prediction").sum(axis=1), submission["target"])
+    np.testing.assert_allclose(parts.sum(axis=1), submission["target"])
 
 
 def test_importances_are_shares(result_of):

@@ -11,7 +11,7 @@ from tests.compare import r2, rmspe
 from tests.made_up import table
 
 SMALL = Boosting(trees=6, depth=3, learning_rate=0.3, min_leaf_rows=5)
-COLUMNS = ", ".join(["stock_id long, time_id long, target double", *(f"{f} double" for f in FEATURES)])
+COLUMNS = "stock_id long, time_id long, " + ", ".join(f"{c} double" for c in ["target", *FEATURES])
 
 
 @pytest.fixture(scope="module")
@@ -56,7 +56,8 @@ def test_scores_match_the_predictions(model, holdout):
     targets, predictions = outcomes(model, holdout.held_out)
     (score,) = validation.score_models({"small": model}, holdout).collect()
     assert score[:3] == ("small", 403, 101)
-    assert score[3:] == pytest.approx((r2(targets, predictions), rmspe(targets, predictions)), abs=1e-6)
+    assert score.r2 == pytest.approx(r2(targets, predictions), abs=1e-6)
+    assert score.rmspe == pytest.approx(rmspe(targets, predictions), abs=1e-6)
     assert score.r2 > 0.6
     assert validation.predict_buckets(model, holdout.held_out).count() == 99
 
@@ -118,7 +119,8 @@ def test_contributions_add_up_to_the_prediction(model, holdout):
     contributions = result[[f"contribution_{name}" for name in FEATURES]]
     assert len(result) == 101
     np.testing.assert_allclose(result["base_value"], result["base_value"][0], rtol=1e-12)
-    np.testing.assert_allclose(result["base_value"] + contributions.sum(axis=1), result["prediction"])
+    totals = result["base_value"] + contributions.sum(axis=1)
+    np.testing.assert_allclose(totals, result["prediction"])
     assert result["contribution_log_return1"].corr(result["log_return1"]) > 0.9
     assert (contributions.iloc[:, -1] == 0).all()
 
@@ -128,7 +130,8 @@ def test_the_curve_falls_and_ends_at_the_whole_models_error(model, holdout):
     targets, predictions = outcomes(model, holdout.held_out)
     assert list(curve["n_trees"]) == [1, 2, 3, 4, 5, 6]
     assert curve["train_rmse"].is_monotonic_decreasing
-    assert curve["holdout_rmse"].iloc[-1] == pytest.approx(np.mean((targets - predictions) ** 2) ** 0.5)
+    final_error = np.sqrt(np.mean((targets - predictions) ** 2))
+    assert curve["holdout_rmse"].iloc[-1] == pytest.approx(final_error)
     assert list(curve.index[curve["is_best"]]) == [curve["holdout_rmse"].idxmin()]
 
 

@@ -70,7 +70,7 @@ def test_loading_one_stock(spark, odd_dir, tmp_path):
 
 
 def test_any_row_id_survives_a_round_trip(spark, tmp_path):
-    names = ["0-5", " padded ", 'a,"b"', "back\\slash", "two\nlines", "", "é", "#1"]
+    names = ["0-5", " padded ", 'a,"b"', "back\\slash", "two\nlines", "", "\u00e9", "#1"]
     keys = table(spark, SCORING_KEY_SCHEMA, [(0, n, name) for n, name in enumerate(names)])
     write_csv(keys, str(tmp_path / "keys"))
     assert_same_rows(read_csv(spark, str(tmp_path / "keys"), SCORING_KEY_SCHEMA), keys)
@@ -105,9 +105,9 @@ SOUND_LINES = {
     f"1,2,0.5{'0' * 35_000}": (1, 2, 0.5),
 }
 MALFORMED_LINES = [
-    *("1,2", "1,2,3,", "1;2;3", ",2,3", "-1,2,3", "1.0,2,3", f"{'9' * 19},0,0", "١,2,3"),
+    *("1,2", "1,2,3,", "1;2;3", ",2,3", "-1,2,3", "1.0,2,3", f"{'9' * 19},0,0", "\u0661,2,3"),
     *("1,2,nan", "1,2,inf", "1,2,1e999", "1,2,.", "1,2,1e", "1,2,0x1p3", "1,2,1d", '1,2,"'),
-    *('1,2," 3"', '1,2,""3""', "1,2,3 ", "1\n,2,3", "﻿1,2,3", " "),
+    *('1,2," 3"', '1,2,""3""', "1,2,3\u2028", "1\n,2,3", "\ufeff1,2,3", "\u00a0"),
     *("stock_id,time_id,target", f"1,2,{'1' * 35_000}x"),
 ]
 
@@ -123,7 +123,7 @@ def test_each_line_is_judged_on_its_own(spark):
 
 def test_a_file_needs_exactly_the_right_header(spark):
     statuses = {
-        '﻿ "stock_id",time_id,target\r': "ok",
+        '\ufeff "stock_id",time_id,target\r': "ok",
         "time_id,stock_id,target": "bad_header",
         "Stock_ID,time_id,target": "bad_header",
         "stock_id,time_id,target,": "bad_header",
