@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotevane.functions.records import as_rows, record
-from quotevane.operators.groups import Groups
+from quotevane.operators.groups import Groups, large_groups
 from quotevane.operators.joins import lookup
 from quotevane.operators.ordered import look_back, total_before
 from quotevane.runtime import checkpoint
@@ -116,5 +116,5 @@ def _summarise_by_counting(rows: DataFrame, keys: list[str], statistics: Statist
 def _count_values(rows: DataFrame, keys: list[str], column: str) -> DataFrame:
     """Each distinct value of a group, with how many rows are ``_equal`` to it and ``_below`` it."""
     frequencies = _aggregate(rows, [*keys, column], {"_equal": F.count("*")})
-    groups = Groups(keys, all_hot=True)
+    groups = large_groups(keys, distinct=True)
     return look_back(frequencies, groups, [column], _below=total_before("_equal"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quotevane.functions.numeric import rounded, square
 from quotevane.functions.records import as_rows, record
-from quotevane.operators.groups import WHOLE_TABLE, Groups
+from quotevane.operators.groups import large_groups, whole_table
 from quotevane.operators.joins import lookup
 from quotevane.operators.ordered import look_back, total_before
 from quotevane.runtime import checkpoint
@@ -35,7 +35,7 @@ def _rank_correlations(pairs: DataFrame, n_pairs: Mapping[str, int]) -> DataFram
     """
     labels = pairs.groupBy("target").agg(*(F.count(name).alias(name) for name in n_pairs))
     below = {f"below_{name}": total_before(name) for name in n_pairs}
-    label_ranks = look_back(labels, WHOLE_TABLE, ["target"], **below).select(
+    label_ranks = look_back(labels, whole_table(distinct=True), ["target"], **below).select(
         "target",
         *(
             _centred_rank(f"below_{name}", name, F.lit(n)).alias(f"label_rank_{name}")
@@ -57,7 +57,7 @@ def _rank_correlations(pairs: DataFrame, n_pairs: Mapping[str, int]) -> DataFram
             F.sum(square("label_rank")).alias("label_scatter"),
         )
     )
-    by_feature = Groups(["feature"], all_hot=True)
+    by_feature = large_groups(["feature"], distinct=True)
     ranked = look_back(values, by_feature, ["value"], below=total_before("equal"))
     value_rank = _centred_rank("below", "equal", F.col("n"))
     scale = F.sqrt(F.sum(F.col("equal") * square(value_rank)) * F.sum("label_scatter"))

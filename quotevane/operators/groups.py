@@ -23,16 +23,13 @@ class Groups:
     """A table's grouping columns, and which of its groups are hot.
 
     It stays valid for whatever is derived from the table row by row, filters included.
+    ``distinct`` promises that the table has no copies, which saves hot groups a shuffle.
     """
 
     keys: list[str]
     hot_keys: DataFrame | None = None
     all_hot: bool = False
-
-    @property
-    def any_hot(self) -> bool:
-        """Whether some group needs more than one task."""
-        return self.all_hot or self.hot_keys is not None
+    distinct: bool = False
 
     def hot_rows(self, rows: DataFrame) -> DataFrame:
         """The rows that belong to a group listed in ``hot_keys``."""
@@ -63,10 +60,17 @@ class Groups:
         return rows.join(F.broadcast(self.hot_keys), self.keys, how).select(*rows.columns)
 
 
-WHOLE_TABLE = Groups([], all_hot=True)
+def large_groups(keys: Sequence[str], distinct: bool = False) -> Groups:
+    """Groups that are taken to be hot without counting them."""
+    return Groups(list(keys), all_hot=True, distinct=distinct)
+
+
+def whole_table(distinct: bool = False) -> Groups:
+    """All rows as one group."""
+    return large_groups([], distinct)
 
 
-def find_groups(rows: DataFrame, keys: Sequence[str]) -> Groups:
+def find_groups(rows: DataFrame, keys: Sequence[str], distinct: bool = False) -> Groups:
     """Count the groups of ``rows`` and note the hot ones.
 
     This runs a job, so ``rows`` should be cheap to read: stored or checkpointed. When there are
@@ -79,5 +83,5 @@ def find_groups(rows: DataFrame, keys: Sequence[str]) -> Groups:
     if not found:
         return Groups(keys)
     if len(found) > limit:
-        return Groups(keys, all_hot=True)
-    return Groups(keys, hot_keys=small_table(spark, found, hot.schema))
+        return large_groups(keys, distinct)
+    return Groups(keys, hot_keys=small_table(spark, found, hot.schema), distinct=distinct)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quotevane.functions.numeric import root_sum_squares
 from quotevane.functions.records import as_rows, record
 from quotevane.operators import tiles
-from quotevane.operators.groups import WHOLE_TABLE
+from quotevane.operators.groups import whole_table
 from quotevane.operators.joins import lookup, union_all, union_tagged
 from quotevane.operators.ordered import LookBack, look_back, total_before
 from quotevane.runtime import checkpoint
@@ -39,7 +39,7 @@ def similar_periods(
     periods = _period_vectors(train_volatilities, test_volatilities, count)
     placed = look_back(
         periods,
-        WHOLE_TABLE,
+        whole_table(distinct=True),
         ["level", "split", "time_id"],
         n_train_below=_count_before("train"),
         n_test_below=_count_before("test"),
@@ -125,8 +125,12 @@ def _blocks_within_reach(
         as_rows(record(end=end, level=F.col("level") + end * F.col("reach")) for end in (-1, 1)),
     )
     # Sorted in among the train periods, the two ends of a reach find their blocks by counting.
-    scale = union_all([ends, candidates.select("split", "level", F.lit(0).alias("end"))])
-    located = look_back(scale, WHOLE_TABLE, ["level", "end"], n_train_below=_count_before("train"))
+    located = look_back(
+        union_all([ends, candidates.select(*PERIOD, "split", "level", F.lit(0).alias("end"))]),
+        whole_table(distinct=True),
+        ["level", "end", "time_id"],
+        n_train_below=_count_before("train"),
+    )
     ranges = (
         located.where(F.col("end") != 0)
         .groupBy(*PERIOD)

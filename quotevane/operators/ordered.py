@@ -4,15 +4,19 @@ An ordinary group takes a plain window. A hot group is cut into consecutive slic
 partitioning. Each slice is reduced to one row, a window over those few rows works out what every
 slice inherits from the ones before it, and that inheritance is put in front of the slice as a
 seed row. The same plain window then runs over each slice on its own.
+
+No cut can fall between identical rows, so a hot group's copies are folded into one row first and
+unfolded at the end.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quotevane.functions.numeric import ColumnOrName, as_column
+from quotevane.operators.copies import fold_copies, unfold_copies
 from quotevane.operators.groups import Groups
 from quotevane.runtime import checkpoint
 
@@ -21,54 +25,64 @@ _SLICE, _PLACE, _ONLY_GROUP = "_slice", "_place", "_only_group"
 
 @dataclass(frozen=True)
 class LookBack:
-    """Something a row learns from the rows before it.
+    """Something that a row learns from the ``value`` of the rows before it.
 
-    ``over`` works it out along a window. ``reduce`` is the aggregate that condenses a slice into
-    the one value which can stand in for all its rows.
+    ``over(value, window)`` works it out along a window. ``reduce(value)`` is the aggregate that
+    condenses a slice into one value which can stand in for all its rows. ``extend(learnt, value,
+    n)`` is what has been learnt after ``n`` more rows with the same value.
     """
 
     value: Column
     over: Callable[[Column, WindowSpec], Column]
     reduce: Callable[[Column], Column]
+    extend: Callable[[Column, Column, Column], Column]
+
+
+Order = Sequence[ColumnOrName]
+LookBacks = Mapping[str, LookBack]
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def previous(value: ColumnOrName) -> LookBack:
+def previous(column: ColumnOrName) -> LookBack:
     """The value in the row just before, null or not."""
     return LookBack(
-        as_column(value),
-        over=lambda column, window: F.lag(column).over(window),
-        reduce=lambda column: F.max_by(column, _PLACE),
+        as_column(column),
+        over=lambda value, window: F.lag(value).over(window),
+        reduce=lambda value: F.max_by(value, _PLACE),
+        extend=lambda learnt, value, n: value,
     )
 
 
-def last_known(value: ColumnOrName) -> LookBack:
+def last_known(column: ColumnOrName) -> LookBack:
     """The latest non-null value among the earlier rows."""
     return LookBack(
-        as_column(value),
-        over=lambda column, window: F.last(column, ignorenulls=True).over(_earlier(window)),
-        reduce=lambda column: F.max_by(column, F.when(column.isNotNull(), F.col(_PLACE))),
+        as_column(column),
+        over=lambda value, window: F.last(value, ignorenulls=True).over(_earlier(window)),
+        reduce=lambda value: F.max_by(value, F.when(value.isNotNull(), F.col(_PLACE))),
+        extend=lambda learnt, value, n: F.coalesce(value, learnt),
     )
 
 
-def highest_before(value: ColumnOrName) -> LookBack:
+def highest_before(column: ColumnOrName) -> LookBack:
     """The highest value among the earlier rows."""
     return LookBack(
-        as_column(value),
-        over=lambda column, window: F.max(column).over(_earlier(window)),
+        as_column(column),
+        over=lambda value, window: F.max(value).over(_earlier(window)),
         reduce=F.max,
+        extend=lambda learnt, value, n: F.greatest(value, learnt),
     )
 
 
-def total_before(value: ColumnOrName) -> LookBack:
+def total_before(column: ColumnOrName) -> LookBack:
     """The sum of the value over the earlier rows; 0 without any."""
     return LookBack(
-        as_column(value),
-        over=lambda column, window: F.coalesce(F.sum(column).over(_earlier(window)), F.lit(0)),
+        as_column(column),
+        over=lambda value, window: F.coalesce(F.sum(value).over(_earlier(window)), F.lit(0)),
         reduce=F.sum,
+        extend=lambda learnt, value, n: F.zeroifnull(learnt) + n * F.zeroifnull(value),
     )
 
 
@@ -77,38 +91,30 @@ def rows_before() -> LookBack:
     return total_before(F.lit(1))
 
 
-def look_back(
-    rows: DataFrame, groups: Groups, order: Sequence[ColumnOrName], **columns: LookBack
-) -> DataFrame:
+def look_back(rows: DataFrame, groups: Groups, order: Order, **columns: LookBack) -> DataFrame:
     """Add columns that depend on the earlier rows of each row's group.
 
-    Rows that tie in ``order`` come in no particular order, which does no harm to copies.
+    Only identical rows may tie in ``order``.
     """
+    spread_out = _in_slices if groups.distinct else _folded_in_slices
     return groups.route(
         rows,
         ordinary=lambda part: _along(_with_values(part, columns), groups.keys, order, columns),
-        hot=lambda part: _in_slices(_with_values(part, columns), groups.keys, order, columns),
+        hot=lambda part: spread_out(part, groups.keys, order, columns),
     )
 
 
-def number_rows(
-    rows: DataFrame, groups: Groups, order: Sequence[ColumnOrName], name: str
-) -> DataFrame:
+def number_rows(rows: DataFrame, groups: Groups, order: Order, name: str) -> DataFrame:
     """Number the rows of each group from 1, in a 64-bit column."""
     counted = look_back(rows, groups, order, **{name: rows_before()})
     return counted.withColumn(name, F.col(name) + 1)
 
 
-def _with_values(rows: DataFrame, columns: Mapping[str, LookBack]) -> DataFrame:
+def _with_values(rows: DataFrame, columns: LookBacks) -> DataFrame:
     return rows.withColumns({name: column.value for name, column in columns.items()})
 
 
-def _along(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[ColumnOrName],
-    columns: Mapping[str, LookBack],
-) -> DataFrame:
+def _along(rows: DataFrame, keys: Sequence[str], order: Order, columns: LookBacks) -> DataFrame:
     """Replace each row's own values by what it learns from the rows before it."""
     window = Window.partitionBy(*keys).orderBy(*order)
     return rows.withColumns(
@@ -116,16 +122,37 @@ def _along(
     )
 
 
-def _in_slices(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[ColumnOrName],
-    columns: Mapping[str, LookBack],
+def _folded_in_slices(
+    rows: DataFrame, keys: Sequence[str], order: Order, columns: LookBacks
 ) -> DataFrame:
+    copies, copy = F.col("copies"), F.col("copy")
+    for_first_copy = {
+        f"_first_{name}": replace(column, value=column.extend(F.lit(None), column.value, copies))
+        for name, column in columns.items()
+    }
+
+    def for_each_copy(name: str, column: LookBack) -> Column:
+        learnt = F.col(f"_first_{name}")
+        return F.when(copy == 0, learnt).otherwise(column.extend(learnt, column.value, copy))
+
+    return (
+        unfold_copies(_in_slices(fold_copies(rows), keys, order, for_first_copy))
+        .withColumns({name: for_each_copy(name, column) for name, column in columns.items()})
+        .drop("copy", *for_first_copy)
+    )
+
+
+def _in_slices(rows: DataFrame, keys: Sequence[str], order: Order, columns: LookBacks) -> DataFrame:
     if not keys:
         keyed = rows.withColumn(_ONLY_GROUP, F.lit(0))
         return _in_slices(keyed, [_ONLY_GROUP], order, columns).drop(_ONLY_GROUP)
-    sliced = _cut_into_slices(rows, [*keys, *order])
+    # The checkpoint fixes the cuts, and the places within them, for both readers below.
+    sliced = checkpoint(
+        _with_values(rows, columns)
+        .repartitionByRange(*keys, *order)
+        .sortWithinPartitions(*keys, *order)
+        .withColumns({_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()})
+    )
     condensed = sliced.groupBy(*keys, _SLICE).agg(
         *(column.reduce(F.col(name)).alias(name) for name, column in columns.items())
     )
@@ -139,19 +166,3 @@ def _in_slices(
         .where(F.col(_PLACE).isNotNull())
         .drop(_SLICE, _PLACE)
     )
-
-
-def _cut_into_slices(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
-    """Give each row a slice and a place, both of which rise along ``order``.
-
-    A provisional place breaks ties, so that a flood of copies is cut up as well. It is given out
-    after a local sort, so a retried task sends the same rows to the same slices. The checkpoint
-    then fixes the cuts for all later readers.
-    """
-    return checkpoint(
-        rows.sortWithinPartitions(*order)
-        .withColumn(_PLACE, F.monotonically_increasing_id())
-        .repartitionByRange(*order, _PLACE)
-        .sortWithinPartitions(*order)
-        .withColumns({_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()})
-    )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quotevane.functions import quotes
 from quotevane.functions.numeric import root_sum_squares
 from quotevane.functions.ticks import is_first_copy, within_period
+from quotevane.operators.copies import fold_copies
 from quotevane.operators.groups import Groups, find_groups
 from quotevane.operators.joins import lookup, union_tagged
 from quotevane.operators.ordered import highest_before, look_back, previous
@@ -25,10 +26,6 @@ def _common_faults(values: Sequence[str]) -> Column:
     )
 
 
-def _count_copies(ticks: DataFrame) -> DataFrame:
-    return ticks.groupBy(*ticks.columns).agg(F.count("*").alias("copies"))
-
-
 def check_book(book: DataFrame) -> DataFrame:
     """Each distinct snapshot with the ``reason`` it is faulty, if it is, and its ``copies``."""
     bid, ask = F.col("bid_price1"), F.col("ask_price1")
@@ -37,7 +34,7 @@ def check_book(book: DataFrame) -> DataFrame:
         .when(bid > ask, "crossed")
         .when((F.col("bid_price2") > bid) | (F.col("ask_price2") < ask), "level_order")
     )
-    return _count_copies(book).select(*book.columns, reason.alias("reason"), "copies")
+    return fold_copies(book).select(*book.columns, reason.alias("reason"), "copies")
 
 
 def check_trades(trades: DataFrame, book: DataFrame) -> DataFrame:
@@ -49,7 +46,7 @@ def check_trades(trades: DataFrame, book: DataFrame) -> DataFrame:
     )
     reason = _common_faults(TRADE_VALUES).when(F.col("unquoted"), "no_book")
     checked = lookup(trades, unquoted, BUCKET).select(*trades.columns, reason.alias("reason"))
-    return _count_copies(checked)
+    return fold_copies(checked)
 
 
 def _presence(**tables: DataFrame) -> DataFrame:

@@ -65,7 +65,8 @@ def number_snapshots(book: DataFrame) -> DataFrame:
     each bucket starts in its stock.
     """
     sizes = checkpoint(book.groupBy(*BUCKET).count())
-    starts = look_back(sizes, find_groups(sizes, STOCK), PERIOD, start=total_before("count"))
+    stocks = find_groups(sizes, STOCK, distinct=True)
+    starts = look_back(sizes, stocks, PERIOD, start=total_before("count"))
 
     def number(part: DataFrame, buckets: Groups) -> DataFrame:
         numbered = number_rows(part, buckets, TICK_ORDER, "bucket_position")
@@ -102,7 +103,7 @@ def with_inherited_quotes(closing_quotes: DataFrame) -> DataFrame:
     closing_quotes = checkpoint(closing_quotes)
     return look_back(
         closing_quotes,
-        find_groups(closing_quotes, STOCK),
+        find_groups(closing_quotes, STOCK, distinct=True),
         PERIOD,
         **{f"inherited_{name}": last_known(f"last_{name}") for name in BEST_QUOTE},
     )
