@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import partial
 
-from quotevane.runtime import map_concurrently
+from quotevane.runtime import run_concurrently
 from quotevane.sources.csv_files import write_csv
 from quotevane.sources.folders import write_stock_folders
 from quotevane.sources.market_data import MarketData
@@ -20,10 +20,10 @@ def export_market_data(
 ) -> MarketData:
     """Write the books, the trades and the CSV listings of the named splits to a new folder."""
     data = MarketData(tables.spark, folder)
-    writes = [
+    run_concurrently(
+        tables.spark,
         *(partial(write_stock_folders, tables.book(s), data.book_path(s)) for s in books),
         *(partial(write_stock_folders, tables.trades(s), data.trade_path(s)) for s in trades),
         *(partial(write_csv, tables.listed_buckets(s), data.listing_path(s)) for s in listings),
-    ]
-    map_concurrently(tables.spark, lambda write: write(), writes)
+    )
     return data

@@ -15,7 +15,7 @@ from quotevane.models.learners import COMPARED_MODELS, SEED, Boosting, predict
 from quotevane.models.validation import fit_models, hold_out, score_models
 from quotevane.operators.features import scoring_rows, training_rows
 from quotevane.operators.splits import HOLDOUT_SHARE
-from quotevane.runtime import checkpoint
+from quotevane.runtime import checkpoint, run_concurrently
 from quotevane.sources.csv_files import write_csv
 from quotevane.sources.market_data import MarketData
 from quotevane.sources.tables import Tables
@@ -68,8 +68,11 @@ def run_forecast(
     if submit not in presets:
         raise ValueError(f"cannot submit {submit!r}: the models are {', '.join(presets)}")
     data = MarketData(spark, data_folder)
-    training = stored_training_table(data, f"{work_folder}/training_table", refresh)
-    scoring = stored_scoring_table(data, f"{work_folder}/scoring_table", refresh)
+    training, scoring = run_concurrently(
+        spark,
+        lambda: stored_training_table(data, f"{work_folder}/training_table", refresh),
+        lambda: stored_scoring_table(data, f"{work_folder}/scoring_table", refresh),
+    )
 
     holdout = hold_out(training, holdout_share)
     models = fit_models(holdout.fitting, presets, seed)

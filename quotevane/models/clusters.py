@@ -10,8 +10,8 @@ from quotevane.schemas import FEATURES, STOCK
 
 # A spread this small next to the mean is rounding noise on a constant.
 _CONSTANT_BELOW = 1e-12
-# More rounds of seeding than the default, so that a few extreme stocks cannot use them all up.
-_SEEDING_ROUNDS = 5
+# More seeding steps than the default, so that a few extreme stocks cannot use them all up.
+_SEEDING_STEPS = 5
 _MAX_ITERATIONS = 500
 
 
@@ -61,7 +61,7 @@ def _best_model(profiles: DataFrame, n_clusters: int, seeds: range) -> KMeansMod
             featuresCol="profile",
             predictionCol="cluster",
             k=n_clusters,
-            initSteps=_SEEDING_ROUNDS,
+            initSteps=_SEEDING_STEPS,
             solver="row",
             tol=0.0,
             maxIter=_MAX_ITERATIONS,

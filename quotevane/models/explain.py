@@ -1,6 +1,6 @@
 """What a boosted model relies on, overall and in each single prediction."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
@@ -26,19 +26,20 @@ def feature_importance(spark: SparkSession, models: Mapping[str, PipelineModel])
     return small_table(spark, rows, StructType.fromDDL(columns))
 
 
-def explain_predictions(model: PipelineModel, rows: DataFrame, key: str = "row_id") -> DataFrame:
+def explain_predictions(model: PipelineModel, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Split each row's ``prediction`` into a ``base_value`` and a ``contribution_*`` per feature.
 
     On a row's way down a tree, each split moves the estimate from the parent's mean to the
     child's, and the move is credited to the feature that was split on. The parts add up to the
     prediction. The credits depend only on the leaf reached, so they are worked out once per leaf
-    and looked up. ``key`` must be unique.
+    and looked up. The ``keys`` must tell the rows apart.
     """
     assembler, booster = model.stages
     parts = ["base_value", *(f"contribution_{name}" for name in feature_names(model))]
     with_leaves = PipelineModel([assembler, booster.copy().setLeafCol("leaves")])
-    reached = predict(with_leaves, rows).select(
-        key,
+    # Shuffled now, the rows need no shuffle once there is one for each tree.
+    reached = predict(with_leaves, rows.repartition(*keys)).select(
+        *keys,
         "prediction",
         F.posexplode(vector_to_array("leaves").cast("array<int>")).alias("tree", "leaf"),
     )
@@ -46,7 +47,7 @@ def explain_predictions(model: PipelineModel, rows: DataFrame, key: str = "row_i
     credits = F.broadcast(_leaf_credits(rows.sparkSession, booster, parts))
     return (
         reached.join(credits, ["tree", "leaf"])
-        .groupBy(key)
+        .groupBy(*keys)
         .agg(F.max("prediction").alias("prediction"), *(F.sum(part).alias(part) for part in parts))
     )
 

@@ -8,7 +8,14 @@ from quotevane.functions.numeric import ColumnOrName, log_ratio, square
 from quotevane.operators.aggregates import Statistics, attach
 from quotevane.operators.groups import Groups, find_groups
 from quotevane.operators.joins import lookup
-from quotevane.operators.ordered import last_known, look_back, number_rows, previous, total_before
+from quotevane.operators.ordered import (
+    Order,
+    last_known,
+    look_back,
+    number_rows,
+    previous,
+    total_before,
+)
 from quotevane.runtime import checkpoint
 from quotevane.schemas import BEST_QUOTE, BUCKET, PERIOD, STOCK, TICK, TICK_ORDER
 
@@ -25,7 +32,9 @@ def snapshot_measures(book: DataFrame) -> DataFrame:
     )
 
 
-def with_log_returns(ticks: DataFrame, groups: Groups, **prices: ColumnOrName) -> DataFrame:
+def with_log_returns(
+    ticks: DataFrame, groups: Groups, order: Order = TICK_ORDER, **prices: ColumnOrName
+) -> DataFrame:
     """Add the log return of each named price from one tick of a group to the next.
 
     A return is null on a group's first tick and on both sides of a price that is missing or not
@@ -33,7 +42,7 @@ def with_log_returns(ticks: DataFrame, groups: Groups, **prices: ColumnOrName) -
     """
     logged = ticks.withColumns({name: F.log(price) for name, price in prices.items()})
     earlier = {f"_previous_{name}": previous(name) for name in prices}
-    paired = look_back(logged, groups, TICK_ORDER, **earlier)
+    paired = look_back(logged, groups, order, **earlier)
     changes = {name: F.col(name) - F.col(f"_previous_{name}") for name in prices}
     return paired.withColumns(changes).drop(*earlier)
 

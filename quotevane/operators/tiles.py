@@ -14,7 +14,8 @@ PAIR_MOMENTS = (
     "mean_a double, scatter_a double, min_a double, max_a double, "
     "mean_b double, scatter_b double, min_b double, max_b double"
 )
-NEIGHBOURS = "time_id long, neighbor_time_id long, distance double"
+CELL_VISITS = "cell array<int>, depth array<long>"
+NEIGHBOURS = "time_id long, depth long, neighbor_time_id long, distance double"
 
 
 def pair_moments(tile: pd.DataFrame) -> pd.DataFrame:
@@ -56,24 +57,36 @@ def _centre(values: np.ndarray, used: np.ndarray, side: str) -> tuple[np.ndarray
     }
 
 
-def nearest_periods(queries: pd.DataFrame, candidates: pd.DataFrame, count: int) -> pd.DataFrame:
-    """For each query period, the ``count`` nearest candidates; ties go to the lower id."""
-    candidates = candidates.sort_values("time_id")
-    stocks = np.unique(np.concatenate([*queries["stocks"], *candidates["stocks"]]))
-    wanted, offered = _dense(queries, stocks), _dense(candidates, stocks)
+def cell_visits(
+    signatures: pd.Series, centres: np.ndarray, sizes: np.ndarray, max_depth: int
+) -> pd.DataFrame:
+    """The cells to search for each signature. A cell's depth is the size of all nearer ones."""
+    lengths = np.square(centres).sum(axis=1)
+    visits = []
+    for signature in signatures:
+        cells = np.argsort(lengths - 2 * centres @ signature).astype(np.int32)
+        depths = np.cumsum(sizes[cells]) - sizes[cells]
+        visits.append((cells[depths <= max_depth], depths[depths <= max_depth]))
+    return pd.DataFrame(visits, columns=["cell", "depth"])
+
+
+def nearest_periods(tile: pd.DataFrame, count: int) -> pd.DataFrame:
+    """For each test period, the tile's ``count`` nearest train periods; ties go to the lower id."""
+    tile = tile.sort_values("time_id")
+    is_test, vectors = (tile["split"] == "test").to_numpy(), _dense(tile)
+    wanted, offered = vectors[is_test], vectors[~is_test]
     # One matrix product picks the winners. It loses digits, so their distances are taken anew.
     remoteness = np.square(offered).sum(axis=1) - 2 * wanted @ offered.T
     nearest = np.argsort(remoteness, axis=1, kind="stable")[:, :count]
-    return pd.DataFrame(
-        {
-            "time_id": np.repeat(queries["time_id"].to_numpy(), nearest.shape[1]),
-            "neighbor_time_id": candidates["time_id"].to_numpy()[nearest].ravel(),
-            "distance": np.linalg.norm(offered[nearest] - wanted[:, None], axis=2).ravel(),
-        }
+    queries = tile[is_test].take(np.repeat(np.arange(len(wanted)), nearest.shape[1]))
+    return queries[["time_id", "depth"]].assign(
+        neighbor_time_id=tile["time_id"].to_numpy()[~is_test][nearest].ravel(),
+        distance=np.linalg.norm(offered[nearest] - wanted[:, None], axis=2).ravel(),
     )
 
 
-def _dense(periods: pd.DataFrame, stocks: np.ndarray) -> np.ndarray:
+def _dense(periods: pd.DataFrame) -> np.ndarray:
+    stocks = np.unique(np.concatenate(periods["stocks"].tolist()))
     matrix = np.zeros((len(periods), len(stocks)))
     for row, present, deviations in zip(matrix, periods["stocks"], periods["deviations"]):
         row[np.searchsorted(stocks, present)] = deviations

@@ -1,11 +1,15 @@
 """Forecasts without a model, and reports on how good they are."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotevane.jobs.export import export_market_data
 from quotevane.jobs.submission import write_submission
 from quotevane.operators import baselines, evaluation
-from quotevane.runtime import new_work_folder
+from quotevane.operators.joins import keep_listed
+from quotevane.operators.splits import ordered_split
+from quotevane.runtime import checkpoint, new_work_folder
+from quotevane.schemas import BUCKET
 from quotevane.sources.tables import Tables
 
 
@@ -41,6 +45,15 @@ def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.forecast_metrics(*_volatilities_and_labels(spark, data_dir))
 
 
+def baseline_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both baselines' scores on the buckets that the models hold out: the mark to beat."""
+    tables = Tables(spark, data_dir)
+    held_out = ordered_split(tables.targets()).where(F.col("split") == "holdout")
+    labels = checkpoint(held_out.select(*BUCKET, "target"))
+    book = keep_listed(tables.book(), labels, "stock_id")
+    return evaluation.forecast_metrics(baselines.bucket_volatilities(book), labels)
+
+
 def forecast_error_by_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """The naive forecast's error for each stock, and the multiplier that would minimise it."""
     return evaluation.error_by_stock(*_volatilities_and_labels(spark, data_dir))

@@ -10,6 +10,7 @@ from quotevane.plans.common_sql import (
     returns,
     volatilities,
 )
+from quotevane.plans.features_sql import ORDERED_SPLIT
 
 _BLEND_PARTS = f"""(
     SELECT stock_id, time_id,
@@ -44,17 +45,26 @@ LEFT JOIN {volatilities(TEST_BOOK)} USING (stock_id, time_id)
 LEFT JOIN (SELECT stock_id, avg(target) AS stock_mean FROM {TARGETS} GROUP BY ALL) USING (stock_id)
 """
 
-FORECAST_METRICS = f"""
-WITH pairs AS (
-    SELECT * FROM (
-        SELECT 'naive' AS model, * FROM ({NAIVE_FORECAST})
-        UNION ALL SELECT 'blended', * FROM ({BLENDED_FORECAST}))
-    JOIN {DISTINCT_TARGETS} ON row_id = concat(stock_id, '-', time_id)
+
+def _metrics(labels: str) -> str:
+    return f"""
+    WITH pairs AS (
+        SELECT * FROM (
+            SELECT 'naive' AS model, * FROM ({NAIVE_FORECAST})
+            UNION ALL SELECT 'blended', * FROM ({BLENDED_FORECAST}))
+        JOIN {labels} ON row_id = concat(stock_id, '-', time_id)
+    )
+    SELECT model, count(target) AS n_pairs, count(nullif(target, 0)) AS n_nonzero,
+        round_even({_R2}, 6) AS r2, round_even({_RMSPE}, 6) AS rmspe
+    FROM unnest(['naive', 'blended']) AS models(model) LEFT JOIN pairs USING (model)
+    GROUP BY model"""
+
+
+FORECAST_METRICS = _metrics(DISTINCT_TARGETS)
+
+HOLDOUT_METRICS = _metrics(
+    f"(SELECT DISTINCT stock_id, time_id, target FROM ({ORDERED_SPLIT}) WHERE split = 'holdout')"
 )
-SELECT model, count(target) AS n_pairs, count(nullif(target, 0)) AS n_nonzero,
-    round_even({_R2}, 6) AS r2, round_even({_RMSPE}, 6) AS rmspe
-FROM unnest(['naive', 'blended']) AS models(model) LEFT JOIN pairs USING (model) GROUP BY model
-"""
 
 ERROR_BY_STOCK = f"""
 SELECT stock_id, count(*) AS n_pairs, {_RMSPE} AS rmspe, avg(ratio) AS mean_ratio,

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotevane.models import clusters, effects
-from quotevane.operators import market, neighbours
+from quotevane.models import clusters, effects, neighbours
+from quotevane.operators import market
 from quotevane.operators.baselines import realized_volatilities
 from quotevane.operators.features import book_features
 from quotevane.schemas import SPLITS
@@ -24,7 +24,7 @@ def similar_periods(spark: SparkSession, data_dir: str, count: int = 5) -> DataF
     """For each test period, the train periods whose volatilities looked most alike."""
     tables = Tables(spark, data_dir)
     train, test = (realized_volatilities(tables.book(split)) for split in SPLITS)
-    return neighbours.similar_periods(train, test, count)
+    return neighbours.similar_periods(train, test, neighbours.Search(count))
 
 
 def stock_clusters(spark: SparkSession, data_dir: str, n_clusters: int = 5) -> DataFrame:

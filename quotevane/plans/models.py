@@ -10,7 +10,7 @@ from quotevane.operators.features import scoring_rows, training_rows, with_trade
 from quotevane.operators.splits import HOLDOUT_SHARE
 from quotevane.operators.statistics import TRADE_STATISTICS
 from quotevane.runtime import new_work_folder
-from quotevane.schemas import FEATURES, SPLITS
+from quotevane.schemas import BUCKET, FEATURES, SPLITS
 from quotevane.sources.tables import Tables
 
 
@@ -47,7 +47,7 @@ def explain_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     model = learners.fit_boosting(_holdout(spark, data_dir).fitting, learners.LIGHT)
     scoring = scoring_rows(tables.scoring_keys(), tables.book("test"))
-    return explain.explain_predictions(model, scoring)
+    return explain.explain_predictions(model, scoring, ["row_id", *BUCKET])
 
 
 def deep_trees_holdout(spark: SparkSession, data_dir: str) -> DataFrame:

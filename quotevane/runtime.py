@@ -4,16 +4,13 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from functools import partial
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
 MAX_GROUP_ROWS = "spark.quotevane.maxGroupRows"
 MAX_BROADCAST_ROWS = "spark.quotevane.maxBroadcastRows"
 
@@ -27,6 +24,7 @@ def build_session(app_name: str = "quotevane", master: str | None = None) -> Spa
             "spark.ui.enabled": False,
             "spark.sql.adaptive.enabled": True,
             "spark.sql.adaptive.forceOptimizeSkewedJoin": True,
+            "spark.cleaner.referenceTracking.cleanCheckpoints": True,
             "spark.python.sql.dataFrameDebugging.enabled": False,
         }
     )
@@ -77,10 +75,15 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.table(list(map(list, columns)), names=schema.names), schema)
 
 
-def map_concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
+def run_concurrently[Result](spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
+
+
+def map_concurrently[Item, Result](
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """``run_concurrently`` for one action on each of the items."""
+    return run_concurrently(spark, *(partial(action, item) for item in items))

@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotevane.functions.metrics import r2_score, rmspe, round_metric
+from quotevane.functions.quotes import pooled_wap
 from quotevane.operators import baselines, features, returns, statistics
 from quotevane.operators.exploration import drilldown, preview
+from quotevane.operators.groups import find_groups
 from quotevane.operators.microstructure import price_bars
 from quotevane.operators.splits import ordered_split
-from quotevane.schemas import BOOK_SCHEMA, BUCKET, TARGET_SCHEMA, TRADE_SCHEMA
+from quotevane.schemas import BOOK_SCHEMA, BUCKET, STOCK, TARGET_SCHEMA, TICK_ORDER, TRADE_SCHEMA
 from tests.made_up import book, table
 
 WORKED_BOOK = [
@@ -74,6 +76,14 @@ def test_snapshots_in_one_second_follow_their_arrival(spark):
     assert dict(result.collect()) == pytest.approx({1: 2, 2: 4})
 
 
+def test_returns_can_follow_a_stocks_whole_series(spark):
+    snapshots = book(spark, (1, 0, 9, 0, 6.0), (2, 0, 1, 5, 2.0), (3, 1, 1, 0, 7.0))
+    result = returns.with_log_returns(
+        snapshots, find_groups(snapshots, STOCK), ["time_id", *TICK_ORDER], change=pooled_wap()
+    )
+    assert result.dropna().select("seq", F.exp("change")).collect() == [(1, pytest.approx(3))]
+
+
 def test_a_missing_quote_repeats_the_last_one_across_buckets(spark):
     snapshots = book(spark, (1, 0, 1, 0, 1.01), (2, 0, 2, 0, None), (3, 0, 3, 0, 2.01))
     changes = returns.quote_log_changes(snapshots).select("seq", "log_return_bid_price1")

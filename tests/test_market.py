@@ -8,8 +8,8 @@ import pytest
 
 from quotevane.models.clusters import cluster_stocks
 from quotevane.models.effects import stock_and_period_effects
+from quotevane.models.neighbours import Search, similar_periods
 from quotevane.operators.market import stock_correlations
-from quotevane.operators.neighbours import similar_periods
 from quotevane.plans import common_sql, features_sql, market
 from quotevane.schemas import FEATURES, TARGET_SCHEMA
 from tests.compare import run_sql
@@ -58,18 +58,34 @@ def assert_true_neighbours(result, train, test):
     assert sorted(map(tuple, result.collect())) == expected
 
 
-@pytest.mark.parametrize("block_periods", [512, 6])
-def test_the_nearest_periods_are_exact(spark, block_periods):
+@pytest.mark.parametrize("tile_periods", [512, 6])
+def test_few_test_periods_get_their_exact_neighbours(spark, tile_periods):
     train, test = random_panel(2, 80, 6), random_panel(3, 20, 7)
     train.loc[10:35] = 0.002
     test.loc[0] = 0.002
     test.loc[1] = [*[np.nan] * 6, 0.5]
     result = similar_periods(
-        as_buckets(spark, train), as_buckets(spark, test), block_periods=block_periods
+        as_buckets(spark, train), as_buckets(spark, test), Search(tile_periods=tile_periods)
     )
     assert_true_neighbours(result, train, test)
 
 
+@pytest.mark.parametrize("recall", [Search.recall, 0.0])
+def test_the_search_goes_as_deep_as_the_recall_asks(spark, recall):
+    train, test = random_panel(8, 1_500, 12), random_panel(9, 400, 12)
+    train.loc[:500] = 0.002
+    search = Search(recall=recall, pilot_periods=80, tile_periods=64)
+    result = similar_periods(as_buckets(spark, train), as_buckets(spark, test), search).toPandas()
+
+    train, test = (side.fillna(train.mean()).to_numpy() for side in (train, test))
+    distances = np.linalg.norm(test[:, None] - train, axis=2)
+    true_distance = distances[result["time_id"], result["neighbor_time_id"]]
+    fifth_nearest = np.sort(distances)[result["time_id"], 4]
+    assert list(result.groupby("time_id")["neighbor_time_id"].nunique()) == [5] * 400
+    np.testing.assert_allclose(result["distance"], true_distance, atol=1e-12)
+    assert (np.mean(true_distance <= fifth_nearest) >= 0.9) == (recall > 0.9)
+
+
 def test_few_train_periods_are_all_returned(spark):
     train, test = random_panel(4, 3, 5), random_panel(5, 2, 5)
     result = similar_periods(as_buckets(spark, train), as_buckets(spark, test))

@@ -114,7 +114,7 @@ def test_importance_finds_the_features_that_matter(spark, model):
 
 
 def test_contributions_add_up_to_the_prediction(model, holdout):
-    explained = explain.explain_predictions(model, holdout.held_out, key="row_position")
+    explained = explain.explain_predictions(model, holdout.held_out, ["row_position"])
     result = explained.join(holdout.held_out, "row_position").toPandas()
     contributions = result[[f"contribution_{name}" for name in FEATURES]]
     assert len(result) == 101

@@ -45,6 +45,7 @@ STATEMENTS = {
     baselines.stock_mean_forecast: baselines_sql.STOCK_MEAN_FORECAST,
     baselines.naive_submission: baselines_sql.NAIVE_SUBMISSION,
     baselines.forecast_metrics: baselines_sql.FORECAST_METRICS,
+    baselines.baseline_holdout_metrics: baselines_sql.HOLDOUT_METRICS,
     baselines.forecast_error_by_stock: baselines_sql.ERROR_BY_STOCK,
     baselines.worst_forecasts: baselines_sql.WORST_FORECASTS,
     baselines.forecast_calibration: baselines_sql.CALIBRATION,
