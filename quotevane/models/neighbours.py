@@ -6,12 +6,14 @@ the data, so it is measured: a pilot of a few test periods searches all cells, w
 down the true neighbours lie. When either side is small, the whole search is exact.
 """
 
+import logging
 import math
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,8 +23,9 @@ from quotevane.operators.joins import id_in, lookup, union_all, union_tagged
 from quotevane.runtime import checkpoint
 from quotevane.schemas import PERIOD, STOCK
 
-# Cells are found from a signature of this length, so their centres take 2 MB at the most.
-_SIGNATURE_LENGTH = 64
+logger = logging.getLogger(__name__)
+
+# Cells are found from signatures of a fixed length, so their centres take 2 MB at the most.
 _MAX_CELLS = 4_096
 
 
@@ -65,32 +68,16 @@ def _is_test() -> Column:
 
 
 def _period_vectors(train: DataFrame, test: DataFrame) -> DataFrame:
-    """Each period's ``stocks``, their ``deviations`` from their means, and a ``signature``.
-
-    The signature adds each deviation, with a random sign, to a random one of a few slots. That
-    keeps distances about the same, however many stocks there are.
-    """
+    """Each period's ``stocks`` and their ``deviations`` from their mean train volatility."""
     both = checkpoint(union_tagged("split", {"train": train, "test": test}))
-    stock_hash = F.xxhash64("stock_id")
-    stocks = (
-        both.where(~_is_test())
-        .groupBy(*STOCK)
-        .agg(F.avg("volatility").alias("mean"))
-        .withColumn("slot", F.pmod(stock_hash, F.lit(_SIGNATURE_LENGTH)))
-        .withColumn("sign", F.signum(stock_hash))
-    )
+    means = both.where(~_is_test()).groupBy(*STOCK).agg(F.avg("volatility").alias("mean"))
     deviation = F.col("volatility") - F.col("mean")
     entry = F.when(deviation.isNotNull(), record(stocks=F.col("stock_id"), deviations=deviation))
-    slot, signed = F.col("slot"), F.col("sign") * deviation
-    slot_sums = (F.zeroifnull(F.sum(F.when(slot == n, signed))) for n in range(_SIGNATURE_LENGTH))
     return (
-        lookup(both, stocks, STOCK)
+        lookup(both, means, STOCK)
         .groupBy("split", *PERIOD)
-        .agg(
-            F.sort_array(F.collect_list(entry)).alias("entries"),
-            F.array(*slot_sums).alias("signature"),
-        )
-        .select("split", *PERIOD, "entries.stocks", "entries.deviations", "signature")
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        .select("split", *PERIOD, "entries.stocks", "entries.deviations")
     )
 
 
@@ -98,10 +85,16 @@ def _without_surplus_twins(train: DataFrame, count: int) -> DataFrame:
     """Of identical periods, such as those of a closed market, only the first few can ever win."""
     twins = Window.partitionBy("stocks", "deviations").orderBy(*PERIOD)
     numbered = train.withColumn("turn", F.row_number().over(twins))
-    return checkpoint(numbered.where(F.col("turn") <= count).drop("turn"))
+    return numbered.where(F.col("turn") <= count).drop("turn")
+
+
+def _signature() -> Column:
+    sketch = F.pandas_udf(tiles.signatures, "array<double>")
+    return sketch(F.transform("stocks", lambda stock: F.xxhash64(stock)), "deviations")
 
 
 def _search_nearest_cells(train: DataFrame, test: DataFrame, search: Search) -> DataFrame:
+    train = checkpoint(train.withColumn("signature", array_to_vector(_signature())))
     cells = KMeans(
         featuresCol="signature",
         predictionCol="cell",
@@ -111,15 +104,15 @@ def _search_nearest_cells(train: DataFrame, test: DataFrame, search: Search) ->
         seed=search.seed,
     ).fit(train)
     centres = np.array(cells.clusterCenters())
-    sizes = np.array(cells.summary.clusterSizes[: len(centres)])
-    train = checkpoint(cells.transform(train))
+    sizes = np.array(cells.summary.clusterSizes)
+    train = checkpoint(cells.transform(train).drop("signature"))
 
     def search_to(max_depth: int, queries: DataFrame) -> DataFrame:
         @F.pandas_udf(tiles.CELL_VISITS)
         def visits(signatures: pd.Series) -> pd.DataFrame:
             return tiles.cell_visits(signatures, centres, sizes, max_depth)
 
-        visitors = queries.withColumn("visits", visits("signature")).select(
+        visitors = queries.withColumn("visits", visits(_signature())).select(
             *queries.columns, F.inline(F.arrays_zip("visits.cell", "visits.depth"))
         )
         return _search(union_all([train, visitors]), search)
@@ -130,6 +123,7 @@ def _search_nearest_cells(train: DataFrame, test: DataFrame, search: Search) ->
     needed_depth = exact.agg(F.percentile("depth", search.recall)).first()[0]
     # Going at least this deep fills every result, however small the nearest cells are.
     max_depth = max(math.ceil(needed_depth), search.count - 1)
+    logger.info("Searching the nearest %d of %d train periods", max_depth, sizes.sum())
     return exact.unionByName(search_to(max_depth, test.where(~in_pilot)))
 
 
@@ -154,7 +148,6 @@ def _search(periods: DataFrame, search: Search) -> DataFrame:
         lookup(periods, shares.where(F.least("n_batches", "n_blocks") > 0), ["cell"], "inner")
         .withColumn("batch", deal(_is_test(), "n_batches"))
         .withColumn("block", deal(~_is_test(), "n_blocks"))
-        .drop("signature")
         .groupBy("cell", "batch", "block")
         .applyInPandas(lambda tile: tiles.nearest_periods(tile, count), tiles.NEIGHBOURS)
     )

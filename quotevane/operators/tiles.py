@@ -17,6 +17,8 @@ PAIR_MOMENTS = (
 CELL_VISITS = "cell array<int>, depth array<long>"
 NEIGHBOURS = "time_id long, depth long, neighbor_time_id long, distance double"
 
+_SIGNATURE_LENGTH = 64
+
 
 def pair_moments(tile: pd.DataFrame) -> pd.DataFrame:
     """The centred moments of each pair of stocks over the periods of the tile that they share.
@@ -57,14 +59,25 @@ def _centre(values: np.ndarray, used: np.ndarray, side: str) -> tuple[np.ndarray
     }
 
 
+def signatures(stock_hashes: pd.Series, deviations: pd.Series) -> pd.Series:
+    """Shrink each period to a few numbers that keep its distances about the same.
+
+    Each stock's deviation is added to a slot, and with a sign, that its hash picks.
+    """
+    slots = np.zeros((len(deviations), _SIGNATURE_LENGTH))
+    for row, hashes, values in zip(slots, stock_hashes, deviations):
+        np.add.at(row, hashes % _SIGNATURE_LENGTH, np.sign(hashes) * values)
+    return pd.Series(list(slots))
+
+
 def cell_visits(
-    signatures: pd.Series, centres: np.ndarray, sizes: np.ndarray, max_depth: int
+    points: pd.Series, centres: np.ndarray, sizes: np.ndarray, max_depth: int
 ) -> pd.DataFrame:
     """The cells to search for each signature. A cell's depth is the size of all nearer ones."""
     lengths = np.square(centres).sum(axis=1)
     visits = []
-    for signature in signatures:
-        cells = np.argsort(lengths - 2 * centres @ signature).astype(np.int32)
+    for point in points:
+        cells = np.argsort(lengths - 2 * centres @ point).astype(np.int32)
         depths = np.cumsum(sizes[cells]) - sizes[cells]
         visits.append((cells[depths <= max_depth], depths[depths <= max_depth]))
     return pd.DataFrame(visits, columns=["cell", "depth"])
