@@ -25,7 +25,7 @@ from quotevane.schemas import PERIOD, STOCK
 
 logger = logging.getLogger(__name__)
 
-# Cells are found from signatures of a fixed length, so their centres take 2 MB at the most.
+# Cells are found from signatures of a fixed length, so their centres take 4 MB at the most.
 _MAX_CELLS = 4_096
 
 
@@ -38,7 +38,7 @@ class Search:
     """
 
     count: int = 5
-    recall: float = 0.97
+    recall: float = 0.95
     pilot_periods: int = 256
     tile_periods: int = 1_024
     seed: int = 42

@@ -17,7 +17,7 @@ PAIR_MOMENTS = (
 CELL_VISITS = "cell array<int>, depth array<long>"
 NEIGHBOURS = "time_id long, depth long, neighbor_time_id long, distance double"
 
-_SIGNATURE_LENGTH = 64
+_SIGNATURE_LENGTH = 128
 
 
 def pair_moments(tile: pd.DataFrame) -> pd.DataFrame:

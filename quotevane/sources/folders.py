@@ -10,7 +10,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from quotevane.runtime import small_table
+from quotevane.runtime import checkpoint, small_table
 from quotevane.schemas import BUCKET, TICK_ORDER
 from quotevane.sources import files
 from quotevane.sources.tables import null_non_finite
@@ -33,7 +33,7 @@ def arrange_by_stock(ticks: DataFrame, one_file_per_stock: bool = False) -> Data
 
 def arrange_by_period(buckets: DataFrame) -> DataFrame:
     """Order a table of buckets so that a reader of a few periods can skip most of its files."""
-    return buckets.orderBy("time_id", "stock_id")
+    return checkpoint(buckets).orderBy("time_id", "stock_id")
 
 
 def write_stock_folders(ticks: DataFrame, root: str, one_file_per_stock: bool = False) -> None:

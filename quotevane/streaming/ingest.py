@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quotevane.functions import quotes
-from quotevane.operators.joins import few_ids
 from quotevane.schemas import BOOK_SCHEMA, STOCK
 from quotevane.sources.folders import arrange_by_stock
 from quotevane.streaming.base import StreamJob
-from quotevane.streaming.history import History
+from quotevane.streaming.history import History, Periods
 
 
 class BookIngest(StreamJob):
@@ -24,14 +23,14 @@ class BookIngest(StreamJob):
         self._book = History(spark, f"{folder}/book", partition_by=STOCK)
 
     def process(self, batch: DataFrame, label: str) -> None:
-        if self._book.find(label):
+        if self._book.has(label):
             return
-        periods = few_ids(batch, "time_id")
+        periods = Periods.of(batch)
         unseen, seen = batch.dropDuplicates(["seq"]), self._book.in_periods(periods)
         if seen is not None:
             unseen = unseen.join(seen, "seq", "left_anti")
         priced = unseen.withColumns({"wap": quotes.pooled_wap(), "bas": quotes.bid_ask_spread()})
-        self._book.append(arrange_by_stock(priced), label, periods=periods)
+        self._book.add(arrange_by_stock(priced), label, periods)
 
     def read(self) -> DataFrame:
         return self._book.read()

@@ -119,6 +119,18 @@ def test_a_late_snapshot_rewrites_only_the_buckets_it_changes(spark, tmp_path):
     assert sorted(upserted.collect()) == [(0, 2), (0, 4)]
 
 
+def test_features_and_book_stay_in_step_over_several_deliveries(spark, odd_dir, tmp_path):
+    tables, stored = Tables(spark, odd_dir), StoredBook(spark, str(tmp_path / "book"))
+    live = LiveFeatures(spark, str(tmp_path / "features"), count_copies=False)
+    stored.load(tables.book())
+    live.load(stored.read())
+    taken_back = tables.book().where("stock_id IN (1, 55)")
+    for delivery in (tables.late_book(), taken_back):
+        live.apply_delivery(stored.read(), delivery)
+        stored.upsert(delivery)
+        assert_same_rows(live.read(), book_features(stored.read()))
+
+
 def test_label_files_can_come_in_any_order(spark, odd_dir, tmp_path):
     tables, labels = Tables(spark, odd_dir), StoredLabels(spark, str(tmp_path))
     labels.load(tables.targets())

@@ -56,6 +56,12 @@ def test_all_features_share_one_scan_shuffle_and_sort(spark, small_dir, plan_of)
     assert [steps(plan, name) for name in ("Scan", "Exchange", "Sort", "Window")] == [1, 1, 1, 1]
 
 
+def test_a_bucketed_book_needs_no_shuffle(spark, small_dir, plan_of):
+    book = Tables(spark, small_dir).book()
+    book.write.bucketBy(4, "stock_id", "time_id").saveAsTable("bucketed_book")
+    assert steps(plan_of(summarise_buckets(spark.table("bucketed_book"))), "Exchange") == 0
+
+
 def test_a_bucket_filter_reaches_every_scan(spark, small_dir, plan_of):
     plan = plan_of(exploration.bucket_lookup(spark, small_dir))
     assert plan.count("EqualTo(stock_id,0), EqualTo(time_id,5)") == 3

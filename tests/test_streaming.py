@@ -19,6 +19,7 @@ from quotevane.streaming.summaries import (
 )
 from tests.compare import assert_same_rows, run_sql
 from tests.made_up import TABLE_SCHEMAS, book, odd_tables, snapshot, write_file
+from tests.settings import TIGHT_LIMITS, settings
 from tests.stops import stopped_at_write
 
 
@@ -114,6 +115,16 @@ def test_a_batch_reads_back_only_the_periods_it_touches(spark, tmp_path):
     assert not any("commit=0" in path for path in touched.inputFiles())
 
 
+def test_batches_of_many_periods_are_told_apart_by_their_range(spark, tmp_path):
+    history = History(spark, str(tmp_path))
+    with settings(spark, TIGHT_LIMITS):
+        for first in (0, 20, 39):
+            batch = book(spark, *((100 * first + n, 0, first + n, 0, 1.0) for n in range(20)))
+            touched = history.complete_groups(batch, f"from {first}", BUCKET)
+        assert sorted(row.time_id for row in touched.collect()) == [39, *range(39, 59)]
+    assert not any("commit=0" in path for path in touched.inputFiles())
+
+
 def test_a_replay_comes_in_several_batches(spark, small_dir, tmp_path):
     trades = Tables(spark, small_dir).trades("test")
     query = TradeStatsStream(spark, str(tmp_path)).start(replay(trades, str(tmp_path / "feed")))
