@@ -39,8 +39,7 @@ def rounded(value: ColumnOrName, places: int) -> Column:
 
 def square(value: ColumnOrName) -> Column:
     """The value times itself."""
-    column = as_column(value)
-    return column * column
+    return F.pow(value, 2)
 
 
 def root_sum_squares(value: ColumnOrName) -> Column:

@@ -25,7 +25,7 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Forecast:
-    """What a run produced. ``folder`` holds its ``submission.csv`` and ``scores.csv``."""
+    """What a run produced. ``folder`` holds ``submission.csv``, ``scores.csv`` and ``model``."""
 
     folder: str
     submission: DataFrame
@@ -82,6 +82,7 @@ def run_forecast(
 
     folder = f"{work_folder}/runs/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     write_csv(scores, f"{folder}/scores.csv", single_file=True)
+    models[submit].write().session(spark).save(f"{folder}/model")
     predictions = predict(models[submit], scoring).withColumnRenamed("prediction", "target")
     submission = write_submission(predictions, scoring, f"{folder}/submission.csv", single_file)
     logger.info("Wrote the submission to %s/submission.csv", folder)

@@ -99,7 +99,7 @@ def look_back(rows: DataFrame, groups: Groups, order: Order, **columns: LookBack
     spread_out = _in_slices if groups.distinct else _folded_in_slices
     return groups.route(
         rows,
-        ordinary=lambda part: _along(_with_values(part, columns), groups.keys, order, columns),
+        ordinary=lambda part: _along(part, groups.keys, order, columns),
         hot=lambda part: spread_out(part, groups.keys, order, columns),
     )
 
@@ -110,15 +110,10 @@ def number_rows(rows: DataFrame, groups: Groups, order: Order, name: str) -> Dat
     return counted.withColumn(name, F.col(name) + 1)
 
 
-def _with_values(rows: DataFrame, columns: LookBacks) -> DataFrame:
-    return rows.withColumns({name: column.value for name, column in columns.items()})
-
-
 def _along(rows: DataFrame, keys: Sequence[str], order: Order, columns: LookBacks) -> DataFrame:
-    """Replace each row's own values by what it learns from the rows before it."""
     window = Window.partitionBy(*keys).orderBy(*order)
     return rows.withColumns(
-        {name: column.over(F.col(name), window) for name, column in columns.items()}
+        {name: column.over(column.value, window) for name, column in columns.items()}
     )
 
 
@@ -148,21 +143,23 @@ def _in_slices(rows: DataFrame, keys: Sequence[str], order: Order, columns: Look
         return _in_slices(keyed, [_ONLY_GROUP], order, columns).drop(_ONLY_GROUP)
     # The checkpoint fixes the cuts, and the places within them, for both readers below.
     sliced = checkpoint(
-        _with_values(rows, columns)
-        .repartitionByRange(*keys, *order)
+        rows.repartitionByRange(*keys, *order)
         .sortWithinPartitions(*keys, *order)
         .withColumns({_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()})
     )
-    condensed = sliced.groupBy(*keys, _SLICE).agg(
-        *(column.reduce(F.col(name)).alias(name) for name, column in columns.items())
+    # The values get columns of their own, in which a seed can stand in for earlier slices.
+    valued = sliced.withColumns({name: column.value for name, column in columns.items()})
+    in_place = {name: replace(column, value=F.col(name)) for name, column in columns.items()}
+    condensed = valued.groupBy(*keys, _SLICE).agg(
+        *(column.reduce(column.value).alias(name) for name, column in in_place.items())
     )
     # A group has at most one condensed row per shuffle partition, however large it is.
-    seeds = _along(condensed, keys, [_SLICE], columns)
+    seeds = _along(condensed, keys, [_SLICE], in_place)
     # Seeds have no place, and nulls sort first. Hashing the slices would pile some of them up.
-    seeded = sliced.unionByName(seeds, allowMissingColumns=True)
+    seeded = valued.unionByName(seeds, allowMissingColumns=True)
     seeded = seeded.repartitionById(max(1, sliced.rdd.getNumPartitions()), _SLICE)
     return (
-        _along(seeded, [*keys, _SLICE], [_PLACE], columns)
+        _along(seeded, [*keys, _SLICE], [_PLACE], in_place)
         .where(F.col(_PLACE).isNotNull())
         .drop(_SLICE, _PLACE)
     )

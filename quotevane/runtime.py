@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
@@ -15,20 +15,22 @@ MAX_GROUP_ROWS = "spark.quotevane.maxGroupRows"
 MAX_BROADCAST_ROWS = "spark.quotevane.maxBroadcastRows"
 
 _MAX_CONCURRENT_JOBS = 8
-
-
-def build_session(app_name: str = "quotevane", master: str | None = None) -> SparkSession:
-    """Start or join a session. Anything not set here is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name).config(
-        map={
-            "spark.ui.enabled": False,
-            "spark.sql.adaptive.enabled": True,
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": True,
-            "spark.cleaner.referenceTracking.cleanCheckpoints": True,
-            "spark.python.sql.dataFrameDebugging.enabled": False,
-        }
-    )
-    return (builder.master(master) if master else builder).getOrCreate()
+_SESSION_SETTINGS = {
+    "spark.ui.enabled": False,
+    "spark.cleaner.referenceTracking.cleanCheckpoints": True,
+    # Split a skewed join even where that costs the next step a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": True,
+    # Streams and iterations repeat more plans than the default cache of compiled code holds.
+    "spark.sql.codegen.cache.maxEntries": 2_000,
+    # Noting the Python call site of every expression triples the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": False,
+}
+
+
+def build_session(settings: Mapping[str, object] | None = None) -> SparkSession:
+    """Start or join a session. What ``settings`` leave open is up to ``spark-submit``."""
+    builder = SparkSession.builder.appName("quotevane")
+    return builder.config(map={**_SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def max_group_rows(spark: SparkSession) -> int:

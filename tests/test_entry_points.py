@@ -1,9 +1,10 @@
 """The whole forecast and the command line."""
 
 import logging
-from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
+from pyspark.ml import PipelineModel
 
 from quotevane import cli
 from quotevane.jobs.export import export_market_data
@@ -27,6 +28,7 @@ def test_a_second_forecast_needs_only_the_stored_features(spark, odd_dir, tmp_pa
     assert_same_rows(first.submission.select("row_id"), tables.scoring_keys().select("row_id"))
     assert all(f"Holdout of the {name} model: R2" in caplog.text for name in TINY_MODELS)
     assert spark.read.csv(f"{first.folder}/scores.csv", header=True).count() == 2
+    assert PipelineModel.load(f"{first.folder}/model").uid == first.models["light"].uid
 
     second = run_forecast(spark, f"{tmp_path}/gone", work, presets=TINY_MODELS, holdout_share=0.3)
     assert second.folder != first.folder
@@ -62,10 +64,25 @@ def test_a_feed_is_followed_until_it_is_caught_up(spark, odd_dir, tmp_path):
 def test_work_folders_lie_in_the_shared_folder(spark):
     folders = {new_work_folder(spark, "job") for _ in range(2)}
     assert len(folders) == 2
-    assert all(folder.startswith(spark.conf.get("spark.checkpoint.dir")) for folder in folders)
+    assert all(folder.startswith(shared_folder(spark)) for folder in folders)
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def fresh_session(master, settings):
+    """A stand-in for a session that has no checkpoint folder yet."""
+    session = Mock(conf=settings)
+    session.sparkContext.master = master
+    session.sparkContext.getCheckpointDir.return_value = None
+    return session
+
+
+def test_a_cluster_must_name_the_shared_folder():
+    session = fresh_session("yarn", {"spark.checkpoint.dir": "hdfs:///shared"})
+    assert shared_folder(session) == "hdfs:///shared"
+    session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
     with pytest.raises(RuntimeError, match=r"spark\.checkpoint\.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        shared_folder(fresh_session("yarn", {}))
+
+
+def test_a_local_session_gets_a_temporary_folder(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    assert shared_folder(fresh_session("local[2]", {})).startswith(str(tmp_path))
