@@ -5,6 +5,7 @@ import importlib
 import inspect
 import logging
 import pkgutil
+import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -103,8 +104,8 @@ def _query(arguments: argparse.Namespace) -> None:
 
 
 def _list(_: argparse.Namespace) -> None:
-    for name, query in sorted(available_queries().items()):
-        print(f"{name:28}{inspect.getdoc(query).splitlines()[0]}")
+    queries = sorted(available_queries().items())
+    sys.stdout.write("".join(f"{name:28}{inspect.getdoc(query)}\n" for name, query in queries))
 
 
 def _follow(arguments: argparse.Namespace) -> None:

@@ -1,7 +1,8 @@
 """CSV files with a header: labels, scoring keys and submissions."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from quotevane.sources import files
 from quotevane.sources.tables import null_non_finite
@@ -13,6 +14,7 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_MISSING_NUMBER = ("", "na", "n/a", "nan", "none", "null")
 _MAX_PART_ROWS = 5_000_000
 
 
@@ -23,14 +25,24 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     read a part per task, so its records may span lines. A single file is split among tasks, so
     its records may not.
     """
+    decimals = [field.name for field in schema if field.dataType == DoubleType()]
+    as_text = [StructField(f.name, StringType()) if f.name in decimals else f for f in schema]
     rows = spark.read.options(**_DIALECT).csv(
         path,
-        schema,
+        StructType(as_text),
         enforceSchema=False,
         mode="FAILFAST",
         multiLine=files.is_folder(spark, path),
     )
-    return null_non_finite(rows).fillna("")
+    return null_non_finite(rows.fillna("").withColumns({name: _decimal(name) for name in decimals}))
+
+
+def _decimal(name: str) -> Column:
+    """Parse a number. The CSV reader itself knows only one spelling for a missing one."""
+    text = F.col(name)
+    complaint = F.raise_error(F.concat(F.lit(f"{name} is not a number: "), text))
+    is_missing = F.lower(F.trim(text)).isin(*_MISSING_NUMBER)
+    return F.coalesce(text.try_cast("double"), F.when(~is_missing, complaint))
 
 
 def write_csv(rows: DataFrame, path: str, single_file: bool = False) -> None:

@@ -76,18 +76,24 @@ def test_any_row_id_survives_a_round_trip(spark, tmp_path):
     assert_same_rows(read_csv(spark, str(tmp_path / "keys"), SCORING_KEY_SCHEMA), keys)
 
 
-def test_a_label_file_is_read_under_its_schema(spark, tmp_path):
-    (tmp_path / "train.csv").write_text("stock_id,time_id,target\n0,5,0.25\n0,6,\n1,0,NaN\n")
+def test_a_label_file_may_spell_a_missing_value_in_the_usual_ways(spark, tmp_path):
+    lines = [f"0,5,{target}" for target in ("0.25", "", "NaN", "nan", "-inf", "NA", "NULL")]
+    (tmp_path / "train.csv").write_text("\n".join(["stock_id,time_id,target", *lines]))
     labels = read_csv(spark, str(tmp_path / "train.csv"), TARGET_SCHEMA)
-    assert labels.collect() == [(0, 5, 0.25), (0, 6, None), (1, 0, None)]
+    assert labels.collect() == [(0, 5, 0.25), *[(0, 5, None)] * 6]
 
 
 @pytest.mark.parametrize(
-    "text", ["time_id,stock_id,target\n0,5,0.25\n", "stock_id,time_id,target\n0,five,0.25\n"]
+    ("text", "error"),
+    [
+        ("time_id,stock_id,target\n0,5,0.25\n", "FAILED_READ_FILE"),
+        ("stock_id,time_id,target\n0,five,0.25\n", "FAILED_READ_FILE"),
+        ("stock_id,time_id,target\n0,5,pending\n", "target is not a number: pending"),
+    ],
 )
-def test_a_wrong_header_or_value_is_an_error(spark, tmp_path, text):
+def test_a_wrong_header_or_value_is_an_error(spark, tmp_path, text, error):
     (tmp_path / "train.csv").write_text(text)
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    with pytest.raises(Exception, match=error):
         read_csv(spark, str(tmp_path / "train.csv"), TARGET_SCHEMA).collect()
 
 
