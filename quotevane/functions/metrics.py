@@ -21,10 +21,24 @@ def rmspe(target: ColumnOrName, prediction: ColumnOrName) -> Column:
 def r2_score(target: ColumnOrName, prediction: ColumnOrName) -> Column:
     """The coefficient of determination; null unless the labels vary."""
     target, prediction = as_column(target), as_column(prediction)
-    label_variance = F.var_pop(F.when(prediction.isNotNull(), target))
-    return 1 - F.try_divide(F.avg(square(target - prediction)), label_variance)
+    scored = F.when(prediction.isNotNull(), target)
+    unexplained = F.try_divide(F.avg(square(target - prediction)), F.var_pop(scored))
+    return F.when(_varies(scored), 1 - unexplained)
+
+
+def correlation(left: ColumnOrName, right: ColumnOrName) -> Column:
+    """The Pearson correlation; null unless both sides vary, where ``F.corr`` would fail."""
+    is_pair = F.isnotnull(left) & F.isnotnull(right)
+    left, right = F.when(is_pair, as_column(left)), F.when(is_pair, as_column(right))
+    scale = F.stddev_pop(left) * F.stddev_pop(right)
+    return F.when(_varies(left) & _varies(right), F.try_divide(F.covar_pop(left, right), scale))
 
 
 def round_metric(metric: Column) -> Column:
     """Round a metric for a report: six places, ties to even."""
     return F.bround(metric, _REPORTED_PLACES)
+
+
+def _varies(value: Column) -> Column:
+    """The variance cannot tell: merged from partial results, a constant's is not always zero."""
+    return F.max(value) > F.min(value)

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotevane.functions.metrics import correlation
 from quotevane.functions.numeric import rounded, square
 from quotevane.functions.records import as_rows, record
 from quotevane.operators.groups import large_groups, whole_table
@@ -21,7 +22,7 @@ def feature_correlations(features: DataFrame, targets: DataFrame) -> DataFrame:
     pairs = checkpoint(features.join(labels, BUCKET).select("target", *values))
     n_pairs = pairs.agg(*(F.count(name).alias(name) for name in FEATURES)).first().asDict()
     by_value = as_rows(
-        record(feature=name, n_pairs=F.count(name), pearson=_correlation(name, "target"))
+        record(feature=name, n_pairs=F.count(name), pearson=correlation(name, "target"))
         for name in FEATURES
     )
     return pairs.agg(by_value).join(_rank_correlations(pairs, n_pairs), "feature", "left")
@@ -68,9 +69,3 @@ def _rank_correlations(pairs: DataFrame, n_pairs: Mapping[str, int]) -> DataFram
 def _centred_rank(below: str, equal: str, n: Column) -> Column:
     """The mean rank of a run of equal values, less the mean of all ``n`` ranks."""
     return F.col(below) + (F.col(equal) - n) / 2
-
-
-def _correlation(left: str, right: str) -> Column:
-    """Like ``F.corr``, but null where that would divide by zero."""
-    scale = F.sqrt(F.regr_sxx(left, right) * F.regr_syy(left, right))
-    return F.try_divide(F.regr_sxy(left, right), scale)

@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from quotevane.functions.metrics import r2_score, rmspe, round_metric
+from quotevane.functions.metrics import correlation, r2_score, rmspe, round_metric
 from quotevane.functions.quotes import pooled_wap
 from quotevane.operators import baselines, features, returns, statistics
 from quotevane.operators.exploration import drilldown, preview
@@ -132,6 +132,13 @@ def test_metrics_leave_out_what_they_cannot_use(spark):
     assert zeros.agg(rmspe("y", "guess"), r2_score("y", "guess")).first() == (None, None)
 
 
+def test_constant_labels_stay_constant_across_partitions(spark):
+    # Merging partial means of 23 rows each leaves rounding noise in the variance of 0.003.
+    rows = spark.range(69, numPartitions=3).selectExpr("0.003D AS target", "id / 7 AS guess")
+    scores = rows.agg(r2_score("target", "guess"), correlation("target", "guess"))
+    assert scores.first() == (None, None)
+
+
 def test_reported_metrics_round_ties_to_even(spark):
     rounded = spark.range(1).select(round_metric(F.lit(0.0000025)), round_metric(F.lit(0.0000035)))
     assert rounded.first() == (0.000002, 0.000004)
