@@ -56,11 +56,12 @@ class LiveFeatures:
         Do this before the delivery is merged into the book, while the book still shows which
         bucket a corrected snapshot has left.
         """
-        delivered = late.select("seq").distinct()
-        replaced = lookup(book.select("seq", *BUCKET), delivered, ["seq"], "left_semi")
+        # Joined to a checkpoint, a flood of copies is a skew that adaptive execution can split.
+        delivered = checkpoint(late.select("seq").distinct())
+        replaced = book.select("seq", *BUCKET).join(delivered, "seq", "left_semi")
         buckets = checkpoint(union_all([late, replaced]).select(*BUCKET).distinct())
         affected = lookup(keep_listed(book, buckets, "stock_id"), buckets, BUCKET, "left_semi")
-        surviving = lookup(affected, delivered, ["seq"], "left_anti")
+        surviving = affected.join(delivered, "seq", "left_anti")
         self.update(checkpoint(late.unionByName(surviving.select(*late.columns))), buckets)
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotevane.operators.label_lines import parse_label_lines
+from quotevane.runtime import checkpoint
 from quotevane.schemas import BUCKET
 from quotevane.sources.stored import KeyedTable
 
@@ -15,7 +16,7 @@ def quarantine_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def parse_and_quarantine(lines: DataFrame, quarantine_path: str) -> DataFrame:
     """Parse label lines, set the rejected ones aside and return all with their status."""
-    parsed = parse_label_lines(lines)
+    parsed = checkpoint(parse_label_lines(lines))
     rejected = parsed.where(F.col("status") != "ok").select(*lines.columns, "status")
     quarantine_table(lines.sparkSession, quarantine_path).upsert(rejected)
     return parsed.select("line_id", "file_name", "status", *BUCKET, "target")

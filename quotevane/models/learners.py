@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotevane.functions.numeric import square
-from quotevane.operators.features import fill_missing
+from quotevane.operators.missing import fill_missing
 from quotevane.runtime import checkpoint
 from quotevane.schemas import FEATURES
 

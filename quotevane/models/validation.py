@@ -12,8 +12,8 @@ from pyspark.sql.types import StructType
 
 from quotevane.functions.metrics import r2_score, rmspe, round_metric
 from quotevane.models.learners import COMPARED_MODELS, QUICK, SEED, Boosting, fit_boosting, predict
-from quotevane.operators.features import fill_missing
 from quotevane.operators.joins import union_all, union_tagged
+from quotevane.operators.missing import fill_missing
 from quotevane.operators.splits import HOLDOUT_SHARE, ordered_split, with_period_folds
 from quotevane.runtime import checkpoint, map_concurrently, small_table
 from quotevane.schemas import BUCKET

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from quotevane.functions.records import as_rows, record
 from quotevane.operators.joins import union_tagged
+from quotevane.operators.missing import null_non_finite
 from quotevane.operators.returns import returns_with_volatility
 from quotevane.operators.statistics import quote_statistics
 from quotevane.runtime import map_concurrently
 from quotevane.schemas import BOOK_VALUES, BUCKET, TICK, TICK_ORDER, TRADE_VALUES
-from quotevane.sources.tables import null_non_finite
 
 # The columns of the labels, the book and the trades, as they are shown side by side.
 INPUT_COLUMNS = [*TICK, "target", *BOOK_VALUES, *TRADE_VALUES]

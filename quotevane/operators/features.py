@@ -6,8 +6,6 @@ whole history for that would put a large stock into one task, so the work has tw
 per bucket that crosses a boundary, working on the far smaller table of summaries.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,10 +14,11 @@ from quotevane.functions.numeric import log_ratio, realized_volatility
 from quotevane.functions.ticks import is_first_copy
 from quotevane.operators.groups import find_groups
 from quotevane.operators.joins import keep_listed, lookup, union_tagged
+from quotevane.operators.missing import fill_missing
 from quotevane.operators.ordered import last_known, look_back, previous, rows_before
 from quotevane.operators.returns import with_inherited_quotes
 from quotevane.operators.statistics import TRADE_STATISTICS, trade_stats
-from quotevane.schemas import BEST_QUOTE, BUCKET, FEATURES, MISSING_FEATURE, TICK, TICK_ORDER
+from quotevane.schemas import BEST_QUOTE, BUCKET, FEATURES, TICK, TICK_ORDER
 
 QUOTE_CHANGE_FEATURES = [f"log_return_{name}" for name in BEST_QUOTE]
 
@@ -114,11 +113,6 @@ def with_trade_stats(listed: DataFrame, trades: DataFrame) -> DataFrame:
     return lookup(listed, trade_stats(trades), BUCKET)
 
 
-def fill_missing(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """Replace missing features by the sentinel, which trees can split off from real values."""
-    return rows.fillna(MISSING_FEATURE, list(features))
-
-
 def training_rows(targets: DataFrame, book: DataFrame) -> DataFrame:
     """Every label with its bucket's features, which are null if it has no snapshots."""
     return with_features(targets, book).select(*BUCKET, "target", *FEATURES)

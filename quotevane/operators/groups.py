@@ -79,7 +79,8 @@ def find_groups(rows: DataFrame, keys: Sequence[str], distinct: bool = False) ->
     spark, keys = rows.sparkSession, list(keys)
     limit = max_broadcast_rows(spark)
     hot = rows.groupBy(*keys).count().where(F.col("count") > max_group_rows(spark)).select(*keys)
-    found = hot.take(limit + 1)
+    # Ordered, this is one parallel job. Unordered, it would try a few partitions at a time.
+    found = hot.orderBy(*keys).take(limit + 1)
     if not found:
         return Groups(keys)
     if len(found) > limit:

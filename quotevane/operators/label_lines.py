@@ -1,10 +1,12 @@
 """Parsing the raw lines of label files, where a bad line must not stop the good ones."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotevane.functions.numeric import finite
 from quotevane.operators.joins import lookup
+from quotevane.operators.missing import null_non_finite
 from quotevane.schemas import TARGET_SCHEMA
 
 _BLANKS = " \t\r"
@@ -15,9 +17,13 @@ _DECIMAL = r"[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 
 def _fields(*patterns: str) -> str:
-    """A pattern for comma-separated fields, each with blanks and perhaps quotes around it."""
+    """A pattern for comma-separated fields, each with blanks and perhaps quotes around it.
+
+    The n-th field has its opening quote in group 2n - 1 and its value in group 2n.
+    """
     blanks = f"[{_BLANKS}]*+"
-    return ",".join(f'{blanks}(?:"(?:{field})"|{field}){blanks}' for field in patterns)
+    numbered = enumerate(patterns, start=1)
+    return ",".join(rf'{blanks}("?)({field})\{2 * n - 1}{blanks}' for n, field in numbered)
 
 
 _HEADER = rf"\A{_BYTE_ORDER_MARK}?{_fields(*TARGET_SCHEMA.names)}\z"
@@ -36,24 +42,18 @@ def parse_label_lines(lines: DataFrame) -> DataFrame:
     data = lines.where(~is_first & (F.btrim(text, F.lit(_BLANKS)) != ""))
     data = lookup(data, headed.withColumn("has_header", F.lit(True)), ["file_name"])
 
-    # In a line of the right form, blanks and quotes stand only around the fields.
-    bare = F.when(text.rlike(_LABEL), F.translate(text, f'{_BLANKS}"', ""))
-    stock_id, time_id, label = (F.col("fields")[index] for index in range(3))
-    number = label.try_cast("double")
+    # All three are empty if the line does not match.
+    stock_id, time_id, label = (F.regexp_extract(text, _LABEL, 2 * n) for n in (1, 2, 3))
+    values = {
+        "stock_id": stock_id.try_cast("long"),
+        "time_id": time_id.try_cast("long"),
+        "target": label.try_cast("double"),
+    }
     status = (
         F.when(F.isnull("has_header"), "bad_header")
-        .when(F.isnull("fields") | (F.abs(number) == float("inf")), "malformed")
+        .when(F.isnull("stock_id") | (F.abs("target") == math.inf), "malformed")
         .otherwise("ok")
     )
-    is_ok = F.col("status") == "ok"
-    return (
-        data.withColumn("fields", F.split(bare, ","))
-        .withColumn("status", status)
-        .select(
-            *lines.columns,
-            "status",
-            F.when(is_ok, stock_id.cast("long")).alias("stock_id"),
-            F.when(is_ok, time_id.cast("long")).alias("time_id"),
-            F.when(is_ok, finite(number)).alias("target"),
-        )
-    )
+    judged = data.withColumns(values).withColumn("status", status)
+    accepted = (F.when(F.col("status") == "ok", F.col(name)).alias(name) for name in values)
+    return null_non_finite(judged.select(*lines.columns, "status", *accepted))

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from quotevane.operators.missing import null_non_finite
 from quotevane.sources import files
-from quotevane.sources.tables import null_non_finite
 
 # RFC 4180 quoting, with blanks kept, so that any text survives a round trip.
 _DIALECT = {

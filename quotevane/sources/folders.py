@@ -10,10 +10,10 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from quotevane.operators.missing import null_non_finite
 from quotevane.runtime import checkpoint, small_table
 from quotevane.schemas import BUCKET, TICK_ORDER
 from quotevane.sources import files
-from quotevane.sources.tables import null_non_finite
 
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from quotevane.functions.numeric import finite
+from quotevane.operators.missing import null_non_finite
 from quotevane.schemas import (
     BOOK_SCHEMA,
     LABEL_LINE_SCHEMA,
@@ -15,12 +15,6 @@ from quotevane.schemas import (
 )
 
 
-def null_non_finite(rows: DataFrame) -> DataFrame:
-    """Turn NaN and the infinities into null, so that there is one kind of missing value."""
-    floating = [name for name, kind in rows.dtypes if kind in ("float", "double")]
-    return rows.withColumns({name: finite(name) for name in floating}) if floating else rows
-
-
 @dataclass(frozen=True)
 class Tables:
     """Readers for ``<folder>/<table>.parquet``, under fixed schemas."""

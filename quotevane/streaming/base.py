@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from quotevane.sources.tables import null_non_finite
+from quotevane.operators.missing import null_non_finite
 from quotevane.streaming.feeds import Feed
 
 
