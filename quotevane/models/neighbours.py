@@ -8,7 +8,7 @@ down the true neighbours lie. When either side is small, the whole search is exa
 
 import logging
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -27,6 +27,8 @@ logger = logging.getLogger(__name__)
 
 # Cells are found from signatures of a fixed length, so their centres take 4 MB at the most.
 _MAX_CELLS = 4_096
+# The most volatilities on either side of a tile. With very many stocks, tiles take fewer periods.
+_MAX_TILE_VALUES = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -54,7 +56,13 @@ def similar_periods(
 
     Only stocks with a train volatility count, and one that a period lacks stands at its mean.
     """
-    periods = checkpoint(_period_vectors(train_volatilities, test_volatilities))
+    both = union_tagged("split", {"train": train_volatilities, "test": test_volatilities})
+    buckets = checkpoint(both)
+    means = buckets.where(~_is_test()).groupBy(*STOCK).agg(F.avg("volatility").alias("mean"))
+    periods_that_fit = math.ceil(_MAX_TILE_VALUES / max(1, means.count()))
+    search = replace(search, tile_periods=min(search.tile_periods, periods_that_fit))
+
+    periods = checkpoint(_period_vectors(buckets, means))
     train, test = periods.where(~_is_test()), periods.where(_is_test())
     if test.count() <= search.pilot_periods or train.count() <= search.tile_periods:
         found = _search(periods.withColumns({"cell": F.lit(0), "depth": F.lit(0)}), search)
@@ -67,14 +75,12 @@ def _is_test() -> Column:
     return F.col("split") == "test"
 
 
-def _period_vectors(train: DataFrame, test: DataFrame) -> DataFrame:
+def _period_vectors(buckets: DataFrame, means: DataFrame) -> DataFrame:
     """Each period's ``stocks`` and their ``deviations`` from their mean train volatility."""
-    both = checkpoint(union_tagged("split", {"train": train, "test": test}))
-    means = both.where(~_is_test()).groupBy(*STOCK).agg(F.avg("volatility").alias("mean"))
     deviation = F.col("volatility") - F.col("mean")
     entry = F.when(deviation.isNotNull(), record(stocks=F.col("stock_id"), deviations=deviation))
     return (
-        lookup(both, means, STOCK)
+        lookup(buckets, means, STOCK)
         .groupBy("split", *PERIOD)
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
         .select("split", *PERIOD, "entries.stocks", "entries.deviations")

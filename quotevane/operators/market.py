@@ -12,8 +12,9 @@ from quotevane.functions.numeric import rounded
 from quotevane.operators import tiles
 from quotevane.operators.aggregates import Median, attach, rank
 from quotevane.operators.groups import Groups, find_groups
+from quotevane.operators.joins import lookup
 from quotevane.runtime import checkpoint
-from quotevane.schemas import BUCKET, PERIOD
+from quotevane.schemas import BUCKET, PERIOD, STOCK
 
 _PAIR = ["stock_a", "stock_b"]
 _MIN_SHARED_PERIODS = 3
@@ -46,7 +47,7 @@ def stock_correlations(
     shards; a task takes two blocks over one shard as a matrix and returns one row of moments per
     pair, and those rows are merged across the shards.
     """
-    volatilities = checkpoint(volatilities)
+    volatilities = _of_recurring_stocks(checkpoint(volatilities))
     n_stocks, n_periods = volatilities.agg(*map(F.approx_count_distinct, BUCKET)).first()
     n_blocks = max(1, math.ceil(n_stocks / block_stocks))
     n_shards = max(1, math.ceil(n_periods / shard_periods))
@@ -65,6 +66,12 @@ def stock_correlations(
     return _merge_moments(moments).where(F.col("n_periods") >= _MIN_SHARED_PERIODS)
 
 
+def _of_recurring_stocks(volatilities: DataFrame) -> DataFrame:
+    """Leave out the stocks that have too few periods to share enough of them with any other."""
+    recurring = volatilities.groupBy(*STOCK).count().where(F.col("count") >= _MIN_SHARED_PERIODS)
+    return lookup(volatilities, recurring, STOCK, "left_semi")
+
+
 def _merge_moments(moments: DataFrame) -> DataFrame:
     """Pool each pair's shards: the scatter within them plus that of their means."""
     pair, n = Window.partitionBy(*_PAIR), F.col("n")
