@@ -149,6 +149,7 @@ def _search(periods: DataFrame, search: Search) -> DataFrame:
         all_shares = F.sequence(F.lit(0), F.col(n_shares) - 1)
         return F.explode(F.when(is_dealt, own_share).otherwise(all_shares))
 
+    # Tasks get the bare number, as unpickling a Search would need the package installed.
     count = search.count
     found = (
         lookup(periods, shares.where(F.least("n_batches", "n_blocks") > 0), ["cell"], "inner")

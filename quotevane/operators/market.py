@@ -39,7 +39,7 @@ def market_volatility(volatilities: DataFrame) -> DataFrame:
 
 
 def stock_correlations(
-    volatilities: DataFrame, block_stocks: int = 128, shard_periods: int = 4096
+    volatilities: DataFrame, block_stocks: int = 128, shard_periods: int = 1024
 ) -> DataFrame:
     """The Pearson correlation of every two stocks over the periods in which both have a value.
 

@@ -111,6 +111,7 @@ def number_rows(rows: DataFrame, groups: Groups, order: Order, name: str) -> Dat
 
 
 def _along(rows: DataFrame, keys: Sequence[str], order: Order, columns: LookBacks) -> DataFrame:
+    """The plain window, which gives each group to one task."""
     window = Window.partitionBy(*keys).orderBy(*order)
     return rows.withColumns(
         {name: column.over(column.value, window) for name, column in columns.items()}
@@ -120,6 +121,7 @@ def _along(rows: DataFrame, keys: Sequence[str], order: Order, columns: LookBack
 def _folded_in_slices(
     rows: DataFrame, keys: Sequence[str], order: Order, columns: LookBacks
 ) -> DataFrame:
+    """Look back with one row standing in for all its copies, then give each copy its result."""
     copies, copy = F.col("copies"), F.col("copy")
     for_first_copy = {
         f"_first_{name}": replace(column, value=column.extend(F.lit(None), column.value, copies))
@@ -138,6 +140,7 @@ def _folded_in_slices(
 
 
 def _in_slices(rows: DataFrame, keys: Sequence[str], order: Order, columns: LookBacks) -> DataFrame:
+    """Look back along groups of distinct rows, a slice per task."""
     if not keys:
         keyed = rows.withColumn(_ONLY_GROUP, F.lit(0))
         return _in_slices(keyed, [_ONLY_GROUP], order, columns).drop(_ONLY_GROUP)

@@ -12,11 +12,13 @@ from quotevane.jobs.stored_labels import StoredLabels, quarantine_table
 from quotevane.jobs.submission import write_submission
 from quotevane.operators.features import book_features
 from quotevane.plans import features, features_sql, inputs_sql, quality, revisions, revisions_sql
+from quotevane.runtime import MAX_BROADCAST_ROWS
 from quotevane.schemas import BUCKET, SUBMISSION_SCHEMA
 from quotevane.sources.stored import StoredTable
 from quotevane.sources.tables import Tables
 from tests.compare import assert_same_rows, run_sql
 from tests.made_up import book, table
+from tests.settings import settings
 from tests.stops import file_states, stopped_at_write
 
 
@@ -105,6 +107,13 @@ def test_an_upsert_writes_only_the_stocks_it_affects(spark, tmp_path):
     ]
 
 
+def test_a_delivery_for_too_many_stocks_rewrites_the_book(spark, odd_dir, tmp_path):
+    with settings(spark, {MAX_BROADCAST_ROWS: 2}):
+        merged = revisions.merge_late_snapshots(spark, odd_dir, str(tmp_path))
+    assert_same_rows(merged, run_sql(revisions_sql.MERGED_BOOK, odd_dir))
+    assert len(StoredTable(spark, str(tmp_path)).commits()) == 1
+
+
 def test_a_late_snapshot_rewrites_only_the_buckets_it_changes(spark, tmp_path):
     mids = {1: 1.0, 2: 1.1, 3: None, 4: 1.2, 5: 1.3}
     early = book(spark, *((t, 0, t, 0, mid) for t, mid in mids.items()), (9, 1, 2, 0, 1.0))
