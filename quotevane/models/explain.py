@@ -7,7 +7,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from quotevane.models.learners import feature_names, predict
 from quotevane.runtime import new_work_folder, small_table
@@ -23,7 +22,7 @@ def feature_importance(spark: SparkSession, models: Mapping[str, PipelineModel])
         )
     )
     columns = "model string, feature string, feature_position int, importance_score double"
-    return small_table(spark, rows, StructType.fromDDL(columns))
+    return small_table(spark, rows, columns)
 
 
 def explain_predictions(model: PipelineModel, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -76,4 +75,4 @@ def _leaf_credits(spark: SparkSession, booster: GBTRegressionModel, parts: list[
         for leaf, credit in enumerate(leaves(root, at_root)):
             rows.append((tree, leaf, *(weight * amount for amount in credit)))
     columns = ", ".join(["tree int", "leaf int", *(f"{part} double" for part in parts)])
-    return small_table(spark, rows, StructType.fromDDL(columns))
+    return small_table(spark, rows, columns)

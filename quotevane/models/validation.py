@@ -8,7 +8,6 @@ from itertools import product
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from quotevane.functions.metrics import r2_score, rmspe, round_metric
 from quotevane.models.learners import COMPARED_MODELS, QUICK, SEED, Boosting, fit_boosting, predict
@@ -81,7 +80,7 @@ def boosting_curve(model: PipelineModel, holdout: Holdout) -> DataFrame:
     fitted, held_out = map_concurrently(spark, errors, [holdout.fitting, holdout.held_out])
     rows = zip(range(1, booster.getNumTrees + 1), fitted, held_out, _mark_lowest(held_out))
     columns = "n_trees int, train_rmse double, holdout_rmse double, is_best boolean"
-    return small_table(spark, rows, StructType.fromDDL(columns))
+    return small_table(spark, rows, columns)
 
 
 def cross_validate(
@@ -127,7 +126,7 @@ def tune_boosting(
     columns = (
         "max_depth int, rate_percent int, n_train long, n_valid long, rmspe double, is_best boolean"
     )
-    return small_table(spark, rows, StructType.fromDDL(columns))
+    return small_table(spark, rows, columns)
 
 
 def _mark_lowest(errors: Sequence[float | None]) -> list[bool]:

@@ -12,8 +12,7 @@ from quotevane.functions.metrics import r2_score, relative_error, rmspe, round_m
 from quotevane.functions.numeric import rounded, square
 from quotevane.functions.records import as_rows, record
 from quotevane.operators.baselines import blend
-from quotevane.operators.groups import whole_table
-from quotevane.operators.ordered import look_back, rows_before
+from quotevane.operators.ordered import number_table
 from quotevane.runtime import checkpoint
 from quotevane.schemas import BUCKET, PERIOD, STOCK
 
@@ -98,9 +97,10 @@ def worst_forecasts(volatilities: DataFrame, targets: DataFrame, per_stock: int
 
 def calibration(volatilities: DataFrame, targets: DataFrame) -> DataFrame:
     """Forecasts against labels in ten equal groups, from the calmest buckets to the wildest."""
-    pairs = checkpoint(_pairs(volatilities, targets).withColumn("level", rounded("volatility", 10)))
-    ordered = look_back(pairs, whole_table(distinct=True), ["level", *BUCKET], calmer=rows_before())
-    decile = F.floor(F.try_divide(10 * F.col("calmer"), F.lit(pairs.count()))) + 1
+    order = [rounded("volatility", 10), *BUCKET]
+    pairs = checkpoint(_pairs(volatilities, targets))
+    ordered, n_pairs = number_table(pairs, order, "position", distinct=True)
+    decile = F.floor(10 * (F.col("position") - 1) / max(n_pairs, 1)) + 1
     return ordered.groupBy(decile.cast("int").alias("decile")).agg(
         F.count("*").alias("n_pairs"),
         F.avg("volatility").alias("mean_volatility"),

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from quotevane.functions.numeric import ColumnOrName, as_column
 from quotevane.operators.copies import fold_copies, unfold_copies
 from quotevane.operators.groups import Groups
-from quotevane.runtime import checkpoint
+from quotevane.runtime import checkpoint, small_table
 
 _SLICE, _PLACE, _ONLY_GROUP = "_slice", "_place", "_only_group"
 
@@ -110,6 +110,40 @@ def number_rows(rows: DataFrame, groups: Groups, order: Order, name: str) -> Dat
     return counted.withColumn(name, F.col(name) + 1)
 
 
+def number_table(
+    rows: DataFrame, order: Order, name: str, distinct: bool = False
+) -> tuple[DataFrame, int]:
+    """Number all rows from 1, and count them. ``distinct`` promises that there are no copies.
+
+    A row's number is its place in its slice plus the size of the earlier slices, so this needs
+    no window.
+    """
+    if not distinct:
+        told_apart = unfold_copies(fold_copies(rows))
+        numbered, n_rows = number_table(told_apart, [*order, "copy"], name, distinct=True)
+        return numbered.drop("copy"), n_rows
+
+    sliced = _cut_into_slices(rows, order)
+    # There is at most one slice per shuffle partition.
+    slices = sorted(sliced.groupBy(_SLICE).agg(F.min(_PLACE), F.count("*")).collect())
+    shifts, n_rows = [], 0
+    for number, first_place, size in slices:
+        shifts.append((number, n_rows + 1 - first_place))
+        n_rows += size
+    by_slice = small_table(rows.sparkSession, shifts, f"{_SLICE} int, _shift long")
+    shifted = sliced.join(F.broadcast(by_slice), _SLICE)
+    return shifted.select(*rows.columns, (F.col(_PLACE) + F.col("_shift")).alias(name)), n_rows
+
+
+def _cut_into_slices(rows: DataFrame, order: Order) -> DataFrame:
+    """Give each row its slice, and a place that counts up within it, and fix both for good."""
+    return checkpoint(
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumns({_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()})
+    )
+
+
 def _along(rows: DataFrame, keys: Sequence[str], order: Order, columns: LookBacks) -> DataFrame:
     """The plain window, which gives each group to one task."""
     window = Window.partitionBy(*keys).orderBy(*order)
@@ -142,14 +176,10 @@ def _folded_in_slices(
 def _in_slices(rows: DataFrame, keys: Sequence[str], order: Order, columns: LookBacks) -> DataFrame:
     """Look back along groups of distinct rows, a slice per task."""
     if not keys:
+        # Spark warns of a window without keys, even over the handful of condensed rows.
         keyed = rows.withColumn(_ONLY_GROUP, F.lit(0))
         return _in_slices(keyed, [_ONLY_GROUP], order, columns).drop(_ONLY_GROUP)
-    # The checkpoint fixes the cuts, and the places within them, for both readers below.
-    sliced = checkpoint(
-        rows.repartitionByRange(*keys, *order)
-        .sortWithinPartitions(*keys, *order)
-        .withColumns({_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()})
-    )
+    sliced = _cut_into_slices(rows, [*keys, *order])
     # The values get columns of their own, in which a seed can stand in for earlier slices.
     valued = sliced.withColumns({name: column.value for name, column in columns.items()})
     in_place = {name: replace(column, value=F.col(name)) for name, column in columns.items()}

@@ -7,10 +7,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotevane.operators.groups import whole_table
 from quotevane.operators.joins import lookup
-from quotevane.operators.ordered import look_back, number_rows, rows_before
-from quotevane.runtime import checkpoint
+from quotevane.operators.ordered import number_table
 from quotevane.schemas import BUCKET, PERIOD
 
 HOLDOUT_SHARE = 0.2
@@ -26,8 +24,7 @@ def ordered_split(
     """
     if not 0 < holdout_share < 1:
         raise ValueError(f"the holdout share must lie between 0 and 1, not {holdout_share}")
-    rows = checkpoint(rows)
-    numbered, n_rows = number_rows(rows, whole_table(), order, "row_position"), rows.count()
+    numbered, n_rows = number_table(rows, order, "row_position")
     # In floating point 0.07 * 100 exceeds 7, and would round up to 8.
     n_train = n_rows - math.ceil(Fraction(str(holdout_share)) * n_rows)
     split = F.when(F.col("row_position") <= n_train, "train").otherwise("holdout")
@@ -36,7 +33,6 @@ def ordered_split(
 
 def with_period_folds(rows: DataFrame, n_folds: int) -> DataFrame:
     """Add ``fold``, dealing whole periods out in turn, in the order of their ids."""
-    periods = rows.select(*PERIOD).distinct()
-    turns = look_back(periods, whole_table(distinct=True), PERIOD, turn=rows_before())
-    folds = turns.select(*PERIOD, (F.col("turn") % n_folds).cast("int").alias("fold"))
-    return lookup(rows, folds, PERIOD)
+    periods, _ = number_table(rows.select(*PERIOD).distinct(), PERIOD, "turn", distinct=True)
+    fold = ((F.col("turn") - 1) % n_folds).cast("int")
+    return lookup(rows, periods.select(*PERIOD, fold.alias("fold")), PERIOD)

@@ -71,8 +71,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
+def small_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """Turn a bounded list of Python rows into a DataFrame that needs no Python worker."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     columns = list(zip(*rows)) or [[] for _ in schema]
     return spark.createDataFrame(pa.table(list(map(list, columns)), names=schema.names), schema)
 

@@ -35,8 +35,7 @@ _TEST_PERIODS = [7, 8, 300]
 
 def table(spark: SparkSession, columns: str | StructType, rows: Iterable[Sequence]) -> DataFrame:
     """A DataFrame of the rows."""
-    schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
-    return small_table(spark, rows, schema)
+    return small_table(spark, rows, columns)
 
 
 def snapshot(seq: int, stock_id: int, time_id: int, second: int, mid: float | None) -> tuple:
