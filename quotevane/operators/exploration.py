@@ -1,8 +1,8 @@
 """First looks at the data: previews, profiles, missing values and single buckets."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from quotevane.functions.records import as_rows, record
@@ -11,7 +11,7 @@ from quotevane.operators.missing import null_non_finite
 from quotevane.operators.returns import returns_with_volatility
 from quotevane.operators.statistics import quote_statistics
 from quotevane.runtime import map_concurrently
-from quotevane.schemas import BOOK_VALUES, BUCKET, TICK, TICK_ORDER, TRADE_VALUES
+from quotevane.schemas import BOOK_VALUES, BUCKET, STOCK, TICK, TICK_ORDER, TRADE_VALUES
 
 # The columns of the labels, the book and the trades, as they are shown side by side.
 INPUT_COLUMNS = [*TICK, "target", *BOOK_VALUES, *TRADE_VALUES]
@@ -65,21 +65,26 @@ def profile(rows: DataFrame) -> DataFrame:
 def preview(rows: DataFrame, edge_rows: int = 5) -> DataFrame:
     """The first and the last rows of a table in time order, each with its ``row_position``.
 
-    Both ends are top-k scans and the positions follow from the row count, so nothing is sorted.
+    Nothing is sorted. Counting the stock ids gives the positions, and each end is a top-k scan
+    that reads only the stock at that end, unless that stock has too few rows.
     """
     order = [name for name in (*BUCKET, *TICK_ORDER) if name in rows.columns]
     others = [name for name in rows.columns if name not in order]
 
-    def numbered(end: DataFrame, first_position: int) -> DataFrame:
-        in_order = F.sort_array(F.collect_list(F.struct(*order, *others)))
-        position = F.col("pos").cast("long") + first_position
-        return end.agg(F.posexplode(in_order)).select(position.alias("row_position"), "col.*")
-
-    n_rows = rows.count()
+    def end(stock: Row, direction: Callable[[str], Column], size: int, start: int) -> DataFrame:
+        candidates = narrow(rows, stock.stock_id) if stock.n_rows >= size else rows
+        chosen = candidates.orderBy(*map(direction, order)).limit(size)
+        numbered = chosen.agg(F.posexplode(F.sort_array(F.collect_list(F.struct(*order, *others)))))
+        return numbered.select((F.col("pos").cast("long") + start).alias("row_position"), "col.*")
+
+    stocks = rows.groupBy(*STOCK).agg(F.count("*").alias("n_rows"))
+    stock = F.struct(*stocks.columns)
+    n_rows, first, last = stocks.agg(F.sum("n_rows"), F.min(stock), F.max(stock)).first()
+    if n_rows is None:
+        return rows.select(F.lit(0).cast("long").alias("row_position"), *order, *others)
     n_last = max(0, min(edge_rows, n_rows - edge_rows))
-    first = rows.orderBy(*order).limit(edge_rows)
-    last = rows.orderBy(*map(F.desc, order)).limit(n_last)
-    return numbered(first, 1).unionByName(numbered(last, n_rows - n_last + 1))
+    head = end(first, F.asc, size=edge_rows, start=1)
+    return head.unionByName(end(last, F.desc, size=n_last, start=n_rows - n_last + 1))
 
 
 def preview_tables(tables: Mapping[str, DataFrame], edge_rows: int = 5) -> DataFrame:
