@@ -47,6 +47,16 @@ def missingness(book: DataFrame) -> DataFrame:
     return flagged.withColumn("n_present", sum(map(F.col, flags)))
 
 
+def missingness_patterns(book: DataFrame) -> DataFrame:
+    """For each set of columns that go ``missing`` together: in how many snapshots and stocks."""
+    flags = [f"has_{name}" for name in BOOK_VALUES]
+    absent = (F.when(F.col(flag) == 0, name) for flag, name in zip(flags, BOOK_VALUES))
+    by_stock = missingness(book).groupBy(*STOCK, *flags).count()
+    return by_stock.groupBy(F.concat_ws(",", *absent).alias("missing")).agg(
+        F.sum("count").alias("n_snapshots"), F.count("*").alias("n_stocks")
+    )
+
+
 def profile(rows: DataFrame) -> DataFrame:
     """One row per column: its position and type, the row count and the values present."""
     columns = (

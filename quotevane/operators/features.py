@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotevane.functions import quotes
-from quotevane.functions.numeric import log_ratio, realized_volatility
+from quotevane.functions.numeric import log_ratio, realized_volatility, square
+from quotevane.functions.records import as_rows, record
 from quotevane.functions.ticks import is_first_copy
 from quotevane.operators.groups import find_groups
 from quotevane.operators.joins import keep_listed, lookup, union_tagged
@@ -18,7 +19,7 @@ from quotevane.operators.missing import fill_missing
 from quotevane.operators.ordered import last_known, look_back, previous, rows_before
 from quotevane.operators.returns import with_inherited_quotes
 from quotevane.operators.statistics import TRADE_STATISTICS, trade_stats
-from quotevane.schemas import BEST_QUOTE, BUCKET, FEATURES, TICK, TICK_ORDER
+from quotevane.schemas import BEST_QUOTE, BUCKET, FEATURES, STOCK, TICK, TICK_ORDER
 
 QUOTE_CHANGE_FEATURES = [f"log_return_{name}" for name in BEST_QUOTE]
 
@@ -95,6 +96,22 @@ def quote_change_volatility(book: DataFrame) -> DataFrame:
     )
 
 
+def quote_change_leakage(book: DataFrame) -> DataFrame:
+    """How much of each quote-change feature stems from the jump between two periods.
+
+    ``mean_share`` is the jump's part in the squared feature, averaged over the stock's
+    ``n_buckets`` buckets in which the feature is not zero.
+    """
+
+    def leakage(name: str) -> Column:
+        feature = f"log_return_{name}"
+        share = 1 - square(F.try_divide(f"inner_{name}", feature))
+        return record(feature=feature, n_buckets=F.count(share), mean_share=F.avg(share))
+
+    linked = link_buckets(summarise_buckets(book))
+    return linked.groupBy(*STOCK).agg(as_rows(map(leakage, BEST_QUOTE)))
+
+
 def book_trade_features(book: DataFrame, trades: DataFrame) -> DataFrame:
     """The book features and trade statistics of every bucket that is quoted or traded."""
     quoted = link_buckets(summarise_buckets(book))

@@ -35,6 +35,11 @@ def missingness_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return exploration.missingness(Tables(spark, data_dir).book())
 
 
+def missingness_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which prices and sizes go missing together and how often, in few enough rows to chart."""
+    return exploration.missingness_patterns(Tables(spark, data_dir).book())
+
+
 def bucket_lookup(
     spark: SparkSession, data_dir: str, stock_id: int = 0, time_id: int = 5
 ) -> DataFrame:

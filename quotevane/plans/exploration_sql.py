@@ -58,6 +58,12 @@ SELECT {TICK}, {each("(# IS NOT NULL)::INT AS has_#", BOOK_VALUES)},
 FROM {BOOK}
 """
 
+MISSINGNESS_PATTERNS = f"""
+SELECT concat_ws(',', {each("CASE WHEN # IS NULL THEN '#' END", BOOK_VALUES)}) AS missing,
+    count(*) AS n_snapshots, count(DISTINCT stock_id) AS n_stocks
+FROM {BOOK} GROUP BY ALL
+"""
+
 ROWS_OF_ONE_BUCKET = f"""
 SELECT kind, {_INPUT_COLUMNS} FROM (
     SELECT 'target' AS kind, * FROM {TARGETS}

@@ -22,6 +22,11 @@ def quote_change_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.quote_change_volatility(Tables(spark, data_dir).book())
 
 
+def quote_change_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of the quote-change features that is only the jump from the period before."""
+    return features.quote_change_leakage(Tables(spark, data_dir).book())
+
+
 def training_table(
     spark: SparkSession, data_dir: str, folder: str | None = None, refresh: bool = False
 ) -> DataFrame:

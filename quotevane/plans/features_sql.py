@@ -29,6 +29,17 @@ SELECT stock_id, time_id, {each(f"coalesce({norm(ln('#'))}, 0) AS log_return_#",
 FROM ratios GROUP BY ALL
 """
 
+QUOTE_CHANGE_LEAKAGE = f"""
+WITH inside AS (
+    UNPIVOT ({QUOTE_CHANGE_VOLATILITY}) ON COLUMNS('^log') INTO NAME feature VALUE part
+), overall AS (
+    UNPIVOT ({BOOK_FEATURES}) ON COLUMNS('^log') INTO NAME feature VALUE whole
+)
+SELECT stock_id, feature, count(nullif(whole, 0)) AS n_buckets,
+    avg(1 - pow(part / nullif(whole, 0), 2)) AS mean_share
+FROM inside JOIN overall USING (stock_id, time_id, feature) GROUP BY ALL
+"""
+
 TRAINING_TABLE = f"SELECT * FROM {TARGETS} LEFT JOIN {features(BOOK)} USING (stock_id, time_id)"
 
 SCORING_TABLE = f"""

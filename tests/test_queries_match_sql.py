@@ -33,6 +33,7 @@ from tests.settings import TIGHT_LIMITS, settings
 STATEMENTS = {
     features.book_features: features_sql.BOOK_FEATURES,
     features.quote_change_volatility: features_sql.QUOTE_CHANGE_VOLATILITY,
+    features.quote_change_leakage: features_sql.QUOTE_CHANGE_LEAKAGE,
     features.training_table: features_sql.TRAINING_TABLE,
     features.scoring_table: features_sql.SCORING_TABLE,
     features.feature_dataset: features_sql.LISTED_STOCK_FEATURES,
@@ -58,6 +59,7 @@ STATEMENTS = {
     exploration.preview_inputs: exploration_sql.INPUT_PREVIEWS,
     exploration.table_profile: exploration_sql.TABLE_PROFILES,
     exploration.missingness_matrix: exploration_sql.MISSINGNESS,
+    exploration.missingness_patterns: exploration_sql.MISSINGNESS_PATTERNS,
     exploration.bucket_lookup: exploration_sql.ROWS_OF_ONE_BUCKET,
     exploration.bucket_drilldown: exploration_sql.DRILLDOWN,
     exploration.target_stats: exploration_sql.TARGET_STATS,
