@@ -63,7 +63,7 @@ def _best_model(profiles: DataFrame, n_clusters: int, seeds: range) -> KMeansMod
             k=n_clusters,
             initSteps=_SEEDING_STEPS,
             solver="row",
-            tol=0.0,
+            tol=1e-9,
             maxIter=_MAX_ITERATIONS,
             seed=seed,
         ).fit(profiles)

@@ -70,7 +70,7 @@ def naive_predictions(scoring_keys: DataFrame, book: DataFrame, targets: DataFra
     overall_mean = targets.agg(F.avg("target")).first()[0] or 0.0
     stock_means = targets.groupBy(*STOCK).agg(F.avg("target").alias("stock_mean"))
     keys = lookup(scoring_keys, stock_means, STOCK)
-    return keys.join(realized_volatilities(book), BUCKET, "left").select(
+    return lookup(keys, realized_volatilities(book), BUCKET).select(
         "row_id", F.coalesce("volatility", "stock_mean", F.lit(overall_mean)).alias("target")
     )
 

@@ -1,4 +1,4 @@
-"""Stock folders, CSV files and raw label lines."""
+"""Stock folders, CSV files and raw label lines. The broken ones are made up for the tests."""
 
 import math
 
