@@ -50,7 +50,8 @@ def rotate_perspectives(
     forge a message. Rows without ``conv_id``, parts in which only the narrator speaks and empty
     tables give no rows.
     """
-    name = F.trim(F.regexp_replace(_without_markers(F.col(speaker).cast("string"), form), r"\s", " "))
+    name = _without_markers(F.col(speaker).cast("string"), form)
+    name = F.trim(F.regexp_replace(name, r"\s", " "))
     messages = turns.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
         "turn",

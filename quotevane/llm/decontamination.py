@@ -62,9 +62,8 @@ def find_contamination(
     n_bytes = items.agg(F.zeroifnull(F.sum(F.length("text") + 8))).first()[0]
     n_blocks = max(1, math.ceil(n_bytes / method.block_bytes))
     block_of_item = F.pmod(F.xxhash64("item_id", "text"), n_blocks)
-    return union_all(
-        _match_block(texts, items.where(block_of_item == block), method) for block in range(n_blocks)
-    )
+    blocks = (items.where(block_of_item == number) for number in range(n_blocks))
+    return union_all(_match_block(texts, block, method) for block in blocks)
 
 
 def drop_contaminated(
@@ -131,9 +130,9 @@ class PieceIndex:
             item, item_ids = self._items[number]
             pattern = item.split()
             distance, end = min(
-                (distance, end)
+                (distance, start + n_read)
                 for start, stop in _merged(spans)
-                for end, distance in enumerate(edit_distances(pattern, words[start:stop]), start + 1)
+                for n_read, distance in enumerate(edit_distances(pattern, words[start:stop]), 1)
             )
             if distance <= self._method.budget(len(pattern)):
                 passage = words[max(0, end - len(pattern) - distance) : end]

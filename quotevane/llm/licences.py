@@ -105,7 +105,8 @@ class Scanner:
         for start, (length, state) in longest_from.items():
             for template, end in automaton.ends(state):
                 if template < n_notices:
-                    matches[template].append(_Span(start, start + length, end - length, end, length))
+                    match = _Span(start, start + length, end - length, end, covered=length)
+                    matches[template].append(match)
         return len(words), mentions, self._best_notices(matches)
 
     def _best_notices(self, matches: Mapping[int, list[_Span]]) -> list[tuple]:
@@ -131,7 +132,8 @@ def _best_chains(matches: list[_Span], max_gap: int) -> Iterator[_Span]:
         within_reach = [chain for chain in within_reach if match.start - chain.end <= max_gap]
         best = match
         for chain in within_reach:
-            gain = min(match.covered, match.end - chain.end, match.template_end - chain.template_end)
+            advances = match.end - chain.end, match.template_end - chain.template_end
+            gain = min(match.covered, *advances)
             if gain > 0 and chain.covered + gain > best.covered:
                 best = chain._replace(
                     end=match.end, template_end=match.template_end, covered=chain.covered + gain

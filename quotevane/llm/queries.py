@@ -66,7 +66,8 @@ def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 1,024 tokens, and list the pieces with a checksum."""
-    return list_pieces(pack_by_retrieval(read_table(spark, data_dir, "documents"), default_tokenizer()))
+    documents = read_table(spark, data_dir, "documents")
+    return list_pieces(pack_by_retrieval(documents, default_tokenizer()))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

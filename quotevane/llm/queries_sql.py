@@ -5,7 +5,8 @@ WITH turns AS (
     SELECT conv_id, turn, coalesce(role, 'unknown') AS speaker, coalesce(text, '') AS text
     FROM conversations WHERE conv_id IS NOT NULL
 ), placed AS (
-    SELECT *, row_number() OVER (PARTITION BY conv_id ORDER BY turn NULLS LAST, speaker, text) AS place
+    SELECT *,
+        row_number() OVER (PARTITION BY conv_id ORDER BY turn NULLS LAST, speaker, text) AS place
     FROM turns
 ), views AS (
     SELECT DISTINCT conv_id, (place - 1) // 512 AS part, speaker AS perspective
@@ -22,7 +23,8 @@ WITH turns AS (
 )
 SELECT conv_id, part, perspective, string_agg(message, '' ORDER BY place) AS text,
     list(own ORDER BY place) AS turn_mask,
-    list({'start': body_end - length(body), 'end': body_end} ORDER BY place) FILTER (own) AS loss_spans
+    list({'start': body_end - length(body), 'end': body_end} ORDER BY place)
+        FILTER (own) AS loss_spans
 FROM spanned GROUP BY conv_id, part, perspective
 """
 
@@ -53,7 +55,8 @@ WITH vectors AS (
     FROM vectors AS query JOIN vectors AS candidate ON query.vec_id <> candidate.vec_id
     WHERE query.vec_id % 50 = 0
 )
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+SELECT query_id,
+    (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
     vec_id, score
 FROM scored QUALIFY rank <= 5
 """

@@ -83,8 +83,8 @@ def top_k(queries: DataFrame, candidates: DataFrame, search: Search = Search())
     schema = f"query_id long, vec_id long, score {number}"
     found = map_groups(tiles, ["row", "column"], lambda tile: _search_tile(tile, search), schema)
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = found.select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= search.k)
+    ranked = found.withColumn("rank", F.row_number().over(best_first))
+    return ranked.where(F.col("rank") <= search.k).select("query_id", "rank", "vec_id", "score")
 
 
 def segment_statistics(vectors: np.ndarray, length: int) -> np.ndarray:
@@ -119,8 +119,8 @@ def _padded_matrix(lists: pa.ListArray) -> np.ndarray:
     values, lengths = lists.flatten().to_numpy(), pc.list_value_length(lists).to_numpy()
     vectors = np.zeros((len(lists), lengths.max()), values.dtype)
     vectors[np.arange(lengths.max()) < lengths[:, None]] = values
-    at_risk = values.dtype.kind == "i" and 8 * _squared_norms(vectors.astype(float)).max() > _LONG_MAX
-    return vectors.astype(object) if at_risk else vectors
+    is_huge = 8 * _squared_norms(vectors.astype(float)).max() > _LONG_MAX
+    return vectors.astype(object) if is_huge and values.dtype.kind == "i" else vectors
 
 
 def _squared_norms(vectors: np.ndarray) -> np.ndarray:
@@ -192,4 +192,6 @@ class Pruner:
         n_steps = 1 + len(queries) * left.shape[1] // _VALUES_AT_ONCE
         steps = zip(np.array_split(queries, n_steps), np.array_split(candidates, n_steps))
         scores = np.concatenate([np.einsum("ij,ij->i", left[q], right[c]) for q, c in steps])
-        return scores.clip(-_LONG_MAX, _LONG_MAX).astype(np.int64) if left.dtype == object else scores
+        if scores.dtype == object:
+            return scores.clip(-_LONG_MAX, _LONG_MAX).astype(np.int64)
+        return scores

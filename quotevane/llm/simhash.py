@@ -82,7 +82,8 @@ def link_fingerprints(hashed: DataFrame, method: SimHash = SimHash()) -> DataFra
     rooted = checkpoint(rooted.withColumn("component", F.coalesce("component", "fingerprint")))
     names = rooted.groupBy("component").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
     named = lookup(rooted, names.where("n > 1").drop("n"), ["component"])
-    return named.select("doc_id", "fingerprint", F.coalesce("first", "doc_id").alias("component_id"))
+    component_id = F.coalesce("first", "doc_id").alias("component_id")
+    return named.select("doc_id", "fingerprint", component_id)
 
 
 def drop_near_duplicates(documents: DataFrame, method: SimHash = SimHash()) -> DataFrame:

@@ -25,12 +25,11 @@ class SuffixAutomaton:
                     self._ends[state].append((number, end))
                     state = self._link[state]
 
-        whole: dict[int, list[tuple[int, int]]] = {}
-        for state, ends in enumerate(self._ends):
-            whole[state] = [(n, end) for n, end in ends if len(sequences[n]) == self._longest[state]]
+        self._whole: list[list[tuple[int, int]]] = [[] for _ in self._moves]
         for state in sorted(range(1, len(self._moves)), key=self._longest.__getitem__):
-            whole[state] += whole[self._link[state]]
-        self._whole = whole
+            length = self._longest[state]
+            own = [(n, length) for n, _ in self._ends[state] if len(sequences[n]) == length]
+            self._whole[state] = own + self._whole[self._link[state]]
 
     def matching_statistics(self, tokens: Iterable[Hashable]) -> Iterator[tuple[int, int, int]]:
         """Stream tokens, and yield ``(end, length, state)`` of the longest match ending at each.

@@ -94,7 +94,7 @@ def _open_ranges(batches: Batches) -> Iterator[tuple[dict, Archive]]:
 
 
 def _find_candidates(batches: Batches) -> Iterator[Columns]:
-    """Each candidate with its successor and its ``exit``, where its chain leaves the split or ends."""
+    """Each candidate, its successor and its ``exit``, where its chain leaves the split or ends."""
     for split, archive in _open_ranges(batches):
         magic = archive.magic_offsets(split["offset"], split["end"])
         links = [(offset, then) for offset in magic if (then := archive.successor_of(offset))]
@@ -120,7 +120,8 @@ def _reachable_entries(candidates: DataFrame, max_hops: int) -> DataFrame:
     """
 
     def targets(nodes: DataFrame, pointer: str) -> DataFrame:
-        return nodes.select("file", F.col(pointer).alias("offset"), F.lit(True).alias("hit")).distinct()
+        pointed_to = nodes.select("file", F.col(pointer).alias("offset")).distinct()
+        return pointed_to.withColumn("hit", F.lit(True))
 
     nodes = checkpoint(
         candidates.join(targets(candidates, "exit"), _NODE, "left")

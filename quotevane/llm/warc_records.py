@@ -29,7 +29,8 @@ class Record(NamedTuple):
 
 def format_record(fields: Mapping[str, object], block: bytes, compress: bool) -> bytes:
     """A whole record, with its length added to the fields."""
-    lines = (f"{name}: {value}\r\n" for name, value in {**fields, "Content-Length": len(block)}.items())
+    fields = {**fields, "Content-Length": len(block)}
+    lines = (f"{name}: {value}\r\n" for name, value in fields.items())
     record = b"".join([_VERSIONS[-1], "".join(lines).encode(), b"\r\n", block, _BLANK_LINE])
     return zlib.compress(record, wbits=_GZIP_WINDOW) if compress else record
 
