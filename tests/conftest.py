@@ -28,16 +28,29 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def _given(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        message = "set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1"
+        pytest.fail(message, pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """The smallest of the given data sets."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _given("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
     """A data set with enough labels to learn from."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _given("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    """The largest of the given data sets, with over 10,000 rows to fit on."""
+    return _given("sf0.1")
 
 
 @pytest.fixture(scope="session")

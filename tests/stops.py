@@ -1,4 +1,4 @@
-"""Stopping a job part of the way, as a crash would."""
+"""Stopping a job part of the way, as a crash would, and taking its executors away."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -7,6 +7,7 @@ from pathlib import Path
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from quotevane.sources import files
 
@@ -28,6 +29,30 @@ def stopped_at_write(number: int) -> Iterator[None]:
         yield
 
 
+def lose_executors(spark: SparkSession) -> None:
+    """Drop every shuffle output and cached block, which is what goes down with an executor."""
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in context.getPersistentRDDs().values():
+        cached.unpersist(True)
+
+
+@contextmanager
+def losing_executors(spark: SparkSession) -> Iterator[None]:
+    """Lose all executors after every checkpoint that the block takes."""
+    frame_type = type(spark.range(0))
+    checkpoint = frame_type.checkpoint
+
+    def checkpoint_and_lose(rows: DataFrame) -> DataFrame:
+        saved = checkpoint(rows)
+        lose_executors(spark)
+        return saved
+
+    with patch.object(frame_type, "checkpoint", checkpoint_and_lose):
+        yield
+
+
 def file_states(folder: Path) -> dict[Path, int]:
     """The Parquet files below a folder, with the time each was last changed."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*.parquet")}

@@ -1,21 +1,11 @@
 """Results come out right when all that the executors hold is lost between two steps."""
 
-from unittest.mock import patch
-
 import pytest
 
 from quotevane.plans import exploration, exploration_sql, features, features_sql
 from tests.compare import assert_same_rows, run_sql
 from tests.settings import TIGHT_LIMITS, settings
-
-
-def lose_executors(spark):
-    """Drop every shuffle output and cached block, which is what goes down with an executor."""
-    context = spark.sparkContext._jsc
-    environment = context.sc().env()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for cached in context.getPersistentRDDs().values():
-        cached.unpersist(True)
+from tests.stops import lose_executors, losing_executors
 
 
 @pytest.mark.parametrize(
@@ -27,15 +17,7 @@ def lose_executors(spark):
     ],
 )
 def test_a_loss_after_every_checkpoint_changes_nothing(spark, odd_dir, query, statement):
-    frame_type = type(spark.range(0))
-    checkpoint = frame_type.checkpoint
-
-    def checkpoint_and_lose(rows):
-        saved = checkpoint(rows)
-        lose_executors(spark)
-        return saved
-
-    with settings(spark, TIGHT_LIMITS), patch.object(frame_type, "checkpoint", checkpoint_and_lose):
+    with settings(spark, TIGHT_LIMITS), losing_executors(spark):
         result = query(spark, odd_dir)
         for _ in range(2):
             assert_same_rows(result, run_sql(statement, odd_dir))
