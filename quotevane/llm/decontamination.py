@@ -17,8 +17,9 @@ import ahocorasick
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotevane.llm.tasks import Batches, Columns, id_and_text, map_partitions, text_chunks
-from quotevane.operators.joins import lookup, union_all
+from quotevane.llm.documents import id_and_text, without_ids
+from quotevane.llm.tasks import Batches, Columns, map_partitions, text_chunks
+from quotevane.operators.joins import union_all
 from quotevane.runtime import checkpoint
 
 _ASCII_SEPARATORS = bytes(b if b > 127 or bytes([b]).isalnum() else ord(" ") for b in range(256))
@@ -70,8 +71,7 @@ def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, method: EditMatching = EditMatching()
 ) -> DataFrame:
     """The documents that have an id and hold no benchmark item, with all their columns."""
-    leaking = find_contamination(documents, benchmark, method).select("doc_id").distinct()
-    return lookup(documents.where(F.col("doc_id").isNotNull()), leaking, ["doc_id"], "left_anti")
+    return without_ids(documents, find_contamination(documents, benchmark, method))
 
 
 def normal_form(text: bytes) -> str:

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotevane.llm import licence_texts
+from quotevane.llm.documents import id_and_text
 from quotevane.llm.suffix_automaton import SuffixAutomaton
-from quotevane.llm.tasks import id_and_text, map_texts
+from quotevane.llm.tasks import map_texts
 from quotevane.llm.words import split_words
 
 _FINDINGS = """struct<

@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotevane.llm.arrays import bounds_of, ranges
+from quotevane.llm.documents import id_and_text
 from quotevane.llm.tasks import (
     Batches,
     Columns,
-    id_and_text,
     map_groups,
     map_partitions,
     sum_over_partitions,
@@ -86,7 +86,7 @@ def pack_by_retrieval(
         bounds = corpus.value.anchor_bounds
         for chunk in text_chunks(batches):
             words = Words(chunk["text"].to_pylist())
-            anchors = _anchors(words, words.terms())
+            anchors = words.min_hashes(words.terms()) % _ANCHORS
             first, size = bounds[anchors], bounds[anchors + 1] - bounds[anchors]
             shards = (first + chunk["salt"].to_numpy() % size) // packing.shard_bytes
             yield {"shard": shards, "doc_id": chunk["doc_id"], "text": chunk["text"]}
@@ -128,7 +128,7 @@ def corpus_statistics(texts: DataFrame) -> CorpusStatistics:
             terms = words.terms()
             np.add.at(frequencies, count_terms(words.owners, terms)[1] % _TERM_BUCKETS, 1.0)
             weights = np.fromiter(map(len, contents), float) + _ROW_BYTES
-            np.add.at(anchor_bytes, _anchors(words, terms), weights)
+            np.add.at(anchor_bytes, words.min_hashes(terms) % _ANCHORS, weights)
             sizes += len(contents), len(terms)
 
     total = sum_over_partitions(texts.select("text"), add, (parts[-1] + 2,))
@@ -189,14 +189,6 @@ def fill_windows(index: ShardIndex, n_tokens: Sequence[int], length: int) -> Ite
         room = (room - n_tokens[doc]) % length
 
 
-def _anchors(words: Words, terms: np.ndarray) -> np.ndarray:
-    """Each text's anchor; that of texts without words is 0."""
-    anchors, has_words = np.zeros(len(words.per_text), np.int64), words.per_text > 0
-    firsts = bounds_of(words.per_text)[:-1][has_words]
-    anchors[has_words] = np.minimum.reduceat(terms, firsts) % _ANCHORS
-    return anchors
-
-
 def _sequences(
     doc_ids: np.ndarray, token_ids: list[np.ndarray], first_id: int, packing: Packing
 ) -> Columns:

@@ -20,8 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotevane.llm.arrays import matrix
+from quotevane.llm.documents import id_and_text, utf8
 from quotevane.llm.labelled import one_label_each
-from quotevane.llm.tasks import id_and_text, map_texts, sum_over_partitions, utf8
+from quotevane.llm.tasks import map_texts, sum_over_partitions
 from quotevane.runtime import checkpoint, max_broadcast_rows
 
 _STOPS = ".,;:?'\"()-"

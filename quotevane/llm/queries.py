@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quotevane.llm.chat import rotate_perspectives
 from quotevane.llm.decontamination import find_contamination
+from quotevane.llm.documents import identified
 from quotevane.llm.licences import scan_licences
 from quotevane.llm.packing import pack_by_retrieval, pieces_of
 from quotevane.llm.quality import QualityModel, fit_quality_model
@@ -122,11 +123,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def identified(documents: DataFrame) -> DataFrame:
-    """The documents that have an id."""
-    return documents.where(F.col("doc_id").isNotNull())
-
-
 def default_tokenizer() -> str:
     """The path of the byte-level BPE vocabulary."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from quotevane.llm.components import EDGE_SCHEMA, as_stars, connected_components
-from quotevane.llm.tasks import Batches, Columns, id_and_text, map_partitions, map_texts
+from quotevane.llm.documents import id_and_text, without_ids
+from quotevane.llm.tasks import Batches, Columns, map_partitions, map_texts
 from quotevane.operators.joins import lookup
 from quotevane.runtime import checkpoint
 
@@ -97,12 +98,11 @@ def drop_near_duplicates(documents: DataFrame, method: SimHash = SimHash()) -> D
         .agg(F.bool_or(F.expr("doc_id = component_id")).alias("stays"), F.count("*").alias("n"))
         .where("NOT stays OR n > 1")
     )
-    identified = documents.where(F.col("doc_id").isNotNull())
-    kept = lookup(identified, verdicts.select("doc_id"), ["doc_id"], "left_anti")
+    kept = without_ids(documents, verdicts)
     repeated_ids = verdicts.where("stays").select("doc_id")
     if repeated_ids.isEmpty():
         return kept
-    repeated = lookup(identified, repeated_ids, ["doc_id"], "left_semi")
+    repeated = lookup(documents, repeated_ids, ["doc_id"], "left_semi")
     first = F.min_by(F.struct("*"), F.coalesce("text", F.lit(""))).alias("first")
     return kept.unionByName(repeated.groupBy("doc_id").agg(first).select("first.*"))
 

@@ -29,17 +29,6 @@ _PACKAGE = __name__.partition(".")[0]
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def utf8(text: Column | str) -> Column:
-    """A text as valid UTF-8 bytes; null is empty and invalid bytes become U+FFFD."""
-    return F.coalesce(F.make_valid_utf8(text), F.lit("")).cast("binary")
-
-
-def id_and_text(rows: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """Just the 64-bit id and the ``utf8`` text of the rows that have an id."""
-    identified = rows.where(F.col(id_column).isNotNull())
-    return identified.select(F.col(id_column).cast("long"), utf8("text").alias("text"))
-
-
 def text_chunks(batches: Iterable[pa.RecordBatch], size: int = _CHUNK_BYTES) -> Batches:
     """Cut batches between rows, into chunks with at most ``size`` bytes of text plus one row."""
     for batch in batches:

@@ -22,7 +22,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from quotevane.llm import task_files
-from quotevane.llm.tasks import Batches, Columns, id_and_text, map_partitions, text_chunks
+from quotevane.llm.documents import id_and_text
+from quotevane.llm.tasks import Batches, Columns, map_partitions, text_chunks
 from quotevane.llm.tokens import ID_TYPE, Encoder, encoder_for, share_tokenizer
 from quotevane.operators.groups import whole_table
 from quotevane.operators.ordered import look_back, total_before

@@ -11,24 +11,18 @@ The chain is fitted on a bounded sample of the labelled documents. Scoring needs
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotevane.llm.documents import id_and_text, utf8
 from quotevane.llm.labelled import one_label_each
 from quotevane.llm.logistic import SparseMatrix, fit_logistic, sigmoid
-from quotevane.llm.tasks import (
-    Batches,
-    Columns,
-    id_and_text,
-    map_partitions,
-    map_texts,
-    text_chunks,
-    utf8,
-)
+from quotevane.llm.tasks import Batches, Columns, map_partitions, map_texts, text_chunks
 from quotevane.llm.words import Words, count_terms
 from quotevane.runtime import checkpoint
 
@@ -38,7 +32,9 @@ SEED_WORDS = {
     "degradation": ("disgusting", "filth", "pathetic", "scum", "trash", "vermin", "worthless"),
 }
 
-_STEM_BYTES = (None, 4, 5, 7)
+_STEM_BYTES = (4, 5, 7)
+# Further repeats of a term add nothing, so that no single word outweighs all else.
+_MAX_COUNT = 2
 _INTERCEPT_PENALTY = 1e-3
 
 
@@ -47,8 +43,8 @@ class ChainTraining:
     """How a chain is fitted.
 
     At most ``max_examples`` labelled documents, chosen by a hash of their id, and ``max_terms``
-    terms are used, so the collected training matrix has at most their product in bits. A term is
-    typical of a category if that explains its counts better than chance by ``min_evidence`` nats.
+    terms are used, and two bits per example and term are collected. A term is typical of a
+    category if that explains its counts better than chance by ``min_evidence`` nats.
     """
 
     max_examples: int = 30_000
@@ -60,27 +56,29 @@ class ChainTraining:
 
 @dataclass(frozen=True)
 class Evidence:
-    """Which terms of a vocabulary each of some texts has, and how many words."""
+    """How often each of some texts has each term of a vocabulary, and how many words it has."""
 
     texts: np.ndarray
     terms: np.ndarray
+    counts: np.ndarray
     n_words: np.ndarray
 
     @classmethod
-    def of(cls, texts: Sequence[bytes], vocabulary: np.ndarray) -> "Evidence":
+    def of(cls, texts: Sequence[bytes], vocabulary: np.ndarray) -> Self:
         """Look up every word and stem of the texts."""
-        words, known = Words(texts), pa.array(vocabulary)
+        words = Words(texts)
         owners, terms = _words_and_stems(words)
-        places = pc.index_in(terms, known).fill_null(-1).to_numpy()
-        return cls(*count_terms(owners[places >= 0], places[places >= 0])[:2], words.per_text)
+        places = pc.index_in(terms, pa.array(vocabulary)).fill_null(-1).to_numpy()
+        owners, places, counts = count_terms(owners[places >= 0], places[places >= 0])
+        return cls(owners, places, counts.clip(max=_MAX_COUNT), words.per_text)
 
     def inputs(self, term_values: np.ndarray, earlier: Sequence[np.ndarray]) -> SparseMatrix:
         """A model's inputs: the terms, the earlier probabilities, the length and a constant."""
-        used, n_texts = term_values[self.terms] != 0, len(self.n_words)
-        terms = self.terms[used]
-        sparse = SparseMatrix(self.texts[used], terms, term_values[terms], (n_texts, len(term_values)))
+        values, shape = term_values[self.terms] * self.counts, (len(self.n_words), len(term_values))
+        used = values != 0
+        sparse = SparseMatrix(self.texts[used], self.terms[used], values[used], shape)
         length = np.log((self.n_words + 100) / 500)
-        return sparse.beside(np.column_stack([*earlier, length, np.ones(n_texts)]))
+        return sparse.beside(np.column_stack([*earlier, length, np.ones_like(length)]))
 
 
 @dataclass(frozen=True)
@@ -128,9 +126,9 @@ def fit_chain(
     finer category at the head of the chain: it holds for the examples that have the last category
     and one of its words. The words only label examples; what a model goes by is learnt.
 
-    An example teaches nothing about a category for which its label is null. Copies of a text count
-    once, as do repeated labels. A category without any positive example gets probabilities near 0,
-    also if the tables are empty.
+    An example teaches nothing about a category for which its label is null. Repeated labels count
+    once, and copies or near copies of a text about once. A category without any positive example
+    has probability 0, also if the tables are empty.
     """
     examples = checkpoint(_sample(documents, labels, categories, seed_words, training))
     order = [*(name for name in seed_words if name not in categories), *categories]
@@ -140,7 +138,8 @@ def fit_chain(
 
     links, earlier = {}, []
     for category in order:
-        known, truth = table[category].is_valid().to_numpy(), table[category].fill_null(0).to_numpy()
+        known = table[category].is_valid().to_numpy()
+        truth = table[category].fill_null(0).to_numpy()
         out_of_fold = np.zeros(len(truth))
         for fold in np.unique(folds):
             rows = known & (folds != fold)
@@ -152,8 +151,13 @@ def fit_chain(
 
 
 def _words_and_stems(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    terms = np.concatenate([words.terms(stem_bytes) for stem_bytes in _STEM_BYTES])
-    return np.tile(words.owners, len(_STEM_BYTES)), terms
+    """The text and the hash of every word, and of each of its stems that is shorter."""
+    owners, terms = [words.owners], [words.terms()]
+    for stem_bytes in _STEM_BYTES:
+        longer = words.lengths > stem_bytes
+        owners.append(words.owners[longer])
+        terms.append(words.terms(stem_bytes)[longer])
+    return np.concatenate(owners), np.concatenate(terms)
 
 
 def _sample(
@@ -163,7 +167,7 @@ def _sample(
     seed_words: Mapping[str, Sequence[str]],
     training: ChainTraining,
 ) -> DataFrame:
-    """Distinct texts with their fold and a label column for every category."""
+    """Texts with their fold and a label column for every category."""
     texts = id_and_text(documents)
     chosen = checkpoint(
         one_label_each(labels, categories)
@@ -171,11 +175,7 @@ def _sample(
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(training.max_examples)
     )
-    sample = (
-        texts.join(F.broadcast(chosen), "doc_id")
-        .groupBy("text")
-        .agg(*(F.max(name).alias(name) for name in categories))
-    )
+    sample = _without_near_copies(texts.join(F.broadcast(chosen), "doc_id"), categories)
     finer = {
         name: F.col(categories[-1]) * _has_any(F.col("text"), words).cast("int")
         for name, words in seed_words.items()
@@ -184,6 +184,24 @@ def _sample(
     return sample.withColumns({**finer, "fold": F.pmod(F.xxhash64("text"), training.n_folds)})
 
 
+def _without_near_copies(sample: DataFrame, categories: Sequence[str]) -> DataFrame:
+    """Keep one example per labelling and min-hash, twice over.
+
+    Otherwise every word of one much-copied toxic text would pass for typical.
+    """
+
+    def min_hashes(texts: list[bytes]) -> Iterator[tuple[int, int]]:
+        words = Words(texts)
+        terms = words.terms()
+        return zip(words.min_hashes(terms, shingle=3), words.min_hashes(terms, shingle=4))
+
+    hashed = sample.withColumn("hashes", map_texts(F.col("text"), min_hashes, "array<long>"))
+    for turn in range(2):
+        alike = Window.partitionBy(F.col("hashes")[turn], *categories).orderBy("doc_id", "text")
+        hashed = hashed.withColumn("place", F.row_number().over(alike)).where("place = 1")
+    return hashed.select("text", *categories)
+
+
 def _has_any(text: Column, words: Sequence[str]) -> Column:
     return text.cast("string").rlike(rf"(?iU)\b(?:{'|'.join(map(re.escape, words))})\b")
 
@@ -217,22 +235,23 @@ def _typical_terms(
 
 
 def _collect_evidence(examples: DataFrame, vocabulary: np.ndarray) -> tuple[Evidence, pa.Table]:
-    """Collect the sample as one bit per example and term, with its folds and labels."""
+    """Collect the sample with its folds and labels, each count as that many set bits."""
 
     def as_bits(texts: list[bytes]) -> Iterator[tuple[bytes, int]]:
-        evidence, present = Evidence.of(texts, vocabulary), np.zeros((len(texts), len(vocabulary)), bool)
-        present[evidence.texts, evidence.terms] = True
-        return zip(map(bytes, np.packbits(present, axis=1)), evidence.n_words)
+        evidence = Evidence.of(texts, vocabulary)
+        bits = np.zeros((len(texts), len(vocabulary), _MAX_COUNT), bool)
+        bits[evidence.texts, evidence.terms] = np.arange(_MAX_COUNT) < evidence.counts[:, None]
+        return zip((np.packbits(row).tobytes() for row in bits), evidence.n_words)
 
     packed = map_texts(F.col("text"), as_bits, "struct<bits: binary, n_words: long>")
     table = examples.withColumn("text", packed).toArrow().flatten()
-    terms = [
+    set_bits = [
         np.flatnonzero(np.unpackbits(np.frombuffer(bits, np.uint8)))
         for bits in table["text.bits"].to_pylist()
     ]
-    owners = np.repeat(np.arange(len(terms)), list(map(len, terms)))
-    terms = np.concatenate([np.empty(0, int), *terms])
-    return Evidence(owners, terms, table["text.n_words"].to_numpy()), table
+    owners = np.repeat(np.arange(len(set_bits)), list(map(len, set_bits)))
+    terms = np.concatenate([np.empty(0, int), *set_bits]) // _MAX_COUNT
+    return Evidence(*count_terms(owners, terms), table["text.n_words"].to_numpy()), table
 
 
 def _fit_link(
@@ -245,7 +264,8 @@ def _fit_link(
 ) -> Link:
     """Choose a category's terms and fit its model, both on the flagged ``rows`` alone."""
     penalties = np.append(np.full(n_terms + len(earlier) + 1, training.penalty), _INTERCEPT_PENALTY)
-    term_values = _term_values(evidence, rows & (truth == 1), rows & (truth == 0), n_terms, training)
+    sides = np.array([rows & (truth == 1), rows & (truth == 0)])
+    term_values = _term_values(evidence, sides, n_terms, training)
     weights = fit_logistic(evidence.inputs(term_values, earlier), truth, rows, penalties)
     if not truth[rows].any():
         weights[-1] = -np.inf
@@ -253,17 +273,14 @@ def _fit_link(
 
 
 def _term_values(
-    evidence: Evidence,
-    positive: np.ndarray,
-    negative: np.ndarray,
-    n_terms: int,
-    training: ChainTraining,
+    evidence: Evidence, sides: np.ndarray, n_terms: int, training: ChainTraining
 ) -> np.ndarray:
-    """The log-count ratio (Wang and Manning, 2012) of each typical term, and 0 for all others."""
-    counts = np.array(
-        [np.bincount(evidence.terms, rows[evidence.texts], n_terms) for rows in (positive, negative)]
-    )
-    sizes = np.array([[positive.sum() + 1], [negative.sum() + 1]])
+    """The log-count ratio (Wang and Manning, 2012) of each typical term, and 0 for all others.
+
+    ``sides`` flags the positive examples in its first row and the negative ones in its second.
+    """
+    counts = np.array([np.bincount(evidence.terms, on, n_terms) for on in sides[:, evidence.texts]])
+    sizes = sides.sum(axis=1, keepdims=True) + 1
     expected = np.maximum(counts.sum(axis=0), 1) * sizes / sizes.sum()
     nats = (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=0)
     ratio = np.subtract(*np.log((counts + 1) / sizes))

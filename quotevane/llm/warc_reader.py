@@ -30,7 +30,7 @@ _RECORD_SCHEMA = "path string, offset long, fields map<string, string>, payload
 def list_archives(spark: SparkSession, path: str) -> DataFrame:
     """``path, size`` of the ``.warc`` and ``.warc.gz`` files in a folder without a manifest."""
     found = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc{,.gz}").load(path)
-    return found.select("path", F.col("length").alias("size"))
+    return found.select(F.col("_metadata.file_path").alias("path"), F.col("length").alias("size"))
 
 
 def read_warc(archives: DataFrame, split_bytes: int = 8 << 20, strict: bool = True) -> DataFrame:

@@ -8,6 +8,7 @@ from quotevane.llm.arrays import bounds_of, ranges
 
 TERM_BITS = 40
 
+_TERM_MASK = (1 << TERM_BITS) - 1
 _FOLD = bytes(b if b > 127 or bytes([b]).isalnum() else ord(" ") for b in range(256)).lower()
 _FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
@@ -23,7 +24,7 @@ class Words:
     def __init__(self, texts: Sequence[bytes]):
         joined = b" ".join([b"", *texts, b" " * 8]).translate(_FOLD)
         edges = np.flatnonzero(np.diff(np.frombuffer(joined, np.uint8) != ord(" "))) + 1
-        self._starts, self._lengths = edges[::2], edges[1::2] - edges[::2]
+        self._starts, self.lengths = edges[::2], edges[1::2] - edges[::2]
         self._eight_bytes_at = np.ndarray(len(joined) - 7, "<u8", joined, strides=1)
         text_starts = bounds_of([len(text) + 1 for text in texts])
         self.per_text = np.diff(np.searchsorted(self._starts, text_starts))
@@ -31,7 +32,7 @@ class Words:
 
     def terms(self, stem_bytes: int | None = None) -> np.ndarray:
         """A hash of ``TERM_BITS`` bits for each word, or for its stem of so many bytes."""
-        lengths = self._lengths if stem_bytes is None else np.minimum(self._lengths, stem_bytes)
+        lengths = self.lengths if stem_bytes is None else np.minimum(self.lengths, stem_bytes)
         hashes = self._hash_blocks(self._starts, lengths)
         long = np.flatnonzero(lengths > 8)
         if len(long):
@@ -41,6 +42,17 @@ class Words:
             hashes[long] += np.add.reduceat(further, bounds_of(n_further)[:-1])
         return (hashes >> np.uint64(64 - TERM_BITS)).view(np.int64)
 
+    def min_hashes(self, terms: np.ndarray, shingle: int = 1) -> np.ndarray:
+        """Each text's least hash of up to ``shingle`` consecutive ``terms``; 0 without words."""
+        hashes = terms.copy()
+        for step in range(1, shingle):
+            in_same_text = self.owners[step:] == self.owners[:-step]
+            hashes[:-step] += (2 * step + 1) * terms[step:] * in_same_text
+        least, has_words = np.zeros(len(self.per_text), np.int64), self.per_text > 0
+        firsts = bounds_of(self.per_text)[:-1][has_words]
+        least[has_words] = np.minimum.reduceat(hashes & _TERM_MASK, firsts)
+        return least
+
     def _hash_blocks(self, starts: np.ndarray, n_left: np.ndarray) -> np.ndarray:
         """Hash up to eight bytes together with their distance from the end of the word."""
         values = self._eight_bytes_at[starts] & _FIRST_BYTES[np.minimum(n_left, 8)]
@@ -55,4 +67,4 @@ class Words:
 def count_terms(owners: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, ...]:
     """The distinct pairs of text and term, in that order, and how often each occurs."""
     pairs, counts = np.unique(owners << TERM_BITS | terms, return_counts=True)
-    return pairs >> TERM_BITS, pairs & (1 << TERM_BITS) - 1, counts
+    return pairs >> TERM_BITS, pairs & _TERM_MASK, counts
