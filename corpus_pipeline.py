@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotevane.llm import queries
 from quotevane.llm.decontamination import drop_contaminated
+from quotevane.llm.documents import identified
 from quotevane.llm.packing import pack_by_retrieval
 from quotevane.llm.simhash import drop_near_duplicates
 from quotevane.runtime import new_work_folder
@@ -18,13 +19,13 @@ from quotevane.sources.stored import StoredTable
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     score = queries.quality_model(docs, sf_dir).score()
-    return queries.identified(docs).where(score >= queries.MIN_QUALITY)
+    return identified(docs).where(score >= queries.MIN_QUALITY)
 
 
 def keep_non_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the classifier chain finds toxic."""
     probabilities = queries.toxicity_chain(docs, sf_dir).probabilities()
-    return queries.identified(docs).where(probabilities["toxic"] < queries.MIN_TOXICITY)
+    return identified(docs).where(probabilities["toxic"] < queries.MIN_TOXICITY)
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
