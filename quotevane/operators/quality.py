@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotevane.functions import quotes
-from quotevane.functions.numeric import root_sum_squares
+from quotevane.functions.numeric import finite, root_sum_squares
 from quotevane.functions.ticks import is_first_copy, within_period
 from quotevane.operators.copies import fold_copies
 from quotevane.operators.groups import Groups, find_groups
@@ -21,7 +21,7 @@ def _common_faults(values: Sequence[str]) -> Column:
     """The faults that any tick can have, as the opening cases of a ``when`` chain."""
     return (
         F.when(~within_period(), "bad_second")
-        .when(reduce(or_, map(F.isnull, values)), "missing")
+        .when(reduce(or_, (finite(name).isNull() for name in values)), "missing")
         .when(F.least(*values) <= 0, "not_positive")
     )
 

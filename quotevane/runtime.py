@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from weakref import WeakSet
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -25,6 +26,7 @@ _SESSION_SETTINGS = {
     # Noting the Python call site of every expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": False,
 }
+_checkpointed: WeakSet[DataFrame] = WeakSet()
 
 
 def build_session(settings: Mapping[str, object] | None = None) -> SparkSession:
@@ -67,8 +69,11 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    if rows not in _checkpointed:
+        shared_folder(rows.sparkSession)
+        rows = rows.checkpoint()
+        _checkpointed.add(rows)
+    return rows
 
 
 def small_table(

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from quotevane.operators.missing import null_non_finite
-from quotevane.sources import files
 
 # RFC 4180 quoting, with blanks kept, so that any text survives a round trip.
 _DIALECT = {
@@ -18,12 +17,13 @@ _MISSING_NUMBER = ("", "na", "n/a", "nan", "none", "null")
 _MAX_PART_ROWS = 5_000_000
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType, multi_line: bool = False
+) -> DataFrame:
     """Read a CSV file, or a folder of them, failing on a wrong header or a malformed record.
 
-    An empty field is null in a number column and the empty string in a text column. A folder is
-    read a part per task, so its records may span lines. A single file is split among tasks, so
-    its records may not.
+    An empty field is null in a number column and the empty string in a text column. Large files
+    are split among tasks, unless ``multi_line`` allows quoted texts to span lines.
     """
     decimals = [field.name for field in schema if field.dataType == DoubleType()]
     as_text = [StructField(f.name, StringType()) if f.name in decimals else f for f in schema]
@@ -32,7 +32,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         StructType(as_text),
         enforceSchema=False,
         mode="FAILFAST",
-        multiLine=files.is_folder(spark, path),
+        multiLine=multi_line,
     )
     return null_non_finite(rows.fillna("").withColumns({name: _decimal(name) for name in decimals}))
 

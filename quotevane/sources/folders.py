@@ -1,7 +1,7 @@
 """Parquet data sets with one ``stock_id=N`` subfolder per stock.
 
-Files are read under a fixed schema. Narrower number types are widened by the Parquet reader,
-and a column that a file lacks, such as ``seq``, is null.
+Files are read under a fixed schema. Narrower number types are widened by the Parquet reader.
+A file may lack ``seq``, which is then null, but no other column.
 """
 
 import posixpath
@@ -11,37 +11,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from quotevane.operators.missing import null_non_finite
-from quotevane.runtime import checkpoint, small_table
-from quotevane.schemas import BUCKET, TICK_ORDER
+from quotevane.runtime import small_table
+from quotevane.schemas import BUCKET, STOCK, TICK_ORDER
 from quotevane.sources import files
+from quotevane.sources.required import read_parquet
 
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 
-def arrange_by_stock(ticks: DataFrame, one_file_per_stock: bool = False) -> DataFrame:
+def arrange_by_stock(ticks: DataFrame) -> DataFrame:
     """Bring each stock's ticks together, in time order, ready to be written to its folder.
 
-    Adaptive execution splits a large stock over several files, unless the consumer insists on
-    ``one_file_per_stock``. The time order lets readers skip row groups by period.
+    Adaptive execution splits a large stock over several files. The time order lets readers skip
+    row groups by period.
     """
-    if one_file_per_stock:
-        ticks = ticks.repartition("stock_id")
-    else:
-        ticks = ticks.hint("rebalance", "stock_id")
-    return ticks.sortWithinPartitions(*BUCKET, *TICK_ORDER)
+    return ticks.hint("rebalance", "stock_id").sortWithinPartitions(*BUCKET, *TICK_ORDER)
 
 
-def arrange_by_period(buckets: DataFrame) -> DataFrame:
-    """Order a table of buckets so that a reader of a few periods can skip most of its files."""
-    return checkpoint(buckets).orderBy("time_id", "stock_id")
+def arrange_by_period(rows: DataFrame) -> DataFrame:
+    """Bring each period's rows together, so that they are written to as few files as can be."""
+    return rows.hint("rebalance", "time_id").sortWithinPartitions("time_id", "stock_id")
 
 
 def write_stock_folders(ticks: DataFrame, root: str, one_file_per_stock: bool = False) -> None:
-    """Write a book or trade table to a new data set at ``root``."""
-    writer = arrange_by_stock(ticks, one_file_per_stock).write.partitionBy("stock_id")
+    """Write a book or trade table to a new data set at ``root``.
+
+    ``one_file_per_stock`` makes one task write all of a stock, so that task is spared the sort.
+    """
     if one_file_per_stock:
-        writer = writer.option("maxRecordsPerFile", 0)
-    writer.parquet(root)
+        writer = ticks.repartition("stock_id").write.option("maxRecordsPerFile", 0)
+    else:
+        writer = arrange_by_stock(ticks).write
+    writer.partitionBy("stock_id").parquet(root)
 
 
 def read_stock_folders(
@@ -81,5 +82,5 @@ def _stock_folder(root: str, stock_id: int) -> str:
 
 def _read(spark: SparkSession, root: str, path: str, schema: StructType) -> DataFrame:
     literal_path = _GLOB_CHARACTER.sub(r"\\\g<0>", path)
-    rows = spark.read.schema(schema).option("basePath", root).parquet(literal_path)
-    return null_non_finite(rows.select(*schema.names))
+    reader = spark.read.option("basePath", root)
+    return null_non_finite(read_parquet(reader, literal_path, schema, from_path=STOCK))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotevane.schemas import BOOK_SCHEMA, SCORING_KEY_SCHEMA, TARGET_SCHEMA, TRADE_SCHEMA
+from quotevane.sources import files
 from quotevane.sources.csv_files import read_csv
 from quotevane.sources.folders import read_stock_folders
 
@@ -58,5 +59,6 @@ class MarketData:
         return read_csv(self.spark, self.listing_path("train"), TARGET_SCHEMA)
 
     def scoring_keys(self) -> DataFrame:
-        """The test buckets to predict."""
-        return read_csv(self.spark, self.listing_path("test"), SCORING_KEY_SCHEMA)
+        """The test buckets to predict. In a folder of parts, a ``row_id`` may span lines."""
+        path = self.listing_path("test")
+        return read_csv(self.spark, path, SCORING_KEY_SCHEMA, files.is_folder(self.spark, path))

@@ -1,9 +1,8 @@
-"""The input tables as a warehouse keeps them: one Parquet data set per table, in one folder."""
+"""The input tables in one folder, as a warehouse keeps them or as they are delivered."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from quotevane.operators.missing import null_non_finite
 from quotevane.schemas import (
@@ -13,34 +12,55 @@ from quotevane.schemas import (
     TARGET_SCHEMA,
     TRADE_SCHEMA,
 )
+from quotevane.sources import files
+from quotevane.sources.market_data import MarketData
+from quotevane.sources.required import read_parquet
+
+_LISTINGS = {"targets": "train", "scoring_keys": "test"}
 
 
 @dataclass(frozen=True)
 class Tables:
-    """Readers for ``<folder>/<table>.parquet``, under fixed schemas."""
+    """Readers for ``<folder>/<table>.parquet``, under fixed schemas.
+
+    A delivery folder will do as well: its ticks lie in the same places, and its ``train.csv`` and
+    ``test.csv`` stand in for the labels and the scoring keys.
+    """
 
     spark: SparkSession
     folder: str
 
     def book(self, split: str = "train") -> DataFrame:
         """The order-book snapshots of a split."""
-        return self._read(f"book_{split}", BOOK_SCHEMA)
+        return null_non_finite(self.raw_book(split))
+
+    def raw_book(self, split: str = "train") -> DataFrame:
+        """The snapshots with NaN and the infinities left as they came."""
+        return read_parquet(self.spark.read, self._path(f"book_{split}"), BOOK_SCHEMA)
 
     def late_book(self) -> DataFrame:
         """New and corrected snapshots that came after the train book was closed."""
-        return self._read("book_late", BOOK_SCHEMA)
+        return self.book("late")
 
     def trades(self, split: str = "train") -> DataFrame:
         """The executed trades of a split."""
-        return self._read(f"trade_{split}", TRADE_SCHEMA)
+        return null_non_finite(self.raw_trades(split))
+
+    def raw_trades(self, split: str = "train") -> DataFrame:
+        """The trades with NaN and the infinities left as they came."""
+        return read_parquet(self.spark.read, self._path(f"trade_{split}"), TRADE_SCHEMA)
 
     def targets(self) -> DataFrame:
         """The labels: each train bucket's realized volatility over the next ten minutes."""
-        return self._read("targets", TARGET_SCHEMA)
+        if self._is_delivered("targets"):
+            return MarketData(self.spark, self.folder).targets()
+        return null_non_finite(read_parquet(self.spark.read, self._path("targets"), TARGET_SCHEMA))
 
     def scoring_keys(self) -> DataFrame:
         """The test buckets to predict."""
-        return self._read("scoring_keys", SCORING_KEY_SCHEMA)
+        if self._is_delivered("scoring_keys"):
+            return MarketData(self.spark, self.folder).scoring_keys()
+        return read_parquet(self.spark.read, self._path("scoring_keys"), SCORING_KEY_SCHEMA)
 
     def listed_buckets(self, split: str) -> DataFrame:
         """The table that lists a split's buckets: the labels or the scoring keys."""
@@ -48,14 +68,23 @@ class Tables:
 
     def label_lines(self) -> DataFrame:
         """The raw lines of label files that came after the labels were stored."""
-        return self._read("target_lines", LABEL_LINE_SCHEMA)
+        return read_parquet(self.spark.read, self._path("target_lines"), LABEL_LINE_SCHEMA)
 
     def as_stored(self, name: str) -> DataFrame:
         """A table with the columns, types and values that its files have."""
+        if self._is_delivered(name):
+            return self.listed_buckets(_LISTINGS[name])
         return self.spark.read.parquet(self._path(name))
 
-    def _read(self, name: str, schema: StructType) -> DataFrame:
-        return null_non_finite(self.spark.read.schema(schema).parquet(self._path(name)))
+    def is_delivery(self) -> bool:
+        """Whether the folder is laid out as ``MarketData`` describes."""
+        return any(map(self._is_delivered, _LISTINGS))
+
+    def _is_delivered(self, name: str) -> bool:
+        if name not in _LISTINGS or files.exists(self.spark, self._path(name)):
+            return False
+        listing = MarketData(self.spark, self.folder).listing_path(_LISTINGS[name])
+        return files.exists(self.spark, listing)
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from quotevane.sources import files
+from quotevane.sources.required import read_parquet
 
 _MAX_FILE_ROWS = 500_000
 
@@ -24,8 +25,8 @@ class Feed:
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The arriving rows, as a stream with a fixed schema."""
-        reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(self.folder)
+        reader = spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
+        return read_parquet(reader, self.folder, schema)
 
 
 def replay(rows: DataFrame, folder: str, n_batches: int = 3) -> Feed:

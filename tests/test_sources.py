@@ -16,9 +16,11 @@ from quotevane.sources.folders import (
     read_stock_folders,
     write_stock_folders,
 )
+from quotevane.sources.market_data import MarketData
 from quotevane.sources.tables import Tables
 from tests.compare import assert_same_rows
 from tests.made_up import label_lines, snapshot, table, write_file
+from tests.settings import settings
 
 NARROW_BOOK = """time_id short, seconds_in_bucket short,
     bid_price1 float, ask_price1 float, bid_price2 float, ask_price2 float,
@@ -46,6 +48,17 @@ def test_narrow_files_without_seq_load_beside_wide_ones(spark, tmp_path):
     assert dict(naive_forecast(book).collect()) == pytest.approx({"4-5": math.log(2)})
 
 
+@pytest.mark.parametrize("column", ["ask_size2", "bid_price1", "seconds_in_bucket", "time_id"])
+@pytest.mark.parametrize("layout", [Tables, MarketData])
+def test_one_file_that_lacks_a_column_is_an_error(spark, tmp_path, layout, column):
+    root = tmp_path / "book_train.parquet"
+    rows = table(spark, BOOK_SCHEMA, [snapshot(n, 0, 5, n, 1.0 + n) for n in range(3)])
+    write_stock_folders(rows, str(root))
+    rows.drop("stock_id", column).write.parquet(str(root / "stock_id=7"))
+    with pytest.raises(Exception, match=f"a Parquet file lacks the column {column}"):
+        naive_forecast(layout(spark, str(tmp_path)).book()).collect()
+
+
 def test_a_part_file_is_read_alone_whatever_its_name(spark, tmp_path):
     schema, folder = StructType.fromDDL(NARROW_BOOK), tmp_path / "stock_id=12"
     write_file(folder / "stock_id=9 [a].parquet", schema, [(1, 0, *[1.0] * 4, *[1] * 4)])
@@ -73,7 +86,16 @@ def test_any_row_id_survives_a_round_trip(spark, tmp_path):
     names = ["0-5", " padded ", 'a,"b"', "back\\slash", "two\nlines", "", "\u00e9", "#1"]
     keys = table(spark, SCORING_KEY_SCHEMA, [(0, n, name) for n, name in enumerate(names)])
     write_csv(keys, str(tmp_path / "keys"))
-    assert_same_rows(read_csv(spark, str(tmp_path / "keys"), SCORING_KEY_SCHEMA), keys)
+    assert_same_rows(read_csv(spark, str(tmp_path / "keys"), SCORING_KEY_SCHEMA, True), keys)
+
+
+def test_a_large_label_file_in_a_folder_is_split_among_tasks(spark, tmp_path):
+    labels = table(spark, TARGET_SCHEMA, [(0, period, 0.25) for period in range(500)])
+    write_csv(labels, str(tmp_path / "train.csv"), single_file=True)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 1_000}):
+        read = MarketData(spark, str(tmp_path)).targets()
+        assert read.selectExpr("spark_partition_id()").distinct().count() > 3
+        assert_same_rows(read, labels)
 
 
 def test_a_label_file_may_spell_a_missing_value_in_the_usual_ways(spark, tmp_path):
