@@ -7,6 +7,7 @@ from quotevane.operators.features import QUOTE_CHANGE_FEATURES, link_buckets, su
 from quotevane.operators.joins import keep_listed, lookup, union_all
 from quotevane.runtime import checkpoint
 from quotevane.schemas import BEST_QUOTE, BUCKET, FEATURES, STOCK
+from quotevane.sources.required import require_seq
 from quotevane.sources.stored import KeyedTable
 
 
@@ -42,7 +43,8 @@ class LiveFeatures:
             return
         summaries = checkpoint(summarise_buckets(snapshots, self._count_copies))
         touched = summaries if buckets is None else buckets
-        others = self._table.read().join(touched, BUCKET, "left_anti")
+        of_touched_stocks = keep_listed(self._table.read(), touched, "stock_id")
+        others = of_touched_stocks.join(touched, BUCKET, "left_anti")
         nearby = _within_reach(others, touched).withColumn("before", _quote_changes())
         linked = link_buckets(union_all([nearby, summaries.withColumn("may_change", F.lit(True))]))
         is_changed = F.col("may_change") & ~F.col("before").eqNullSafe(_quote_changes())
@@ -57,8 +59,8 @@ class LiveFeatures:
         bucket a corrected snapshot has left.
         """
         # Joined to a checkpoint, a flood of copies is a skew that adaptive execution can split.
-        delivered = checkpoint(late.select("seq").distinct())
-        replaced = book.select("seq", *BUCKET).join(delivered, "seq", "left_semi")
+        delivered = checkpoint(require_seq(late).select("seq").distinct())
+        replaced = require_seq(book).select("seq", *BUCKET).join(delivered, "seq", "left_semi")
         buckets = checkpoint(union_all([late, replaced]).select(*BUCKET).distinct())
         affected = lookup(keep_listed(book, buckets, "stock_id"), buckets, BUCKET, "left_semi")
         surviving = affected.join(delivered, "seq", "left_anti")

@@ -1,18 +1,14 @@
 """A stored order book that takes in late and corrected snapshots."""
 
-from collections import defaultdict
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotevane.operators.joins import few_ids, id_in, union_all
+from quotevane.operators.joins import union_all
 from quotevane.runtime import checkpoint
 from quotevane.schemas import STOCK
 from quotevane.sources.folders import arrange_by_stock
-from quotevane.sources.stored import StoredTable
-
-# A delivery that affects more stocks than this rewrites the book instead of listing them.
-_MAX_TRACKED_STOCKS = 100_000
+from quotevane.sources.indexed import IndexedTable
+from quotevane.sources.required import require_seq
 
 
 class StoredBook:
@@ -20,42 +16,32 @@ class StoredBook:
 
     The origin is ``kept`` for a row of the first load, ``replaced`` for a correction of one and
     ``inserted`` for a row that only deliveries brought. An upsert writes new folders for the
-    stocks it affects and leaves all others as they are. The new folders take effect together, so
-    a stop at any point neither loses nor doubles a row.
+    stocks it affects, however many, and leaves all others as they are. The new folders take effect
+    together, so a stop at any point neither loses nor doubles a row.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = StoredTable(spark, path, partition_by=STOCK)
+        self._table = IndexedTable(spark, path, "stock_id", partition_by=STOCK)
 
     def load(self, book: DataFrame) -> None:
         """Store the distinct snapshots of ``book``, unless a first load has already finished."""
         if not self._table.exists():
-            kept = book.distinct().withColumn("origin", F.lit("kept"))
-            self._table.replace(arrange_by_stock(kept))
+            kept = require_seq(book).distinct().withColumn("origin", F.lit("kept"))
+            self._table.append(arrange_by_stock(kept), "first load")
 
     def read(self) -> DataFrame:
         """The book, with each stock taken from the last write that covered it."""
-        first_load, *upserts = commits = self._table.commits()
-        last_write = {stock: write.number for write in upserts for stock in write.notes["stocks"]}
-        stocks_of = defaultdict(list)
-        for stock, number in last_write.items():
-            stocks_of[number].append(stock)
-        cases = (F.when(id_in("stock_id", stocks), number) for number, stocks in stocks_of.items())
-        # Both columns are folder names, so outdated folders are pruned rather than read.
-        is_current = F.col("commit") == F.coalesce(*cases, F.lit(first_load.number))
-        return self._table.read_numbered(commits).where(is_current).drop("commit")
+        return self._table.read()
 
     def upsert(self, late: DataFrame) -> None:
         """Add the late snapshots, each in place of the stored one with its ``seq``, if any."""
-        stored, late = self.read(), checkpoint(late.distinct())
-        outdated = checkpoint(stored.select("seq", *STOCK, "origin").join(late, "seq", "left_semi"))
+        late = checkpoint(require_seq(late).distinct())
+        # A correction may move a snapshot to another stock, so every stock's seq is searched.
+        known = self.read().select("seq", *STOCK, "origin")
+        outdated = checkpoint(known.join(late, "seq", "left_semi"))
+        stocks = checkpoint(union_all([late, outdated]).select(*STOCK).distinct())
+
         origin = F.when(F.col("origin") != "inserted", "replaced").otherwise("inserted")
         incoming = late.join(outdated.drop(*STOCK), "seq", "left").withColumn("origin", origin)
-        merged = stored.join(outdated, "seq", "left_anti").unionByName(incoming)
-
-        stocks = few_ids(union_all([late, outdated]), "stock_id", _MAX_TRACKED_STOCKS)
-        if stocks is None:
-            self._table.replace(arrange_by_stock(merged))
-        else:
-            affected = merged.where(id_in("stock_id", stocks))
-            self._table.append(arrange_by_stock(affected), stocks=stocks)
+        surviving = self._table.read_for(stocks).join(outdated, "seq", "left_anti")
+        self._table.replace_keys(stocks, arrange_by_stock(surviving.unionByName(incoming)))

@@ -7,14 +7,14 @@ out old commits is left to the owner of the folder.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
-from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quotevane.runtime import small_table
 from quotevane.sources import files
 
 _COMMIT = "commit"
@@ -24,45 +24,57 @@ _REMOVED = "_removed"
 
 @dataclass(frozen=True)
 class Commit:
-    """A finished write. ``label`` names the piece of work and ``notes`` say what it covers."""
+    """A finished write, which takes the place of the earlier ones from ``replaces_from`` on.
+
+    ``label`` names the piece of work and ``notes`` say what it covers.
+    """
 
     number: int
     label: str | None
-    replaces_all: bool
+    replaces_from: int
     notes: dict
     schema: dict
 
 
 class StoredTable:
-    """A table that is appended to or replaced as a whole, by one writer at a time."""
+    """A table that is appended to or replaced, by one writer at a time."""
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         self.spark = spark
         self.path = path
         self._partition_by = list(partition_by)
-        self._finished: list[Commit] = []
+        self._known_numbers: list[int] = []
+        self._finished: dict[int, Commit] = {}
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._history())
+        return self.latest() is not None
+
+    def latest(self) -> Commit | None:
+        """The last finished write, which is found without reading the markers of the others."""
+        return next(self._newest_first(), None)
+
+    def just_wrote(self, label: str) -> bool:
+        """Whether the last finished write has this label, as it does when a batch is retried."""
+        return self.exists() and self.latest().label == label
 
     def find(self, label: str) -> Commit | None:
-        """The finished write with this label, if there is one."""
-        return next((commit for commit in self._history() if commit.label == label), None)
+        """The write with this label among those that make up the table, if there is one."""
+        return next((commit for commit in self._newest_first() if commit.label == label), None)
 
     def commits(self) -> list[Commit]:
         """The writes that make up the table now, oldest first."""
-        history = self._history()
-        start = max((i for i, commit in enumerate(history) if commit.replaces_all), default=0)
-        return history[start:]
+        return list(self._newest_first())[::-1]
 
     def append(self, rows: DataFrame, label: str | None = None, **notes: object) -> Commit:
         """Add rows to the table."""
-        return self._write(rows, label, False, notes)
+        return self._write(rows, label, None, notes)
 
-    def replace(self, rows: DataFrame, **notes: object) -> Commit:
-        """Make ``rows`` the whole table."""
-        return self._write(rows, None, True, notes)
+    def replace(
+        self, rows: DataFrame, label: str | None = None, since: int = 0, **notes: object
+    ) -> Commit:
+        """Make ``rows`` the whole table, or all that it has from commit number ``since`` on."""
+        return self._write(rows, label, since, notes)
 
     def read(self, commits: Sequence[Commit] | None = None) -> DataFrame:
         """The rows of the table, or of some of its commits."""
@@ -70,12 +82,11 @@ class StoredTable:
 
     def read_numbered(self, commits: Sequence[Commit]) -> DataFrame:
         """The rows of some commits, with the number of each row's commit in ``commit``."""
-        if not commits:
-            raise FileNotFoundError(f"no finished write in {self.path}")
-        schema = StructType.fromJson(commits[-1].schema).add(_COMMIT, "integer")
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        rows = reader.parquet(*(self._folder(commit.number) for commit in commits))
-        return rows.select(*schema.names)
+        return self._read([self._folder(commit.number) for commit in commits])
+
+    def read_parts(self, parts: Sequence[str]) -> DataFrame:
+        """The rows of some files or folders, given by their paths below the table's."""
+        return self._read([f"{self.path}/{part}" for part in parts]).drop(_COMMIT)
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced and abandoned writes, which can be cleared out."""
@@ -83,32 +94,48 @@ class StoredTable:
         older = (number for number in self._numbers() if number < max(used, default=0))
         return [self._folder(number) for number in older if number not in used]
 
-    def _write(self, rows: DataFrame, label: str | None, replaces_all: bool, notes: dict) -> Commit:
-        taken = [commit.number for commit in self._history()[-1:]] + self._later_numbers()
-        number = max(taken, default=-1) + 1
+    def _read(self, paths: Sequence[str]) -> DataFrame:
+        latest = self.latest()
+        if latest is None:
+            raise FileNotFoundError(f"no finished write in {self.path}")
+        schema = StructType.fromJson(latest.schema).add(_COMMIT, "integer")
+        if not paths:
+            return small_table(self.spark, [], schema)
+        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+        return rows.select(*schema.names)
+
+    def _write(self, rows: DataFrame, label: str | None, since: int | None, notes: dict) -> Commit:
+        number = max(self._numbers(), default=-1) + 1
         rows.write.partitionBy(*self._partition_by).parquet(self._folder(number))
-        commit = Commit(number, label, replaces_all, notes, rows.schema.jsonValue())
+        replaces_from = number if since is None else since
+        commit = Commit(number, label, replaces_from, notes, rows.schema.jsonValue())
         files.publish_text(self.spark, self._marker(number), json.dumps(asdict(commit)))
-        self._finished.append(commit)
+        self._finished[number] = commit
         return commit
 
-    def _history(self) -> list[Commit]:
-        """All finished writes. Each marker is read once, as it never changes."""
-        for marker in map(self._marker, self._later_numbers()):
-            if files.exists(self.spark, marker):
-                self._finished.append(Commit(**json.loads(files.read_text(self.spark, marker))))
-        return self._finished
+    def _newest_first(self) -> Iterator[Commit]:
+        """The writes that make up the table. The markers of replaced ones are never read."""
+        replaced_from = None
+        for number in self._numbers()[::-1]:
+            if (replaced_from is None or number < replaced_from) and self._has_finished(number):
+                yield self._finished[number]
+                replaced_from = self._finished[number].replaces_from
 
-    def _later_numbers(self) -> list[int]:
-        """The folders after the last known commit, which are found by counting on from it."""
-        if not self._finished:
-            return self._numbers()
-        following = count(self._finished[-1].number + 1)
-        return list(takewhile(lambda n: files.exists(self.spark, self._folder(n)), following))
+    def _has_finished(self, number: int) -> bool:
+        marker = self._marker(number)
+        if number not in self._finished and files.exists(self.spark, marker):
+            self._finished[number] = Commit(**json.loads(files.read_text(self.spark, marker)))
+        return number in self._finished
 
     def _numbers(self) -> list[int]:
-        names = (name.partition("=") for name in files.list_names(self.spark, self.path))
-        return sorted(int(value) for key, _, value in names if key == _COMMIT)
+        """The folders, in order. They are listed once, and later ones are found by counting on."""
+        known = self._known_numbers
+        if not known:
+            names = (name.partition("=") for name in files.list_names(self.spark, self.path))
+            known += sorted(int(value) for key, _, value in names if key == _COMMIT)
+        while known and files.exists(self.spark, self._folder(known[-1] + 1)):
+            known.append(known[-1] + 1)
+        return known
 
     def _folder(self, number: int) -> str:
         return f"{self.path}/{_COMMIT}={number}"
@@ -120,14 +147,16 @@ class StoredTable:
 class KeyedTable:
     """A table with one row per key, to which an upsert adds only the rows that changed.
 
-    Reading lays the changes over the last full copy. After ``max_changes`` upserts a new full
-    copy is written, so reading does not get slower with time.
+    Reading lays the later commits over the first. Whenever ``max_changes`` commits of one
+    generation have gathered, they are merged into one of the next, and older ones are left alone.
+    So the commits to read, and the times that a row is rewritten, grow only logarithmically.
+    Files are sorted by key, which lets a reader of some keys skip the row groups of the others.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_changes: int = 30):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_changes: int = 16):
         self._stored = StoredTable(spark, path)
         self._keys = list(keys)
-        self._max_changes = max_changes
+        self._max_changes = max(2, max_changes)
 
     def exists(self) -> bool:
         """Whether any upsert has finished."""
@@ -139,20 +168,31 @@ class KeyedTable:
         if removed_keys is not None:
             removals = removed_keys.select(*self._keys, F.lit(True).alias(_REMOVED))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        self._stored.append(changes)
-        if len(self._stored.commits()) > self._max_changes:
-            self._stored.replace(self.read().withColumn(_REMOVED, F.lit(False)))
+        self._stored.append(changes.sortWithinPartitions(*self._keys), generation=0)
+
+        generation = 0
+        while len(peers := self._of_generation(generation)) >= self._max_changes:
+            merged, generation = self._newest_rows(peers), generation + 1
+            if peers == self._stored.commits():
+                merged = merged.where(~F.col(_REMOVED))
+            merged = merged.hint("rebalance", self._keys[0]).sortWithinPartitions(*self._keys)
+            self._stored.replace(merged, since=peers[0].replaces_from, generation=generation)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        commits = self._stored.commits()
+        return self._newest_rows(self._stored.commits()).where(~F.col(_REMOVED)).drop(_REMOVED)
+
+    def _of_generation(self, generation: int) -> list[Commit]:
+        return [c for c in self._stored.commits() if c.notes["generation"] == generation]
+
+    def _newest_rows(self, commits: list[Commit]) -> DataFrame:
         rows = self._stored.read(commits[:1])
-        if len(commits) > 1:
-            changes = self._stored.read_numbered(commits[1:])
-            values = [name for name in rows.columns if name not in self._keys]
-            newest = changes.groupBy(*self._keys).agg(
-                *(F.max_by(name, _COMMIT).alias(name) for name in values)
-            )
-            unchanged = rows.join(changes, self._keys, "left_anti").select(*rows.columns)
-            rows = unchanged.unionByName(newest)
-        return rows.where(~F.col(_REMOVED)).drop(_REMOVED)
+        if len(commits) == 1:
+            return rows
+        changes = self._stored.read_numbered(commits[1:])
+        values = [name for name in rows.columns if name not in self._keys]
+        newest = changes.groupBy(*self._keys).agg(
+            *(F.max_by(name, _COMMIT).alias(name) for name in values)
+        )
+        unchanged = rows.join(changes, self._keys, "left_anti").select(*rows.columns)
+        return unchanged.unionByName(newest)

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from quotevane.operators.missing import null_non_finite
+from quotevane.runtime import small_table
 from quotevane.streaming.feeds import Feed
 
 
@@ -43,6 +44,10 @@ class StreamJob(ABC):
         return writer.trigger(processingTime=feed.poll_interval).start()
 
     def catch_up(self, feed: Feed) -> DataFrame:
-        """Process all files that have arrived, and return the stored result."""
+        """Process all files that have arrived, and return the stored result, be it empty."""
         self.start(Feed(feed.folder, feed.files_per_batch)).awaitTermination()
-        return self.read()
+        try:
+            return self.read()
+        except FileNotFoundError:
+            self.process(small_table(self.spark, [], self.schema), "before the first file")
+            return self.read()

@@ -2,79 +2,32 @@
 
 A tick may come any time later and in any order, so there is no watermark after which state
 could be let go. Instead of a state store that grows for ever and hands each key to one task, the
-rows are kept as Parquet, and a batch reads back only the periods that it touches.
+rows are kept as Parquet, and a batch reads back only the files that hold its own periods.
 """
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
-from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from quotevane.operators.joins import few_ids, id_in, lookup
-from quotevane.sources.stored import Commit, StoredTable
-
-
-@dataclass(frozen=True)
-class Periods:
-    """The periods of a batch: their range and, unless they are many, their ids."""
-
-    lowest: int
-    highest: int
-    ids: list[int] | None
-
-    @classmethod
-    def of(cls, batch: DataFrame) -> Self:
-        """The periods that occur in the batch."""
-        ids = few_ids(batch, "time_id")
-        if ids is None:
-            return cls(*batch.agg(F.min("time_id"), F.max("time_id")).first(), ids=None)
-        return cls(min(ids, default=0), max(ids, default=0), ids)
-
-    def may_overlap(self, other: Self) -> bool:
-        """False only if the two are sure to have no period in common."""
-        if self.highest < other.lowest or other.highest < self.lowest:
-            return False
-        return self.ids is None or other.ids is None or not set(self.ids).isdisjoint(other.ids)
-
-    def condition(self) -> Column:
-        """A filter that keeps these periods, and that file scans can prune by."""
-        if self.ids is None:
-            return F.col("time_id").between(self.lowest, self.highest)
-        return id_in("time_id", self.ids)
+from quotevane.operators.joins import lookup
+from quotevane.runtime import checkpoint
+from quotevane.sources.folders import arrange_by_period
+from quotevane.sources.indexed import IndexedTable
 
 
 class History:
-    """A stored table with one commit per batch, which notes the batch's periods."""
-
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
-        self._table = StoredTable(spark, path, partition_by)
-
-    def has(self, label: str) -> bool:
-        """Whether the batch with this label is stored already."""
-        return self._table.find(label) is not None
-
-    def add(self, rows: DataFrame, label: str, periods: Periods) -> Commit:
-        """Store a batch."""
-        return self._table.append(rows, label, **asdict(periods))
-
-    def read(self) -> DataFrame:
-        """All stored rows."""
-        return self._table.read()
+    """The delivered rows, clustered and indexed by period."""
 
-    def in_periods(self, periods: Periods) -> DataFrame | None:
-        """The stored rows of these periods, or ``None`` if no batch can hold any."""
-        commits = [c for c in self._table.commits() if periods.may_overlap(Periods(**c.notes))]
-        return self._table.read(commits).where(periods.condition()) if commits else None
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = IndexedTable(spark, path, "time_id")
 
     def complete_groups(self, batch: DataFrame, label: str, keys: Sequence[str]) -> DataFrame:
         """Store a batch, unless it is being retried, and return all rows of the groups it touches.
 
-        The ``keys`` of a group must include ``time_id``.
+        The ``keys`` of a group must include ``time_id``. The result is cheap to read again.
         """
-        commit = self._table.find(label) or self.add(batch, label, Periods.of(batch))
-        arrived, candidates = self._table.read([commit]), self.in_periods(Periods(**commit.notes))
-        if candidates is None or self._table.commits() == [commit]:
+        arrived = self._table.append(arrange_by_period(batch), label)
+        candidates = self._table.read_for(arrived)
+        if set(candidates.inputFiles()) <= set(arrived.inputFiles()):
             return arrived
-        return lookup(candidates, arrived.select(*keys).distinct(), keys, "left_semi")
+        return checkpoint(lookup(candidates, arrived.select(*keys).distinct(), keys, "left_semi"))

@@ -3,34 +3,39 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quotevane.functions import quotes
-from quotevane.schemas import BOOK_SCHEMA, STOCK
+from quotevane.operators.joins import lookup
+from quotevane.runtime import checkpoint
+from quotevane.schemas import BOOK_SCHEMA, PERIOD, STOCK
 from quotevane.sources.folders import arrange_by_stock
+from quotevane.sources.indexed import IndexedTable
+from quotevane.sources.required import require_seq
 from quotevane.streaming.base import StreamJob
-from quotevane.streaming.history import History, Periods
 
 
 class BookIngest(StreamJob):
     """Appends each snapshot once, with its ``wap`` and ``bas``, to ``stock_id=N`` folders.
 
     A resent snapshot belongs to the same period as its original, so only the stored rows of the
-    batch's own periods are searched for it, however long ago they came.
+    batch's own periods are searched for it, however long ago they came. A batch in which a
+    snapshot has no ``seq`` is refused.
     """
 
     schema = BOOK_SCHEMA
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._book = History(spark, f"{folder}/book", partition_by=STOCK)
+        self._book = IndexedTable(spark, f"{folder}/book", "time_id", partition_by=STOCK)
 
     def process(self, batch: DataFrame, label: str) -> None:
-        if self._book.has(label):
+        if self._book.just_wrote(label):
             return
-        periods = Periods.of(batch)
-        unseen, seen = batch.dropDuplicates(["seq"]), self._book.in_periods(periods)
-        if seen is not None:
+        unseen = require_seq(batch).dropDuplicates(["seq"])
+        if self._book.exists():
+            periods = checkpoint(batch.select(*PERIOD).distinct())
+            seen = lookup(self._book.read_for(periods), periods, PERIOD, "left_semi")
             unseen = unseen.join(seen, "seq", "left_anti")
         priced = unseen.withColumns({"wap": quotes.pooled_wap(), "bas": quotes.bid_ask_spread()})
-        self._book.add(arrange_by_stock(priced), label, periods)
+        self._book.append(arrange_by_stock(priced), label)
 
     def read(self) -> DataFrame:
         return self._book.read()

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from quotevane.models.learners import predict
 from quotevane.operators.features import book_features
-from quotevane.operators.joins import keep_listed
 from quotevane.schemas import BUCKET, SCORING_KEY_SCHEMA
 from quotevane.sources import files
 from quotevane.sources.folders import arrange_by_period
+from quotevane.sources.indexed import IndexedTable
 from quotevane.sources.stored import StoredTable
 from quotevane.streaming.base import StreamJob
 
@@ -25,7 +25,7 @@ class ModelScoringStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._features = StoredTable(spark, f"{folder}/features")
+        self._features = IndexedTable(spark, f"{folder}/features", "time_id")
         self._predictions = StoredTable(spark, f"{folder}/predictions")
         # Names the model's folder, and is written only once the model is saved in full.
         self._model_pointer = f"{folder}/models/current"
@@ -37,7 +37,7 @@ class ModelScoringStream(StreamJob):
             fit().write().session(self.spark).save(f"{self.folder}/models/{name}")
             files.publish_text(self.spark, self._model_pointer, name)
         if not self._features.exists():
-            self._features.replace(arrange_by_period(book_features(book)))
+            self._features.append(arrange_by_period(book_features(book)), "whole book")
 
     @cached_property
     def model(self) -> PipelineModel:
@@ -46,10 +46,9 @@ class ModelScoringStream(StreamJob):
         return PipelineModel.load(f"{self.folder}/models/{name}")
 
     def process(self, batch: DataFrame, label: str) -> None:
-        if self._predictions.find(label):
+        if self._predictions.just_wrote(label):
             return
-        features = keep_listed(self._features.read(), batch, "time_id")
-        scored = predict(self.model, batch.join(features, BUCKET, "left"))
+        scored = predict(self.model, batch.join(self._features.read_for(batch), BUCKET, "left"))
         answers = scored.select("row_id", F.col("prediction").alias("target"))
         self._predictions.append(answers, label)
 

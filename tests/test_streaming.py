@@ -1,11 +1,18 @@
 """Streaming jobs give the batch result however rows are cut up and wherever they are stopped."""
 
+import random
+from pathlib import Path
+from unittest.mock import patch
+
+import pyarrow.dataset as ds
 import pytest
+from pyspark.sql import DataFrameReader
+from pyspark.sql.types import StructType
 
 from quotevane.models.learners import Boosting, fit_boosting, predict
 from quotevane.operators.features import scoring_rows, training_rows
 from quotevane.plans import streams_sql
-from quotevane.schemas import BOOK_SCHEMA, BUCKET
+from quotevane.schemas import BOOK_SCHEMA, BUCKET, TARGET_SCHEMA, TRADE_SCHEMA
 from quotevane.sources.tables import Tables
 from quotevane.streaming.feeds import Feed, replay
 from quotevane.streaming.history import History
@@ -18,7 +25,7 @@ from quotevane.streaming.summaries import (
     TradeStatsStream,
 )
 from tests.compare import assert_same_rows, run_sql
-from tests.made_up import TABLE_SCHEMAS, book, odd_tables, snapshot, write_file
+from tests.made_up import TABLE_SCHEMAS, book, odd_tables, snapshot, table, write_file
 from tests.settings import TIGHT_LIMITS, settings
 from tests.stops import stopped_at_write
 
@@ -40,11 +47,12 @@ def deliver_with_a_stop(new_job, table_name, folder, stop_at):
     ("job", "table_name", "statement", "stop_at"),
     [
         (BookIngest, "book_train", streams_sql.INGESTED_BOOK, 1),
+        (BookIngest, "book_train", streams_sql.INGESTED_BOOK, 2),
         (NaiveForecastStream, "book_test", streams_sql.TEST_FORECASTS, 1),
-        (BookFeatureStream, "book_test", streams_sql.TEST_FEATURES, 2),
+        (BookFeatureStream, "book_test", streams_sql.TEST_FEATURES, 3),
         (TradeStatsStream, "trade_test", streams_sql.TEST_TRADE_STATS, 2),
     ],
-    ids=["ingest", "forecasts", "features", "trade stats"],
+    ids=["ingest", "ingest index", "forecasts", "features", "trade stats"],
 )
 def test_a_stopped_stream_resumes(spark, odd_dir, tmp_path, job, table_name, statement, stop_at):
     result = deliver_with_a_stop(
@@ -59,7 +67,7 @@ def test_a_label_counts_once_across_batches_and_restarts(spark, odd_dir, tmp_pat
         job.prepare(Tables(spark, odd_dir).book())
         return job
 
-    result = deliver_with_a_stop(new_job, "targets", tmp_path / "feed", stop_at=2)
+    result = deliver_with_a_stop(new_job, "targets", tmp_path / "feed", stop_at=3)
     assert_same_rows(result, run_sql(streams_sql.ERROR_BY_PERIOD, odd_dir))
 
 
@@ -106,23 +114,88 @@ def test_a_late_unusable_snapshot_withdraws_a_forecast(spark, tmp_path):
     assert job.catch_up(Feed(str(feed))).isEmpty()
 
 
+def stored_rows_opened(action):
+    """Run an action, and count the rows in the stored tick and label files that it opens."""
+    read = DataFrameReader.parquet
+    with patch.object(DataFrameReader, "parquet", autospec=True, side_effect=read) as reads:
+        action()
+    paths = {Path(path) for call in reads.call_args_list for path in call.args[1:]}
+    opened = {file for path in paths for file in [path, *path.rglob("*.parquet")] if file.is_file()}
+    return sum(ds.dataset(file).count_rows() for file in opened if "rows" in file.parts)
+
+
 def test_a_batch_reads_back_only_the_periods_it_touches(spark, tmp_path):
-    history = History(spark, str(tmp_path))
+    history, touched = History(spark, str(tmp_path)), []
     history.complete_groups(book(spark, (1, 0, 1, 0, 1.0)), "a", BUCKET)
     history.complete_groups(book(spark, (2, 0, 2, 0, 1.0), (3, 1, 2, 0, 1.0)), "b", BUCKET)
-    touched = history.complete_groups(book(spark, (4, 0, 2, 5, 1.0)), "c", BUCKET)
-    assert sorted(row.seq for row in touched.collect()) == [2, 4]
-    assert not any("commit=0" in path for path in touched.inputFiles())
+    late = book(spark, (4, 0, 2, 5, 1.0))
+    n_opened = stored_rows_opened(
+        lambda: touched.extend(history.complete_groups(late, "c", BUCKET).collect())
+    )
+    assert sorted(row.seq for row in touched) == [2, 4]
+    assert n_opened == 3
 
 
-def test_batches_of_many_periods_are_told_apart_by_their_range(spark, tmp_path):
+def test_overlapping_batches_of_many_periods_are_completed(spark, tmp_path):
     history = History(spark, str(tmp_path))
     with settings(spark, TIGHT_LIMITS):
         for first in (0, 20, 39):
             batch = book(spark, *((100 * first + n, 0, first + n, 0, 1.0) for n in range(20)))
             touched = history.complete_groups(batch, f"from {first}", BUCKET)
         assert sorted(row.time_id for row in touched.collect()) == [39, *range(39, 59)]
-    assert not any("commit=0" in path for path in touched.inputFiles())
+
+
+@pytest.mark.parametrize(
+    "job_type",
+    [BookIngest, NaiveForecastStream, BookFeatureStream, TradeStatsStream, ForecastErrorStream],
+)
+def test_large_batches_of_scattered_periods_never_reopen_the_history(spark, tmp_path, job_type):
+    row_of = {
+        BOOK_SCHEMA: lambda period: snapshot(period, 0, period, 0, 1.0),
+        TRADE_SCHEMA: lambda period: (period, 0, period, 0, 1.0, 1, 1),
+        TARGET_SCHEMA: lambda period: (0, period, 0.1),
+    }[job_type.schema]
+    job, periods = job_type(spark, str(tmp_path)), random.Random(1).sample(range(10**9), 6_000)
+    if job_type is ForecastErrorStream:
+        job.prepare(book(spark, (1, 0, -1, 0, 1.0), (2, 0, -1, 1, 1.1)))
+
+    def deliver(number):
+        batch = table(spark, job.schema, map(row_of, periods[number::5]))
+        return stored_rows_opened(lambda: job.process(batch, f"batch {number}"))
+
+    own_rows = 1_200
+    assert list(map(deliver, range(5))) == [own_rows] * 5
+
+
+def test_snapshots_without_seq_are_refused_rather_than_dropped(spark, tmp_path):
+    rows = [snapshot(None, 0, 0, second, 1.0)[1:] for second in range(3)]
+    write_file(tmp_path / "feed" / "a.parquet", StructType(BOOK_SCHEMA.fields[1:]), rows)
+    job = BookIngest(spark, str(tmp_path / "job"))
+    with pytest.raises(Exception, match="by seq, but 3 have none"):
+        job.catch_up(Feed(str(tmp_path / "feed")))
+    assert not list(tmp_path.glob("job/book/**/*.parquet"))
+
+
+def test_a_feed_file_that_lacks_a_column_stops_the_stream(spark, tmp_path):
+    rows = [snapshot(1, 0, 0, 0, 1.0)[:-1]]
+    write_file(tmp_path / "feed" / "a.parquet", StructType(BOOK_SCHEMA.fields[:-1]), rows)
+    with pytest.raises(Exception, match="lacks the column ask_size2"):
+        NaiveForecastStream(spark, str(tmp_path / "job")).catch_up(Feed(str(tmp_path / "feed")))
+
+
+@pytest.mark.parametrize(
+    ("job_type", "statement"),
+    [
+        pytest.param(BookIngest, streams_sql.INGESTED_BOOK, id="ingest"),
+        pytest.param(BookFeatureStream, streams_sql.TEST_FEATURES, id="features"),
+    ],
+)
+def test_a_feed_without_files_gives_an_empty_table(spark, empty_dir, tmp_path, job_type, statement):
+    (tmp_path / "feed").mkdir()
+    job, feed = job_type(spark, str(tmp_path / "job")), Feed(str(tmp_path / "feed"))
+    assert_same_rows(job.catch_up(feed), run_sql(statement, empty_dir))
+    write_file(tmp_path / "feed" / "a.parquet", BOOK_SCHEMA, [snapshot(1, 0, 0, 0, 1.0)])
+    assert job.catch_up(feed).count() == 1
 
 
 def test_a_replay_comes_in_several_batches(spark, small_dir, tmp_path):
