@@ -3,7 +3,7 @@
 A period is a vector with one volatility per stock. K-means sorts the train periods into cells,
 and a test period searches only the cells nearest to it. How deep that search must go depends on
 the data, so it is measured: a pilot of a few test periods searches all cells, which shows how far
-down the true neighbours lie. When either side is small, the whole search is exact.
+down the true neighbours lie. All test periods, the pilot's too, are then searched to that depth.
 """
 
 import logging
@@ -20,15 +20,14 @@ from pyspark.sql import functions as F
 from quotevane.functions.records import record
 from quotevane.operators import tiles
 from quotevane.operators.joins import id_in, lookup, union_all, union_tagged
-from quotevane.runtime import checkpoint
+from quotevane.runtime import checkpoint, small_table
 from quotevane.schemas import PERIOD, STOCK
 
 logger = logging.getLogger(__name__)
 
-# Cells are found from signatures of a fixed length, so their centres take 4 MB at the most.
-_MAX_CELLS = 4_096
 # The most volatilities on either side of a tile. With very many stocks, tiles take fewer periods.
 _MAX_TILE_VALUES = 2_000_000
+_RESULT = "time_id long, neighbor_rank int, neighbor_time_id long, distance double"
 
 
 @dataclass(frozen=True)
@@ -64,10 +63,9 @@ def similar_periods(
 
     periods = checkpoint(_period_vectors(buckets, means))
     train, test = periods.where(~_is_test()), periods.where(_is_test())
-    if test.count() <= search.pilot_periods or train.count() <= search.tile_periods:
-        found = _search(periods.withColumns({"cell": F.lit(0), "depth": F.lit(0)}), search)
-    else:
-        found = _search_nearest_cells(_without_surplus_twins(train, search.count), test, search)
+    if train.isEmpty() or test.isEmpty():
+        return small_table(periods.sparkSession, [], _RESULT)
+    found = _search_nearest_cells(_without_surplus_twins(train, search.count), test, search)
     return found.select(*PERIOD, "neighbor_rank", "neighbor_time_id", "distance")
 
 
@@ -101,16 +99,17 @@ def _signature() -> Column:
 
 def _search_nearest_cells(train: DataFrame, test: DataFrame, search: Search) -> DataFrame:
     train = checkpoint(train.withColumn("signature", array_to_vector(_signature())))
+    # There are as many cells as periods in a cell. A centre takes 1 kB, whatever the stocks.
     cells = KMeans(
         featuresCol="signature",
         predictionCol="cell",
-        k=min(_MAX_CELLS, math.isqrt(train.count()) + 1),
+        k=math.isqrt(train.count()) + 1,
         maxIter=10,
         solver="row",
         seed=search.seed,
     ).fit(train)
     centres = np.array(cells.clusterCenters())
-    sizes = np.array(cells.summary.clusterSizes)
+    sizes = np.array(cells.summary.clusterSizes[: len(centres)])
     train = checkpoint(cells.transform(train).drop("signature"))
 
     def search_to(max_depth: int, queries: DataFrame) -> DataFrame:
@@ -125,12 +124,12 @@ def _search_nearest_cells(train: DataFrame, test: DataFrame, search: Search) ->
 
     pilot_ids = test.select(*PERIOD).orderBy(F.xxhash64(*PERIOD)).take(search.pilot_periods)
     in_pilot = id_in("time_id", [row.time_id for row in pilot_ids])
-    exact = checkpoint(search_to(sizes.sum(), test.where(in_pilot)))
+    exact = search_to(sizes.sum(), test.where(in_pilot))
     needed_depth = exact.agg(F.percentile("depth", search.recall)).first()[0]
     # Going at least this deep fills every result, however small the nearest cells are.
     max_depth = max(math.ceil(needed_depth), search.count - 1)
     logger.info("Searching the nearest %d of %d train periods", max_depth, sizes.sum())
-    return exact.unionByName(search_to(max_depth, test.where(~in_pilot)))
+    return search_to(max_depth, test)
 
 
 def _search(periods: DataFrame, search: Search) -> DataFrame:

@@ -1,5 +1,6 @@
 """Correlations, neighbours, clusters and effects against brute force."""
 
+import logging
 from itertools import combinations
 
 import numpy as np
@@ -58,15 +59,26 @@ def assert_true_neighbours(result, train, test):
     assert sorted(map(tuple, result.collect())) == expected
 
 
+def measured_recall(result, train, test):
+    """Check the counts and distances, and give the share of neighbours among the true five."""
+    result, means = result.toPandas(), train.mean().dropna()
+    train, test = (side.reindex(columns=means.index).fillna(means) for side in (train, test))
+    distances = np.linalg.norm(test.to_numpy()[:, None] - train.to_numpy(), axis=2)
+    rows = test.index.get_indexer(result["time_id"])
+    true_distance = distances[rows, train.index.get_indexer(result["neighbor_time_id"])]
+    assert list(result.groupby("time_id")["neighbor_time_id"].nunique()) == [5] * len(test)
+    np.testing.assert_allclose(result["distance"], true_distance, atol=1e-12)
+    return np.mean(true_distance <= np.sort(distances)[rows, 4])
+
+
 @pytest.mark.parametrize("tile_periods", [512, 6])
-def test_few_test_periods_get_their_exact_neighbours(spark, tile_periods):
+def test_full_recall_gives_the_pilot_its_exact_neighbours(spark, tile_periods):
     train, test = random_panel(2, 80, 6), random_panel(3, 20, 7)
     train.loc[10:35] = 0.002
     test.loc[0] = 0.002
     test.loc[1] = [*[np.nan] * 6, 0.5]
-    result = similar_periods(
-        as_buckets(spark, train), as_buckets(spark, test), Search(tile_periods=tile_periods)
-    )
+    search = Search(recall=1.0, tile_periods=tile_periods)
+    result = similar_periods(as_buckets(spark, train), as_buckets(spark, test), search)
     assert_true_neighbours(result, train, test)
 
 
@@ -75,32 +87,37 @@ def test_the_search_goes_as_deep_as_the_recall_asks(spark, recall):
     train, test = random_panel(8, 1_500, 12), random_panel(9, 400, 12)
     train.loc[:500] = 0.002
     search = Search(recall=recall, pilot_periods=80, tile_periods=64)
-    result = similar_periods(as_buckets(spark, train), as_buckets(spark, test), search).toPandas()
-
-    train, test = (side.fillna(train.mean()).to_numpy() for side in (train, test))
-    distances = np.linalg.norm(test[:, None] - train, axis=2)
-    true_distance = distances[result["time_id"], result["neighbor_time_id"]]
-    fifth_nearest = np.sort(distances)[result["time_id"], 4]
-    assert list(result.groupby("time_id")["neighbor_time_id"].nunique()) == [5] * 400
-    np.testing.assert_allclose(result["distance"], true_distance, atol=1e-12)
-    assert (np.mean(true_distance <= fifth_nearest) >= 0.9) == (recall > 0.9)
+    result = similar_periods(as_buckets(spark, train), as_buckets(spark, test), search)
+    assert (measured_recall(result, train, test) >= 0.9) == (recall > 0.9)
 
 
-def test_few_train_periods_are_all_returned(spark):
-    train, test = random_panel(4, 3, 5), random_panel(5, 2, 5)
+@pytest.mark.parametrize("n_train", [1, 3])
+def test_few_train_periods_are_all_returned(spark, n_train):
+    train, test = random_panel(4, n_train, 5), random_panel(5, 2, 5)
     result = similar_periods(as_buckets(spark, train), as_buckets(spark, test))
     assert_true_neighbours(result, train, test)
     assert similar_periods(as_buckets(spark, train[:0]), as_buckets(spark, test)).isEmpty()
 
 
-def test_similar_periods_of_odd_books(both_paths, spark, odd_dir):
-    train, test = (
-        run_sql(f"FROM {common_sql.volatilities(book)}", odd_dir)
+def panels_of(data_dir):
+    return [
+        run_sql(f"FROM {common_sql.volatilities(book)}", data_dir)
         .to_pandas()
         .pivot(index="time_id", columns="stock_id", values="volatility")
         for book in (common_sql.BOOK, common_sql.TEST_BOOK)
-    )
-    assert_true_neighbours(market.similar_periods(spark, odd_dir), train, test)
+    ]
+
+
+def test_similar_periods_of_odd_books(both_paths, spark, odd_dir):
+    assert measured_recall(market.similar_periods(spark, odd_dir), *panels_of(odd_dir)) >= 0.9
+
+
+def test_similar_periods_of_the_given_books(spark, large_dir, caplog):
+    with caplog.at_level(logging.INFO, logger="quotevane"):
+        result = market.similar_periods(spark, large_dir)
+    assert measured_recall(result, *panels_of(large_dir)) >= 0.9
+    depth, n_train = caplog.records[-1].args
+    assert depth < n_train / 2
 
 
 def assert_least_squares(result):
