@@ -1,6 +1,7 @@
 """Building feature tables once and finding them again after a restart."""
 
 import logging
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,9 @@ from quotevane.sources.stored import StoredTable
 
 logger = logging.getLogger(__name__)
 
+# A few minutes of work for one core, which is about all that a stop should lose.
+_BATCH_ROWS_PER_CORE = 50_000_000
+
 
 def reuse_or_build(
     spark: SparkSession, path: str, build: Callable[[], DataFrame], refresh: bool = False
@@ -41,13 +45,17 @@ def reuse_or_build(
 
 
 def build_in_batches(
-    listed: DataFrame, book: DataFrame, path: str, n_batches: int = 2
+    listed: DataFrame, book: DataFrame, path: str, n_batches: int | None = None
 ) -> DataFrame:
     """Store the features of all buckets of the listed stocks, a range of stock ids at a time.
 
     Each batch notes its range when it finishes. A restart divides up only the stocks outside the
-    finished ranges, so it may use another number of batches.
+    finished ranges, so it may use another number of batches. By default that number follows from
+    the size of the book and of the cluster.
     """
+    if n_batches is None:
+        batch_rows = _BATCH_ROWS_PER_CORE * book.sparkSession.sparkContext.defaultParallelism
+        n_batches = max(2, math.ceil(book.count() / batch_rows))
     table = StoredTable(book.sparkSession, path)
     pending = listed.select(*STOCK).distinct()
     for batch in table.commits():

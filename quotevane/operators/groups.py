@@ -73,12 +73,19 @@ def whole_table(distinct: bool = False) -> Groups:
 def find_groups(rows: DataFrame, keys: Sequence[str], distinct: bool = False) -> Groups:
     """Count the groups of ``rows`` and note the hot ones.
 
-    This runs a job, so ``rows`` should be cheap to read: stored or checkpointed. When there are
-    too many hot groups to broadcast their keys, every group is treated as hot.
+    This runs a job, so ``rows`` should be cheap to read: stored or checkpointed.
     """
-    spark, keys = rows.sparkSession, list(keys)
+    return groups_of_sizes(rows.groupBy(*keys).count(), keys, distinct)
+
+
+def groups_of_sizes(sizes: DataFrame, keys: Sequence[str], distinct: bool = False) -> Groups:
+    """Note the hot groups of a table whose groups have their ``count`` in ``sizes`` already.
+
+    When there are too many hot groups to broadcast their keys, every group is treated as hot.
+    """
+    spark, keys = sizes.sparkSession, list(keys)
     limit = max_broadcast_rows(spark)
-    hot = rows.groupBy(*keys).count().where(F.col("count") > max_group_rows(spark)).select(*keys)
+    hot = sizes.where(F.col("count") > max_group_rows(spark)).select(*keys)
     # Ordered, this is one parallel job. Unordered, it would try a few partitions at a time.
     found = hot.orderBy(*keys).take(limit + 1)
     if not found:

@@ -5,7 +5,7 @@ The functions take ``volatilities`` as ``baselines.realized_volatilities`` retur
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotevane.functions.numeric import rounded
@@ -47,7 +47,7 @@ def stock_correlations(
     shards; a task takes two blocks over one shard as a matrix and returns one row of moments per
     pair, and those rows are merged across the shards.
     """
-    volatilities = _of_recurring_stocks(checkpoint(volatilities))
+    volatilities = _centred(checkpoint(volatilities))
     n_stocks, n_periods = volatilities.agg(*map(F.approx_count_distinct, BUCKET)).first()
     n_blocks = max(1, math.ceil(n_stocks / block_stocks))
     n_shards = max(1, math.ceil(n_periods / shard_periods))
@@ -66,33 +66,34 @@ def stock_correlations(
     return _merge_moments(moments).where(F.col("n_periods") >= _MIN_SHARED_PERIODS)
 
 
-def _of_recurring_stocks(volatilities: DataFrame) -> DataFrame:
-    """Leave out the stocks that have too few periods to share enough of them with any other."""
-    recurring = volatilities.groupBy(*STOCK).count().where(F.col("count") >= _MIN_SHARED_PERIODS)
-    return lookup(volatilities, recurring, STOCK, "left_semi")
+def _centred(volatilities: DataFrame) -> DataFrame:
+    """Shift each stock's values to around zero, so that plain sums of them lose no digits.
+
+    Stocks that have too few periods to share enough of them with any other are left out.
+    """
+    stocks = volatilities.groupBy(*STOCK).agg(
+        F.count("*").alias("n"), F.percentile_approx("volatility", 0.5, 100).alias("centre")
+    )
+    recurring = stocks.where(F.col("n") >= _MIN_SHARED_PERIODS)
+    shifted = (F.col("volatility") - F.col("centre")).alias("volatility")
+    return lookup(volatilities, recurring, STOCK, "inner").select(*BUCKET, shifted)
 
 
 def _merge_moments(moments: DataFrame) -> DataFrame:
     """Pool each pair's shards: the scatter within them plus that of their means."""
-    pair, n = Window.partitionBy(*_PAIR), F.col("n")
-
-    def offset(side: str) -> Column:
-        mean = F.col(f"mean_{side}")
-        return mean - F.sum(n * mean).over(pair) / F.sum(n).over(pair)
+    n = F.col("n")
 
     def pooled(scatter: str, left: str, right: str) -> Column:
-        return F.sum(F.col(scatter) + n * F.col(f"offset_{left}") * F.col(f"offset_{right}"))
+        x, y = F.col(f"mean_{left}"), F.col(f"mean_{right}")
+        between = F.sum(n * x * y) - F.sum(n * x) * F.sum(n * y) / F.sum(n)
+        return F.sum(scatter) + F.when(F.count("*") > 1, between).otherwise(0.0)
 
     def varies(side: str) -> Column:
         return F.max(f"max_{side}") - F.min(f"min_{side}") >= _MIN_SPAN
 
     scale = F.sqrt(pooled("scatter_a", "a", "a") * pooled("scatter_b", "b", "b"))
     correlation = F.try_divide(pooled("co_scatter", "a", "b"), scale)
-    return (
-        moments.withColumns({"offset_a": offset("a"), "offset_b": offset("b")})
-        .groupBy(*_PAIR)
-        .agg(
-            F.sum(n).alias("n_periods"),
-            F.when(varies("a") & varies("b"), correlation).alias("correlation"),
-        )
+    return moments.groupBy(*_PAIR).agg(
+        F.sum(n).alias("n_periods"),
+        F.when(varies("a") & varies("b"), correlation).alias("correlation"),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quotevane.functions import quotes
 from quotevane.functions.numeric import ColumnOrName, log_ratio, square
 from quotevane.operators.aggregates import Statistics, attach
-from quotevane.operators.groups import Groups, find_groups
+from quotevane.operators.groups import Groups, find_groups, groups_of_sizes
 from quotevane.operators.joins import lookup
 from quotevane.operators.ordered import (
     Order,
@@ -81,7 +81,7 @@ def number_snapshots(book: DataFrame) -> DataFrame:
         numbered = number_rows(part, buckets, TICK_ORDER, "bucket_position")
         return lookup(numbered, starts.drop("count"), BUCKET, groups=buckets)
 
-    numbered = find_groups(book, BUCKET).separately(book.select(*TICK), number)
+    numbered = groups_of_sizes(sizes, BUCKET).separately(book.select(*TICK), number)
     stock_position = F.col("start") + F.col("bucket_position")
     return numbered.select(*TICK, stock_position.alias("stock_position"), "bucket_position")
 
@@ -92,7 +92,8 @@ def quote_log_changes(book: DataFrame) -> DataFrame:
     A missing value repeats the last known one. That comes from the snapshot's own bucket if it
     can, and otherwise from the values that the bucket inherits from earlier buckets.
     """
-    inherited = _inherited_quotes(book)
+    closing = checkpoint(_closing_quotes(book))
+    inherited = with_inherited_quotes(closing).drop("count", *(f"last_{n}" for n in BEST_QUOTE))
 
     def link(part: DataFrame, buckets: Groups) -> DataFrame:
         known = {f"known_{name}": last_known(name) for name in BEST_QUOTE}
@@ -103,7 +104,7 @@ def quote_log_changes(book: DataFrame) -> DataFrame:
         before = F.coalesce(f"known_{name}", f"inherited_{name}")
         return log_ratio(F.coalesce(name, before), before).alias(f"log_return_{name}")
 
-    linked = find_groups(book, BUCKET).separately(book.select(*TICK, *BEST_QUOTE), link)
+    linked = groups_of_sizes(closing, BUCKET).separately(book.select(*TICK, *BEST_QUOTE), link)
     return linked.select(*TICK, *map(change, BEST_QUOTE))
 
 
@@ -118,10 +119,11 @@ def with_inherited_quotes(closing_quotes: DataFrame) -> DataFrame:
     )
 
 
-def _inherited_quotes(book: DataFrame) -> DataFrame:
+def _closing_quotes(book: DataFrame) -> DataFrame:
+    """Each bucket's ``count`` of snapshots and the last known value of each best quote column."""
+
     def closing(name: str) -> Column:
         time_if_present = F.when(F.col(name).isNotNull(), F.struct(*TICK_ORDER))
         return F.max_by(name, time_if_present).alias(f"last_{name}")
 
-    inherited = with_inherited_quotes(book.groupBy(*BUCKET).agg(*map(closing, BEST_QUOTE)))
-    return inherited.select(*BUCKET, *(f"inherited_{name}" for name in BEST_QUOTE))
+    return book.groupBy(*BUCKET).agg(F.count("*").alias("count"), *map(closing, BEST_QUOTE))

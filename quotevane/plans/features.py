@@ -44,7 +44,7 @@ def scoring_table(
 
 
 def feature_dataset(
-    spark: SparkSession, data_dir: str, folder: str | None = None, n_batches: int = 2
+    spark: SparkSession, data_dir: str, folder: str | None = None, n_batches: int | None = None
 ) -> DataFrame:
     """The features of the listed stocks of both splits, stored in batches that survive a stop."""
     tables, folder = Tables(spark, data_dir), folder or new_work_folder(spark, "feature-dataset")
