@@ -16,7 +16,7 @@ LEVEL_MEAN_WEIGHT = 0.6
 
 
 def bucket_volatilities(book: DataFrame) -> DataFrame:
-    """The realized volatilities of every bucket. Those that go unused are never computed.
+    """Every bucket's ``n_snapshots`` and volatilities. Those that go unused are never computed.
 
     ``volatility`` is that of the pooled price, and ``level_mean_volatility`` that of the
     level-mean price; each is null if the price has no return. ``matched_volatility`` is that of
@@ -29,6 +29,7 @@ def bucket_volatilities(book: DataFrame) -> DataFrame:
     returns = with_log_returns(prices, buckets, level_mean="level_mean", pooled="pooled")
     matched = F.when(F.col("level_mean").isNotNull(), F.col("pooled"))
     return returns.groupBy(*BUCKET).agg(
+        F.count("*").alias("n_snapshots"),
         root_sum_squares("pooled").alias("volatility"),
         root_sum_squares("level_mean").alias("level_mean_volatility"),
         realized_volatility(matched).alias("matched_volatility"),
@@ -62,17 +63,17 @@ def blended_forecast(
     return as_forecast(bucket_volatilities(book), blend(weight), prediction_column)
 
 
-def naive_predictions(scoring_keys: DataFrame, book: DataFrame, targets: DataFrame) -> DataFrame:
-    """A prediction for every key.
-
-    It is the bucket's volatility, or else the stock's mean label, the overall mean label or 0.
-    """
+def with_fallback(buckets: DataFrame, targets: DataFrame) -> DataFrame:
+    """Add the ``fallback`` forecast: the stock's mean label, or else the overall mean or 0."""
     overall_mean = targets.agg(F.avg("target")).first()[0] or 0.0
-    stock_means = targets.groupBy(*STOCK).agg(F.avg("target").alias("stock_mean"))
-    keys = lookup(scoring_keys, stock_means, STOCK)
-    return lookup(keys, realized_volatilities(book), BUCKET).select(
-        "row_id", F.coalesce("volatility", "stock_mean", F.lit(overall_mean)).alias("target")
-    )
+    stock_means = targets.groupBy(*STOCK).agg(F.avg("target").alias("fallback"))
+    return lookup(buckets, stock_means, STOCK).fillna({"fallback": overall_mean})
+
+
+def naive_predictions(scoring_keys: DataFrame, book: DataFrame, targets: DataFrame) -> DataFrame:
+    """A prediction for every key: the bucket's volatility, or else the fallback."""
+    keys = lookup(with_fallback(scoring_keys, targets), realized_volatilities(book), BUCKET)
+    return keys.select("row_id", F.coalesce("volatility", "fallback").alias("target"))
 
 
 def stock_mean_forecast(targets: DataFrame) -> DataFrame:

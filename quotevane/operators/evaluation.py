@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from quotevane.functions.metrics import r2_score, relative_error, rmspe, round_metric
 from quotevane.functions.numeric import rounded, square
 from quotevane.functions.records import as_rows, record
-from quotevane.operators.baselines import blend
+from quotevane.operators.baselines import blend, with_fallback
+from quotevane.operators.joins import lookup
 from quotevane.operators.ordered import number_table
 from quotevane.runtime import checkpoint
 from quotevane.schemas import BUCKET, PERIOD, STOCK
@@ -33,7 +34,20 @@ def _pairs(volatilities: DataFrame, targets: DataFrame) -> DataFrame:
 
 def forecast_metrics(volatilities: DataFrame, targets: DataFrame) -> DataFrame:
     """R2 and RMSPE of the naive and of the blended forecast."""
+    return _scores(_labelled(volatilities, targets), naive=F.col("volatility"), blended=blend())
 
+
+def holdout_metrics(volatilities: DataFrame, fitting: DataFrame, held_out: DataFrame) -> DataFrame:
+    """Both baselines' scores on every held-out label, repeats included, as models are scored.
+
+    A bucket without a forecast gets the fallback, which knows only the ``fitting`` labels.
+    """
+    rows = lookup(with_fallback(held_out, fitting), volatilities, BUCKET)
+    naive, blended = (F.coalesce(forecast, "fallback") for forecast in ("volatility", blend()))
+    return _scores(rows, naive=naive, blended=blended)
+
+
+def _scores(rows: DataFrame, **predictions: Column) -> DataFrame:
     def scores(model: str, prediction: Column) -> Column:
         return record(
             model=model,
@@ -43,9 +57,7 @@ def forecast_metrics(volatilities: DataFrame, targets: DataFrame) -> DataFrame:
             rmspe=round_metric(rmspe("target", prediction)),
         )
 
-    return _labelled(volatilities, targets).agg(
-        as_rows([scores("naive", F.col("volatility")), scores("blended", blend())])
-    )
+    return rows.agg(as_rows(map(scores, predictions, predictions.values())))
 
 
 def error_by_stock(volatilities: DataFrame, targets: DataFrame) -> DataFrame:

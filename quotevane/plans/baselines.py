@@ -1,30 +1,28 @@
 """Forecasts without a model, and reports on how good they are."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quotevane.jobs.export import export_market_data
 from quotevane.jobs.submission import write_submission
+from quotevane.models.validation import hold_out
 from quotevane.operators import baselines, evaluation
 from quotevane.operators.joins import keep_listed
-from quotevane.operators.splits import ordered_split
-from quotevane.runtime import checkpoint, new_work_folder
-from quotevane.schemas import BUCKET
+from quotevane.runtime import new_work_folder
 from quotevane.sources.tables import Tables
 
 
 def naive_forecast(
-    spark: SparkSession, data_dir: str, prediction_column: str = "prediction"
+    spark: SparkSession, data_dir: str, prediction_column: str = "prediction", split: str = "train"
 ) -> DataFrame:
     """Each bucket's own realized volatility, as the forecast of the next ten minutes."""
-    return baselines.naive_forecast(Tables(spark, data_dir).book(), prediction_column)
+    return baselines.naive_forecast(Tables(spark, data_dir).book(split), prediction_column)
 
 
 def blended_forecast(
-    spark: SparkSession, data_dir: str, prediction_column: str = "prediction"
+    spark: SparkSession, data_dir: str, prediction_column: str = "prediction", split: str = "train"
 ) -> DataFrame:
     """A 60/40 blend of the realized volatilities of the two weighted prices."""
-    return baselines.blended_forecast(Tables(spark, data_dir).book(), prediction_column)
+    return baselines.blended_forecast(Tables(spark, data_dir).book(split), prediction_column)
 
 
 def stock_mean_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,12 +44,12 @@ def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def baseline_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both baselines' scores on the buckets that the models hold out: the mark to beat."""
+    """Both baselines' scores on the very rows that the models hold out: the mark to beat."""
     tables = Tables(spark, data_dir)
-    held_out = ordered_split(tables.targets()).where(F.col("split") == "holdout")
-    labels = checkpoint(held_out.select(*BUCKET, "target"))
-    book = keep_listed(tables.book(), labels, "stock_id")
-    return evaluation.forecast_metrics(baselines.bucket_volatilities(book), labels)
+    labels = hold_out(tables.targets())
+    book = keep_listed(tables.book(), labels.held_out, "stock_id")
+    volatilities = baselines.bucket_volatilities(book)
+    return evaluation.holdout_metrics(volatilities, labels.fitting, labels.held_out)
 
 
 def forecast_error_by_stock(spark: SparkSession, data_dir: str) -> DataFrame:

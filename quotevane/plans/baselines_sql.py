@@ -5,17 +5,13 @@ from quotevane.plans.common_sql import (
     DISTINCT_TARGETS,
     TARGETS,
     TEST_BOOK,
+    blend_parts,
     naive_forecasts,
-    norm,
-    returns,
     volatilities,
 )
 from quotevane.plans.features_sql import ORDERED_SPLIT
 
-_BLEND_PARTS = f"""(
-    SELECT stock_id, time_id,
-        {norm("level_mean_return")} AS level_mean, coalesce({norm("log_return")}, 0) AS pooled
-    FROM {returns(BOOK)} WHERE level_mean_return IS NOT NULL GROUP BY ALL)"""
+_BLEND_PARTS = blend_parts(BOOK)
 _PAIRS = f"""(
     SELECT *, volatility AS prediction
     FROM {volatilities(BOOK)} JOIN {DISTINCT_TARGETS} USING (stock_id, time_id)
@@ -48,11 +44,16 @@ LEFT JOIN (SELECT stock_id, avg(target) AS stock_mean FROM {TARGETS} GROUP BY AL
 
 def _metrics(labels: str) -> str:
     return f"""
-    WITH pairs AS (
-        SELECT * FROM (
-            SELECT 'naive' AS model, * FROM ({NAIVE_FORECAST})
-            UNION ALL SELECT 'blended', * FROM ({BLENDED_FORECAST}))
-        JOIN {labels} ON row_id = concat(stock_id, '-', time_id)
+    WITH forecasts AS (
+        SELECT 'naive' AS model, * FROM ({NAIVE_FORECAST})
+        UNION ALL SELECT 'blended', * FROM ({BLENDED_FORECAST})
+    ), wanted AS (
+        SELECT *, unnest(['naive', 'blended']) AS model, concat(stock_id, '-', time_id) AS row_id
+        FROM {labels}
+    ), pairs AS (
+        SELECT model, target, coalesce(forecasts.prediction, fallback) AS prediction
+        FROM wanted LEFT JOIN forecasts USING (model, row_id)
+        WHERE coalesce(forecasts.prediction, fallback) IS NOT NULL
     )
     SELECT model, count(target) AS n_pairs, count(nullif(target, 0)) AS n_nonzero,
         round_even({_R2}, 6) AS r2, round_even({_RMSPE}, 6) AS rmspe
@@ -60,11 +61,13 @@ def _metrics(labels: str) -> str:
     GROUP BY model"""
 
 
-FORECAST_METRICS = _metrics(DISTINCT_TARGETS)
+FORECAST_METRICS = _metrics(f"(SELECT *, NULL AS fallback FROM {DISTINCT_TARGETS})")
 
-HOLDOUT_METRICS = _metrics(
-    f"(SELECT DISTINCT stock_id, time_id, target FROM ({ORDERED_SPLIT}) WHERE split = 'holdout')"
-)
+HOLDOUT_METRICS = _metrics(f"""(
+    SELECT *, coalesce(
+        avg(target) FILTER (split = 'train') OVER (PARTITION BY stock_id),
+        avg(target) FILTER (split = 'train') OVER (), 0) AS fallback
+    FROM ({ORDERED_SPLIT}) QUALIFY split = 'holdout')""")
 
 ERROR_BY_STOCK = f"""
 SELECT stock_id, count(*) AS n_pairs, {_RMSPE} AS rmspe, avg(ratio) AS mean_ratio,

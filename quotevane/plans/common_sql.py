@@ -70,6 +70,14 @@ def naive_forecasts(book: str) -> str:
         FROM {volatilities(book)})"""
 
 
+def blend_parts(book: str) -> str:
+    """The two volatilities that are blended, for the buckets that have a blend."""
+    return f"""(
+        SELECT stock_id, time_id,
+            {norm("level_mean_return")} AS level_mean, coalesce({norm("log_return")}, 0) AS pooled
+        FROM {returns(book)} WHERE level_mean_return IS NOT NULL GROUP BY ALL)"""
+
+
 def features(book: str) -> str:
     """The nine features, by one window over each stock's whole history."""
     known = each(f"last_value(# IGNORE NULLS) OVER ({IN_STOCK} {EARLIER_ROWS}) known_#", BEST_QUOTE)
