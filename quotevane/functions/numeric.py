@@ -42,6 +42,12 @@ def square(value: ColumnOrName) -> Column:
     return F.pow(value, 2)
 
 
+def middle_of_sorted(values: ColumnOrName) -> Column:
+    """The median of a sorted array; an even count averages the two middle values."""
+    n = F.size(values)
+    return (F.get(values, F.shiftright(n - 1, 1)) + F.get(values, F.shiftright(n, 1))) / 2
+
+
 def root_sum_squares(value: ColumnOrName) -> Column:
     """Aggregate: the root of the summed squares of the non-null values; null without any."""
     return F.sqrt(F.sum(square(value)))

@@ -16,7 +16,7 @@ class CheckedTicks:
         self._table = StoredTable(spark, path, partition_by=["verdict"])
 
     def store(self, checked: DataFrame) -> None:
-        """Store what ``check_book`` or ``check_trades`` returned, in place of an earlier check."""
+        """Store distinct ticks, the faulty ones with a ``reason``, in place of an earlier check."""
         verdict = F.when(F.isnull("reason"), "sound").otherwise("quarantine")
         self._table.replace(checked.withColumn("verdict", verdict))
 
@@ -25,7 +25,7 @@ class CheckedTicks:
         return self._with_verdict("sound").drop("reason", "copies")
 
     def quarantined(self) -> DataFrame:
-        """The faulty ticks, whole, with their ``reason`` and their number of ``copies``."""
+        """The faulty ticks, as they came, with their ``reason`` and any count of ``copies``."""
         return self._with_verdict("quarantine")
 
     def _with_verdict(self, verdict: str) -> DataFrame:

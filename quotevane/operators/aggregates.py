@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotevane.functions.numeric import middle_of_sorted
 from quotevane.functions.records import as_rows, record
 from quotevane.operators.groups import Groups, large_groups
 from quotevane.operators.joins import lookup
@@ -80,15 +81,10 @@ def _aggregate(rows: DataFrame, keys: list[str], aggregates: Mapping[str, Column
 
 def _summarise_by_sorting(rows: DataFrame, keys: list[str], statistics: Statistics) -> DataFrame:
     """For groups known to be small. A sorted array is twice as fast as ``F.median``."""
-
-    def middle(values: str) -> Column:
-        n = F.size(values)
-        return (F.get(values, F.shiftright(n - 1, 1)) + F.get(values, F.shiftright(n, 1))) / 2
-
     medians = _medians(statistics)
     arrays = {name: F.sort_array(F.collect_list(values)) for name, values in medians.items()}
     summary = _aggregate(rows, keys, {**statistics, **arrays})
-    return summary.withColumns({name: middle(name) for name in medians})
+    return summary.withColumns({name: middle_of_sorted(name) for name in medians})
 
 
 def _summarise_by_counting(rows: DataFrame, keys: list[str], statistics: Statistics) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from quotevane.functions.numeric import ColumnOrName, as_column
 from quotevane.operators.copies import fold_copies, unfold_copies
 from quotevane.operators.groups import Groups
-from quotevane.runtime import checkpoint, small_table
+from quotevane.runtime import checkpoint, max_group_rows, small_table
 
 _SLICE, _PLACE, _ONLY_GROUP = "_slice", "_place", "_only_group"
 
@@ -110,6 +110,32 @@ def number_rows(rows: DataFrame, groups: Groups, order: Order, name: str) -> Dat
     return counted.withColumn(name, F.col(name) + 1)
 
 
+def look_around(
+    rows: DataFrame, groups: Groups, order: Order, value: str, reach: int, name: str
+) -> DataFrame:
+    """Add an array of the values of up to ``reach`` rows before and after each row in its group.
+
+    A hot group is numbered and cut into slices, and each slice borrows the rows at its edges.
+    """
+
+    def gather(part: DataFrame, keys: Sequence[str], along: Order) -> DataFrame:
+        window = Window.partitionBy(*keys).orderBy(*along)
+        sides = window.rowsBetween(-reach, -1), window.rowsBetween(1, reach)
+        return part.withColumn(name, F.concat(*(F.collect_list(value).over(s) for s in sides)))
+
+    def in_slices(part: DataFrame) -> DataFrame:
+        size = max(max_group_rows(part.sparkSession), reach)
+        earlier, own, later = (F.floor((F.col(_PLACE) + n) / size) for n in (-reach, 0, reach))
+        numbered = number_rows(part, replace(groups, all_hot=True), order, name)
+        lent = numbered.withColumnRenamed(name, _PLACE).withColumn(
+            _SLICE, F.explode(F.sequence(earlier, later))
+        )
+        gathered = gather(lent, [*groups.keys, _SLICE], [_PLACE])
+        return gathered.where(F.col(_SLICE) == own).drop(_SLICE, _PLACE)
+
+    return groups.route(rows, lambda part: gather(part, groups.keys, order), in_slices)
+
+
 def number_table(
     rows: DataFrame, order: Order, name: str, distinct: bool = False
 ) -> tuple[DataFrame, int]:
@@ -190,7 +216,8 @@ def _in_slices(rows: DataFrame, keys: Sequence[str], order: Order, columns: Look
     seeds = _along(condensed, keys, [_SLICE], in_place)
     # Seeds have no place, and nulls sort first. Hashing the slices would pile some of them up.
     seeded = valued.unionByName(seeds, allowMissingColumns=True)
-    seeded = seeded.repartitionById(max(1, sliced.rdd.getNumPartitions()), _SLICE)
+    n_slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    seeded = seeded.repartitionById(n_slices, _SLICE)
     return (
         _along(seeded, [*keys, _SLICE], [_PLACE], in_place)
         .where(F.col(_PLACE).isNotNull())

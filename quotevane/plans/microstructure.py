@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotevane.operators import microstructure
+from quotevane.operators import microstructure, order_flow
 from quotevane.sources.tables import Tables
 
 
@@ -36,3 +36,8 @@ def price_bars(spark: SparkSession, data_dir: str, bar_seconds: int = 60) -> Dat
     """One-minute bars of weighted price and traded volume, for charts."""
     tables = Tables(spark, data_dir)
     return microstructure.price_bars(tables.book(), tables.trades(), bar_seconds)
+
+
+def order_flow_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bucket's buying pressure at the best quotes, and how strongly that moves its stock."""
+    return order_flow.order_flow_impact(Tables(spark, data_dir).book())

@@ -94,3 +94,26 @@ WITH quoted AS (
 SELECT * REPLACE (coalesce(n_snapshots, 0) AS n_snapshots, coalesce(volume, 0) AS volume)
 FROM quoted FULL JOIN traded USING (stock_id, time_id, bar)
 """
+
+ORDER_FLOW_IMPACT = f"""
+WITH kept AS (
+    SELECT DISTINCT * FROM {BOOK}
+    WHERE bid_price1 > 0 AND ask_price1 > 0 AND bid_size1 > 0 AND ask_size1 > 0
+), flows AS (
+    SELECT *, (bid_price1 + ask_price1) / 2 AS mid, row_number() OVER bucket AS position,
+        (bid_price1 >= lag(bid_price1) OVER bucket)::INT * bid_size1
+        - (bid_price1 <= lag(bid_price1) OVER bucket)::INT * lag(bid_size1) OVER bucket
+        - (ask_price1 <= lag(ask_price1) OVER bucket)::INT * ask_size1
+        + (ask_price1 >= lag(ask_price1) OVER bucket)::INT * lag(ask_size1) OVER bucket AS flow
+    FROM kept WINDOW bucket AS ({IN_BUCKET})
+), buckets AS (
+    SELECT stock_id, time_id, sum(flow)::BIGINT AS net_flow,
+        coalesce(sum(flow) / nullif(sum(abs(flow)), 0), 0) AS imbalance,
+        ln(arg_max(mid, position) / arg_min(mid, position)) AS mid_return
+    FROM flows GROUP BY stock_id, time_id HAVING count(flow) > 0
+)
+SELECT *, if(
+    max(imbalance) OVER stock - min(imbalance) OVER stock >= 1e-6,
+    regr_slope(mid_return, imbalance) OVER stock, NULL) AS stock_impact
+FROM buckets WINDOW stock AS (PARTITION BY stock_id)
+"""

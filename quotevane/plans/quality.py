@@ -1,28 +1,41 @@
 """Checking the feeds before anything is built on them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotevane.jobs.quarantine import CheckedTicks
 from quotevane.operators import quality
 from quotevane.operators.joins import union_tagged
-from quotevane.runtime import new_work_folder
+from quotevane.operators.spikes import flag_spikes
+from quotevane.runtime import checkpoint, new_work_folder
 from quotevane.schemas import SPLITS, TICK
 from quotevane.sources.tables import Tables
 
 
 def validate_book(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store the sound snapshots, quarantine the others and list those with their reason."""
-    checked = quality.check_book(Tables(spark, data_dir).book())
+    checked = quality.check_book(Tables(spark, data_dir).raw_book())
     return _store_and_list_faults(checked, folder or new_work_folder(spark, "checked-book"))
 
 
 def validate_trades(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store the sound trades, quarantine the others and list those with their reason."""
     tables = Tables(spark, data_dir)
-    checked = quality.check_trades(tables.trades(), tables.book())
+    checked = quality.check_trades(tables.raw_trades(), tables.book())
     return _store_and_list_faults(checked, folder or new_work_folder(spark, "checked-trades"))
 
 
+def filter_price_spikes(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Store the book without its isolated price spikes, quarantine those and show each verdict."""
+    book = Tables(spark, data_dir).raw_book()
+    judged = checkpoint(flag_spikes(book))
+    reason = F.when(F.col("is_spike"), "spike").alias("reason")
+    stored = CheckedTicks(spark, folder or new_work_folder(spark, "book-without-spikes"))
+    stored.store(judged.select(*book.columns, reason))
+    priced = judged.dropna(subset=["wap"])
+    return priced.select(*TICK, "wap", "local_median", "local_deviation", "is_spike")
+
+
 def stock_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the listed, quoted and traded periods of each stock and split line up."""
     tables = Tables(spark, data_dir)

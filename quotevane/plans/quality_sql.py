@@ -1,6 +1,17 @@
 """What the queries in ``quality`` return, stated for DuckDB."""
 
-from quotevane.plans.common_sql import BOOK, EARLIER_ROWS, TICK, TRADES, each, ln, norm, returns
+from quotevane.plans.common_sql import (
+    BOOK,
+    EARLIER_ROWS,
+    IN_BUCKET,
+    POOLED_WAP,
+    TICK,
+    TRADES,
+    each,
+    ln,
+    norm,
+    returns,
+)
 from quotevane.schemas import BOOK_VALUES, TRADE_VALUES
 
 
@@ -40,6 +51,23 @@ FAULTY_SNAPSHOTS = _faults(
 
 FAULTY_TRADES = _faults(TRADES, TRADE_VALUES, "WHEN quoted IS NULL THEN 'no_book'")
 
+PRICE_SPIKES = f"""
+WITH priced AS (
+    SELECT DISTINCT {TICK}, {POOLED_WAP} AS wap FROM {BOOK} WHERE wap > 0
+), surrounded AS (
+    SELECT *, list(wap) OVER around AS neighbours,
+        if(count(*) OVER around >= 10, median(wap) OVER around, NULL) AS local_median
+    FROM priced
+    WINDOW around AS ({IN_BUCKET} ROWS BETWEEN 25 PRECEDING AND 25 FOLLOWING EXCLUDE CURRENT ROW)
+), measured AS (
+    SELECT *, list_avg([abs(other - local_median) FOR other IN neighbours]) AS local_deviation
+    FROM surrounded
+)
+SELECT {TICK}, wap, local_median, local_deviation,
+    coalesce(abs(wap - local_median) > 10 * local_deviation + 1e-9, false) AS is_spike
+FROM measured
+"""
+
 STOCK_COVERAGE = f"{_coverage('train', 'targets')} UNION ALL {_coverage('test', 'scoring_keys')}"
 
 LATE_ARRIVALS = f"""

@@ -65,13 +65,18 @@ def test_a_restart_builds_only_the_unfinished_batches(spark, odd_dir, tmp_path):
 
 @pytest.mark.parametrize(
     ("job", "ticks"),
-    [(quality.validate_book, Tables.book), (quality.validate_trades, Tables.trades)],
+    [
+        (quality.validate_book, Tables.raw_book),
+        (quality.validate_trades, Tables.raw_trades),
+        (quality.filter_price_spikes, Tables.raw_book),
+    ],
 )
-def test_every_tick_is_either_sound_or_quarantined(spark, odd_dir, tmp_path, job, ticks):
+def test_every_tick_is_sound_or_quarantined_as_it_came(spark, odd_dir, tmp_path, job, ticks):
     job(spark, odd_dir, str(tmp_path))
     stored = CheckedTicks(spark, str(tmp_path))
     both = stored.sound().unionByName(stored.quarantined().drop("reason", "copies"))
     assert_same_rows(both, ticks(Tables(spark, odd_dir)).distinct())
+    assert not both.where(f"isnan({both.columns[4]})").isEmpty()
 
 
 @pytest.mark.parametrize(
@@ -92,11 +97,11 @@ def test_a_delivery_can_be_stopped_and_repeated(spark, odd_dir, tmp_path, job, s
 def test_an_upsert_writes_only_the_stocks_it_affects(spark, tmp_path):
     stored = StoredBook(spark, str(tmp_path))
     stored.load(book(spark, (1, 0, 0, 0, 1.0), (2, 1, 0, 0, 1.0), (3, 2, 0, 0, 1.0)))
-    before = file_states(tmp_path)
+    before = file_states(tmp_path / "rows")
     stored.upsert(book(spark, (3, 1, 9, 0, None)))
     stored.upsert(book(spark, (4, 1, 9, 0, 1.0)))
 
-    after = file_states(tmp_path)
+    after = file_states(tmp_path / "rows")
     assert before.items() <= after.items()
     assert {path.parent.name for path in after.keys() - before} == {"stock_id=1"}
     assert sorted(stored.read().select("seq", "stock_id", "origin").collect()) == [
@@ -107,11 +112,27 @@ def test_an_upsert_writes_only_the_stocks_it_affects(spark, tmp_path):
     ]
 
 
-def test_a_delivery_for_too_many_stocks_rewrites_the_book(spark, odd_dir, tmp_path):
+def test_unaffected_stocks_are_left_alone_under_any_limit(spark, odd_dir, tmp_path):
     with settings(spark, {MAX_BROADCAST_ROWS: 2}):
         merged = revisions.merge_late_snapshots(spark, odd_dir, str(tmp_path))
     assert_same_rows(merged, run_sql(revisions_sql.MERGED_BOOK, odd_dir))
-    assert len(StoredTable(spark, str(tmp_path)).commits()) == 1
+    delivered = run_sql("SELECT DISTINCT 'stock_id=' || stock_id FROM book_late", odd_dir)
+    rewritten = {path.name for path in tmp_path.glob("rows/commit=1/stock_id=*")}
+    assert rewritten == set(delivered[0].to_pylist())
+    assert len(rewritten) < len(list(tmp_path.glob("rows/commit=0/stock_id=*")))
+
+
+def test_merging_by_seq_refuses_snapshots_without_one(spark, tmp_path):
+    sound, unnumbered = book(spark, (1, 0, 0, 0, 1.0)), book(spark, (None, 0, 0, 1, 1.0))
+    stored, live = StoredBook(spark, f"{tmp_path}/book"), LiveFeatures(spark, f"{tmp_path}/live")
+    with pytest.raises(ValueError, match="by seq"):
+        stored.load(unnumbered)
+    stored.load(sound)
+    with pytest.raises(ValueError, match="by seq"):
+        stored.upsert(unnumbered)
+    for early, late in [(sound, unnumbered), (unnumbered, sound)]:
+        with pytest.raises(ValueError, match="by seq"):
+            live.apply_delivery(early, late)
 
 
 def test_a_late_snapshot_rewrites_only_the_buckets_it_changes(spark, tmp_path):

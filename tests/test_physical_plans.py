@@ -1,13 +1,18 @@
 """The plans have the shape that lets them scale."""
 
 import re
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from quotevane.operators.features import summarise_buckets
+from quotevane.operators.groups import find_groups
 from quotevane.operators.joins import keep_listed, lookup
-from quotevane.plans import baselines, exploration, microstructure, quality, returns
+from quotevane.operators.order_flow import bucket_flows
+from quotevane.operators.spikes import flag_spikes
+from quotevane.plans import baselines, exploration, market, microstructure, quality, returns
 from quotevane.schemas import BOOK_SCHEMA
 from quotevane.sources.folders import read_stock_folders, write_stock_folders
 from quotevane.sources.tables import Tables
@@ -56,6 +61,30 @@ def test_all_features_share_one_scan_shuffle_and_sort(spark, small_dir, plan_of)
     assert [steps(plan, name) for name in ("Scan", "Exchange", "Sort", "Window")] == [1, 1, 1, 1]
 
 
+@pytest.mark.parametrize("operator", [flag_spikes, bucket_flows])
+def test_copies_are_dropped_within_the_one_shuffle(spark, small_dir, plan_of, operator):
+    assert steps(plan_of(operator(Tables(spark, small_dir).book())), "Exchange") == 1
+
+
+def test_pair_moments_are_summed_before_their_shuffle(spark, small_dir, plan_of):
+    plan = plan_of(market.stock_correlations(spark, small_dir))
+    assert steps(plan, "Window") == 0 and "partial_sum(co_scatter" in plan
+
+
+@pytest.mark.parametrize("one_file_per_stock", [False, True])
+def test_a_stock_that_one_task_writes_is_not_sorted(spark, small_dir, plan_of, one_file_per_stock):
+    with patch.object(DataFrameWriter, "parquet", autospec=True) as write:
+        write_stock_folders(Tables(spark, small_dir).book(), "unused", one_file_per_stock)
+    assert steps(plan_of(write.call_args.args[0]._df), "Sort") == (not one_file_per_stock)
+
+
+@pytest.mark.parametrize("query", [returns.order_snapshots, returns.quote_log_changes])
+def test_hot_buckets_are_found_without_another_pass(spark, small_dir, query):
+    with patch("quotevane.operators.returns.find_groups", wraps=find_groups) as counting:
+        query(spark, small_dir)
+    assert not any(call.args[0].inputFiles() for call in counting.call_args_list)
+
+
 def test_a_bucketed_book_needs_no_shuffle(spark, small_dir, plan_of):
     book = Tables(spark, small_dir).book()
     book.write.bucketBy(4, "stock_id", "time_id").saveAsTable("bucketed_book")
