@@ -1,14 +1,18 @@
 """Exporting warehouse tables in the layout in which market data is delivered."""
 
+import json
 from collections.abc import Sequence
 from functools import partial
 
 from quotevane.runtime import run_concurrently
+from quotevane.sources import files
 from quotevane.sources.csv_files import write_csv
 from quotevane.sources.folders import write_stock_folders
 from quotevane.sources.market_data import MarketData
 from quotevane.sources.tables import Tables
 
+_MARKER = "_EXPORTED"
+
 
 def export_market_data(
     tables: Tables,
@@ -27,3 +31,23 @@ def export_market_data(
         *(partial(write_csv, tables.listed_buckets(s), data.listing_path(s)) for s in listings),
     )
     return data
+
+
+def as_delivery(tables: Tables, folder: str, **parts: Sequence[str]) -> MarketData:
+    """A delivery with the ``parts`` that ``export_market_data`` takes, copied only if need be.
+
+    Tables that are a delivery already are used in place, and so is an export in ``folder`` that
+    finished and has those parts. Each new attempt gets a subfolder of its own.
+    """
+    spark = tables.spark
+    if not any(parts.values()) or tables.is_delivery():
+        return MarketData(spark, tables.folder)
+    attempts = [f"{folder}/{name}" for name in files.list_names(spark, folder)]
+    for attempt in attempts:
+        if files.exists(spark, f"{attempt}/{_MARKER}"):
+            exported = json.loads(files.read_text(spark, f"{attempt}/{_MARKER}"))
+            if all(set(splits) <= set(exported.get(part, ())) for part, splits in parts.items()):
+                return MarketData(spark, attempt)
+    data = export_market_data(tables, f"{folder}/attempt-{len(attempts)}", **parts)
+    files.publish_text(spark, f"{data.folder}/{_MARKER}", json.dumps(parts))
+    return data

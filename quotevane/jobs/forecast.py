@@ -1,31 +1,43 @@
 """The whole forecast, from delivered market data to a submission file."""
 
+import json
 import logging
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from quotevane.jobs.feature_tables import reuse_or_build
-from quotevane.jobs.submission import write_submission
-from quotevane.models.learners import COMPARED_MODELS, SEED, Boosting, predict
-from quotevane.models.validation import fit_models, hold_out, score_models
+from quotevane.jobs.submission import submit_predictions
+from quotevane.models.explain import feature_importance
+from quotevane.models.learners import COMPARED_MODELS, SEED, Boosting, fit_models, save_model
+from quotevane.models.validation import Holdout, hold_out, score_models
 from quotevane.operators.features import scoring_rows, training_rows
 from quotevane.operators.splits import HOLDOUT_SHARE
-from quotevane.runtime import checkpoint, run_concurrently
+from quotevane.runtime import checkpoint, map_concurrently, run_concurrently
+from quotevane.sources import files
 from quotevane.sources.csv_files import write_csv
 from quotevane.sources.market_data import MarketData
+from quotevane.sources.stored import StoredTable
 from quotevane.sources.tables import Tables
 
 logger = logging.getLogger(__name__)
 
+_FEATURE_TABLES = {"train": "training_table", "test": "scoring_table"}
+# Written last, this file marks a run as finished and says how to find its holdout again.
+_SUMMARY = "run.json"
+
 
 @dataclass(frozen=True)
 class Forecast:
-    """What a run produced. ``folder`` holds ``submission.csv``, ``scores.csv`` and ``model``."""
+    """What a run produced.
+
+    ``folder`` holds ``submission.csv``, ``scores.csv``, ``importances.csv`` and ``models/<name>``.
+    """
 
     folder: str
     submission: DataFrame
@@ -33,6 +45,15 @@ class Forecast:
     models: dict[str, PipelineModel]
 
 
+@dataclass(frozen=True)
+class SavedRun:
+    """A finished run as it was saved: its models, and the rows they were fitted and scored on."""
+
+    folder: str
+    models: dict[str, PipelineModel]
+    holdout: Holdout
+
+
 def stored_training_table(data: MarketData | Tables, path: str, refresh: bool = False) -> DataFrame:
     """The labels with their features, built only if ``path`` has no finished table."""
     return reuse_or_build(
@@ -47,6 +68,12 @@ def stored_scoring_table(data: MarketData | Tables, path: str, refresh: bool = F
     )
 
 
+def unfinished_splits(spark: SparkSession, work_folder: str) -> list[str]:
+    """The splits whose feature table a run would have to build, and so whose data it needs."""
+    tables = {split: f"{work_folder}/{name}" for split, name in _FEATURE_TABLES.items()}
+    return [split for split, path in tables.items() if not StoredTable(spark, path).exists()]
+
+
 def run_forecast(
     spark: SparkSession,
     data_folder: str,
@@ -68,22 +95,58 @@ def run_forecast(
     if submit not in presets:
         raise ValueError(f"cannot submit {submit!r}: the models are {', '.join(presets)}")
     data = MarketData(spark, data_folder)
+    training_path, scoring_path = (f"{work_folder}/{name}" for name in _FEATURE_TABLES.values())
     training, scoring = run_concurrently(
         spark,
-        lambda: stored_training_table(data, f"{work_folder}/training_table", refresh),
-        lambda: stored_scoring_table(data, f"{work_folder}/scoring_table", refresh),
+        lambda: stored_training_table(data, training_path, refresh),
+        lambda: stored_scoring_table(data, scoring_path, refresh),
     )
 
     holdout = hold_out(training, holdout_share)
     models = fit_models(holdout.fitting, presets, seed)
-    scores = checkpoint(score_models(models, holdout))
-    for score in scores.collect():
-        logger.info("Holdout of the %s model: R2 %s, RMSPE %s", score.model, score.r2, score.rmspe)
 
-    folder = f"{work_folder}/runs/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    write_csv(scores, f"{folder}/scores.csv", single_file=True)
-    models[submit].write().session(spark).save(f"{folder}/model")
-    predictions = predict(models[submit], scoring).withColumnRenamed("prediction", "target")
-    submission = write_submission(predictions, scoring, f"{folder}/submission.csv", single_file)
+    folder = f"{work_folder}/runs/{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    importances = feature_importance(spark, models)
+    scores, submission, *_ = run_concurrently(
+        spark,
+        partial(_report_scores, models, holdout, f"{folder}/scores.csv"),
+        partial(submit_predictions, models[submit], scoring, folder, single_file),
+        partial(write_csv, importances, f"{folder}/importances.csv", single_file=True),
+        *(partial(save_model, spark, models[name], f"{folder}/models/{name}") for name in models),
+    )
+    summary = {
+        "models": list(models),
+        "submitted": submit,
+        "holdout_share": holdout_share,
+        "training_commit": StoredTable(spark, training_path).latest().number,
+    }
+    files.publish_text(spark, f"{folder}/{_SUMMARY}", json.dumps(summary))
     logger.info("Wrote the submission to %s/submission.csv", folder)
     return Forecast(folder, submission, scores, models)
+
+
+def latest_run(spark: SparkSession, work_folder: str) -> SavedRun | None:
+    """Load the last run in ``work_folder`` that finished, without reading any book."""
+    training_table = StoredTable(spark, f"{work_folder}/{_FEATURE_TABLES['train']}")
+    for name in reversed(files.list_names(spark, f"{work_folder}/runs")):
+        folder = f"{work_folder}/runs/{name}"
+        if files.exists(spark, f"{folder}/{_SUMMARY}"):
+            return _load_run(folder, training_table)
+    return None
+
+
+def _load_run(folder: str, training_table: StoredTable) -> SavedRun:
+    spark = training_table.spark
+    summary = json.loads(files.read_text(spark, f"{folder}/{_SUMMARY}"))
+    paths = [f"{folder}/models/{name}" for name in summary["models"]]
+    models = dict(zip(summary["models"], map_concurrently(spark, PipelineModel.load, paths)))
+    training = training_table.read_parts([f"commit={summary['training_commit']}"])
+    return SavedRun(folder, models, hold_out(training, summary["holdout_share"]))
+
+
+def _report_scores(models: Mapping[str, PipelineModel], holdout: Holdout, path: str) -> DataFrame:
+    scores = checkpoint(score_models(models, holdout))
+    for score in scores.collect():
+        logger.info("Holdout of the %s model: R2 %s, RMSPE %s", score.model, score.r2, score.rmspe)
+    write_csv(scores, path, single_file=True)
+    return scores

@@ -1,8 +1,10 @@
 """Writing predictions as a submission file, and making sure it is complete."""
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotevane.models.learners import predict
 from quotevane.operators.joins import union_tagged
 from quotevane.schemas import SUBMISSION_SCHEMA
 from quotevane.sources.csv_files import read_csv, write_csv
@@ -10,6 +12,14 @@ from quotevane.sources.csv_files import read_csv, write_csv
 _SHOWN_FAULTS = 5
 
 
+def submit_predictions(
+    model: PipelineModel, scoring: DataFrame, folder: str, single_file: bool = False
+) -> DataFrame:
+    """Predict every row of a scoring table, and write ``submission.csv`` in ``folder``."""
+    predictions = predict(model, scoring).withColumnRenamed("prediction", "target")
+    return write_submission(predictions, scoring, f"{folder}/submission.csv", single_file)
+
+
 def write_submission(
     predictions: DataFrame, scoring_keys: DataFrame, path: str, single_file: bool = False
 ) -> DataFrame:
@@ -18,7 +28,7 @@ def write_submission(
     Raises ``ValueError`` unless the files have exactly one finite prediction for every key.
     """
     write_csv(predictions.select(*SUBMISSION_SCHEMA.names), path, single_file)
-    written = read_csv(predictions.sparkSession, path, SUBMISSION_SCHEMA)
+    written = read_csv(predictions.sparkSession, path, SUBMISSION_SCHEMA, multi_line=True)
 
     is_key = F.col("source") == "keys"
     is_sound = (F.count_if(is_key) == 1) & (F.count_if(~is_key) == 1) & (F.count("target") == 1)

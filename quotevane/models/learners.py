@@ -5,18 +5,18 @@ feature assembler and the regressor.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotevane.functions.numeric import square
 from quotevane.operators.missing import fill_missing
-from quotevane.runtime import checkpoint
+from quotevane.runtime import checkpoint, map_concurrently
 from quotevane.schemas import FEATURES
 
 SEED = 42
@@ -52,7 +52,17 @@ def fit_boosting(
     features: Sequence[str] = FEATURES,
 ) -> PipelineModel:
     """Learn ``target`` with boosted trees."""
-    return _fit(fill_missing(rows, features), _booster(settings, seed), features)
+    return _fit(_spread_evenly(fill_missing(rows, features)), _booster(settings, seed), features)
+
+
+def fit_models(
+    rows: DataFrame, presets: Mapping[str, Boosting] = COMPARED_MODELS, seed: int = SEED
+) -> dict[str, PipelineModel]:
+    """Fit several boosted models side by side, on rows that are prepared once for all."""
+    prepared = _spread_evenly(fill_missing(rows))
+    boosters = [_booster(settings, seed) for settings in presets.values()]
+    models = map_concurrently(rows.sparkSession, lambda booster: _fit(prepared, booster), boosters)
+    return dict(zip(presets, models))
 
 
 def fit_for_relative_error(
@@ -63,7 +73,8 @@ def fit_for_relative_error(
     A squared relative error is the squared error weighted by one over the squared label.
     """
     weighted = rows.where(F.col("target") != 0).withColumn("weight", square(1 / F.col("target")))
-    return _fit(fill_missing(weighted), _booster(settings, seed).setWeightCol("weight"), FEATURES)
+    booster = _booster(settings, seed).setWeightCol("weight")
+    return _fit(_spread_evenly(fill_missing(weighted)), booster)
 
 
 def fit_forest(rows: DataFrame, trees: int = 50, depth: int = 8, seed: int = SEED) -> PipelineModel:
@@ -76,14 +87,19 @@ def fit_forest(rows: DataFrame, trees: int = 50, depth: int = 8, seed: int = SEE
         minInstancesPerNode=5,
         seed=seed,
     )
-    return _fit(fill_missing(rows), forest, FEATURES)
+    return _fit(_spread_evenly(fill_missing(rows)), forest)
 
 
 def fit_linear(rows: DataFrame) -> PipelineModel:
     """Learn ``target`` by ordinary least squares. No feature may be missing."""
     # The tolerance and the iterations matter only when collinear features defeat the direct solver.
     regression = LinearRegression(labelCol="target", solver="normal", tol=1e-15, maxIter=1_000)
-    return _fit(rows, regression, FEATURES)
+    return _fit(_spread_evenly(rows), regression)
+
+
+def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
+    """Save a model in a new folder, from which ``PipelineModel.load`` reads it."""
+    model.write().session(spark).save(path)
 
 
 def feature_names(model: PipelineModel) -> list[str]:
@@ -110,9 +126,11 @@ def _booster(settings: Boosting, seed: int) -> GBTRegressor:
     )
 
 
-def _fit(rows: DataFrame, regressor: Estimator, features: Sequence[str]) -> PipelineModel:
+def _fit(
+    rows: DataFrame, regressor: Estimator, features: Sequence[str] = FEATURES
+) -> PipelineModel:
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    return Pipeline(stages=[assembler, regressor]).fit(_spread_evenly(rows))
+    return Pipeline(stages=[assembler, regressor]).fit(rows)
 
 
 def _spread_evenly(rows: DataFrame) -> DataFrame:

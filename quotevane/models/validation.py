@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotevane.functions.metrics import r2_score, rmspe, round_metric
-from quotevane.models.learners import COMPARED_MODELS, QUICK, SEED, Boosting, fit_boosting, predict
+from quotevane.models.learners import QUICK, SEED, Boosting, fit_boosting, predict
 from quotevane.operators.joins import union_all, union_tagged
 from quotevane.operators.missing import fill_missing
 from quotevane.operators.splits import HOLDOUT_SHARE, ordered_split, with_period_folds
@@ -42,16 +42,6 @@ def predict_buckets(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return predict(model, rows).select(*BUCKET, "target", "prediction").distinct()
 
 
-def fit_models(
-    rows: DataFrame, presets: Mapping[str, Boosting] = COMPARED_MODELS, seed: int = SEED
-) -> dict[str, PipelineModel]:
-    """Fit several boosted models side by side."""
-    models = map_concurrently(
-        rows.sparkSession, lambda settings: fit_boosting(rows, settings, seed), presets.values()
-    )
-    return dict(zip(presets, models))
-
-
 def score_models(models: Mapping[str, PipelineModel], holdout: Holdout) -> DataFrame:
     """R2 and RMSPE of each model on the same held-out rows."""
     scores = [

@@ -2,15 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotevane.jobs.export import export_market_data
-from quotevane.jobs.forecast import run_forecast
+from quotevane.jobs.export import as_delivery
+from quotevane.jobs.forecast import latest_run, run_forecast, unfinished_splits
+from quotevane.jobs.retraining import retrain
 from quotevane.models import explain, learners, validation
+from quotevane.models.audit import audit_models
+from quotevane.models.intervals import predict_intervals
 from quotevane.models.validation import Holdout, hold_out, predict_buckets
 from quotevane.operators.features import scoring_rows, training_rows, with_trade_stats
 from quotevane.operators.splits import HOLDOUT_SHARE
 from quotevane.operators.statistics import TRADE_STATISTICS
 from quotevane.runtime import new_work_folder
-from quotevane.schemas import BUCKET, FEATURES, SPLITS
+from quotevane.schemas import BUCKET, FEATURES
+from quotevane.sources.stored import StoredTable
 from quotevane.sources.tables import Tables
 
 
@@ -20,25 +24,56 @@ def train_and_score(
     folder: str | None = None,
     seed: int = learners.SEED,
     holdout_share: float = HOLDOUT_SHARE,
+    export_folder: str | None = None,
 ) -> DataFrame:
-    """Lay the tables out as delivered files and run the whole forecast, up to the submission."""
-    data = export_market_data(
-        Tables(spark, data_dir), new_work_folder(spark, "delivery"), books=SPLITS, listings=SPLITS
-    )
+    """Lay the tables out as delivered files and run the whole forecast, up to the submission.
+
+    Only the splits whose feature table in ``folder`` is unfinished are laid out, and only once.
+    """
     folder = folder or new_work_folder(spark, "forecast")
+    splits, export_folder = unfinished_splits(spark, folder), export_folder or f"{folder}/delivery"
+    data = as_delivery(Tables(spark, data_dir), export_folder, books=splits, listings=splits)
     forecast = run_forecast(spark, data.folder, folder, seed=seed, holdout_share=holdout_share)
     return forecast.submission
 
 
+def audit_forecast_run(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The scores of a run's saved models, and what each feature is worth to them.
+
+    The last finished run in ``folder`` is audited; if there is none, the forecast is run first.
+    """
+    folder = folder or new_work_folder(spark, "forecast")
+    if (run := latest_run(spark, folder)) is None:
+        train_and_score(spark, data_dir, folder)
+        run = latest_run(spark, folder)
+    audit = StoredTable(spark, f"{run.folder}/audit")
+    if not audit.exists():
+        audit.replace(audit_models(run.models, run.holdout))
+    return audit.read()
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Refit the light model after late deliveries, and let it serve only if it does better."""
+    return retrain(Tables(spark, data_dir), folder or new_work_folder(spark, "retraining"))
+
+
+def forecast_intervals(spark: SparkSession, data_dir: str, coverage_percent: int = 90) -> DataFrame:
+    """Each submitted prediction, with a range that should hold the label nine times in ten."""
+    tables, holdout = Tables(spark, data_dir), _holdout(spark, data_dir)
+    model = learners.fit_boosting(holdout.fitting, learners.LIGHT)
+    scoring = scoring_rows(tables.scoring_keys(), tables.book("test"))
+    return predict_intervals(model, holdout.held_out, scoring, coverage_percent)
+
+
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """R2 and RMSPE of the deep and of the light boosted model on the same holdout."""
     holdout = _holdout(spark, data_dir)
-    return validation.score_models(validation.fit_models(holdout.fitting), holdout)
+    return validation.score_models(learners.fit_models(holdout.fitting), holdout)
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each feature matters to the deep and to the light model."""
-    models = validation.fit_models(_holdout(spark, data_dir).fitting)
+    models = learners.fit_models(_holdout(spark, data_dir).fitting)
     return explain.feature_importance(spark, models)
 
 

@@ -1,13 +1,16 @@
 """The model queries, at full size, reach a useful accuracy on buckets they have not seen."""
 
 from concurrent.futures import ThreadPoolExecutor
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
-from quotevane.plans import features_sql, models, streams
+from quotevane.jobs.forecast import latest_run
+from quotevane.plans import baselines, features_sql, models, streams
 from quotevane.schemas import BUCKET, FEATURES, MISSING_FEATURE
 from tests.compare import r2, rmspe, run_sql
+from tests.stops import file_states
 
 pytestmark = pytest.mark.slow
 
@@ -19,8 +22,10 @@ TREE_HOLDOUTS = [
     models.trade_features_holdout,
 ]
 QUERIES = [
+    models.retrain_and_promote,
     models.train_and_score,
     models.compare_models,
+    models.forecast_intervals,
     models.feature_importance,
     models.explain_forecasts,
     models.boosting_curve,
@@ -33,14 +38,21 @@ QUERIES = [
 
 
 @pytest.fixture(scope="module")
-def result_of(spark, medium_dir):
+def large_run_folder(tmp_path_factory):
+    return tmp_path_factory.mktemp("forecast")
+
+
+@pytest.fixture(scope="module")
+def result_of(spark, medium_dir, large_dir, large_run_folder):
     """Starts all queries side by side, as fitting mostly waits, and hands out their results."""
 
-    def run(query):
-        return query(spark, medium_dir).toArrow().to_pandas()
+    def run(query, *arguments):
+        return query(spark, *arguments).toArrow().to_pandas()
 
     with ThreadPoolExecutor(8) as pool:
-        running = {query: pool.submit(run, query) for query in QUERIES}
+        audit = models.audit_forecast_run
+        running = {audit: pool.submit(run, audit, large_dir, str(large_run_folder))}
+        running |= {query: pool.submit(run, query, medium_dir) for query in QUERIES}
         yield lambda query: running[query].result()
 
 
@@ -127,3 +139,50 @@ def test_the_best_setting_beats_the_mean(result_of, labelled):
     constant = np.full(len(targets) - cut, targets[:cut].mean())
     assert len(trials) == 6 and (trials["n_train"] == cut).all()
     assert trials["rmspe"][trials["is_best"]].item() < rmspe(targets[cut:], constant)
+
+
+def test_the_baselines_are_scored_on_the_rows_of_the_models(result_of, spark, medium_dir):
+    scores = baselines.baseline_holdout_metrics(spark, medium_dir).collect()
+    assert {score.n_pairs for score in scores} == set(result_of(models.compare_models)["n_holdout"])
+
+
+def test_intervals_are_calibrated_on_the_light_models_holdout(result_of):
+    held_out = result_of(models.light_trees_holdout).query("prediction > 0")
+    ratios = np.sort(held_out["target"] / held_out["prediction"])
+    k = (len(ratios) + 1) // 20
+    result = result_of(models.forecast_intervals).merge(result_of(models.train_and_score))
+    np.testing.assert_allclose(result["prediction"], result["target"])
+    np.testing.assert_allclose(result["lower_bound"], result["target"] * ratios[k - 1])
+    np.testing.assert_allclose(result["upper_bound"], result["target"] * ratios[-k])
+    assert 0.3 < ratios[k - 1] < 1 < ratios[-k] < 3
+
+
+def test_the_retrained_model_challenges_the_light_one(result_of):
+    result = result_of(models.retrain_and_promote)
+    both = result.merge(result_of(models.light_trees_holdout), on=BUCKET)
+    # Late snapshots change the features, and so the prediction, of only some buckets.
+    assert np.isclose(both["old_prediction"], both["prediction"], atol=0).mean() > 0.5
+    old, new = (result[f"{side}_prediction"] for side in ("old", "new"))
+    assert min(r2(result["target"], old), r2(result["target"], new)) > 0.2
+    assert set(result["promoted"]) == {rmspe(result["target"], new) < rmspe(result["target"], old)}
+
+
+def test_from_ten_thousand_rows_on_both_models_are_accurate(result_of, spark, large_run_folder):
+    audit = result_of(models.audit_forecast_run)
+    assert latest_run(spark, str(large_run_folder)).holdout.fitting.count() >= 10_000
+    assert len(audit) == 18 and (audit["r2"] > 0.4).all()
+    light = audit.query("model == 'light'")
+    assert light["shuffled_r2"].min() + 0.02 <= min(light["r2"].min(), light["shuffled_r2"].max())
+
+
+def test_a_restart_copies_no_book_and_an_audit_fits_nothing(
+    result_of, spark, large_dir, large_run_folder
+):
+    folder, first = str(large_run_folder), result_of(models.audit_forecast_run)
+    delivered, saved = file_states(large_run_folder / "delivery"), latest_run(spark, folder)
+    with patch("quotevane.jobs.forecast.fit_models", return_value=saved.models) as fit:
+        models.train_and_score(spark, large_dir, folder)
+        second = models.audit_forecast_run(spark, f"{folder}/no-inputs", folder).toPandas()
+    assert fit.call_count == 1 and latest_run(spark, folder).folder != saved.folder
+    assert file_states(large_run_folder / "delivery") == delivered
+    assert len(second.merge(first)) == 18

@@ -1,13 +1,17 @@
 """The learners, their validation and their explanations, on rows with a known pattern."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from quotevane.models import explain, learners, validation
+from quotevane.models.audit import audit_models
+from quotevane.models.intervals import predict_intervals
 from quotevane.models.learners import Boosting, predict
 from quotevane.schemas import FEATURES
-from tests.compare import r2, rmspe
+from tests.compare import assert_same_rows, r2, rmspe
 from tests.made_up import table
 
 SMALL = Boosting(trees=6, depth=3, learning_rate=0.3, min_leaf_rows=5)
@@ -158,3 +162,34 @@ def test_tuning_scores_each_setting_on_the_end_of_the_fitting_rows(holdout):
     assert [trial[:4] for trial in trials] == [(1, 30, 322, 81), (3, 30, 322, 81)]
     assert trials[1].rmspe == pytest.approx(expected)
     assert [trial for trial in trials if trial.is_best] == [min(trials, key=lambda t: t.rmspe)]
+
+
+def test_models_that_are_compared_share_one_prepared_table(holdout):
+    presets = {"stump": Boosting(1, 1, 0.3), "tree": Boosting(1, 2, 0.3)}
+    with patch.object(learners, "checkpoint", wraps=learners.checkpoint) as prepare:
+        assert list(learners.fit_models(holdout.fitting, presets)) == list(presets)
+    assert prepare.call_count == 1
+
+
+def test_shuffling_hurts_only_where_the_model_looks(model, holdout):
+    result = audit_models({"small": model}, holdout)
+    audit = result.toPandas().set_index("feature")
+    assert audit["shuffled_r2"].idxmin() == FEATURES[0] and audit["shuffled_r2"].min() < 0
+    unused = audit[audit["importance_score"] == 0]
+    assert FEATURES[-1] in unused.index
+    np.testing.assert_allclose(unused["shuffled_r2"], unused["r2"], atol=1e-6)
+    dealt_anew = validation.Holdout(holdout.fitting, holdout.held_out.repartition(5))
+    assert_same_rows(audit_models({"small": model}, dealt_anew), result)
+
+
+def test_intervals_use_exact_order_statistics_and_need_enough_buckets(model, holdout):
+    keys = holdout.fitting.withColumn("row_id", F.col("row_position").cast("string"))
+    held_out = validation.predict_buckets(model, holdout.held_out).toPandas()
+    ratios = np.sort(held_out["target"] / held_out["prediction"])
+    result = predict_intervals(model, holdout.held_out, keys).join(keys, "row_id").toPandas()
+    calibration = result[["n_calibration", "low_ratio", "high_ratio"]].drop_duplicates()
+    assert calibration.to_numpy().tolist() == [[99, ratios[4], ratios[-5]]]
+    assert result["target"].between(result["lower_bound"], result["upper_bound"]).mean() > 0.85
+
+    for row in predict_intervals(model, holdout.held_out.limit(18), keys.limit(2)).collect():
+        assert row[2:] == (None, None, 18, None, None)
