@@ -7,6 +7,7 @@ import logging
 import pkgutil
 import sys
 from collections.abc import Callable, Sequence
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,10 +66,9 @@ def _parser() -> argparse.ArgumentParser:
     forecast.set_defaults(run=_forecast)
 
     query = commands.add_parser("query", help="run one of the ready-made queries")
-    query.add_argument("name", choices=available_queries(), metavar="name")
-    query.add_argument("data", help="folder with the input tables")
-    query.add_argument("--output", help="new Parquet folder for the result, instead of a preview")
-    query.set_defaults(run=_query)
+    names = query.add_subparsers(required=True, metavar="name")
+    for name, function in available_queries().items():
+        _describe_query(names.add_parser(name, description=inspect.getdoc(function)), function)
 
     commands.add_parser("list", help="name the ready-made queries").set_defaults(run=_list)
 
@@ -82,6 +82,22 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _describe_query(parser: argparse.ArgumentParser, query: Query) -> None:
+    """Offer each further parameter of a query as an option, such as ``--stock-id``."""
+    parser.add_argument("data", help="folder with the input tables, or a delivery folder")
+    parser.add_argument("--output", help="new Parquet folder for the result, instead of a preview")
+    for parameter in _options(query):
+        kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
+        parsing = {"action": "store_true"} if kind is bool else {"type": kind}
+        flag, default = f"--{parameter.name.replace('_', '-')}", parameter.default
+        parser.add_argument(flag, default=default, help=f"default: {default}", **parsing)
+    parser.set_defaults(run=_query, query=query)
+
+
+def _options(query: Query) -> list[inspect.Parameter]:
+    return list(inspect.signature(query).parameters.values())[2:]
+
+
 def _forecast(arguments: argparse.Namespace) -> None:
     run_forecast(
         build_session(),
@@ -96,7 +112,8 @@ def _forecast(arguments: argparse.Namespace) -> None:
 
 
 def _query(arguments: argparse.Namespace) -> None:
-    result = available_queries()[arguments.name](build_session(), arguments.data)
+    options = {option.name: getattr(arguments, option.name) for option in _options(arguments.query)}
+    result = arguments.query(build_session(), arguments.data, **options)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -104,8 +121,8 @@ def _query(arguments: argparse.Namespace) -> None:
 
 
 def _list(_: argparse.Namespace) -> None:
-    queries = sorted(available_queries().items())
-    sys.stdout.write("".join(f"{name:28}{inspect.getdoc(query)}\n" for name, query in queries))
+    for name, query in sorted(available_queries().items()):
+        sys.stdout.write(f"{name:28}{inspect.getdoc(query).splitlines()[0]}\n")
 
 
 def _follow(arguments: argparse.Namespace) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from quotevane.functions.records import as_rows, record
+from quotevane.operators.baselines import blend, bucket_volatilities
 from quotevane.operators.joins import union_tagged
 from quotevane.operators.missing import null_non_finite
 from quotevane.operators.returns import returns_with_volatility
@@ -33,6 +34,21 @@ def bucket_lookup(
     return narrow(rows, stock_id, time_id).select("kind", *INPUT_COLUMNS)
 
 
+def catalogue_buckets(listed: DataFrame, book: DataFrame, trades: DataFrame) -> DataFrame:
+    """Every listed, quoted or traded bucket, with its row counts, label and baseline forecasts."""
+    target = F.max("target") if "target" in listed.columns else F.lit(None).cast("double")
+    listings = listed.groupBy(*BUCKET).agg(F.count("*").alias("n_listed"), target.alias("target"))
+    traded = trades.groupBy(*BUCKET).agg(F.count("*").alias("n_trades"))
+    buckets = listings.join(traded, BUCKET, "full").join(bucket_volatilities(book), BUCKET, "full")
+    return buckets.select(
+        *BUCKET,
+        *(F.zeroifnull(name).alias(name) for name in ("n_listed", "n_snapshots", "n_trades")),
+        "target",
+        F.col("volatility").alias("naive_prediction"),
+        blend().alias("blended_prediction"),
+    )
+
+
 def drilldown(
     book: DataFrame, stock_id: int | None = None, time_id: int | None = None
 ) -> DataFrame:

@@ -2,25 +2,48 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotevane.jobs import inspection
+from quotevane.jobs.export import as_delivery
 from quotevane.operators import distributions, exploration, statistics
 from quotevane.operators.joins import union_tagged
+from quotevane.runtime import new_work_folder
 from quotevane.schemas import SPLITS
 from quotevane.sources.tables import Tables
 
 _PROFILED = ("book_train", "book_test", "trade_train", "trade_test", "targets", "scoring_keys")
+_SAMPLE_STOCK, _SAMPLE_PERIOD = 0, 5
+
+
+def explore_delivery(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    split: str | None = None,
+    stock_id: int | None = None,
+    time_id: int | None = None,
+) -> DataFrame:
+    """Catalogue a delivery's buckets with label, row counts and baselines, and write its reports.
+
+    A delivery in ``data_dir`` is read in place; other tables are first laid out as one. The reports
+    go to ``reports`` in ``folder``.
+    """
+    folder = folder or new_work_folder(spark, "exploration")
+    everything = dict.fromkeys(["books", "trades", "listings"], SPLITS)
+    data = as_delivery(Tables(spark, data_dir), f"{folder}/delivery", **everything)
+    delivered = Tables(spark, data.folder)
+    inspection.write_reports(
+        delivered,
+        f"{folder}/reports",
+        split or "train",
+        _SAMPLE_STOCK if stock_id is None else stock_id,
+        _SAMPLE_PERIOD if time_id is None else time_id,
+    )
+    return inspection.catalogue(delivered, split, stock_id, time_id)
 
 
 def preview_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and last five rows of the labels, the books and the trades."""
-    tables = Tables(spark, data_dir)
-    previews = exploration.preview_tables(
-        {
-            "targets": tables.targets(),
-            **{f"book_{split}": tables.book(split) for split in SPLITS},
-            **{f"trade_{split}": tables.trades(split) for split in SPLITS},
-        }
-    )
-    return previews.select("table_name", "row_position", *exploration.INPUT_COLUMNS)
+    return inspection.preview_inputs(Tables(spark, data_dir))
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,20 +64,25 @@ def missingness_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bucket_lookup(
-    spark: SparkSession, data_dir: str, stock_id: int = 0, time_id: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    stock_id: int = _SAMPLE_STOCK,
+    time_id: int = _SAMPLE_PERIOD,
+    split: str = "train",
 ) -> DataFrame:
     """The label, snapshots and trades of one bucket."""
-    tables = Tables(spark, data_dir)
-    return exploration.bucket_lookup(
-        tables.targets(), tables.book(), tables.trades(), stock_id, time_id
-    )
+    return inspection.look_up_bucket(Tables(spark, data_dir), split, stock_id, time_id)
 
 
 def bucket_drilldown(
-    spark: SparkSession, data_dir: str, stock_id: int | None = None, time_id: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    stock_id: int | None = None,
+    time_id: int | None = None,
+    split: str = "train",
 ) -> DataFrame:
     """Snapshots with price, return and their bucket's volatility and quote statistics."""
-    return exploration.drilldown(Tables(spark, data_dir).book(), stock_id, time_id)
+    return exploration.drilldown(Tables(spark, data_dir).book(split), stock_id, time_id)
 
 
 def target_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,14 +90,14 @@ def target_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.target_stats(Tables(spark, data_dir).targets())
 
 
-def quote_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def quote_stats(spark: SparkSession, data_dir: str, split: str = "train") -> DataFrame:
     """Twelve statistics of each bucket's bid and ask prices."""
-    return statistics.quote_stats(Tables(spark, data_dir).book())
+    return statistics.quote_stats(Tables(spark, data_dir).book(split))
 
 
-def trade_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def trade_stats(spark: SparkSession, data_dir: str, split: str = "train") -> DataFrame:
     """Fourteen statistics of the timing, price, size and order count of each bucket's trades."""
-    return statistics.trade_stats(Tables(spark, data_dir).trades())
+    return statistics.trade_stats(Tables(spark, data_dir).trades(split))
 
 
 def approx_liquidity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,12 @@ from quotevane.plans.common_sql import (
     TEST_TRADES,
     TICK,
     TRADES,
+    blend_parts,
     each,
     norm,
     returns,
     trade_statistics,
+    volatilities,
 )
 from quotevane.schemas import BOOK_VALUES
 
@@ -29,6 +31,25 @@ def _ends(name: str, table: str, order: str = "stock_id, time_id, seconds_in_buc
         FROM {table} QUALIFY row_position <= 5 OR row_position > count(*) OVER () - 5)"""
 
 
+def _catalogue(split: str, listed: str, book: str) -> str:
+    def counted(table: str, columns: str) -> str:
+        return f"(SELECT stock_id, time_id, count(*) AS {columns} FROM {table} GROUP BY ALL)"
+
+    return f"""
+    SELECT '{split}' AS split, stock_id, time_id,
+        {each("coalesce(#, 0) AS #", ["n_listed", "n_snapshots", "n_trades"])}, target,
+        volatility AS naive_prediction, 0.6 * level_mean + 0.4 * pooled AS blended_prediction
+    FROM {counted(listed, "n_listed, max(target) AS target")}
+    NATURAL FULL JOIN {counted(book, "n_snapshots")}
+    NATURAL FULL JOIN {counted(f"trade_{split}", "n_trades")}
+    NATURAL LEFT JOIN {volatilities(book)} NATURAL LEFT JOIN {blend_parts(book)}"""
+
+
+BUCKET_CATALOGUE = f"""
+{_catalogue("train", TARGETS, BOOK)} UNION ALL
+{_catalogue("test", "(SELECT *, NULL::DOUBLE AS target FROM scoring_keys)", TEST_BOOK)}
+"""
+
 INPUT_PREVIEWS = f"""
 SELECT table_name, row_position, {_INPUT_COLUMNS} FROM (
     {_ends("targets", TARGETS, "stock_id, time_id")}

@@ -4,18 +4,19 @@ import logging
 from unittest.mock import Mock
 
 import pytest
-from pyspark.ml import PipelineModel
 
 from quotevane import cli
-from quotevane.jobs.export import export_market_data
-from quotevane.jobs.forecast import run_forecast
+from quotevane.jobs.export import as_delivery, export_market_data
+from quotevane.jobs.forecast import latest_run, run_forecast
 from quotevane.models.learners import Boosting
-from quotevane.plans import exploration_sql, streams_sql
+from quotevane.plans import common_sql, exploration_sql, streams_sql
 from quotevane.runtime import new_work_folder, shared_folder
-from quotevane.schemas import SPLITS
+from quotevane.schemas import FEATURES, SPLITS
+from quotevane.sources.stored import StoredTable
 from quotevane.sources.tables import Tables
 from quotevane.streaming.summaries import TradeStatsStream
 from tests.compare import assert_same_rows, run_sql
+from tests.stops import file_states, stopped_at_write
 
 TINY_MODELS = {"deep": Boosting(3, 3, 0.3, min_leaf_rows=1), "light": Boosting(3, 2, 0.1)}
 
@@ -28,13 +29,30 @@ def test_a_second_forecast_needs_only_the_stored_features(spark, odd_dir, tmp_pa
     assert_same_rows(first.submission.select("row_id"), tables.scoring_keys().select("row_id"))
     assert all(f"Holdout of the {name} model: R2" in caplog.text for name in TINY_MODELS)
     assert spark.read.csv(f"{first.folder}/scores.csv", header=True).count() == 2
-    assert PipelineModel.load(f"{first.folder}/model").uid == first.models["light"].uid
+    importances = spark.read.csv(f"{first.folder}/importances.csv", header=True)
+    assert set(importances.select("model", "feature").collect()) == {
+        (name, feature) for name in TINY_MODELS for feature in FEATURES
+    }
+    saved = latest_run(spark, work)
+    assert all(saved.models[name].uid == model.uid for name, model in first.models.items())
+    assert saved.holdout.held_out.count() == first.scores.first().n_holdout
 
     second = run_forecast(spark, f"{tmp_path}/gone", work, presets=TINY_MODELS, holdout_share=0.3)
     assert second.folder != first.folder
     assert_same_rows(second.submission, first.submission)
 
 
+def test_an_export_is_reused_only_if_it_finished_and_has_all_parts(spark, odd_dir, tmp_path):
+    tables, folder = Tables(spark, odd_dir), str(tmp_path)
+    with stopped_at_write(1):
+        as_delivery(tables, folder, listings=SPLITS)
+    finished = as_delivery(tables, folder, listings=SPLITS)
+    assert finished.folder == f"{folder}/attempt-1"
+    assert as_delivery(tables, folder, listings=["test"]) == finished
+    assert as_delivery(tables, folder, books=["test"]) != finished
+    assert as_delivery(Tables(spark, finished.folder), f"{folder}/unused", books=SPLITS) == finished
+
+
 def test_only_a_fitted_model_can_be_submitted(spark, tmp_path):
     with pytest.raises(ValueError, match="the models are deep, light"):
         run_forecast(spark, str(tmp_path), str(tmp_path), submit="linear")
@@ -53,6 +71,53 @@ def test_a_query_is_written_where_asked(spark, odd_dir, tmp_path):
     assert_same_rows(spark.read.parquet(str(tmp_path / "out")), expected)
 
 
+@pytest.fixture(scope="module")
+def delivery(spark, odd_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("delivery")
+    parts = {"books": SPLITS, "trades": SPLITS, "listings": SPLITS}
+    export_market_data(Tables(spark, odd_dir), str(folder), **parts)
+    return folder
+
+
+@pytest.mark.parametrize(
+    ("arguments", "statement"),
+    [
+        (
+            ["bucket_lookup", "--stock-id", "1", "--time-id", "0"],
+            exploration_sql.ROWS_OF_ONE_BUCKET.replace("0 AND time_id = 5", "1 AND time_id = 0"),
+        ),
+        (
+            ["naive_forecast", "--split", "test"],
+            f"FROM {common_sql.naive_forecasts(common_sql.TEST_BOOK)}",
+        ),
+        (["target_stats"], exploration_sql.TARGET_STATS),
+    ],
+    ids=["bucket", "split", "labels"],
+)
+def test_a_query_takes_options_and_a_delivery(
+    spark, odd_dir, delivery, tmp_path, arguments, statement
+):
+    cli.main(["query", *arguments, str(delivery), "--output", str(tmp_path / "out")])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "out")), run_sql(statement, odd_dir))
+
+
+def test_a_delivery_is_explored_in_place(spark, odd_dir, delivery, tmp_path):
+    before, work, out = file_states(delivery), tmp_path / "work", str(tmp_path / "out")
+    options = ["--folder", str(work), "--split", "train", "--stock-id", "0", "--output", out]
+    cli.main(["query", "explore_delivery", str(delivery), *options])
+
+    chosen = f"FROM ({exploration_sql.BUCKET_CATALOGUE}) WHERE split = 'train' AND stock_id = 0"
+    assert_same_rows(spark.read.parquet(out), run_sql(chosen, odd_dir))
+    for name, statement in {
+        "target_stats": exploration_sql.TARGET_STATS,
+        "preview_inputs": exploration_sql.INPUT_PREVIEWS,
+        "bucket_lookup": exploration_sql.ROWS_OF_ONE_BUCKET,
+    }.items():
+        report = StoredTable(spark, f"{work}/reports/{name}").read()
+        assert_same_rows(report, run_sql(statement, odd_dir))
+    assert file_states(delivery) == before and not (work / "delivery").exists()
+
+
 def test_a_feed_is_followed_until_it_is_caught_up(spark, odd_dir, tmp_path):
     feed, work = str(tmp_path / "feed"), str(tmp_path / "work")
     Tables(spark, odd_dir).as_stored("trade_test").write.parquet(feed)

@@ -56,6 +56,7 @@ STATEMENTS = {
     returns.log_return_table: returns_sql.LOG_RETURNS,
     returns.volatility_row_table: returns_sql.RETURNS_WITH_VOLATILITY,
     returns.quote_log_changes: returns_sql.QUOTE_LOG_CHANGES,
+    exploration.explore_delivery: exploration_sql.BUCKET_CATALOGUE,
     exploration.preview_inputs: exploration_sql.INPUT_PREVIEWS,
     exploration.table_profile: exploration_sql.TABLE_PROFILES,
     exploration.missingness_matrix: exploration_sql.MISSINGNESS,
@@ -73,6 +74,7 @@ STATEMENTS = {
     inputs.read_scoring_keys_csv: inputs_sql.SCORING_KEYS,
     quality.validate_book: quality_sql.FAULTY_SNAPSHOTS,
     quality.validate_trades: quality_sql.FAULTY_TRADES,
+    quality.filter_price_spikes: quality_sql.PRICE_SPIKES,
     quality.stock_coverage: quality_sql.STOCK_COVERAGE,
     quality.arrival_order_audit: quality_sql.LATE_ARRIVALS,
     revisions.merge_late_snapshots: revisions_sql.MERGED_BOOK,
@@ -84,6 +86,7 @@ STATEMENTS = {
     microstructure.time_weighted_spread: microstructure_sql.TIME_WEIGHTED_SPREAD,
     microstructure.trade_quote_match: microstructure_sql.TRADES_WITH_QUOTES,
     microstructure.price_bars: microstructure_sql.PRICE_BARS,
+    microstructure.order_flow_impact: microstructure_sql.ORDER_FLOW_IMPACT,
     market.market_volatility: market_sql.MARKET_VOLATILITY,
     market.stock_correlations: market_sql.STOCK_CORRELATIONS,
     streams.stream_book_ingest: streams_sql.INGESTED_BOOK,
