@@ -6,7 +6,8 @@ import inspect
 import logging
 import pkgutil
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,17 +31,37 @@ _STREAMS = {
 }
 
 
+def queries_of(module: ModuleType) -> dict[str, Query]:
+    """The public functions of a module that need only a session and a data folder."""
+
+    def is_query(function: Callable) -> bool:
+        parameters = inspect.signature(function).parameters.values()
+        return [p.name for p in parameters if p.default is p.empty] == ["spark", "data_dir"]
+
+    functions = inspect.getmembers(module, inspect.isfunction)
+    return {name: query for name, query in functions if name[0] != "_" and is_query(query)}
+
+
 def available_queries() -> dict[str, Query]:
-    """The public functions in ``quotevane.plans`` that take a session and a data folder."""
+    """The queries of all modules in ``quotevane.plans``."""
     modules = pkgutil.iter_modules(plans.__path__, prefix=f"{plans.__name__}.")
-    return {
-        name: function
-        for module in modules
-        for name, function in vars(importlib.import_module(module.name)).items()
-        if inspect.isfunction(function)
-        and not name.startswith("_")
-        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-    }
+    found = (queries_of(importlib.import_module(module.name)) for module in modules)
+    return {name: query for queries in found for name, query in queries.items()}
+
+
+def offer_queries(parser: argparse.ArgumentParser, queries: Mapping[str, Query]) -> None:
+    """Make each query a command, and each further parameter an option, such as ``--stock-id``."""
+    commands = parser.add_subparsers(required=True, metavar="name")
+    for name, query in queries.items():
+        command = commands.add_parser(name, help=_summary(query), description=inspect.getdoc(query))
+        command.add_argument("data", help="folder with the input tables")
+        command.add_argument("--output", help="new Parquet folder for the result; else a preview")
+        for option in _options(query):
+            kind = (get_args(option.annotation) or [option.annotation])[0]
+            parsing = {"action": "store_true"} if kind is bool else {"type": kind}
+            flag, default = f"--{option.name.replace('_', '-')}", option.default
+            command.add_argument(flag, default=default, help=f"default: {default}", **parsing)
+        command.set_defaults(run=_query, query=query)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -66,9 +87,7 @@ def _parser() -> argparse.ArgumentParser:
     forecast.set_defaults(run=_forecast)
 
     query = commands.add_parser("query", help="run one of the ready-made queries")
-    names = query.add_subparsers(required=True, metavar="name")
-    for name, function in available_queries().items():
-        _describe_query(names.add_parser(name, description=inspect.getdoc(function)), function)
+    offer_queries(query, available_queries())
 
     commands.add_parser("list", help="name the ready-made queries").set_defaults(run=_list)
 
@@ -82,16 +101,8 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _describe_query(parser: argparse.ArgumentParser, query: Query) -> None:
-    """Offer each further parameter of a query as an option, such as ``--stock-id``."""
-    parser.add_argument("data", help="folder with the input tables, or a delivery folder")
-    parser.add_argument("--output", help="new Parquet folder for the result, instead of a preview")
-    for parameter in _options(query):
-        kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
-        parsing = {"action": "store_true"} if kind is bool else {"type": kind}
-        flag, default = f"--{parameter.name.replace('_', '-')}", parameter.default
-        parser.add_argument(flag, default=default, help=f"default: {default}", **parsing)
-    parser.set_defaults(run=_query, query=query)
+def _summary(query: Query) -> str:
+    return inspect.getdoc(query).splitlines()[0]
 
 
 def _options(query: Query) -> list[inspect.Parameter]:
@@ -122,7 +133,7 @@ def _query(arguments: argparse.Namespace) -> None:
 
 def _list(_: argparse.Namespace) -> None:
     for name, query in sorted(available_queries().items()):
-        sys.stdout.write(f"{name:28}{inspect.getdoc(query).splitlines()[0]}\n")
+        sys.stdout.write(f"{name:28}{_summary(query)}\n")
 
 
 def _follow(arguments: argparse.Namespace) -> None:
