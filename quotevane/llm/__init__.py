@@ -6,4 +6,5 @@ These rules hold throughout, unless an operator says otherwise:
 - A null text is the empty text, and every text is processed whole.
 - A row without an id cannot be referred to and takes no part.
 - Repeated rows are processed once each, and an empty table gives an empty result.
+- Work is spread by id, so any number of copies of a text do no harm as long as their ids differ.
 """

@@ -6,6 +6,7 @@ speculative attempt are never read. Nothing is overwritten or deleted.
 """
 
 import posixpath
+import re
 import uuid
 
 import pyarrow as pa
@@ -32,14 +33,14 @@ def new_file_name(suffix: str) -> str:
 
 def create(uri: str) -> pa.NativeFile:
     """Open a new file for writing."""
-    system, path = fs.FileSystem.from_uri(uri)
+    system, path = _locate(uri)
     system.create_dir(posixpath.dirname(path))
     return system.open_output_stream(path, compression=None, buffer_size=1 << 20)
 
 
 def open_for_reading(uri: str) -> pa.NativeFile:
     """Open a file for random access. A file on a mounted disk is mapped into memory."""
-    system, path = fs.FileSystem.from_uri(uri)
+    system, path = _locate(uri)
     if isinstance(system, fs.LocalFileSystem):
         return pa.memory_map(path)
     return system.open_input_file(path)
@@ -54,3 +55,8 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """One row per committed file, with its URI in ``path``."""
     path = F.concat(F.lit(f"{files.qualified(spark, folder)}/"), "file")
     return spark.read.parquet(f"{folder}/{_MANIFEST}").withColumn("path", path).drop("file")
+
+
+def _locate(uri: str) -> tuple[fs.FileSystem, str]:
+    # Hadoop and Arrow name the same object store differently.
+    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))

@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quotevane.llm import queries, queries_sql
+from quotevane.llm import queries_sql
+from quotevane.llm.__main__ import main
 from quotevane.llm.search import Pruner, Search, quantise, segment_statistics, top_k
 from tests.compare import assert_same_rows, run_sql
 from tests.llm.made_up import with_clashing_columns
@@ -73,6 +74,7 @@ def test_odd_vectors(spark):
         assert top_k(*sides).collect() == []
 
 
-def test_the_query_matches_its_statement(spark, large_dir):
-    result = queries.nearest_embeddings(spark, large_dir)
+def test_the_query_matches_its_statement_from_the_command_line(spark, large_dir, tmp_path):
+    main(["nearest_embeddings", large_dir, "--output", str(tmp_path / "out")])
+    result = spark.read.parquet(str(tmp_path / "out"))
     assert_same_rows(result, run_sql(queries_sql.NEAREST_EMBEDDINGS, large_dir))
