@@ -44,11 +44,13 @@ class ChainTraining:
 
     At most ``max_examples`` labelled documents, chosen by a hash of their id, and ``max_terms``
     terms are used, and two bits per example and term are collected. A term is typical of a
-    category if that explains its counts better than chance by ``min_evidence`` nats.
+    category if it is ``min_lift`` times as frequent there as elsewhere, and if that explains its
+    counts better than chance by ``min_evidence`` nats.
     """
 
     max_examples: int = 30_000
     max_terms: int = 2_048
+    min_lift: float = 4.0
     min_evidence: float = 6.0
     penalty: float = 1.0
     n_folds: int = 3
@@ -225,12 +227,16 @@ def _typical_terms(
     schema = ", ".join(["term long", *(f"{counter} int" for counter in counters)])
     counts = map_partitions(counted, count, schema).groupBy("term")
     counts = counts.agg(*(F.sum(counter).alias(counter) for counter in counters))
-    excesses = [
-        (F.col(counter) - F.col("n") * rate) / F.sqrt(F.col("n") * rate * (1 - rate))
-        for counter, rate in zip(counters[1:], (np.array(n_positive) + 1) / (n_examples + 2))
-    ]
-    ranked = counts.where("n > 1").withColumn("excess", F.greatest(F.lit(0.0), *excesses))
-    best = ranked.where("excess > 0").orderBy(F.desc("excess"), "term").limit(training.max_terms)
+
+    def excess(counter: str, n_of_category: int) -> Column:
+        """By how many standard deviations a term with enough lift is too frequent for chance."""
+        inside, n, rate = F.col(counter), F.col("n"), (n_of_category + 1) / (n_examples + 2)
+        has_lift = inside / rate >= training.min_lift * (n - inside) / (1 - rate)
+        return F.when(has_lift, (inside - n * rate) / F.sqrt(n * rate * (1 - rate)))
+
+    greatest = F.array_max(F.array(*map(excess, counters[1:], n_positive)))
+    ranked = counts.where("n > 1").select("term", greatest.alias("excess")).dropna()
+    best = ranked.orderBy(F.desc("excess"), "term").limit(training.max_terms)
     return np.array([row.term for row in best.collect()], np.int64)
 
 
@@ -284,4 +290,5 @@ def _term_values(
     expected = np.maximum(counts.sum(axis=0), 1) * sizes / sizes.sum()
     nats = (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=0)
     ratio = np.subtract(*np.log((counts + 1) / sizes))
-    return np.where((nats >= training.min_evidence) & (counts[0] > expected[0]), ratio, 0.0)
+    is_typical = (ratio >= np.log(training.min_lift)) & (counts[0] > expected[0])
+    return np.where(is_typical & (nats >= training.min_evidence), ratio, 0.0)
