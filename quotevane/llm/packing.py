@@ -79,7 +79,8 @@ def pack_by_retrieval(
     left. Repeated rows are each packed, rows without an id are not, and no rows give no sequence.
     """
     spark, texts = documents.sparkSession, id_and_text(documents)
-    corpus = spark.sparkContext.broadcast(corpus_statistics(texts))
+    statistics = corpus_statistics(texts)
+    corpus = spark.sparkContext.broadcast(statistics)
     tokenizer = share_tokenizer(spark, tokenizer_path)
 
     def route(batches: Batches) -> Iterator[Columns]:
@@ -101,8 +102,11 @@ def pack_by_retrieval(
         return _sequences(np.array(doc_ids)[order], in_order, first_id, packing)
 
     salted = texts.withColumn("salt", F.xxhash64("doc_id", "text"))
-    routed = map_partitions(salted, route, "shard long, doc_id long, text binary")
-    return map_groups(routed, ["shard"], pack, _SEQUENCE_SCHEMA)
+    routed = map_partitions(salted, route, "shard int, doc_id long, text binary")
+    # Shards are dealt out in turn, as hashing would give some tasks several times their share.
+    n_shards = int(statistics.anchor_bounds[-1]) // packing.shard_bytes + 1
+    n_tasks = min(n_shards, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return map_groups(routed.repartitionById(n_tasks, "shard"), ["shard"], pack, _SEQUENCE_SCHEMA)
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:
