@@ -3,6 +3,9 @@
 Every stage takes the documents that the one before kept. All but the last return them with their
 columns unchanged, and each result is stored as Parquet, so a run that was stopped resumes after its
 last finished stage.
+
+In every stage a null text counts as empty, a long one is judged whole and a row without an id goes.
+Extra columns are carried along unread, whatever their names, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,29 +20,44 @@ from quotevane.sources.stored import StoredTable
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects.
+
+    A score just at the threshold stays, repeated rows fare alike, and without labels all stay.
+    """
     score = queries.quality_model(docs, sf_dir).score()
     return identified(docs).where(score >= queries.MIN_QUALITY)
 
 
 def keep_non_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier chain finds toxic."""
+    """Drop the documents that the classifier chain finds toxic.
+
+    A score just at the threshold goes, repeated rows fare alike, and without labels all stay.
+    """
     probabilities = queries.toxicity_chain(docs, sf_dir).probabilities()
     return identified(docs).where(probabilities["toxic"] < queries.MIN_TOXICITY)
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of every class of SimHash near duplicates."""
+    """Keep the document with the smallest id of every class of SimHash near duplicates.
+
+    All texts without words are one class, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
+    """Drop the documents that hold a benchmark item, verbatim or lightly edited.
+
+    Empty texts stay, repeated rows fare alike, and with an empty benchmark all stay.
+    """
     return drop_contaminated(docs, queries.read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 1,024 tokens, giving one row per piece."""
+    """Pack the documents into sequences of 1,024 tokens, giving one row per piece.
+
+    An empty text is one end token, repeated rows are each packed, and ties go to the smaller id.
+    """
     return queries.list_pieces(pack_by_retrieval(docs, queries.default_tokenizer()))
 
 
