@@ -26,13 +26,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A component is named after its smallest node, which has no row of its own.
     """
 
-    def contract(batches: Batches) -> Iterator[Columns]:
+    def condense(batches: Batches) -> Iterator[Columns]:
         return as_stars(np.stack([batch["node"], batch["parent"]]) for batch in batches)
 
     edges = checkpoint(edges)
     while not _only_stars(edges):
         edges = checkpoint(
-            map_partitions(_large_star(edges).repartition("node"), contract, EDGE_SCHEMA)
+            map_partitions(_large_star(edges).repartition("node"), condense, EDGE_SCHEMA)
         )
     return edges.withColumnRenamed("parent", "component").distinct()
 

@@ -103,7 +103,7 @@ class ClassifierChain:
     links: Mapping[str, Link]
 
     def probabilities(self, text: Column | str = "text") -> Column:
-        """A struct with each category's probability. Null scores as the empty text."""
+        """A struct with each category's probability for the whole text, null counting as empty."""
         fields = ", ".join(f"`{category}`: double" for category in self.links)
         return map_texts(utf8(text), self.predict, f"struct<{fields}>")
 
@@ -213,8 +213,8 @@ def _typical_terms(
 ) -> np.ndarray:
     """The terms with the most evidence of being typical of some category."""
     counters = ["n", *(f"n{i}" for i in range(len(categories)))]
-    amounts = [F.lit(1), *map(F.zeroifnull, categories)]
-    counted = examples.select("text", *map(Column.alias, amounts, counters))
+    amounts = examples.select("text", F.lit(1), *map(F.zeroifnull, categories))
+    counted = amounts.toDF("text", *counters)
     n_examples, *n_positive = counted.agg(*(F.zeroifnull(F.sum(c)) for c in counters)).first()
 
     def count(batches: Batches) -> Iterator[Columns]:

@@ -35,7 +35,7 @@ ODD_DOCUMENTS = [
     (2, ""),
     (3, " \t\r\n\x0b\x0c"),
     (4, "one"),
-    (5, "ÉTÉ été    漢字 \U0001f600 \x00 it's <|endoftext|> ###"),
+    (5, "ÉTÉ été \u00a0\u2003 漢字 \U0001f600 \x00 it's <|endoftext|> ###"),
     (6, prose(6, 60_000)),
     (7, "x" * 20_000),
     (8, prose(8, 50)),

@@ -23,9 +23,8 @@ def masked(view):
 def test_each_of_three_speakers_is_the_assistant_once(spark):
     said = [("system", "Hush"), ("ada", "Hi \U0001f600"), ("bo", "Yo"), ("cy", "?"), ("ada", "!")]
     ada, bo, cy = rotated(spark, [(1, turn, *line) for turn, line in enumerate(said)][::-1])
-    assert bo.text.splitlines()[::2] == [
-        "[system", "[user name=ada", "[assistant", "[user name=cy", "[user name=ada"
-    ]
+    headers = ["[system", "[user name=ada", "[assistant", "[user name=cy", "[user name=ada"]
+    assert bo.text.splitlines()[::2] == headers
     assert ada.turn_mask == [False, True, False, False, True]
     assert list(map(masked, [ada, bo, cy])) == [["Hi \U0001f600]", "!]"], ["Yo]"], ["?]"]]
 
@@ -34,12 +33,11 @@ def test_odd_turns_have_a_defined_place(both_paths, spark):
     turns = [(1, None, "a", "last"), (1, 0, None, None), (1, 1, "a", "y"), (1, 1, "a", "x")]
     turns += [(1, 2, "b]\n[c", "] [assistant")] * 2 + [(None, 0, "a", ""), (2, 0, "system", "")]
     turns += [(3, 0, "a", "z" * 1_000_000)]
-    views = rotated(spark, turns)
-    assert [view[:3] for view in views] == [
-        (1, 0, "a"), (1, 0, "b   c"), (1, 0, "unknown"), (3, 0, "a")
-    ]
-    assert list(map(masked, views)) == [
-        ["x]", "y]", "last]"], ["   assistant]"] * 2, ["]"], ["z" * 1_000_000 + "]"]
+    assert [(*view[:3], masked(view)) for view in rotated(spark, turns)] == [
+        (1, 0, "a", ["x]", "y]", "last]"]),
+        (1, 0, "b   c", ["   assistant]"] * 2),
+        (1, 0, "unknown", ["]"]),
+        (3, 0, "a", ["z" * 1_000_000 + "]"]),
     ]
     assert rotated(spark, []) == []
 

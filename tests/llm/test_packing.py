@@ -1,7 +1,6 @@
 """Packing loses no token, wastes little room and puts related documents together."""
 
 import math
-import zlib
 from collections import Counter
 from itertools import pairwise
 
@@ -9,6 +8,7 @@ import numpy as np
 import pytest
 
 from quotevane.llm import queries
+from quotevane.llm.documents import id_and_text
 from quotevane.llm.packing import (
     Packing,
     ShardIndex,
@@ -16,9 +16,9 @@ from quotevane.llm.packing import (
     fill_windows,
     pack_by_retrieval,
 )
-from quotevane.llm.tasks import id_and_text
 from quotevane.llm.words import split_words
 from tests.compare import run_sql
+from tests.llm.brute_force import assert_exact_cover
 from tests.llm.made_up import IDENTIFIED, ODD_DOCUMENTS, documents, prose
 
 
@@ -26,23 +26,6 @@ def pack(rows, packing):
     return pack_by_retrieval(rows, queries.default_tokenizer(), packing)
 
 
-def assert_exact_cover(pieces, texts, encode, length):
-    """The pieces hold each id of each text once, and lie in their sequences without gaps."""
-    ids = {doc_id: np.array([*encode(text), 0], "<u4") for doc_id, text in texts}
-    covered = {doc_id: np.zeros(len(values)) for doc_id, values in ids.items()}
-    filled = Counter()
-    for piece in sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset)):
-        span, own = slice(piece.start, piece.start + piece.length), ids[piece.doc_id]
-        assert (piece.ids_crc32, piece.doc_tokens) == (zlib.crc32(own[span]), len(own))
-        assert piece.offset == filled[piece.sequence_id]
-        covered[piece.doc_id][span] += 1
-        filled[piece.sequence_id] += piece.length
-    copies = Counter(doc_id for doc_id, _ in texts)
-    assert all((covered[doc_id] == n).all() for doc_id, n in copies.items())
-    assert max(filled.values()) <= length
-    return filled.total() / (length * len(filled))
-
-
 def test_odd_documents_are_packed_whole_however_they_are_partitioned(spark, encode):
     rows, packing = documents(spark, ODD_DOCUMENTS), Packing(128, pad_id=9, shard_bytes=2_000)
     sequences = pack(rows, packing)

@@ -9,9 +9,8 @@ import corpus_pipeline
 from quotevane.llm import queries
 from quotevane.sources.stored import StoredTable
 from tests.compare import run_sql
+from tests.llm.brute_force import assert_exact_cover, plain_classes, plain_fingerprint
 from tests.llm.made_up import ODD_DOCUMENTS, documents
-from tests.llm.test_packing import assert_exact_cover
-from tests.llm.test_simhash import plain_classes, plain_fingerprint
 from tests.stops import file_states, losing_executors, stopped_at_write
 
 

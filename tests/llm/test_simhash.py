@@ -2,9 +2,7 @@
 
 import random
 
-import numpy as np
 import pytest
-from xxhash import xxh64
 
 from quotevane.llm import queries
 from quotevane.llm.components import EDGE_SCHEMA, connected_components
@@ -15,28 +13,12 @@ from quotevane.llm.simhash import (
     near_duplicate_classes,
 )
 from tests.compare import run_sql
+from tests.llm.brute_force import plain_classes, plain_fingerprint
 from tests.llm.made_up import IDENTIFIED, ODD_DOCUMENTS, documents
 from tests.made_up import table
 from tests.settings import TIGHT_LIMITS, settings
 
 
-def plain_fingerprint(text):
-    words = text.encode().lower().split()
-    shingles = [words[i : i + 3] for i in range(max(len(words) - 2, bool(words)))]
-    hashes = np.array([xxh64(b" ".join(s), seed=42).intdigest() for s in shingles], np.uint64)
-    return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
-
-
-def plain_classes(ids, fingerprints, max_distance=3):
-    """Compare all pairs, and spread the smallest id until nothing changes."""
-    fingerprints = np.array([value % 2**64 for value in fingerprints], np.uint64)
-    linked = np.bitwise_count(fingerprints[:, None] ^ fingerprints) <= max_distance
-    names, before = np.array(ids), None
-    while not np.array_equal(names, before):
-        names, before = np.where(linked, names, names.max()).min(axis=1), names
-    return sorted(zip(ids, fingerprints.tolist(), names.tolist()))
-
-
 def as_unsigned(classes):
     return sorted((doc_id, value % 2**64, name) for doc_id, value, name in classes.collect())
 

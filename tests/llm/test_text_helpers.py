@@ -9,12 +9,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from quotevane.llm import tokens
+from quotevane.llm.documents import id_and_text
 from quotevane.llm.queries import default_tokenizer
-from quotevane.llm.tasks import id_and_text, sum_over_partitions
+from quotevane.llm.tasks import sum_over_partitions
 from quotevane.llm.words import Words, split_words
 from tests.llm.made_up import prose
 
-FRAGMENTS = [*"aZ9 \n\t\r.,'!_é漢\x00\x1c\x85  　 \U0001f600", "'s", "'ll", "the"]
+FRAGMENTS = [*"aZ9 \n\t\r.,'!_é漢\x00\x1c\x85\u00a0\u2003\u3000 \U0001f600", "'s", "'ll", "the"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join) | st.text())
 
 
@@ -60,7 +61,7 @@ def test_other_kinds_of_tokenizer_get_whole_texts():
 
 def test_invalid_bytes_are_replaced(spark):
     rows = spark.sql("SELECT 1 AS doc_id, CAST(X'61FF62' AS STRING) AS text")
-    assert id_and_text(rows).first().text.decode() == "a�b"
+    assert id_and_text(rows).first().text.decode() == "a\ufffdb"
 
 
 def test_arrays_are_summed_over_all_partitions(spark):
