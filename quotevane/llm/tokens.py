@@ -59,7 +59,8 @@ class Encoder:
         self._token_bytes = np.zeros(self.n_ids, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._by_word = _keeps_words_apart(self._tokenizer)
-        self._forget()
+        self._known = pa.array([], pa.string())
+        self._ids, self._bounds = np.empty(0, ID_TYPE), bounds_of([])
 
     def encode(self, texts: Sequence[bytes], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, each text closed by ``end_id``, and their bounds."""
@@ -87,33 +88,38 @@ class Encoder:
     def _look_up(self, words: pa.Array) -> np.ndarray:
         """Each word's entry in the memo, which first learns the new ones."""
         if self._known.nbytes > _MAX_KNOWN_BYTES:
-            # The words that came first are mostly the frequent ones.
-            self._forget(keep=len(self._known) // 2)
-        n_known = len(self._known)
-        coded = pa.concat_arrays([self._known, words]).dictionary_encode()
-        self._known = coded.dictionary
+            self._forget_later_half()
+        # The memo is run past a hash table of these few words, so it needs no table of its own.
+        coded = words.dictionary_encode()
+        places = pc.index_in(self._known, coded.dictionary)
+        entries = np.full(len(coded.dictionary), -1)
+        entries[places.drop_null()] = pc.indices_nonzero(places.is_valid())
+        new = np.flatnonzero(entries < 0)
+        entries[new] = len(self._known) + np.arange(len(new))
+        self._learn(coded.dictionary.take(new))
+        return entries[coded.indices]
+
+    def _learn(self, words: pa.Array) -> None:
         ids, bounds = [self._ids], [self._bounds]
-        for first in range(n_known, len(self._known), _WORDS_PER_CALL):
-            new = self._known.slice(first, _WORDS_PER_CALL)
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            some = words.slice(first, _WORDS_PER_CALL)
             [encoding] = self._tokenizer.encode_batch_fast(
-                [new.to_numpy(zero_copy_only=False).tolist()],
+                [some.to_numpy(zero_copy_only=False).tolist()],
                 is_pretokenized=True,
                 add_special_tokens=False,
             )
             ids.append(np.array(encoding.ids, ID_TYPE))
-            word_ends = np.cumsum(pc.binary_length(new).to_numpy())
+            word_ends = np.cumsum(pc.binary_length(some).to_numpy())
             token_ends = np.cumsum(self._token_bytes[ids[-1]])
             bounds.append(bounds[-1][-1] + np.searchsorted(token_ends, word_ends, side="right"))
+        self._known = pa.concat_arrays([self._known, words])
         self._ids, self._bounds = np.concatenate(ids), np.concatenate(bounds)
-        return coded.indices.to_numpy()[n_known:]
-
-    def _forget(self, keep: int = 0) -> None:
-        if keep:
-            self._known, self._bounds = self._known[:keep], self._bounds[: keep + 1]
-            self._ids = self._ids[: self._bounds[-1]]
-        else:
-            self._known, self._bounds = pa.array([], pa.string()), bounds_of([])
-            self._ids = np.empty(0, ID_TYPE)
+
+    def _forget_later_half(self) -> None:
+        """Keep the words that came first, which are mostly the frequent ones."""
+        n_kept = len(self._known) // 2
+        self._known, self._bounds = self._known[:n_kept], self._bounds[: n_kept + 1]
+        self._ids = self._ids[: self._bounds[-1]]
 
 
 def share_tokenizer(spark: SparkSession, path: str) -> Broadcast[str]:
