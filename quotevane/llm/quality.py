@@ -42,6 +42,7 @@ _BYTE_CLASSES = np.array(
 # Standardised statistics are clipped, as the kernel knows nothing of points far from all others.
 _CLIP = 4.0
 _MIN_SCALE = 0.05
+_EXAMPLES_PER_TASK = 50_000
 _SCORE_BINS = np.linspace(-0.5, 1.5, 2_001)
 
 
@@ -136,6 +137,8 @@ def fit_quality_model(
     that label as its score; with no labels at all, every text gets 0.5.
     """
     examples = checkpoint(_examples(documents, labels, label, method.n_folds))
+    # A partition's equations take megabytes, however few examples it has.
+    examples = examples.coalesce(1 + examples.count() // _EXAMPLES_PER_TASK)
     features = _draw_features(examples, method)
     weights, *fold_weights = _solve_ridge(examples, features, method)
     return QualityModel(features, weights, _calibrate(examples, features, np.array(fold_weights)))
