@@ -10,6 +10,7 @@ Queries and candidates meet in tiles of a bounded size. Nothing is broadcast or
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Literal
 
@@ -109,8 +110,8 @@ def _search_tile(tile: pa.Table, search: Search) -> Columns:
     ids, is_query = tile["vec_id"].to_numpy(), tile["is_query"].to_numpy()
     vectors = _padded_matrix(tile["embedding"].combine_chunks())
     pruner = Pruner(ids[is_query], vectors[is_query], ids[~is_query], vectors[~is_query], search)
-    firsts = range(0, max(1, is_query.sum()), _QUERIES_AT_ONCE)
-    found = [pruner.best(np.arange(is_query.sum())[first:][:_QUERIES_AT_ONCE]) for first in firsts]
+    queries = np.arange(is_query.sum())
+    found = map(pruner.best, np.array_split(queries, 1 + len(queries) // _QUERIES_AT_ONCE))
     return dict(zip(["query_id", "vec_id", "score"], map(np.concatenate, zip(*found))))
 
 
@@ -123,6 +124,15 @@ def _padded_matrix(lists: pa.ListArray) -> np.ndarray:
     return vectors.astype(object) if is_huge and values.dtype.kind == "i" else vectors
 
 
+def _growing_steps(n: int, first_size: int) -> Iterator[np.ndarray]:
+    """``range(n)`` in steps that start small, as nothing is pruned until there is a k-th best."""
+    done = 0
+    while done < n:
+        size = min(max(first_size, done, 1), _CANDIDATES_AT_ONCE, n - done)
+        yield np.arange(done, done + size)
+        done += size
+
+
 def _squared_norms(vectors: np.ndarray) -> np.ndarray:
     return (vectors * vectors).sum(axis=1)
 
@@ -151,8 +161,7 @@ class Pruner:
         """The query id, candidate id and score of the ``k`` best pairs of each of some queries."""
         k, to_beat = self._search.k, np.full(len(self._query_ids), -np.inf)
         best = queries[:0], queries[:0], self._scores(queries[:0], queries[:0])
-        for first in range(0, len(self._candidate_ids), _CANDIDATES_AT_ONCE):
-            some = np.arange(len(self._candidate_ids))[first:][:_CANDIDATES_AT_ONCE]
+        for some in _growing_steps(len(self._candidate_ids), first_size=4 * k):
             query, candidate = self.survivors(queries, some, to_beat)
             score = self._scores(query, candidate)
             better = np.flatnonzero(score >= to_beat[query])
