@@ -14,11 +14,12 @@ from dataclasses import dataclass
 from itertools import pairwise
 
 import ahocorasick
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotevane.llm.documents import id_and_text, without_ids
-from quotevane.llm.tasks import Batches, Columns, map_partitions, text_chunks
+from quotevane.llm.documents import id_and_text, identified, utf8
+from quotevane.llm.tasks import Batches, Columns, map_partitions, map_texts, text_chunks
 from quotevane.operators.joins import union_all
 from quotevane.runtime import checkpoint
 
@@ -59,19 +60,28 @@ def find_contamination(
     repeated rows, while a repeated item counts once. Rows without an id take no part, and an empty
     table on either side gives no rows.
     """
-    texts, items = id_and_text(documents), checkpoint(id_and_text(benchmark, "item_id").distinct())
-    n_bytes = items.agg(F.zeroifnull(F.sum(F.length("text") + 8))).first()[0]
-    n_blocks = max(1, math.ceil(n_bytes / method.block_bytes))
-    block_of_item = F.pmod(F.xxhash64("item_id", "text"), n_blocks)
-    blocks = (items.where(block_of_item == number) for number in range(n_blocks))
-    return union_all(_match_block(texts, block, method) for block in blocks)
+    texts = id_and_text(documents)
+    return union_all(_match_block(texts, items, method) for items in _blocks(benchmark, method))
 
 
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, method: EditMatching = EditMatching()
 ) -> DataFrame:
-    """The documents that have an id and hold no benchmark item, with all their columns."""
-    return without_ids(documents, find_contamination(documents, benchmark, method))
+    """The rows with an id in which ``find_contamination`` finds nothing, with all their columns.
+
+    This is a plain filter, however many documents go.
+    """
+
+    def without(rows: DataFrame, items: DataFrame) -> DataFrame:
+        index = _share_index(items, method)
+        is_clean = map_texts(utf8("text"), lambda texts: map(index.value.misses, texts), "boolean")
+        return rows.where(is_clean)
+
+    first, *further = _blocks(benchmark, method)
+    kept = without(identified(documents), first)
+    for items in further:
+        kept = without(checkpoint(kept), items)
+    return kept
 
 
 def normal_form(text: bytes) -> str:
@@ -140,6 +150,10 @@ class PieceIndex:
                 start = end - 1 - backwards.index(distance)
                 yield from ((item_id, len(pattern), distance, start, end) for item_id in item_ids)
 
+    def misses(self, text: bytes) -> bool:
+        """Whether no item is in a text."""
+        return not any(self.matches(text))
+
     def _windows(self, line: str) -> dict[int, list[tuple[int, int]]]:
         """For each item with piece hits, the words around each hit that a match could cover."""
         windows, counted_to, n_words = defaultdict(list), 0, 0
@@ -162,9 +176,22 @@ def _merged(spans: list[tuple[int, int]]) -> list[list[int]]:
     return merged
 
 
+def _blocks(benchmark: DataFrame, method: EditMatching) -> list[DataFrame]:
+    """The distinct items, dealt into at least one block of about ``block_bytes`` at the most."""
+    items = checkpoint(id_and_text(benchmark, "item_id").distinct())
+    n_bytes = items.agg(F.zeroifnull(F.sum(F.length("text") + 8))).first()[0]
+    n_blocks = max(1, math.ceil(n_bytes / method.block_bytes))
+    block_of_item = F.pmod(F.xxhash64("item_id", "text"), n_blocks)
+    return [items.where(block_of_item == number) for number in range(n_blocks)]
+
+
+def _share_index(items: DataFrame, method: EditMatching) -> Broadcast[PieceIndex]:
+    return items.sparkSession.sparkContext.broadcast(PieceIndex(items.collect(), method))
+
+
 def _match_block(texts: DataFrame, items: DataFrame, method: EditMatching) -> DataFrame:
     """Match all texts with a block of items, and store the result so that the block can go."""
-    index = texts.sparkSession.sparkContext.broadcast(PieceIndex(items.collect(), method))
+    index = _share_index(items, method)
 
     def match(batches: Batches) -> Iterator[Columns]:
         for chunk in text_chunks(batches):

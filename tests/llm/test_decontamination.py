@@ -62,7 +62,7 @@ def test_edited_items_are_found_among_odd_documents(spark, block_bytes):
     item = [f"émot{n}" for n in range(20)]
     within_budget = ["new", *item[1:5], "extra", *item[5:9], *item[10:15], "other", *item[16:]]
     planted = [
-        (20, f"{prose(1, 30_000)} “{'”, '.join(item).upper()}"),
+        (20, f"{prose(1, 30_000)} “{'”,\u00a0'.join(item).upper()}"),
         (21, f"{prose(2, 5)} {' '.join(within_budget)} {prose(3, 5)}"),
         (22, " ".join(within_budget[:-1])),
     ]
@@ -75,12 +75,14 @@ def test_edited_items_are_found_among_odd_documents(spark, block_bytes):
     ]
 
 
-def test_only_contaminated_documents_are_dropped(both_paths, spark):
+@pytest.mark.parametrize("block_bytes", [EditMatching.block_bytes, 200])
+def test_only_contaminated_documents_are_dropped(spark, block_bytes):
     rows = documents(spark, ODD_DOCUMENTS + [(n, prose(8, 50)) for n in range(100, 120)])
-    kept = drop_contaminated(rows, benchmark(spark, [(0, prose(8, 50))]))
+    items = benchmark(spark, [(0, prose(8, 50)), (1, "a negative ID")])
+    kept = drop_contaminated(rows, items, EditMatching(block_bytes=block_bytes))
     assert kept.columns == rows.columns
     assert sorted(row.doc_id for row in kept.collect()) == [
-        doc_id for doc_id, _ in IDENTIFIED if doc_id not in (8, 9)
+        doc_id for doc_id, _ in IDENTIFIED if doc_id not in (-7, 8, 9)
     ]
 
 
