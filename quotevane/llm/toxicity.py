@@ -148,7 +148,7 @@ def fit_chain(
             link = _fit_link(evidence, earlier, truth, rows, len(vocabulary), training)
             out_of_fold[folds == fold] = link.predict(evidence, earlier)[folds == fold]
         links[category] = _fit_link(evidence, earlier, truth, known, len(vocabulary), training)
-        earlier.append(out_of_fold)
+        earlier = [*earlier, out_of_fold]
     return ClassifierChain(vocabulary, links)
 
 
