@@ -5,8 +5,9 @@
    words.
 2. The anchors are laid end to end and cut into shards with equal amounts of text. A heavy anchor,
    such as that of a flood of copies, is spread over as many shards as it fills.
-3. Each shard builds an inverted index. A seed document opens a window, and its best unused
-   neighbours in the shard fill it. The one that overflows is cut, and seeds the next window.
+3. Each shard builds an inverted index. A seed document opens a window, all its words are the query,
+   and its best unused neighbours in the shard fill the window. The one that overflows is cut, and
+   seeds the next.
 
 The text is shuffled once and encoded once, and only the last sequence of a shard is padded.
 """
@@ -38,6 +39,8 @@ _TERM_BUCKETS, _ANCHORS = 1 << 18, 1 << 16
 _K1, _B = 1.2, 0.75
 # What a document adds to its shard besides its text, so that empty ones fill shards too.
 _ROW_BYTES = 256
+# From this share of a shard's documents on, a term's postings are quicker to add up as a full row.
+_FREQUENT_SHARE = 1 / 16
 _SEQUENCE_BITS = 32
 _SEQUENCE_SCHEMA = (
     "sequence_id long, n_tokens long, token_ids binary, pieces array<struct<"
@@ -47,13 +50,12 @@ _SEQUENCE_SCHEMA = (
 
 @dataclass(frozen=True)
 class Packing:
-    """The shape of a sequence, the text per shard and the number of terms in a seed's query."""
+    """The shape of a sequence, and the text per shard."""
 
     length: int = 1_024
     end_id: int = 0
     pad_id: int = 0
     shard_bytes: int = 4 << 20
-    query_terms: int = 32
 
 
 @dataclass(frozen=True)
@@ -95,7 +97,7 @@ def pack_by_retrieval(
     def pack(shard: pa.Table) -> Columns:
         doc_ids, texts = zip(*sorted(zip(shard["doc_id"].to_pylist(), shard["text"].to_pylist())))
         ids, bounds = encoder_for(tokenizer.value).encode(texts, packing.end_id)
-        index = ShardIndex(texts, corpus.value, packing.query_terms)
+        index = ShardIndex(texts, corpus.value)
         order = list(fill_windows(index, np.diff(bounds).tolist(), packing.length))
         in_order = [ids[bounds[doc] : bounds[doc + 1]] for doc in order]
         first_id = shard["shard"][0].as_py() << _SEQUENCE_BITS
@@ -148,36 +150,49 @@ def corpus_statistics(texts: DataFrame) -> CorpusStatistics:
 class ShardIndex:
     """A BM25 inverted index of all the words of one shard's documents.
 
-    A document's query is made of its weightiest terms among those that another document has too.
+    A rare term has a list of postings, and a frequent one a row with a weight for every document.
     """
 
-    def __init__(self, texts: Sequence[bytes], corpus: CorpusStatistics, query_terms: int):
-        words, doc_bits = Words(texts), 63 - TERM_BITS
-        postings, counts = np.unique(words.terms() << doc_bits | words.owners, return_counts=True)
-        term_firsts = np.flatnonzero(np.diff(postings >> doc_bits, prepend=-1))
-        n_postings = np.diff(term_firsts, append=len(postings))
-        shared = np.repeat(n_postings > 1, n_postings)
-        postings, counts, n_postings = postings[shared], counts[shared], n_postings[n_postings > 1]
-
-        self._n_docs = len(texts)
-        self._docs = postings & (1 << doc_bits) - 1
-        damping = _K1 * (1 - _B + _B * words.per_text / corpus.mean_words)
-        idf = corpus.idf[(postings >> doc_bits) % _TERM_BUCKETS]
-        self._weights = idf * counts * (_K1 + 1) / (counts + damping[self._docs])
-
-        # The fraction orders a document's postings from the weightiest down.
-        by_doc = np.argsort(self._docs + 1 / (2 + self._weights), kind="stable")
-        self._doc_bounds = bounds_of(np.bincount(self._docs, minlength=len(texts))).tolist()
-        self._list_starts = np.repeat(bounds_of(n_postings)[:-1], n_postings)[by_doc]
-        self._list_lengths = np.repeat(n_postings, n_postings)[by_doc]
-        self._query_terms = query_terms
+    def __init__(self, texts: Sequence[bytes], corpus: CorpusStatistics):
+        n_postings, self._docs, self._weights = _shared_postings(Words(texts), corpus)
+        is_frequent = n_postings >= _FREQUENT_SHARE * len(texts)
+        terms = np.repeat(np.arange(len(n_postings)), n_postings)
+        in_row, in_list = np.flatnonzero(is_frequent[terms]), np.flatnonzero(~is_frequent[terms])
+
+        row_of_term = np.cumsum(is_frequent) - 1
+        self._rows = np.zeros((is_frequent.sum(), len(texts)), np.float32)
+        self._rows[row_of_term[terms[in_row]], self._docs[in_row]] = self._weights[in_row]
+
+        doc_terms = np.sort(self._docs[in_list] * len(n_postings) + terms[in_list])
+        docs, rare_terms = np.divmod(doc_terms, len(n_postings))
+        self._doc_bounds = bounds_of(np.bincount(docs, minlength=len(texts))).tolist()
+        self._list_starts = bounds_of(n_postings)[rare_terms]
+        self._list_lengths = n_postings[rare_terms]
 
     def scores(self, seed: int) -> np.ndarray:
-        """The BM25 score of every document for the seed's query."""
-        first = self._doc_bounds[seed]
-        query = slice(first, min(first + self._query_terms, self._doc_bounds[seed + 1]))
-        hits = ranges(self._list_starts[query], self._list_lengths[query])
-        return np.bincount(self._docs[hits], self._weights[hits], self._n_docs)
+        """The BM25 score of every other document, with all the seed's words as the query."""
+        rare = slice(self._doc_bounds[seed], self._doc_bounds[seed + 1])
+        hits = ranges(self._list_starts[rare], self._list_lengths[rare])
+        of_frequent = self._rows[self._rows[:, seed] > 0].sum(axis=0)
+        return of_frequent + np.bincount(self._docs[hits], self._weights[hits], len(of_frequent))
+
+
+def _shared_postings(words: Words, corpus: CorpusStatistics) -> tuple[np.ndarray, ...]:
+    """The length of each term's list, and the documents and BM25 weights of all lists end to end.
+
+    A term that only one document has adds to no neighbour's score, and gets no list.
+    """
+    doc_bits = 63 - TERM_BITS
+    postings, counts = np.unique(words.terms() << doc_bits | words.owners, return_counts=True)
+    term_firsts = np.flatnonzero(np.diff(postings >> doc_bits, prepend=-1))
+    n_postings = np.diff(term_firsts, append=len(postings))
+    shared = np.repeat(n_postings > 1, n_postings)
+    postings, counts = postings[shared], counts[shared]
+
+    docs = postings & (1 << doc_bits) - 1
+    damping = _K1 * (1 - _B + _B * words.per_text / corpus.mean_words)
+    idf = corpus.idf[(postings >> doc_bits) % _TERM_BUCKETS]
+    return n_postings[n_postings > 1], docs, idf * counts * (_K1 + 1) / (counts + damping[docs])
 
 
 def fill_windows(index: ShardIndex, n_tokens: Sequence[int], length: int) -> Iterator[int]:

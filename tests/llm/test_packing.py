@@ -16,7 +16,7 @@ from quotevane.llm.packing import (
     fill_windows,
     pack_by_retrieval,
 )
-from quotevane.llm.words import split_words
+from quotevane.llm.words import Words, split_words
 from tests.compare import run_sql
 from tests.llm.brute_force import assert_exact_cover
 from tests.llm.made_up import IDENTIFIED, ODD_DOCUMENTS, documents, prose
@@ -43,22 +43,32 @@ def test_tables_without_words_or_rows(spark):
     assert pack(documents(spark, []), Packing()).collect() == []
 
 
-def test_index_scores_are_bm25_with_the_statistics_of_the_whole_corpus(spark):
-    texts = [f"{'ab ' * (n % 4)}w{n % 3} {'v ' * (n % 2)}only{n}".encode() for n in range(12)]
+@pytest.mark.parametrize("n_in_shard", [1, 7, 90])
+def test_index_scores_are_bm25_of_all_words_with_the_statistics_of_the_corpus(spark, n_in_shard):
+    def text_of(n):
+        from_frequent_to_rare = " ".join(f"m{size}r{n % size}" for size in range(1, 50))
+        return f"{'ab ' * (n % 4)}{from_frequent_to_rare} {'v ' * (n % 2)}only{n}"
+
+    texts = [text_of(n).encode() for n in range(120)]
     rows = documents(spark, [(n, text.decode()) for n, text in enumerate(texts)])
-    index = ShardIndex(texts[:7], corpus_statistics(id_and_text(rows)), query_terms=99)
+    corpus = corpus_statistics(id_and_text(rows))
+    index = ShardIndex(texts[:n_in_shard], corpus)
 
     counts = [Counter(split_words(text)) for text in texts]
     mean_words = np.mean([words.total() for words in counts])
+    terms = list(set().union(*counts))
+    bucket_of = dict(zip(terms, Words(terms).terms() % len(corpus.idf)))
+    frequencies = Counter(bucket_of[term] for words in counts for term in words)
 
     def weight(term, words):
-        n_with = sum(term in other for other in counts)
+        n_with = min(frequencies[bucket_of[term]], 120)
         damping = 1.2 * (0.25 + 0.75 * words.total() / mean_words)
-        idf = math.log(1 + (12 - n_with + 0.5) / (n_with + 0.5))
+        idf = math.log(1 + (120 - n_with + 0.5) / (n_with + 0.5))
         return idf * words[term] * 2.2 / (words[term] + damping)
 
-    for seed in range(7):
-        expected = [sum(weight(term, words) for term in counts[seed]) for words in counts[:7]]
+    in_shard = counts[:n_in_shard]
+    for seed, query in enumerate(in_shard):
+        expected = [sum(weight(term, words) for term in query & words) for words in in_shard]
         assert np.delete(index.scores(seed), seed) == pytest.approx(np.delete(expected, seed))
 
 
