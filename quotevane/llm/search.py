@@ -6,12 +6,14 @@ distance, and it tightens as the segments get shorter. The statistics keep a vec
 same sum also bounds the inner product from above. A pair is dropped at the first resolution at
 which it cannot beat the query's k-th best score so far, and only the survivors are scored exactly.
 
-Queries and candidates meet in tiles of a bounded size. Nothing is broadcast or collected.
+Blocks of queries and of candidates meet in tiles. A block holds a bounded number of components,
+however long the vectors are. Nothing is broadcast or collected.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import Literal
 
 import numpy as np
@@ -34,15 +36,18 @@ _SLACK = 1e-9
 class Search:
     """The ``k`` highest scores: inner products, or negated squared Euclidean distances.
 
-    The segment lengths, coarse to fine, and the rows per tile change the cost but never the result.
+    The segment lengths, coarse to fine, and a tile's size change the cost but never the result.
+    Either side of a tile has about ``tile_values`` components at the most. Larger tiles mean fewer
+    copies of each vector in the shuffle, and a higher score to beat.
     """
 
     k: int = 5
     metric: Literal["inner_product", "euclidean"] = "inner_product"
     exclude_own_id: bool = True
     segment_lengths: tuple[int, ...] = (16, 4, 2)
-    tile_queries: int = 4_096
-    tile_candidates: int = 4_096
+    tile_queries: int = 32_768
+    tile_candidates: int = 32_768
+    tile_values: int = 1 << 21
 
 
 def all_finite(vector: Column) -> Column:
@@ -68,8 +73,13 @@ def top_k(queries: DataFrame, candidates: DataFrame, search: Search = Search())
     """
     kinds = [side.schema["embedding"].dataType.elementType for side in (queries, candidates)]
     number = "long" if all(isinstance(kind, IntegralType) for kind in kinds) else "double"
-    queries, n_rows = _in_blocks(queries, number, search.tile_queries)
-    candidates, n_columns = _in_blocks(candidates, number, search.tile_candidates)
+    queries, candidates = _usable(queries, number), _usable(candidates, number)
+    (n_queries, query_width), (n_candidates, width) = _shape(queries), _shape(candidates)
+    n_cores = queries.sparkSession.sparkContext.defaultParallelism
+    n_rows, n_columns = tile_grid(n_queries, n_candidates, max(query_width, width), n_cores, search)
+
+    def own(n_blocks: int) -> Column:
+        return F.pmod(F.xxhash64("vec_id"), n_blocks).cast("int")
 
     def every(n_blocks: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
@@ -78,16 +88,30 @@ def top_k(queries: DataFrame, candidates: DataFrame, search: Search = Search())
         place = [row.alias("row"), column.alias("column"), F.lit(is_query).alias("is_query")]
         return side.select("vec_id", "embedding", *place)
 
-    tiles = placed(queries, F.col("block"), every(n_columns), True).unionByName(
-        placed(candidates, every(n_rows), F.col("block"), False)
+    tiles = placed(queries, own(n_rows), every(n_columns), True).unionByName(
+        placed(candidates, every(n_rows), own(n_columns), False)
     )
-    schema = f"query_id long, vec_id long, score {number}"
-    found = map_groups(tiles, ["row", "column"], lambda tile: _search_tile(tile, search), schema)
+    tiles, schema = _dealt(tiles, n_rows, n_columns), f"query_id long, vec_id long, score {number}"
+    found = map_groups(tiles, ["task", "row", "column"], partial(_search_tile, search), schema)
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(best_first))
     return ranked.where(F.col("rank") <= search.k).select("query_id", "rank", "vec_id", "score")
 
 
+def tile_grid(
+    n_queries: int, n_candidates: int, width: int, n_cores: int, search: Search
+) -> tuple[int, int]:
+    """The numbers of query blocks and candidate blocks, for vectors of up to ``width`` components.
+
+    Cores that would stay idle get a share of the queries, as fewer candidates would prune less.
+    """
+    rows_that_fit = max(1, search.tile_values // max(1, width))
+    n_rows = math.ceil(n_queries / min(search.tile_queries, rows_that_fit))
+    n_columns = max(1, math.ceil(n_candidates / min(search.tile_candidates, rows_that_fit)))
+    busy_rows = min(n_cores // n_columns, n_queries // _QUERIES_AT_ONCE)
+    return max(1, n_rows, busy_rows), n_columns
+
+
 def segment_statistics(vectors: np.ndarray, length: int) -> np.ndarray:
     """Segment means and deviations, scaled so that their distances bound those of the vectors."""
     padded = np.pad(vectors.astype(float), ((0, 0), (0, -vectors.shape[1] % length)))
@@ -95,17 +119,28 @@ def segment_statistics(vectors: np.ndarray, length: int) -> np.ndarray:
     return math.sqrt(length) * np.hstack([segments.mean(axis=2), segments.std(axis=2)])
 
 
-def _in_blocks(rows: DataFrame, number: str, size: int) -> tuple[DataFrame, int]:
-    usable = checkpoint(
+def _usable(rows: DataFrame, number: str) -> DataFrame:
+    return checkpoint(
         rows.where(F.col("vec_id").isNotNull() & all_finite(F.col("embedding")))
         .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
         .agg(F.min(F.col("embedding").cast(f"array<{number}>")).alias("embedding"))
     )
-    n_blocks = max(1, math.ceil(usable.count() / size))
-    return usable.withColumn("block", F.pmod(F.xxhash64("vec_id"), n_blocks).cast("int")), n_blocks
 
 
-def _search_tile(tile: pa.Table, search: Search) -> Columns:
+def _shape(vectors: DataFrame) -> tuple[int, int]:
+    """The number of vectors and the length of the longest."""
+    return vectors.agg(F.count("*"), F.zeroifnull(F.max(F.size("embedding")))).first()
+
+
+def _dealt(tiles: DataFrame, n_rows: int, n_columns: int) -> DataFrame:
+    """Deal the tiles to tasks in turn. They are too much work to be merged by their few bytes."""
+    n_partitions = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = min(n_rows * n_columns, n_partitions)
+    task = (F.col("row").cast("long") * n_columns + F.col("column")) % n_tasks
+    return tiles.withColumn("task", task.cast("int")).repartitionById(n_tasks, "task")
+
+
+def _search_tile(search: Search, tile: pa.Table) -> Columns:
     tile = tile.sort_by("vec_id")
     ids, is_query = tile["vec_id"].to_numpy(), tile["is_query"].to_numpy()
     vectors = _padded_matrix(tile["embedding"].combine_chunks())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quotevane.llm import queries_sql
 from quotevane.llm.__main__ import main
-from quotevane.llm.search import Pruner, Search, quantise, segment_statistics, top_k
+from quotevane.llm.search import Pruner, Search, quantise, segment_statistics, tile_grid, top_k
 from tests.compare import assert_same_rows, run_sql
 from tests.llm.made_up import with_clashing_columns
 from tests.made_up import table
@@ -58,6 +58,26 @@ def test_tiles_and_pruning_give_the_brute_force_result(spark, metric, number):
     assert sorted(top_k(rows.where("vec_id % 50 = 0"), rows, search).collect()) == expected
 
 
+@pytest.mark.parametrize("width", [0, 64, 4_096, 100_000])
+def test_a_tile_holds_a_bounded_number_of_components(width):
+    search, sizes = Search(), (2_000_000, 100_000_000)
+    for n_vectors, n_blocks in zip(sizes, tile_grid(*sizes, width, 8_000, search)):
+        assert n_vectors / n_blocks * width <= search.tile_values
+        assert n_vectors / n_blocks <= search.tile_candidates
+
+
+def test_spare_cores_share_the_queries_and_not_the_candidates():
+    assert tile_grid(10_000, 60_000, 64, 8, Search()) == (4, 2)
+    assert tile_grid(10, 60_000, 64, 8, Search()) == (1, 2)
+    assert tile_grid(0, 0, 0, 8, Search()) == (1, 1)
+
+
+def test_one_long_vector_shrinks_the_tiles_and_changes_no_result(spark):
+    rows = vectors(spark, "long", [(0, [1] * 500), *((n, [n % 7, -n]) for n in range(1, 12))])
+    roomy, tight = (top_k(rows, rows, Search(tile_values=n)).collect() for n in (10**6, 1_500))
+    assert len(roomy) == 12 * 5 and sorted(tight) == sorted(roomy)
+
+
 def test_odd_vectors(spark):
     odd = [(0, [1.0, -0.001]), (0, [1.0, -0.001]), (1, [2.0]), (2, []), (3, [0.5, 1.0, 9.0])]
     odd += [(4, None), (5, [None]), (6, [math.nan]), (7, [-math.inf]), (None, [1.0]), (8, [1e30])]
