@@ -3,9 +3,13 @@
 Given the stock effects, the best period effect is simply the period's mean residual. Putting
 that in leaves one linear equation per stock, solved here by conjugate gradients: each step is
 one pass over the labels, a well-filled panel needs a handful, and unlike alternating means the
-method does not stall when stocks share few periods. All vectors stay distributed.
+method does not stall when stocks share few periods. All vectors stay distributed, and the labels
+are shuffled once for all steps.
 """
 
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +19,11 @@ from quotevane.operators.joins import lookup, union_all
 from quotevane.runtime import checkpoint
 from quotevane.schemas import BUCKET, PERIOD, STOCK
 
+# The labels of the ordinary periods and those of the hot ones, each with their groups.
+_Panel = list[tuple[DataFrame, Groups]]
+
+_LABELS_PER_TASK = 1_000_000
+
 
 def stock_and_period_effects(
     targets: DataFrame, tolerance: float = 1e-9, max_steps: int = 2_000
@@ -26,7 +35,8 @@ def stock_and_period_effects(
     positive = targets.where(F.col("target") > 0).dropDuplicates(BUCKET)
     labels = checkpoint(positive.withColumn("log_target", F.log("target")))
     periods = find_groups(labels, PERIOD)
-    effects = _solve_stock_effects(labels, periods, tolerance, max_steps)
+    with _laid_out_by_period(labels.drop("target"), periods) as panel:
+        effects = _solve_stock_effects(panel, tolerance, max_steps)
     period_effect = F.avg(F.col("log_target") - F.col("stock_effect"))
     return attach(lookup(labels, effects, STOCK), periods, {"period_effect": period_effect}).select(
         *BUCKET,
@@ -37,21 +47,35 @@ def stock_and_period_effects(
     )
 
 
-def _excess_by_stock(labels: DataFrame, periods: Groups, column: str) -> DataFrame:
+@contextmanager
+def _laid_out_by_period(labels: DataFrame, periods: Groups) -> Iterator[_Panel]:
+    """Cache the ordinary periods, each whole and in one partition. Hot ones stay spread.
+
+    Unlike a checkpoint, a cache keeps its partitioning. What an executor loses of it is rebuilt.
+    """
+    n_tasks, panel = 1 + labels.count() // _LABELS_PER_TASK, []
+    with ExitStack() as cached:
+        for part, groups in periods.split(labels):
+            if not groups.all_hot:
+                part = part.repartition(n_tasks, *PERIOD).sortWithinPartitions(*PERIOD).persist()
+                cached.callback(part.unpersist)
+            panel.append((part, groups))
+        yield panel
+
+
+def _excess_by_stock(panel: _Panel, column: str) -> DataFrame:
     """Per stock: its ``n`` labels, and by how much a column exceeds its period means in all."""
-    centred = attach(labels, periods, {"period_mean": F.avg(column)})
+    centred = union_all(attach(*part, {"period_mean": F.avg(column)}) for part in panel)
     return centred.groupBy(*STOCK).agg(
         F.count("*").alias("n"), F.sum(F.col(column) - F.col("period_mean")).alias("excess")
     )
 
 
-def _solve_stock_effects(
-    labels: DataFrame, periods: Groups, tolerance: float, max_steps: int
-) -> DataFrame:
+def _solve_stock_effects(panel: _Panel, tolerance: float, max_steps: int) -> DataFrame:
     residual, direction, response = F.col("residual"), F.col("direction"), F.col("excess")
     mean_residual = residual / F.col("n")
     state = checkpoint(
-        _excess_by_stock(labels, periods, "log_target")
+        _excess_by_stock(panel, "log_target")
         .withColumnRenamed("excess", "residual")
         .withColumns({"stock_effect": F.lit(0.0), "direction": F.lit(0.0)})
     )
@@ -63,7 +87,7 @@ def _solve_stock_effects(
         if worst is None or worst <= tolerance:
             return state.select(*STOCK, "stock_effect")
         state = state.withColumn("direction", mean_residual + misfit / previous_misfit * direction)
-        state = _with_response(state, labels, periods)
+        state = _with_response(state, panel)
         step = misfit / state.agg(F.sum(direction * response)).first()[0]
         state = state.withColumns(
             {
@@ -75,10 +99,11 @@ def _solve_stock_effects(
     raise RuntimeError(f"the stock effects did not converge in {max_steps} steps")
 
 
-def _with_response(state: DataFrame, labels: DataFrame, periods: Groups) -> DataFrame:
+def _with_response(state: DataFrame, panel: _Panel) -> DataFrame:
     """Add ``excess``: how much of each stock's residual a unit step in ``direction`` removes."""
-    moved = lookup(labels, state.select(*STOCK, "direction"), STOCK)
-    responses = _excess_by_stock(moved, periods, "direction").select(*STOCK, "excess")
+    directions = checkpoint(state.select(*STOCK, "direction"))
+    moved = [(lookup(labels, directions, STOCK), periods) for labels, periods in panel]
+    responses = _excess_by_stock(moved, "direction").select(*STOCK, "excess")
     # Joining the state to something derived from it would square Spark's size estimate each step.
     both = union_all([state, responses])
     values = [name for name in both.columns if name not in STOCK]

@@ -9,6 +9,7 @@ paths give the same result.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,13 +36,18 @@ class Groups:
         """The rows that belong to a group listed in ``hot_keys``."""
         return self._match(rows, "left_semi")
 
-    def route(self, rows: DataFrame, ordinary: Transform, hot: Transform) -> DataFrame:
-        """Apply ``hot`` to the rows of hot groups and ``ordinary`` to all others."""
+    def split(self, rows: DataFrame) -> list[tuple[DataFrame, "Groups"]]:
+        """The ordinary rows and the hot ones, where there can be any, each with its own groups."""
+        ordinary, hot = Groups(self.keys), replace(self, all_hot=True)
         if self.all_hot:
-            return hot(rows)
+            return [(rows, hot)]
         if self.hot_keys is None:
-            return ordinary(rows)
-        return ordinary(self._match(rows, "left_anti")).unionByName(hot(self.hot_rows(rows)))
+            return [(rows, ordinary)]
+        return [(self._match(rows, "left_anti"), ordinary), (self.hot_rows(rows), hot)]
+
+    def route(self, rows: DataFrame, ordinary: Transform, hot: Transform) -> DataFrame:
+        """Apply ``hot`` to the rows of hot groups and ``ordinary`` to all others."""
+        return self.separately(rows, lambda part, own: hot(part) if own.all_hot else ordinary(part))
 
     def separately(
         self, rows: DataFrame, steps: Callable[[DataFrame, "Groups"], DataFrame]
@@ -50,11 +56,7 @@ class Groups:
 
         Splitting once spares every later step from splitting the union of the one before.
         """
-        return self.route(
-            rows,
-            ordinary=lambda part: steps(part, Groups(self.keys)),
-            hot=lambda part: steps(part, replace(self, all_hot=True)),
-        )
+        return reduce(lambda a, b: a.unionByName(b), (steps(*part) for part in self.split(rows)))
 
     def _match(self, rows: DataFrame, how: str) -> DataFrame:
         return rows.join(F.broadcast(self.hot_keys), self.keys, how).select(*rows.columns)

@@ -13,6 +13,7 @@ from quotevane.operators.joins import keep_listed, lookup
 from quotevane.operators.order_flow import bucket_flows
 from quotevane.operators.spikes import flag_spikes
 from quotevane.plans import baselines, exploration, market, microstructure, quality, returns
+from quotevane.runtime import checkpoint
 from quotevane.schemas import BOOK_SCHEMA
 from quotevane.sources.folders import read_stock_folders, write_stock_folders
 from quotevane.sources.tables import Tables
@@ -118,3 +119,18 @@ def test_only_a_table_within_the_limit_is_broadcast(spark, plan_of, n_rows, broa
     with settings(spark, TIGHT_LIMITS):
         joined = lookup(spark.range(50), spark.range(n_rows).withColumn("x", F.lit(1)), ["id"])
         assert steps(plan_of(joined), "BroadcastExchange") == broadcasts
+
+
+def test_no_step_towards_the_effects_shuffles_the_labels_again(spark, small_dir, plan_of):
+    plans = []
+
+    def note_plan(rows):
+        plans.append(plan_of(rows))
+        return checkpoint(rows)
+
+    with patch.multiple("quotevane.models.effects", checkpoint=note_plan, _LABELS_PER_TASK=50):
+        market.stock_and_period_effects(spark, small_dir)
+    _, *later_passes = [plan for plan in plans if steps(plan, "Window")]
+    assert len(later_passes) > 1
+    for plan in later_passes:
+        assert not re.search(r"hashpartitioning\(time_id.*ENSURE_REQUIREMENTS", plan)
