@@ -10,6 +10,10 @@ from quotevane.schemas import BEST_QUOTE, BUCKET, FEATURES, STOCK
 from quotevane.sources.required import require_seq
 from quotevane.sources.stored import KeyedTable
 
+# With this many slots per touched bucket, few slots hold two of them.
+_SLOTS_PER_BUCKET = 4
+_SLOT = [*STOCK, "slot"]
+
 
 class LiveFeatures:
     """The nine features of each bucket, stored together with the bucket's summary.
@@ -45,10 +49,7 @@ class LiveFeatures:
         touched = summaries if buckets is None else buckets
         of_touched_stocks = keep_listed(self._table.read(), touched, "stock_id")
         others = of_touched_stocks.join(touched, BUCKET, "left_anti")
-        nearby = _within_reach(others, touched).withColumn("before", _quote_changes())
-        linked = link_buckets(union_all([nearby, summaries.withColumn("may_change", F.lit(True))]))
-        is_changed = F.col("may_change") & ~F.col("before").eqNullSafe(_quote_changes())
-        changed = linked.where(is_changed).select(*others.columns)
+        changed = _relink(_neighbours(others, touched), summaries).select(*others.columns)
         emptied = None if buckets is None else buckets.join(summaries, BUCKET, "left_anti")
         self._table.upsert(changed, removed_keys=emptied)
 
@@ -67,30 +68,57 @@ class LiveFeatures:
         self.update(checkpoint(late.unionByName(surviving.select(*late.columns))), buckets)
 
 
-def _within_reach(stored: DataFrame, touched: DataFrame) -> DataFrame:
-    """The stretch of each stock's buckets that the touched ones can inherit from or hand on to.
+def _neighbours(stored: DataFrame, touched: DataFrame) -> DataFrame:
+    """The stored buckets that a touched one may inherit a best quote from, or hand one on to.
 
-    On either side it ends once every best quote column has had a value. ``may_change`` is false
-    for the buckets ahead of the first touched one. The rest of the table is scanned, not sorted.
+    These are the first and the last bucket of each stretch with a value in each best quote column.
+    ``heirs`` has the periods of the first ones. They are found by a map-side aggregate of a few
+    columns, so the rest of the table is scanned but neither sorted nor written.
     """
-    period, first, last = F.col("time_id"), F.col("first_touched"), F.col("last_touched")
-    spans = touched.groupBy(*STOCK).agg(
-        F.min(period).alias("first_touched"), F.max(period).alias("last_touched")
-    )
-    candidates = lookup(stored, spans, STOCK, "inner")
-    has_value = [F.isnotnull(f"last_{name}") for name in BEST_QUOTE]
-    donors = (F.max(F.when(present & (period < first), period)) for present in has_value)
-    heirs = (F.min(F.when(present & (period > last), period)) for present in has_value)
-    reach = candidates.groupBy(*STOCK).agg(
-        F.least(F.min(first), *donors).alias("reach_from"),
-        F.greatest(F.max(last), *heirs).alias("reach_to"),
+    periods_with_value = [F.when(F.isnotnull(f"last_{n}"), F.col("time_id")) for n in BEST_QUOTE]
+    stretches = _in_stretches(stored, touched).groupBy(*_SLOT, "stretch")
+    ends = stretches.agg(
+        F.array(*map(F.min, periods_with_value)).alias("heirs"),
+        F.array(*map(F.max, periods_with_value)).alias("donors"),
     )
-    return (
-        lookup(candidates, reach, STOCK)
-        .where(period.between(F.col("reach_from"), F.col("reach_to")))
-        .select(*stored.columns, (period >= first).alias("may_change"))
+    period = F.explode(F.array_compact(F.array_union("heirs", "donors"))).alias("time_id")
+    return lookup(stored, ends.select(*STOCK, period, "heirs"), BUCKET, "inner")
+
+
+def _in_stretches(stored: DataFrame, touched: DataFrame) -> DataFrame:
+    """Give buckets the same ``slot`` and ``stretch`` only if no touched one lies between them.
+
+    A stock's touched periods span slots of equal width. Within a slot, one stretch lies ahead of
+    its touched buckets and one behind them, and each bucket in between is a stretch of its own.
+    """
+    period = F.col("time_id")
+    spans = checkpoint(
+        touched.groupBy(*STOCK).agg(
+            F.min(period).alias("span_start"),
+            (F.max(period) + 1.0).alias("span_end"),
+            (F.count("*") * _SLOTS_PER_BUCKET).alias("n_slots"),
+        )
     )
 
+    def in_slots(buckets: DataFrame) -> DataFrame:
+        slot = F.zeroifnull(F.width_bucket(period, "span_start", "span_end", "n_slots"))
+        return lookup(buckets, spans, STOCK, "inner").withColumn("slot", slot)
+
+    extent = F.min(period).alias("first_touched"), F.max(period).alias("last_touched")
+    touched_slots = in_slots(touched).groupBy(*_SLOT).agg(*extent)
+    stretch = F.when(period > F.col("first_touched"), F.least(period, "last_touched"))
+    return lookup(in_slots(stored), touched_slots, _SLOT).withColumn("stretch", stretch)
+
 
-def _quote_changes() -> Column:
-    return F.struct(*QUOTE_CHANGE_FEATURES)
+def _relink(neighbours: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Link new summaries with their neighbours, and keep them and the neighbours that change.
+
+    Where a neighbour is not its stretch's heir, it inherits from within and so stays as it was.
+    """
+    before, now = F.col("before"), F.struct(*QUOTE_CHANGE_FEATURES)
+    linked = link_buckets(union_all([neighbours.withColumn("before", now), summaries]))
+    settled = {
+        name: F.when(F.col("heirs")[i] != F.col("time_id"), before[name]).otherwise(F.col(name))
+        for i, name in enumerate(QUOTE_CHANGE_FEATURES)
+    }
+    return linked.withColumns(settled).where(~before.eqNullSafe(now))
