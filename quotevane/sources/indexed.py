@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quotevane.sources.stored import Commit, StoredTable
 
-_MAX_INDEX_COMMITS = 30
+_COMMITS_PER_MERGE = 16
 
 
 class IndexedTable:
@@ -44,11 +44,8 @@ class IndexedTable:
             self._rows.append(rows, label)
         commit = self._rows.latest()
         if not self._index.just_wrote(label):
-            if len(self._index.commits()) < _MAX_INDEX_COMMITS:
-                self._index.append(self._entries(commit), label)
-            else:
-                merged = self._index.read().unionByName(self._entries(commit))
-                self._index.replace(merged.hint("rebalance"), label)
+            self._index.append(self._entries(commit), label)
+        self._index.merge_generations(_COMMITS_PER_MERGE, self._merged_entries)
         return self._rows.read([commit])
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
@@ -72,6 +69,9 @@ class IndexedTable:
         entries = placed.select(self._key, part)
         return entries if self._names_files else entries.distinct()
 
+    def _merged_entries(self, commits: list[Commit]) -> DataFrame:
+        return self._index.read(commits).hint("rebalance").sortWithinPartitions(self._key)
+
     def _read_listed(self, entries: DataFrame) -> DataFrame:
         parts = entries.select("part").distinct().collect()
         return self._rows.read_parts(sorted(row.part for row in parts))

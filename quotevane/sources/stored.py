@@ -7,7 +7,7 @@ out old commits is left to the owner of the folder.
 """
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,6 +76,18 @@ class StoredTable:
         """Make ``rows`` the whole table, or all that it has from commit number ``since`` on."""
         return self._write(rows, label, since, notes)
 
+    def merge_generations(self, size: int, merge: Callable[[list[Commit]], DataFrame]) -> None:
+        """Wherever ``size`` commits of a generation have gathered, merge them into one of the next.
+
+        Older generations are left alone. So the commits to read, and the times that a row is
+        rewritten, grow only logarithmically. A merged commit takes the label of its last part.
+        """
+        generation = 0
+        while len(peers := self._of_generation(generation)) >= max(2, size):
+            generation += 1
+            label, since = peers[-1].label, peers[0].replaces_from
+            self.replace(merge(peers), label, since, generation=generation)
+
     def read(self, commits: Sequence[Commit] | None = None) -> DataFrame:
         """The rows of the table, or of some of its commits."""
         return self.read_numbered(self.commits() if commits is None else commits).drop(_COMMIT)
@@ -94,6 +106,9 @@ class StoredTable:
         older = (number for number in self._numbers() if number < max(used, default=0))
         return [self._folder(number) for number in older if number not in used]
 
+    def _of_generation(self, generation: int) -> list[Commit]:
+        return [c for c in self.commits() if c.notes.get("generation", 0) == generation]
+
     def _read(self, paths: Sequence[str]) -> DataFrame:
         latest = self.latest()
         if latest is None:
@@ -147,16 +162,14 @@ class StoredTable:
 class KeyedTable:
     """A table with one row per key, to which an upsert adds only the rows that changed.
 
-    Reading lays the later commits over the first. Whenever ``max_changes`` commits of one
-    generation have gathered, they are merged into one of the next, and older ones are left alone.
-    So the commits to read, and the times that a row is rewritten, grow only logarithmically.
+    Reading lays the later commits over the first, and every ``max_changes`` of them are merged.
     Files are sorted by key, which lets a reader of some keys skip the row groups of the others.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_changes: int = 16):
         self._stored = StoredTable(spark, path)
         self._keys = list(keys)
-        self._max_changes = max(2, max_changes)
+        self._max_changes = max_changes
 
     def exists(self) -> bool:
         """Whether any upsert has finished."""
@@ -168,22 +181,18 @@ class KeyedTable:
         if removed_keys is not None:
             removals = removed_keys.select(*self._keys, F.lit(True).alias(_REMOVED))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        self._stored.append(changes.sortWithinPartitions(*self._keys), generation=0)
-
-        generation = 0
-        while len(peers := self._of_generation(generation)) >= self._max_changes:
-            merged, generation = self._newest_rows(peers), generation + 1
-            if peers == self._stored.commits():
-                merged = merged.where(~F.col(_REMOVED))
-            merged = merged.hint("rebalance", self._keys[0]).sortWithinPartitions(*self._keys)
-            self._stored.replace(merged, since=peers[0].replaces_from, generation=generation)
+        self._stored.append(changes.sortWithinPartitions(*self._keys))
+        self._stored.merge_generations(self._max_changes, self._merged)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
         return self._newest_rows(self._stored.commits()).where(~F.col(_REMOVED)).drop(_REMOVED)
 
-    def _of_generation(self, generation: int) -> list[Commit]:
-        return [c for c in self._stored.commits() if c.notes["generation"] == generation]
+    def _merged(self, commits: list[Commit]) -> DataFrame:
+        rows = self._newest_rows(commits)
+        if commits == self._stored.commits():
+            rows = rows.where(~F.col(_REMOVED))
+        return rows.hint("rebalance", self._keys[0]).sortWithinPartitions(*self._keys)
 
     def _newest_rows(self, commits: list[Commit]) -> DataFrame:
         rows = self._stored.read(commits[:1])
