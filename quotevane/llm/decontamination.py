@@ -4,12 +4,16 @@ An item may differ from a passage by ``k`` inserted, deleted or replaced words.
 pieces, at least one piece then occurs unchanged (the pigeonhole principle). One Aho-Corasick pass
 over a document finds all exact piece hits, and Myers' bit-parallel algorithm (1999) gives the true
 edit distance around each. No match within the budget is missed, and no text is shuffled.
+
+Many items may share a piece, such as the stem of a question. One of an item's ``k + 1`` rarest
+words survives the edits too, so such a hit is verified only for the items that have one nearby.
 """
 
 import math
 import re
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from bisect import bisect_left
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -27,6 +31,9 @@ _ASCII_SEPARATORS = bytes(b if b > 127 or bytes([b]).isalnum() else ord(" ") for
 _OTHER_SEPARATORS = re.compile(r"[^\x00-\x7F\w]")
 _MATCH_COLUMNS = ["doc_id", "item_id", "item_words", "distance", "start_word", "end_word"]
 
+# Where a piece comes from: the item's number, the word at which the piece ends, the item's length.
+_Origin = tuple[int, int, int]
+
 
 @dataclass(frozen=True)
 class EditMatching:
@@ -120,23 +127,29 @@ class PieceIndex:
         ids_of.pop(" ", None)
         self._items, self._method = list(ids_of.items()), method
 
-        origins = defaultdict(list)
-        for number, (item, _) in enumerate(self._items):
+        n_items_with = Counter(word for item in ids_of for word in set(item.split()))
+        origins, self._items_by_rare_word = defaultdict(list), defaultdict(list)
+        for number, item in enumerate(ids_of):
             words = item.split()
             n_pieces = method.budget(len(words)) + 1
             for start, end in pairwise(len(words) * i // n_pieces for i in range(n_pieces + 1)):
                 origins[f" {' '.join(words[start:end])} "].append((number, end, len(words)))
-        self._pieces = ahocorasick.Automaton()
-        for piece, places in origins.items():
-            self._pieces.add_word(piece, places)
+            for word in set(sorted(words, key=n_items_with.get)[:n_pieces]):
+                self._items_by_rare_word[word].append(number)
+
+        self._origins: list[list[_Origin]] = list(origins.values())
+        self._longest_item = [max(length for *_, length in some) for some in self._origins]
+        self._pieces = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        for number, piece in enumerate(origins):
+            self._pieces.add_word(piece, number)
         self._pieces.make_automaton()
 
     def matches(self, text: bytes) -> Iterator[tuple[int, int, int, int, int]]:
         """``(item_id, item_words, distance, start_word, end_word)`` for the items in a text."""
         line = normal_form(text)
-        windows = self._windows(line) if self._items else {}
-        words = line.split() if windows else []
-        for number, spans in windows.items():
+        hits = self._hits(line) if self._items else {}
+        words = line.split() if hits else []
+        for number, spans in self._windows(hits, words).items():
             item, item_ids = self._items[number]
             pattern = item.split()
             distance, end = min(
@@ -154,17 +167,40 @@ class PieceIndex:
         """Whether no item is in a text."""
         return not any(self.matches(text))
 
-    def _windows(self, line: str) -> dict[int, list[tuple[int, int]]]:
-        """For each item with piece hits, the words around each hit that a match could cover."""
-        windows, counted_to, n_words = defaultdict(list), 0, 0
-        for closing_space, places in self._pieces.iter(line):
+    def _hits(self, line: str) -> dict[int, list[int]]:
+        """For each piece in a text, the words at which it ends there."""
+        hits, counted_to, n_words = defaultdict(list), 0, 0
+        for closing_space, piece in self._pieces.iter(line):
             n_words += line.count(" ", counted_to, closing_space)
             counted_to = closing_space
-            for number, piece_end, item_words in places:
-                start, slack = n_words - piece_end, self._method.budget(item_words)
-                windows[number].append((max(0, start - slack), start + item_words + slack))
+            hits[piece].append(n_words)
+        return hits
+
+    def _windows(
+        self, hits: Mapping[int, list[int]], words: list[str]
+    ) -> dict[int, list[tuple[int, int]]]:
+        """For each item that may match, the words around each hit that a match could cover."""
+        windows = defaultdict(list)
+        for piece, hit_ends in hits.items():
+            for number, piece_end, item_words in self._possible_origins(piece, hit_ends, words):
+                slack = self._method.budget(item_words)
+                for start in (end - piece_end for end in hit_ends):
+                    windows[number].append((max(0, start - slack), start + item_words + slack))
         return windows
 
+    def _possible_origins(self, piece: int, hit_ends: list[int], words: list[str]) -> list[_Origin]:
+        """A piece's only origin, or else those whose item has a rare word near one of the hits."""
+        origins, longest = self._origins[piece], self._longest_item[piece]
+        if len(origins) == 1:
+            return origins
+        reach = longest + self._method.budget(longest)
+        spans = _merged([(max(0, end - reach), end + reach) for end in hit_ends])
+        nearby = set().union(*(words[start:stop] for start, stop in spans))
+        possible = []
+        for item in set().union(*(self._items_by_rare_word.get(word, ()) for word in nearby)):
+            possible += origins[bisect_left(origins, (item,)) : bisect_left(origins, (item + 1,))]
+        return possible
+
 
 def _merged(spans: list[tuple[int, int]]) -> list[list[int]]:
     merged: list[list[int]] = []

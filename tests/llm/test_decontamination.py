@@ -1,10 +1,12 @@
 """Edit matching against the full table of edit distances."""
 
+from unittest.mock import patch
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from quotevane.llm import queries
+from quotevane.llm import decontamination, queries
 from quotevane.llm.decontamination import (
     EditMatching,
     PieceIndex,
@@ -16,6 +18,7 @@ from tests.compare import run_sql
 from tests.llm.made_up import IDENTIFIED, ODD_DOCUMENTS, documents, prose
 
 WORDS = st.sampled_from("abc")
+FEW_WORDS = st.lists(st.sampled_from("abcdef"), max_size=4)
 
 
 def levenshtein(one, other):
@@ -27,6 +30,17 @@ def levenshtein(one, other):
     return row[-1]
 
 
+def assert_matches_of_the_table(items, words, share):
+    method, expected = EditMatching(share), []
+    spans = [(start, end) for end in range(len(words) + 1) for start in range(end)]
+    for item_id, item in enumerate(items):
+        distance, end, back = min((levenshtein(item, words[s:e]), e, e - s) for s, e in spans)
+        if distance <= share * len(item):
+            expected.append((item_id, len(item), distance, end - back, end))
+    index = PieceIndex(enumerate(" ".join(item).encode() for item in items), method)
+    assert sorted(index.matches(" ".join(words).encode())) == expected
+
+
 def benchmark(spark, rows):
     return documents(spark, rows).withColumnRenamed("doc_id", "item_id")
 
@@ -47,14 +61,31 @@ def test_bit_parallel_distances_are_those_of_the_table(pattern, words):
     st.sampled_from([0, 0.2, 0.5]),
 )
 def test_the_pieces_miss_no_match_within_the_budget(items, words, share):
-    method, expected = EditMatching(share), []
-    spans = [(start, end) for end in range(len(words) + 1) for start in range(end)]
-    for item_id, item in enumerate(items):
-        distance, end, back = min((levenshtein(item, words[s:e]), e, e - s) for s, e in spans)
-        if distance <= share * len(item):
-            expected.append((item_id, len(item), distance, end - back, end))
-    index = PieceIndex(enumerate(" ".join(item).encode() for item in items), method)
-    assert sorted(index.matches(" ".join(words).encode())) == expected
+    assert_matches_of_the_table(items, words, share)
+
+
+@settings(max_examples=300, deadline=None)
+@given(
+    st.lists(st.tuples(FEW_WORDS, FEW_WORDS), min_size=2, max_size=5),
+    st.tuples(FEW_WORDS, FEW_WORDS),
+    st.sampled_from([0.2, 0.35, 0.5]),
+)
+def test_no_match_is_missed_among_items_with_one_stem(item_sides, text_sides, share):
+    *items, words = ([*before, *"stem", *after] for before, after in [*item_sides, text_sides])
+    assert_matches_of_the_table(items, words, share)
+
+
+def test_a_stem_that_all_items_share_is_verified_only_for_those_that_can_match():
+    # The questions are made up for the test. Each has 14 words, and so a budget of two edits.
+    stem = "which of the following statements is true"
+    items = [(n, f"{stem} a{n} b{n} and c{n} or else what".encode()) for n in range(3_000)]
+    index = PieceIndex(items, EditMatching())
+    only_the_stem_is_intact = f"so {stem} a7 changed and changed or else what".encode()
+    with patch.object(decontamination, "edit_distances", wraps=edit_distances) as verify:
+        assert index.misses(f"{prose(1, 50)} {stem} {prose(2, 50)}".encode())
+        assert verify.call_count == 0
+        assert list(index.matches(only_the_stem_is_intact)) == [(7, 14, 2, 1, 15)]
+        assert verify.call_count == 2
 
 
 @pytest.mark.parametrize("block_bytes", [EditMatching.block_bytes, 200])
