@@ -3,7 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotevane.operators.groups import large_groups
 from quotevane.operators.joins import lookup
+from quotevane.operators.ordered import number_rows
+from quotevane.runtime import checkpoint
 
 
 def utf8(text: Column | str) -> Column:
@@ -22,6 +25,21 @@ def id_and_text(rows: DataFrame, id_column: str = "doc_id") -> DataFrame:
     return identified(rows, id_column).select(*columns)
 
 
+def number_repeats(texts: DataFrame) -> DataFrame:
+    """Add ``repeat``, which numbers the rows that share a ``doc_id`` from 1, in order of text.
+
+    With it every row has a key of its own, so a flood of one id can be spread over tasks. The texts
+    of ids that occur once are not shuffled.
+    """
+    repeated_ids = checkpoint(texts.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    first = texts.withColumn("repeat", F.lit(1).cast("long"))
+    if repeated_ids.isEmpty():
+        return first
+    repeated = lookup(texts, repeated_ids, ["doc_id"], "left_semi")
+    numbered = number_rows(repeated, large_groups(["doc_id"]), ["text"], "repeat")
+    return lookup(first, repeated_ids, ["doc_id"], "left_anti").unionByName(numbered)
+
+
 def without_ids(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents with an id that ``unwanted`` does not list, with their columns as they were."""
     ids = unwanted.select("doc_id").distinct()

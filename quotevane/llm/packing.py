@@ -4,7 +4,7 @@
    document's anchor is the min-hash of its words, so documents share it as often as they share
    words.
 2. The anchors are laid end to end and cut into shards with equal amounts of text. A heavy anchor,
-   such as that of a flood of copies, is spread over as many shards as it fills.
+   such as that of a flood of copies, is spread over as many shards as it fills, whatever its ids.
 3. Each shard builds an inverted index. A seed document opens a window, all its words are the query,
    and its best unused neighbours in the shard fill the window. The one that overflows is cut, and
    seeds the next.
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotevane.llm.arrays import bounds_of, ranges
-from quotevane.llm.documents import id_and_text
+from quotevane.llm.documents import id_and_text, number_repeats
 from quotevane.llm.tasks import (
     Batches,
     Columns,
@@ -103,7 +103,7 @@ def pack_by_retrieval(
         first_id = shard["shard"][0].as_py() << _SEQUENCE_BITS
         return _sequences(np.array(doc_ids)[order], in_order, first_id, packing)
 
-    salted = texts.withColumn("salt", F.xxhash64("doc_id", "text"))
+    salted = number_repeats(texts).withColumn("salt", F.xxhash64("doc_id", "repeat"))
     routed = map_partitions(salted, route, "shard int, doc_id long, text binary")
     # Shards are dealt out in turn, as hashing would give some tasks several times their share.
     n_shards = int(statistics.anchor_bounds[-1]) // packing.shard_bytes + 1

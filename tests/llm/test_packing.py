@@ -87,9 +87,10 @@ def test_documents_of_one_topic_end_up_side_by_side(spark):
     assert np.mean([one == other for one, other in pairwise(topics)]) > 0.85
 
 
-def test_a_flood_of_copies_is_spread_over_shards(spark):
+@pytest.mark.parametrize("ids", [range(600), [5] * 600], ids=["distinct ids", "one id"])
+def test_a_flood_of_copies_is_spread_over_shards(spark, ids):
     text = prose(1, 100)
-    sequences = pack(documents(spark, [(n, text) for n in range(600)]), Packing(shard_bytes=50_000))
+    sequences = pack(documents(spark, [(n, text) for n in ids]), Packing(shard_bytes=50_000))
     first_pieces = queries.list_pieces(sequences).where("start = 0").collect()
     shards = Counter(piece.sequence_id >> 32 for piece in first_pieces)
     assert shards.total() == 600 and max(shards.values()) * len(text) < 2 * 50_000
