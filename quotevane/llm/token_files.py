@@ -20,9 +20,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from quotevane.llm import task_files
-from quotevane.llm.documents import id_and_text
+from quotevane.llm.documents import id_and_text, number_repeats
 from quotevane.llm.tasks import Batches, Columns, map_partitions, text_chunks
 from quotevane.llm.tokens import ID_TYPE, Encoder, encoder_for, share_tokenizer
 from quotevane.operators.groups import whole_table
@@ -69,9 +70,9 @@ def write_token_files(
     """Encode ``doc_id, text`` into files in a new folder, and return their manifest.
 
     A null or empty text is just the end id, and a long one spans as many sequences as it needs.
-    Rows that share an id are all written, in order of their text; rows without an id are not. An
-    empty table writes no file. In the manifest, ``first_token`` and ``first_sequence`` place each
-    file in the whole.
+    Rows that share an id are all written, in order of their text and over several files if they
+    are many; rows without an id are not. An empty table writes no file. In the manifest,
+    ``first_token`` and ``first_sequence`` place each file in the whole.
     """
     spark = documents.sparkSession
     target = task_files.unused_folder(spark, folder)
@@ -81,13 +82,13 @@ def write_token_files(
         runs = _batch_sized_runs(batches, encoder_for(tokenizer.value), form)
         return _write_file(runs, target, form)
 
-    ordered = (
-        id_and_text(documents).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    )
+    texts, order = number_repeats(id_and_text(documents)), ["doc_id", "repeat"]
+    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+    written = map_partitions(ordered, write, _FILE_SCHEMA)
     listing = look_back(
-        checkpoint(map_partitions(ordered, write, _FILE_SCHEMA)),
+        checkpoint(written.withColumn("part", F.spark_partition_id())),
         whole_table(distinct=True),
-        ["first_doc_id"],
+        ["part"],
         first_token=total_before("n_tokens"),
         first_sequence=total_before("n_sequences"),
     )

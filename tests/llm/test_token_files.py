@@ -39,6 +39,19 @@ def test_odd_documents_come_back_and_unlisted_files_are_ignored(spark, written):
     assert [row.start for row in rows] == [0, *accumulate(map(len, ids[:-1]))]
 
 
+def test_a_flood_of_one_id_is_spread_over_files_in_order(spark, tmp_path, encode):
+    texts = [(9, "last"), *((5, text) for text in ["b", "b", "b", "a"] * 50), (1, "first")]
+    rows, form = documents(spark, texts), SequenceFormat(end_id=2)
+    with settings(spark, TIGHT_LIMITS):
+        manifest = write_token_files(rows, str(tmp_path), queries.default_tokenizer(), form)
+    sizes = [file.n_tokens for file in manifest.collect()]
+    assert max(sizes) < sum(sizes) / 3
+    read = read_token_files(spark, str(tmp_path)).orderBy("start").collect()
+    assert [(row.doc_id, np.frombuffer(row.token_ids, "<u4").tolist()) for row in read] == [
+        (doc_id, [*encode(text), 2]) for doc_id, text in sorted(texts)
+    ]
+
+
 def test_any_sequence_is_a_view_of_the_file(written):
     _, manifest, ids = written
     allocated = pa.total_allocated_bytes()
