@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from quotevane.runtime import build_session
 from tests import made_up
+from tests.measures import event_log_settings
 from tests.settings import TIGHT_LIMITS, settings
 
 
@@ -21,6 +22,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": 8,
             "spark.ui.showConsoleProgress": False,
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.python.unix.domain.socket.enabled": True,
+            **event_log_settings(tmp_path_factory.mktemp("events")),
         }
     )
     session.sparkContext.setLogLevel("ERROR")
