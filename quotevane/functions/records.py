@@ -1,4 +1,4 @@
-"""Building several output rows from one input row."""
+"""Naming columns, and building several output rows from one input row."""
 
 from collections.abc import Iterable
 
@@ -6,6 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def named(name: str) -> Column:
+    """The column with just this name, even if that holds dots or backticks."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def record(**fields: Column | str | int) -> Column:
     """A struct with the given fields. Values that are not columns are taken literally."""
     return F.named_struct(*(F.lit(part) for field in fields.items() for part in field))

@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotevane.functions.records import named
 from quotevane.runtime import max_broadcast_rows, max_group_rows, small_table
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -59,7 +60,8 @@ class Groups:
         return reduce(lambda a, b: a.unionByName(b), (steps(*part) for part in self.split(rows)))
 
     def _match(self, rows: DataFrame, how: str) -> DataFrame:
-        return rows.join(F.broadcast(self.hot_keys), self.keys, how).select(*rows.columns)
+        matched = rows.join(F.broadcast(self.hot_keys), self.keys, how)
+        return matched.select(*map(named, rows.columns))
 
 
 def large_groups(keys: Sequence[str], distinct: bool = False) -> Groups:

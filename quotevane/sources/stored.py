@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quotevane.functions.records import named
 from quotevane.runtime import small_table
 from quotevane.sources import files
 
@@ -90,15 +91,16 @@ class StoredTable:
 
     def read(self, commits: Sequence[Commit] | None = None) -> DataFrame:
         """The rows of the table, or of some of its commits."""
-        return self.read_numbered(self.commits() if commits is None else commits).drop(_COMMIT)
+        commits = self.commits() if commits is None else commits
+        return self._read([self._folder(commit.number) for commit in commits])
 
     def read_numbered(self, commits: Sequence[Commit]) -> DataFrame:
         """The rows of some commits, with the number of each row's commit in ``commit``."""
-        return self._read([self._folder(commit.number) for commit in commits])
+        return self._read([self._folder(commit.number) for commit in commits], numbered=True)
 
     def read_parts(self, parts: Sequence[str]) -> DataFrame:
         """The rows of some files or folders, given by their paths below the table's."""
-        return self._read([f"{self.path}/{part}" for part in parts]).drop(_COMMIT)
+        return self._read([f"{self.path}/{part}" for part in parts])
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced and abandoned writes, which can be cleared out."""
@@ -109,15 +111,20 @@ class StoredTable:
     def _of_generation(self, generation: int) -> list[Commit]:
         return [c for c in self.commits() if c.notes.get("generation", 0) == generation]
 
-    def _read(self, paths: Sequence[str]) -> DataFrame:
+    def _read(self, paths: Sequence[str], numbered: bool = False) -> DataFrame:
         latest = self.latest()
         if latest is None:
             raise FileNotFoundError(f"no finished write in {self.path}")
-        schema = StructType.fromJson(latest.schema).add(_COMMIT, "integer")
+        schema = StructType.fromJson(latest.schema)
+        if numbered:
+            schema.add(_COMMIT, "integer")
         if not paths:
             return small_table(self.spark, [], schema)
-        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
-        return rows.select(*schema.names)
+        reader = self.spark.read.schema(schema)
+        if numbered or self._partition_by:
+            # Only now do folder names become columns, so a plain table may have its own ``commit``.
+            reader = reader.option("basePath", self.path)
+        return reader.parquet(*paths).select(*map(named, schema.names))
 
     def _write(self, rows: DataFrame, label: str | None, since: int | None, notes: dict) -> Commit:
         number = max(self._numbers(), default=-1) + 1
