@@ -12,16 +12,20 @@ from pyspark.sql import functions as F
 from quotevane.llm.chat import rotate_perspectives
 from quotevane.llm.decontamination import find_contamination
 from quotevane.llm.documents import identified
+from quotevane.llm.exact_dedup import TextIndex
+from quotevane.llm.hard_negatives import mine_hard_negatives
 from quotevane.llm.licences import scan_licences
 from quotevane.llm.packing import pack_by_retrieval, pieces_of
 from quotevane.llm.quality import QualityModel, fit_quality_model
 from quotevane.llm.search import quantise, top_k
 from quotevane.llm.simhash import near_duplicate_classes
+from quotevane.llm.spelling import group_spellings, words_of
 from quotevane.llm.token_files import SequenceFormat, read_token_files, write_token_files
 from quotevane.llm.toxicity import ClassifierChain, fit_chain
 from quotevane.llm.warc_reader import page_inventory, read_warc
 from quotevane.llm.warc_writer import write_warc
 from quotevane.runtime import new_work_folder
+from quotevane.sources.manifests import list_files, stamp_of
 
 MIN_QUALITY = 0.3
 MIN_TOXICITY = 0.5
@@ -118,6 +122,34 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def exact_copies(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Each document's group of identical texts, and whether it is the one that stays.
+
+    The index in ``folder`` also counts the documents of other tables that were checked against it.
+    """
+    documents = read_table(spark, data_dir, "documents")
+    index = TextIndex(spark, folder or new_work_folder(spark, "text-index"))
+    index.insert(documents, label=table_stamp(spark, data_dir, "documents"))
+    return index.verdicts(documents)
+
+
+def hard_negatives(spark: SparkSession, data_dir: str, anchor_step: int = 100) -> DataFrame:
+    """Triplets of anchor, positive and hard negative, for the ids that ``anchor_step`` divides."""
+    embeddings = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
+    vectors = embeddings.withColumn("embedding", quantise(F.col("embedding"), 256))
+    return mine_hard_negatives(vectors.where(F.col("vec_id") % anchor_step == 0), vectors)
+
+
+def spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each word of the documents with the commoner spelling that it may be a variant of."""
+    return group_spellings(words_of(read_table(spark, data_dir, "documents")))
+
+
+def table_stamp(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A text that changes whenever a file of the table comes, goes or is replaced."""
+    return stamp_of(list_files(spark, f"{data_dir}/{name}.parquet"))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")

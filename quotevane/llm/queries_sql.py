@@ -60,3 +60,9 @@ SELECT query_id,
     vec_id, score
 FROM scored QUALIFY rank <= 5
 """
+
+EXACT_COPIES = """
+SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
+    doc_id = keep_id AS kept, sha256(coalesce(text, '')) AS text_sha256
+FROM documents WHERE doc_id IS NOT NULL WINDOW copies AS (PARTITION BY coalesce(text, ''))
+"""

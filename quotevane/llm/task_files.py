@@ -8,15 +8,19 @@ speculative attempt are never read. Nothing is overwritten or deleted.
 import posixpath
 import re
 import uuid
+from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotevane.runtime import new_work_folder
 from quotevane.sources import files
 
 _MANIFEST = "manifest"
+_SHARED_ROWS = 1_024
 
 
 def unused_folder(spark: SparkSession, folder: str) -> str:
@@ -57,6 +61,22 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{_MANIFEST}").withColumn("path", path).drop("file")
 
 
+def share(rows: DataFrame, by: str) -> str:
+    """Store rows of any number, those alike in ``by`` together, for every task to stream."""
+    folder = new_work_folder(rows.sparkSession, "shared-rows")
+    rows.hint("rebalance", by).sortWithinPartitions(by).write.parquet(folder)
+    return files.qualified(rows.sparkSession, folder)
+
+
+def read_shared(uri: str) -> Iterator[pa.RecordBatch]:
+    """The rows that ``share`` stored, a few at a time."""
+    system, folder = _locate(uri)
+    for entry in system.get_file_info(fs.FileSelector(folder)):
+        if entry.extension == "parquet":
+            with system.open_input_file(entry.path) as source:
+                yield from pq.ParquetFile(source).iter_batches(_SHARED_ROWS, use_threads=False)
+
+
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     # Hadoop and Arrow name the same object store differently.
     return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))

@@ -1,32 +1,23 @@
 """Running NumPy and Arrow steps inside Spark tasks, on a bounded amount of text at a time."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from importlib import resources
-from importlib.resources.abc import Traversable
 from itertools import pairwise
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
-from quotevane.runtime import new_work_folder
-from quotevane.sources import files
+from quotevane.shipping import ship_library
 
 Batches = Iterator[pa.RecordBatch]
 Columns = Mapping[str, object]
 
 _CHUNK_BYTES = 1 << 20
 _SUM_SLICE = 1 << 14
-_PACKAGE = __name__.partition(".")[0]
-_supplied: WeakSet[SparkContext] = WeakSet()
 
 
 def text_chunks(batches: Iterable[pa.RecordBatch], size: int = _CHUNK_BYTES) -> Batches:
@@ -39,6 +30,19 @@ def text_chunks(batches: Iterable[pa.RecordBatch], size: int = _CHUNK_BYTES) ->
             yield batch.slice(first, end - first)
 
 
+def row_blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """Gather or cut batches into blocks of ``size`` rows; only the last may have fewer."""
+    held, n_held = [], 0
+    for batch in batches:
+        while n_held + len(batch) >= size:
+            yield pa.Table.from_batches([*held, batch.slice(0, size - n_held)])
+            batch, held, n_held = batch.slice(size - n_held), [], 0
+        held.append(batch)
+        n_held += len(batch)
+    if n_held:
+        yield pa.Table.from_batches(held)
+
+
 def map_partitions(
     rows: DataFrame, step: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:
@@ -105,25 +109,3 @@ def sum_over_partitions(
     for start, values in map_partitions(slices, sum_slices, schema).collect():
         total.ravel()[start : start + _SUM_SLICE] = np.frombuffer(values)
     return total
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Make the library importable in tasks, so that it need not be installed on executors."""
-    if spark.sparkContext in _supplied:
-        return
-    packed = io.BytesIO()
-    with zipfile.ZipFile(packed, "w") as archive:
-        for name, source in _sources(resources.files(_PACKAGE), _PACKAGE):
-            archive.writestr(name, source)
-    path = f"{new_work_folder(spark, 'library')}.zip"
-    files.publish_bytes(spark, path, packed.getvalue())
-    spark.sparkContext.addPyFile(files.qualified(spark, path))
-    _supplied.add(spark.sparkContext)
-
-
-def _sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
-    for entry in folder.iterdir():
-        if entry.is_dir():
-            yield from _sources(entry, f"{prefix}/{entry.name}")
-        elif entry.name.endswith(".py"):
-            yield f"{prefix}/{entry.name}", entry.read_bytes()
