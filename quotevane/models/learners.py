@@ -52,14 +52,14 @@ def fit_boosting(
     features: Sequence[str] = FEATURES,
 ) -> PipelineModel:
     """Learn ``target`` with boosted trees."""
-    return _fit(_spread_evenly(fill_missing(rows, features)), _booster(settings, seed), features)
+    return _fit(spread_evenly(fill_missing(rows, features)), _booster(settings, seed), features)
 
 
 def fit_models(
     rows: DataFrame, presets: Mapping[str, Boosting] = COMPARED_MODELS, seed: int = SEED
 ) -> dict[str, PipelineModel]:
     """Fit several boosted models side by side, on rows that are prepared once for all."""
-    prepared = _spread_evenly(fill_missing(rows))
+    prepared = spread_evenly(fill_missing(rows))
     boosters = [_booster(settings, seed) for settings in presets.values()]
     models = map_concurrently(rows.sparkSession, lambda booster: _fit(prepared, booster), boosters)
     return dict(zip(presets, models))
@@ -74,7 +74,7 @@ def fit_for_relative_error(
     """
     weighted = rows.where(F.col("target") != 0).withColumn("weight", square(1 / F.col("target")))
     booster = _booster(settings, seed).setWeightCol("weight")
-    return _fit(_spread_evenly(fill_missing(weighted)), booster)
+    return _fit(spread_evenly(fill_missing(weighted)), booster)
 
 
 def fit_forest(rows: DataFrame, trees: int = 50, depth: int = 8, seed: int = SEED) -> PipelineModel:
@@ -87,14 +87,14 @@ def fit_forest(rows: DataFrame, trees: int = 50, depth: int = 8, seed: int = SEE
         minInstancesPerNode=5,
         seed=seed,
     )
-    return _fit(_spread_evenly(fill_missing(rows)), forest)
+    return _fit(spread_evenly(fill_missing(rows)), forest)
 
 
 def fit_linear(rows: DataFrame) -> PipelineModel:
     """Learn ``target`` by ordinary least squares. No feature may be missing."""
     # The tolerance and the iterations matter only when collinear features defeat the direct solver.
     regression = LinearRegression(labelCol="target", solver="normal", tol=1e-15, maxIter=1_000)
-    return _fit(_spread_evenly(rows), regression)
+    return _fit(spread_evenly(rows), regression)
 
 
 def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
@@ -133,7 +133,7 @@ def _fit(
     return Pipeline(stages=[assembler, regressor]).fit(rows)
 
 
-def _spread_evenly(rows: DataFrame) -> DataFrame:
+def spread_evenly(rows: DataFrame) -> DataFrame:
     """Deal the rows into tasks of a good size, the same way each time so that fits repeat."""
     n_rows = rows.count()
     if n_rows == 0:

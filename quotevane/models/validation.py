@@ -44,16 +44,19 @@ def predict_buckets(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 def score_models(models: Mapping[str, PipelineModel], holdout: Holdout) -> DataFrame:
     """R2 and RMSPE of each model on the same held-out rows."""
+    predictions = {name: predict(model, holdout.held_out) for name, model in models.items()}
+    return score_predictions(predictions, holdout)
+
+
+def score_predictions(predictions: Mapping[str, DataFrame], holdout: Holdout) -> DataFrame:
+    """R2 and RMSPE of each model, given the held-out rows with its ``prediction``."""
     scores = [
         F.lit(holdout.fitting.count()).cast("long").alias("n_train"),
         F.count("*").alias("n_holdout"),
         round_metric(r2_score("target", "prediction")).alias("r2"),
         round_metric(rmspe("target", "prediction")).alias("rmspe"),
     ]
-    return union_tagged(
-        "model",
-        {name: predict(model, holdout.held_out).agg(*scores) for name, model in models.items()},
-    )
+    return union_tagged("model", {name: rows.agg(*scores) for name, rows in predictions.items()})
 
 
 def boosting_curve(model: PipelineModel, holdout: Holdout) -> DataFrame:
