@@ -1,15 +1,21 @@
 """Fitted forecasts. Unless said otherwise, the last fifth of the labels is held out."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotevane.jobs.export import as_delivery
 from quotevane.jobs.forecast import latest_run, run_forecast, unfinished_splits
 from quotevane.jobs.retraining import retrain
+from quotevane.jobs.tree_export import export_trees
 from quotevane.models import explain, learners, validation
 from quotevane.models.audit import audit_models
 from quotevane.models.intervals import predict_intervals
+from quotevane.models.significance import compare_forecasts
 from quotevane.models.validation import Holdout, hold_out, predict_buckets
+from quotevane.operators import bins
+from quotevane.operators.baselines import blend, bucket_volatilities
 from quotevane.operators.features import scoring_rows, training_rows, with_trade_stats
+from quotevane.operators.joins import keep_listed
 from quotevane.operators.splits import HOLDOUT_SHARE
 from quotevane.operators.statistics import TRADE_STATISTICS
 from quotevane.runtime import new_work_folder
@@ -71,6 +77,39 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.score_models(learners.fit_models(holdout.fitting), holdout)
 
 
+def fit_and_export_trees(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    weighting: str = "plain",
+    route_missing: bool = False,
+) -> DataFrame:
+    """Every node of regularised and of best-first boosted trees that learn where nulls go.
+
+    Their holdout scores, their importances and a submission are written to ``folder`` too.
+    """
+    tables, folder = Tables(spark, data_dir), folder or new_work_folder(spark, "trees")
+    return export_trees(tables, folder, weighting=weighting, route_missing=route_missing).nodes
+
+
+def feature_bins(spark: SparkSession, data_dir: str, n_bins: int = bins.MAX_BINS) -> DataFrame:
+    """Each feature in bins of about equal weight, under squared and under relative error."""
+    return bins.feature_bins(_holdout(spark, data_dir).fitting, n_bins)
+
+
+def forecast_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every two of four forecasts, a 95% range on the difference in their holdout RMSPE."""
+    holdout = _holdout(spark, data_dir)
+    buckets = holdout.held_out.drop("row_position").distinct()
+    models = learners.fit_models(holdout.fitting)
+    for name, model in models.items():
+        buckets = learners.predict(model, buckets).withColumnRenamed("prediction", name)
+    book = keep_listed(Tables(spark, data_dir).book(), holdout.held_out, "stock_id")
+    baselines = {"naive": F.col("volatility"), "blended": blend()}
+    forecasts = buckets.join(bucket_volatilities(book).withColumns(baselines), BUCKET)
+    return compare_forecasts(forecasts, [*models, *baselines])
+
+
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each feature matters to the deep and to the light model."""
     models = learners.fit_models(_holdout(spark, data_dir).fitting)
