@@ -1,4 +1,4 @@
-"""The command line: ``forecast``, ``query``, ``list`` and ``follow``."""
+"""The command line: ``forecast``, ``query``, ``list``, ``sync`` and ``follow``."""
 
 import argparse
 import importlib
@@ -8,11 +8,12 @@ import pkgutil
 import sys
 from collections.abc import Callable, Mapping, Sequence
 from types import ModuleType
-from typing import get_args
+from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quotevane import plans
+from quotevane.jobs.feature_store import FeatureStore
 from quotevane.jobs.forecast import run_forecast
 from quotevane.models.learners import COMPARED_MODELS, SEED
 from quotevane.operators.splits import HOLDOUT_SHARE
@@ -59,6 +60,8 @@ def offer_queries(parser: argparse.ArgumentParser, queries: Mapping[str, Query])
         for option in _options(query):
             kind = (get_args(option.annotation) or [option.annotation])[0]
             parsing = {"action": "store_true"} if kind is bool else {"type": kind}
+            if get_origin(option.annotation) is Sequence:
+                parsing["nargs"] = "+"
             flag, default = f"--{option.name.replace('_', '-')}", option.default
             command.add_argument(flag, default=default, help=f"default: {default}", **parsing)
         command.set_defaults(run=_query, query=query)
@@ -91,6 +94,12 @@ def _parser() -> argparse.ArgumentParser:
 
     commands.add_parser("list", help="name the ready-made queries").set_defaults(run=_list)
 
+    sync = commands.add_parser("sync", help="rebuild the stocks whose delivered files have changed")
+    sync.add_argument("book", help="folder with a stock_id=N subfolder of snapshots per stock")
+    sync.add_argument("work", help="folder for the stored book, its features and the manifest")
+    sync.add_argument("--by-contents", action="store_true", help="compare the bytes of files too")
+    sync.set_defaults(run=_sync)
+
     follow = commands.add_parser("follow", help="keep a stored result current as files arrive")
     follow.add_argument("job", choices=_STREAMS)
     follow.add_argument("feed", help="folder in which Parquet files arrive")
@@ -136,6 +145,11 @@ def _list(_: argparse.Namespace) -> None:
         sys.stdout.write(f"{name:28}{_summary(query)}\n")
 
 
+def _sync(arguments: argparse.Namespace) -> None:
+    store = FeatureStore(build_session(), arguments.work)
+    store.sync(arguments.book, arguments.by_contents).groupBy("action").count().show()
+
+
 def _follow(arguments: argparse.Namespace) -> None:
     job = _STREAMS[arguments.job](build_session(), arguments.work)
     job.start(Feed(arguments.feed, arguments.files_per_batch, arguments.every)).awaitTermination()

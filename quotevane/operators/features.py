@@ -13,7 +13,7 @@ from quotevane.functions import quotes
 from quotevane.functions.numeric import log_ratio, realized_volatility, square
 from quotevane.functions.records import as_rows, record
 from quotevane.functions.ticks import is_first_copy
-from quotevane.operators.groups import find_groups
+from quotevane.operators.groups import Groups, find_groups
 from quotevane.operators.joins import keep_listed, lookup, union_tagged
 from quotevane.operators.missing import fill_missing
 from quotevane.operators.ordered import last_known, look_back, previous, rows_before
@@ -24,14 +24,22 @@ from quotevane.schemas import BEST_QUOTE, BUCKET, FEATURES, STOCK, TICK, TICK_OR
 QUOTE_CHANGE_FEATURES = [f"log_return_{name}" for name in BEST_QUOTE]
 
 
-def summarise_buckets(book: DataFrame, count_copies: bool = True) -> DataFrame:
+def summarise_buckets(
+    book: DataFrame, count_copies: bool = True, buckets: Groups | None = None
+) -> DataFrame:
     """Reduce each bucket to all that the features need from it.
 
     Next to ``n_snapshots`` and the five features that depend on the bucket alone, each best
     quote column has its ``first_*`` and ``last_*`` known value and ``inner_*``, the volatility
     of the changes between the two. Without ``count_copies`` a resent snapshot counts once.
+
+    Pass the ``buckets`` if they are known. Their keys may include a column by which the book is
+    stored, as long as it is the same throughout a bucket.
     """
+    buckets = buckets or find_groups(book, BUCKET)
+    stored_by = [key for key in buckets.keys if key not in BUCKET]
     measured = book.select(
+        *stored_by,
         *TICK,
         *BEST_QUOTE,
         F.log(quotes.level_mean_wap()).alias("log_wap1"),
@@ -40,7 +48,7 @@ def summarise_buckets(book: DataFrame, count_copies: bool = True) -> DataFrame:
     )
     ordered = look_back(
         measured,
-        find_groups(book, BUCKET),
+        buckets,
         TICK_ORDER,
         position=rows_before(),
         previous_seq=previous("seq"),
@@ -50,7 +58,7 @@ def summarise_buckets(book: DataFrame, count_copies: bool = True) -> DataFrame:
     )
     if not count_copies:
         ordered = ordered.where(is_first_copy())
-    return ordered.groupBy(*BUCKET).agg(
+    summaries = ordered.groupBy(*buckets.keys).agg(
         F.count("*").alias("n_snapshots"),
         realized_volatility(F.col("log_wap1") - F.col("previous_log_wap1")).alias("log_return1"),
         F.avg("bas").alias("bas"),
@@ -59,6 +67,7 @@ def summarise_buckets(book: DataFrame, count_copies: bool = True) -> DataFrame:
         realized_volatility(quotes.log_size_ratio()).alias("log_ask_1_div_bid_1_size"),
         *(aggregate for name in BEST_QUOTE for aggregate in _quote_summary(name)),
     )
+    return summaries.drop(*stored_by)
 
 
 def _quote_summary(name: str) -> list[Column]:

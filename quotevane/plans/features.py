@@ -8,7 +8,8 @@ from quotevane.operators import correlations, distributions, features
 from quotevane.operators.joins import union_tagged
 from quotevane.operators.splits import ordered_split
 from quotevane.runtime import map_concurrently, new_work_folder
-from quotevane.schemas import SPLITS
+from quotevane.schemas import BUCKET, FEATURES, SPLITS
+from quotevane.sources.bucketed import BucketedBook
 from quotevane.sources.tables import Tables
 
 
@@ -17,6 +18,16 @@ def book_features(spark: SparkSession, data_dir: str, split: str = "train") -> D
     return features.book_features(Tables(spark, data_dir).book(split))
 
 
+def bucketed_book_features(
+    spark: SparkSession, data_dir: str, split: str = "train", folder: str | None = None
+) -> DataFrame:
+    """The nine features from a book that is stored in ``folder`` once, and never shuffled again."""
+    book = BucketedBook(spark, f"{folder or new_work_folder(spark, 'bucketed-book')}/{split}")
+    if not book.exists():
+        book.replace(Tables(spark, data_dir).book(split))
+    return book.features().select(*BUCKET, *FEATURES)
+
+
 def quote_change_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four quote-change volatilities, with no period reaching into another."""
     return features.quote_change_volatility(Tables(spark, data_dir).book())

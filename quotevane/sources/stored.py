@@ -7,7 +7,7 @@ out old commits is left to the owner of the folder.
 """
 
 import json
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,12 +38,19 @@ class Commit:
 
 
 class StoredTable:
-    """A table that is appended to or replaced, by one writer at a time."""
-
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+    """A table that one writer at a time appends to or replaces, with Parquet ``options``."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Sequence[str] = (),
+        options: Mapping[str, object] | None = None,
+    ):
         self.spark = spark
         self.path = path
         self._partition_by = list(partition_by)
+        self._options = options or {}
         self._known_numbers: list[int] = []
         self._finished: dict[int, Commit] = {}
 
@@ -128,7 +135,8 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, label: str | None, since: int | None, notes: dict) -> Commit:
         number = max(self._numbers(), default=-1) + 1
-        rows.write.partitionBy(*self._partition_by).parquet(self._folder(number))
+        writer = rows.write.options(**self._options).partitionBy(*self._partition_by)
+        writer.parquet(self._folder(number))
         replaces_from = number if since is None else since
         commit = Commit(number, label, replaces_from, notes, rows.schema.jsonValue())
         files.publish_text(self.spark, self._marker(number), json.dumps(asdict(commit)))
