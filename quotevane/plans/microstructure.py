@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotevane.operators import microstructure, order_flow
+from quotevane.operators import microstructure, order_flow, price_paths
 from quotevane.sources.tables import Tables
 
 
@@ -41,3 +41,13 @@ def price_bars(spark: SparkSession, data_dir: str, bar_seconds: int = 60) -> Dat
 def order_flow_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bucket's buying pressure at the best quotes, and how strongly that moves its stock."""
     return order_flow.order_flow_impact(Tables(spark, data_dir).book())
+
+
+def apply_bucket_function(spark: SparkSession, data_dir: str, step: float = 0.001) -> DataFrame:
+    """The snapshots at which the price has moved a step from the last such one, by a function."""
+    return price_paths.price_marks(Tables(spark, data_dir).book(), step)
+
+
+def fill_second_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bucket as a gapless series of one weighted price per second."""
+    return price_paths.second_grid(Tables(spark, data_dir).book())

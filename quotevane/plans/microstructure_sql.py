@@ -117,3 +117,37 @@ SELECT *, if(
     regr_slope(mid_return, imbalance) OVER stock, NULL) AS stock_impact
 FROM buckets WINDOW stock AS (PARTITION BY stock_id)
 """
+
+PRICE_MARKS = f"""
+WITH RECURSIVE ticks AS MATERIALIZED (
+    SELECT *, row_number() OVER ({IN_BUCKET}) AS place FROM {_PRICED}
+), onward AS MATERIALIZED (
+    SELECT stock_id, time_id, mark.place, min(later.place) AS next_place
+    FROM ticks AS mark JOIN ticks AS later USING (stock_id, time_id)
+    WHERE later.place > mark.place AND abs(ln(later.wap / mark.wap)) >= 0.001 GROUP BY ALL
+), marks(stock_id, time_id, place) AS (
+    SELECT stock_id, time_id, place FROM ticks WHERE place = 1
+    UNION ALL
+    SELECT stock_id, time_id, next_place FROM marks JOIN onward USING (stock_id, time_id, place)
+)
+SELECT {TICK}, row_number() OVER bucket - 1 AS mark_no, wap,
+    ln(wap / lag(wap) OVER bucket) AS log_move,
+    seconds_in_bucket::BIGINT - lag(seconds_in_bucket) OVER bucket AS seconds_waited
+FROM ticks JOIN marks USING (stock_id, time_id, place) WINDOW bucket AS ({IN_BUCKET})
+"""
+
+SECOND_GRID = f"""
+WITH closes AS (
+    SELECT stock_id, time_id, seconds_in_bucket AS second, arg_max(wap, seq) AS wap
+    FROM {_PRICED} WHERE seconds_in_bucket BETWEEN 0 AND 599 GROUP BY ALL
+), buckets AS (
+    SELECT stock_id, time_id, min(second) AS first_second, count(*)::INT AS n_observed,
+        arg_min(wap, second) AS first_wap
+    FROM closes GROUP BY ALL
+)
+SELECT stock_id, time_id, first_second, n_observed,
+    list(coalesce(wap, first_wap) ORDER BY grid.second) AS waps
+FROM (SELECT *, unnest(range(600))::INT AS second FROM buckets) AS grid
+    ASOF LEFT JOIN closes USING (stock_id, time_id, second)
+GROUP BY ALL
+"""
