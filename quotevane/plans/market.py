@@ -1,11 +1,15 @@
 """The market as a whole: stocks against each other, and periods against each other."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from quotevane.jobs.period_extracts import TickStore, choose_periods
 from quotevane.models import clusters, effects, neighbours
 from quotevane.operators import market
 from quotevane.operators.baselines import realized_volatilities
 from quotevane.operators.features import book_features
+from quotevane.runtime import new_work_folder
 from quotevane.schemas import SPLITS
 from quotevane.sources.tables import Tables
 
@@ -35,3 +39,17 @@ def stock_clusters(spark: SparkSession, data_dir: str, n_clusters: int = 5) -> D
 def stock_and_period_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels as a level per stock times a market-wide level per period."""
     return effects.stock_and_period_effects(Tables(spark, data_dir).targets())
+
+
+def extract_turbulent_periods(
+    spark: SparkSession,
+    data_dir: str,
+    k: int = 5,
+    time_ids: Sequence[int] = (),
+    folder: str | None = None,
+) -> DataFrame:
+    """All snapshots and trades of the most volatile periods, or of named ones, from a store."""
+    tables = Tables(spark, data_dir)
+    store = TickStore(spark, folder or new_work_folder(spark, "tick-store"))
+    store.load(tables.book(), tables.trades())
+    return store.extract(choose_periods(tables.targets(), k, time_ids))

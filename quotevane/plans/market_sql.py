@@ -1,6 +1,7 @@
 """What the queries in ``market`` return, stated for DuckDB."""
 
-from quotevane.plans.common_sql import BOOK, volatilities
+from quotevane.plans.common_sql import BOOK, DISTINCT_TARGETS, TICK, TRADES, volatilities
+from quotevane.schemas import BOOK_VALUES, TRADE_VALUES
 
 MARKET_VOLATILITY = f"""
 SELECT *, count(*) OVER period AS n_stocks,
@@ -18,3 +19,15 @@ SELECT a.stock_id AS stock_a, b.stock_id AS stock_b, count(*) AS n_periods,
 FROM buckets a JOIN buckets b ON a.time_id = b.time_id AND a.stock_id < b.stock_id
 GROUP BY stock_a, stock_b HAVING count(*) >= 3
 """
+
+TICKS_OF_TURBULENT_PERIODS = f"""
+WITH periods AS (
+    SELECT time_id, avg(target) AS mean_target,
+        (row_number() OVER (ORDER BY round(avg(target), 12) DESC, time_id))::INT AS period_rank
+    FROM {DISTINCT_TARGETS} WHERE target IS NOT NULL GROUP BY time_id
+), ticks AS (
+    SELECT 'book' AS kind, * FROM {BOOK} UNION ALL BY NAME SELECT 'trade' AS kind, * FROM {TRADES}
+)
+SELECT period_rank, mean_target, kind, {TICK}, {", ".join([*BOOK_VALUES, *TRADE_VALUES])}
+FROM ticks JOIN periods USING (time_id) WHERE period_rank <= 5
+"""

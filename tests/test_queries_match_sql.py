@@ -32,6 +32,7 @@ from tests.settings import TIGHT_LIMITS, settings
 
 STATEMENTS = {
     features.book_features: features_sql.BOOK_FEATURES,
+    features.bucketed_book_features: features_sql.BOOK_FEATURES,
     features.quote_change_volatility: features_sql.QUOTE_CHANGE_VOLATILITY,
     features.quote_change_leakage: features_sql.QUOTE_CHANGE_LEAKAGE,
     features.training_table: features_sql.TRAINING_TABLE,
@@ -87,6 +88,9 @@ STATEMENTS = {
     microstructure.trade_quote_match: microstructure_sql.TRADES_WITH_QUOTES,
     microstructure.price_bars: microstructure_sql.PRICE_BARS,
     microstructure.order_flow_impact: microstructure_sql.ORDER_FLOW_IMPACT,
+    microstructure.apply_bucket_function: microstructure_sql.PRICE_MARKS,
+    microstructure.fill_second_grid: microstructure_sql.SECOND_GRID,
+    market.extract_turbulent_periods: market_sql.TICKS_OF_TURBULENT_PERIODS,
     market.market_volatility: market_sql.MARKET_VOLATILITY,
     market.stock_correlations: market_sql.STOCK_CORRELATIONS,
     streams.stream_book_ingest: streams_sql.INGESTED_BOOK,
