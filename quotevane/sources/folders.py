@@ -28,9 +28,9 @@ def arrange_by_stock(ticks: DataFrame) -> DataFrame:
     return ticks.hint("rebalance", "stock_id").sortWithinPartitions(*BUCKET, *TICK_ORDER)
 
 
-def arrange_by_period(rows: DataFrame) -> DataFrame:
+def arrange_by_period(rows: DataFrame, then: str = "stock_id") -> DataFrame:
     """Bring each period's rows together, so that they are written to as few files as can be."""
-    return rows.hint("rebalance", "time_id").sortWithinPartitions("time_id", "stock_id")
+    return rows.hint("rebalance", "time_id").sortWithinPartitions("time_id", then)
 
 
 def write_stock_folders(ticks: DataFrame, root: str, one_file_per_stock: bool = False) -> None:

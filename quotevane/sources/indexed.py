@@ -7,9 +7,9 @@ read, however many or scattered the ids are. Only paths are collected, which a s
 Rows count once the index lists them, so a stop between the two writes does no harm.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotevane.sources.stored import Commit, StoredTable
@@ -18,26 +18,24 @@ _COMMITS_PER_MERGE = 16
 
 
 class IndexedTable:
-    """Rows and their index by ``key``. Writers should bring the rows of a key together.
-
-    The index names single files. If the table is partitioned by another column, which spreads each
-    key over many files, it names whole commits instead.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, key: str, partition_by: Sequence[str] = ()):
-        self._rows = StoredTable(spark, f"{path}/rows", partition_by)
+    """Rows and their index by ``key``. Writers should bring the rows of a key together."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: str,
+        partition_by: Sequence[str] = (),
+        options: Mapping[str, object] | None = None,
+    ):
+        self._rows = StoredTable(spark, f"{path}/rows", partition_by, options)
         self._index = StoredTable(spark, f"{path}/index")
         self._key = key
-        self._names_files = set(partition_by) <= {key}
 
     def exists(self) -> bool:
         """Whether any write has finished."""
         return self._index.exists()
 
-    def just_wrote(self, label: str) -> bool:
-        """Whether the last finished write has this label."""
-        return self._index.just_wrote(label)
-
     def append(self, rows: DataFrame, label: str) -> DataFrame:
         """Add rows and return them as stored. Trying the same ``label`` again adds nothing."""
         if not self._rows.just_wrote(label):
@@ -62,12 +60,22 @@ class IndexedTable:
         wanted = keys.select(self._key).distinct()
         return self._read_listed(self._index.read().join(wanted, self._key, "left_semi"))
 
+    def read_parts(self, parts: Sequence[str]) -> DataFrame:
+        """The rows of some files, named as in the ``entries``."""
+        return self._rows.read_parts(parts)
+
+    def entries(self, but_last: bool = False) -> DataFrame:
+        """Each key with a ``part`` that holds ``n_rows`` of it among all its ``part_rows``."""
+        last = f"commit={self._rows.latest().number}/"
+        entries = self._index.read()
+        return entries.where(~F.col("part").startswith(last)) if but_last else entries
+
     def _entries(self, commit: Commit) -> DataFrame:
-        pattern = r".*/(commit=\d+/.*)" if self._names_files else r".*/(commit=\d+)/"
-        placed = self._rows.read([commit]).select(self._key, "_metadata.file_path").distinct()
-        part = F.regexp_extract("file_path", pattern, 1).alias("part")
-        entries = placed.select(self._key, part)
-        return entries if self._names_files else entries.distinct()
+        placed = self._rows.read([commit]).select(self._key, "_metadata.file_path")
+        part = F.regexp_extract("file_path", r".*/(commit=\d+/.*)", 1).alias("part")
+        n_rows = F.col("count").alias("n_rows")
+        part_rows = F.sum("count").over(Window.partitionBy("file_path")).alias("part_rows")
+        return placed.groupBy(*placed.columns).count().select(self._key, part, n_rows, part_rows)
 
     def _merged_entries(self, commits: list[Commit]) -> DataFrame:
         return self._index.read(commits).hint("rebalance").sortWithinPartitions(self._key)

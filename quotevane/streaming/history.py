@@ -1,33 +1,92 @@
-"""All rows that a stream has delivered so far.
+"""Rows that a stream keeps, and from which a batch reads back only the groups that it touches.
 
-A tick may come any time later and in any order, so there is no watermark after which state
-could be let go. Instead of a state store that grows for ever and hands each key to one task, the
-rows are kept as Parquet, and a batch reads back only the files that hold its own periods.
+A tick may come any time later and in any order, so there is no watermark after which state could
+be let go. Instead of a state store that hands each key to one task, the rows are kept as Parquet:
+sorted by period, in small pages, with an index of the files that hold each period.
+
+A file of which much is wanted is read whole. For all others the scan's filter names the groups, or
+their period if much of that is wanted, so that Parquet decodes just the pages that hold them. Each
+scan takes a bounded lot of these, and only a few lots are collected at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-from quotevane.operators.joins import lookup
-from quotevane.runtime import checkpoint
+from quotevane.operators.joins import lookup, union_all
+from quotevane.runtime import checkpoint, small_table
+from quotevane.schemas import PERIOD
 from quotevane.sources.folders import arrange_by_period
 from quotevane.sources.indexed import IndexedTable
 
+PAGE_ROWS = 64
+
+_SMALL_PAGES = {"parquet.page.row.count.limit": PAGE_ROWS, "parquet.block.size": 2 << 20}
+# Finding a group costs up to two pages beyond its own rows.
+_ROWS_PER_LOOKUP = 2 * PAGE_ROWS
+_GROUPS_PER_SCAN, _SCANS_PER_JOB = 128, 32
+
 
 class History:
-    """The delivered rows, clustered and indexed by period."""
+    """Stored rows, in order of their period and ``then`` of one more column.
+
+    Groups are named by ``time_id``, or by that and the other column.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, then: str = "stock_id"):
+        self._table = IndexedTable(spark, path, "time_id", options=_SMALL_PAGES)
+        self._then = then
+
+    def exists(self) -> bool:
+        """Whether any rows have been added."""
+        return self._table.exists()
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = IndexedTable(spark, path, "time_id")
+    def add(self, rows: DataFrame, label: str) -> DataFrame:
+        """Store rows, unless this ``label`` is being retried, and return them as stored."""
+        return self._table.append(arrange_by_period(rows, self._then), label)
+
+    def rows_of(self, groups: DataFrame) -> DataFrame:
+        """The stored rows that equal a row of ``groups`` in its columns."""
+        found = self._find(groups, self._table.entries())
+        return self._table.read_parts([]) if found is None else found
 
     def complete_groups(self, batch: DataFrame, label: str, keys: Sequence[str]) -> DataFrame:
-        """Store a batch, unless it is being retried, and return all rows of the groups it touches.
-
-        The ``keys`` of a group must include ``time_id``. The result is cheap to read again.
-        """
-        arrived = self._table.append(arrange_by_period(batch), label)
-        candidates = self._table.read_for(arrived)
-        if set(candidates.inputFiles()) <= set(arrived.inputFiles()):
-            return arrived
-        return checkpoint(lookup(candidates, arrived.select(*keys).distinct(), keys, "left_semi"))
+        """Add a batch, and return all rows of the groups it touches, cheap to read again."""
+        arrived = self.add(batch, label)
+        earlier = self._find(arrived.select(*keys), self._table.entries(but_last=True))
+        return arrived if earlier is None else checkpoint(arrived.unionByName(earlier))
+
+    def _find(self, groups: DataFrame, entries: DataFrame) -> DataFrame | None:
+        """The groups' rows in the files that ``entries`` list, unless none has their periods."""
+        wanted = checkpoint(groups.dropna().distinct())
+        cost = (F.count("*") * _ROWS_PER_LOOKUP).alias("cost")
+        touched = entries.join(wanted.groupBy(*PERIOD).agg(cost), PERIOD)
+        read_whole = 2 * F.sum(F.least("cost", "n_rows")) >= F.max("part_rows")
+        parts = sorted(touched.groupBy("part").agg(read_whole).collect())
+        if not parts:
+            return None
+        read = [self._table.read_parts([part for part, whole in parts if whole])]
+        if others := [(part,) for part, whole in parts if not whole]:
+            searched = touched.join(small_table(groups.sparkSession, others, "part string"), "part")
+            read += self._search(searched, wanted)
+        return lookup(union_all(read), wanted, groups.columns, "left_semi")
+
+    def _search(self, touched: DataFrame, wanted: DataFrame) -> Iterator[DataFrame]:
+        read_whole = (F.max("cost") >= F.max("n_rows")).alias("whole")
+        periods = touched.groupBy(*PERIOD).agg(F.collect_set("part").alias("parts"), read_whole)
+        periods = checkpoint(periods)
+        singly = lookup(wanted, periods.where("NOT whole"), PERIOD, "inner")
+        places = union_all([periods.where("whole"), singly]).drop("whole").orderBy(*PERIOD)
+        for lots in batched(batched(places.toLocalIterator(), _GROUPS_PER_SCAN), _SCANS_PER_JOB):
+            yield checkpoint(union_all(map(self._scan, lots)))
+
+    def _scan(self, places: Sequence[Row]) -> DataFrame:
+        def condition(place: Row) -> str:
+            keys = place.asDict().items()
+            return " AND ".join(f"{name} = {key}" for name, key in keys if isinstance(key, int))
+
+        parts = sorted({part for place in places for part in place.parts})
+        # Parquet would judge its pages by just the two ends of an IN list.
+        return self._table.read_parts(parts).where(" OR ".join(map(condition, places)))

@@ -3,39 +3,40 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quotevane.functions import quotes
-from quotevane.operators.joins import lookup
-from quotevane.runtime import checkpoint
 from quotevane.schemas import BOOK_SCHEMA, PERIOD, STOCK
 from quotevane.sources.folders import arrange_by_stock
-from quotevane.sources.indexed import IndexedTable
 from quotevane.sources.required import require_seq
+from quotevane.sources.stored import StoredTable
 from quotevane.streaming.base import StreamJob
+from quotevane.streaming.history import History
+
+_IDENTITY = [*PERIOD, "seq"]
 
 
 class BookIngest(StreamJob):
     """Appends each snapshot once, with its ``wap`` and ``bas``, to ``stock_id=N`` folders.
 
-    A resent snapshot belongs to the same period as its original, so only the stored rows of the
-    batch's own periods are searched for it, however long ago they came. A batch in which a
-    snapshot has no ``seq`` is refused.
+    Resent snapshots are looked up by period and ``seq`` in a narrow history of their own, however
+    long ago they first came, so the book itself is never searched. A batch in which a snapshot has
+    no ``seq`` is refused.
     """
 
     schema = BOOK_SCHEMA
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._book = IndexedTable(spark, f"{folder}/book", "time_id", partition_by=STOCK)
+        self._book = StoredTable(spark, f"{folder}/book", partition_by=STOCK)
+        self._seen = History(spark, f"{folder}/seen", then="seq")
 
     def process(self, batch: DataFrame, label: str) -> None:
-        if self._book.just_wrote(label):
-            return
-        unseen = require_seq(batch).dropDuplicates(["seq"])
-        if self._book.exists():
-            periods = checkpoint(batch.select(*PERIOD).distinct())
-            seen = lookup(self._book.read_for(periods), periods, PERIOD, "left_semi")
-            unseen = unseen.join(seen, "seq", "left_anti")
-        priced = unseen.withColumns({"wap": quotes.pooled_wap(), "bas": quotes.bid_ask_spread()})
-        self._book.append(arrange_by_stock(priced), label)
+        if not self._book.just_wrote(label):
+            unseen = require_seq(batch).dropDuplicates(["seq"])
+            if self._seen.exists():
+                resent = self._seen.rows_of(batch.select(*_IDENTITY))
+                unseen = unseen.join(resent, "seq", "left_anti")
+            prices = {"wap": quotes.pooled_wap(), "bas": quotes.bid_ask_spread()}
+            self._book.append(arrange_by_stock(unseen.withColumns(prices)), label)
+        self._seen.add(self._book.read([self._book.latest()]).select(*_IDENTITY), label)
 
     def read(self) -> DataFrame:
         return self._book.read()

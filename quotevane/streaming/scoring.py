@@ -12,10 +12,9 @@ from quotevane.models.learners import predict
 from quotevane.operators.features import book_features
 from quotevane.schemas import BUCKET, SCORING_KEY_SCHEMA
 from quotevane.sources import files
-from quotevane.sources.folders import arrange_by_period
-from quotevane.sources.indexed import IndexedTable
 from quotevane.sources.stored import StoredTable
 from quotevane.streaming.base import StreamJob
+from quotevane.streaming.history import History
 
 
 class ModelScoringStream(StreamJob):
@@ -25,7 +24,7 @@ class ModelScoringStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._features = IndexedTable(spark, f"{folder}/features", "time_id")
+        self._features = History(spark, f"{folder}/features")
         self._predictions = StoredTable(spark, f"{folder}/predictions")
         # Names the model's folder, and is written only once the model is saved in full.
         self._model_pointer = f"{folder}/models/current"
@@ -37,7 +36,7 @@ class ModelScoringStream(StreamJob):
             fit().write().session(self.spark).save(f"{self.folder}/models/{name}")
             files.publish_text(self.spark, self._model_pointer, name)
         if not self._features.exists():
-            self._features.append(arrange_by_period(book_features(book)), "whole book")
+            self._features.add(book_features(book), "whole book")
 
     @cached_property
     def model(self) -> PipelineModel:
@@ -48,7 +47,8 @@ class ModelScoringStream(StreamJob):
     def process(self, batch: DataFrame, label: str) -> None:
         if self._predictions.just_wrote(label):
             return
-        scored = predict(self.model, batch.join(self._features.read_for(batch), BUCKET, "left"))
+        features = self._features.rows_of(batch.select(*BUCKET))
+        scored = predict(self.model, batch.join(features, BUCKET, "left"))
         answers = scored.select("row_id", F.col("prediction").alias("target"))
         self._predictions.append(answers, label)
 

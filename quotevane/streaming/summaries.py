@@ -12,8 +12,6 @@ from quotevane.operators.baselines import as_forecast, bucket_volatilities, real
 from quotevane.operators.evaluation import error_by_period
 from quotevane.operators.statistics import trade_stats
 from quotevane.schemas import BOOK_SCHEMA, BUCKET, PERIOD, TARGET_SCHEMA, TRADE_SCHEMA
-from quotevane.sources.folders import arrange_by_period
-from quotevane.sources.indexed import IndexedTable
 from quotevane.sources.stored import KeyedTable
 from quotevane.streaming.base import StreamJob
 from quotevane.streaming.history import History
@@ -79,18 +77,19 @@ class ForecastErrorStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._forecasts = IndexedTable(spark, f"{folder}/forecasts", "time_id")
+        self._forecasts = History(spark, f"{folder}/forecasts")
         self._history = History(spark, f"{folder}/history")
         self._errors = KeyedTable(spark, f"{folder}/errors", PERIOD)
 
     def prepare(self, book: DataFrame) -> None:
         """Store the forecasts that the labels will be held against, unless that is done."""
         if not self._forecasts.exists():
-            self._forecasts.append(arrange_by_period(realized_volatilities(book)), "whole book")
+            self._forecasts.add(realized_volatilities(book), "whole book")
 
     def process(self, batch: DataFrame, label: str) -> None:
         labels = self._history.complete_groups(batch, label, PERIOD)
-        self._errors.upsert(error_by_period(self._forecasts.read_for(labels), labels))
+        forecasts = self._forecasts.rows_of(labels.select(*PERIOD))
+        self._errors.upsert(error_by_period(forecasts, labels))
 
     def read(self) -> DataFrame:
         return self._errors.read()

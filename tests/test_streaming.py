@@ -1,6 +1,7 @@
 """Streaming jobs give the batch result however rows are cut up and wherever they are stopped."""
 
 import random
+from collections import defaultdict
 from pathlib import Path
 from unittest.mock import patch
 
@@ -15,7 +16,7 @@ from quotevane.plans import streams_sql
 from quotevane.schemas import BOOK_SCHEMA, BUCKET, TARGET_SCHEMA, TRADE_SCHEMA
 from quotevane.sources.tables import Tables
 from quotevane.streaming.feeds import Feed, replay
-from quotevane.streaming.history import History
+from quotevane.streaming.history import PAGE_ROWS, History
 from quotevane.streaming.ingest import BookIngest
 from quotevane.streaming.scoring import ModelScoringStream
 from quotevane.streaming.summaries import (
@@ -26,6 +27,7 @@ from quotevane.streaming.summaries import (
 )
 from tests.compare import assert_same_rows, run_sql
 from tests.made_up import TABLE_SCHEMAS, book, odd_tables, snapshot, table, write_file
+from tests.measures import measured
 from tests.settings import TIGHT_LIMITS, settings
 from tests.stops import stopped_at_write
 
@@ -167,6 +169,38 @@ def test_large_batches_of_scattered_periods_never_reopen_the_history(spark, tmp_
     assert list(map(deliver, range(5))) == [own_rows] * 5
 
 
+def test_with_late_rows_a_batch_still_reads_little_more_than_it_touches(spark, tmp_path):
+    chance, batches = random.Random(2), defaultdict(list)
+    periods = chance.sample(range(10**9), 100)
+    for seq in range(100_000):
+        due = seq // 10_000
+        number = chance.randint(due, 9) if chance.random() < 0.01 else due
+        batches[number].append((seq, seq % 50, periods[seq // 1_000]))
+
+    history, delivered = History(spark, str(tmp_path)), []
+    for number, rows in sorted(batches.items()):
+        delivered += rows
+        buckets = {row[1:] for row in rows}
+        touched = [row for row in delivered if row[1:] in buckets]
+        batch = table(spark, "seq long, stock_id long, time_id long", rows)
+        history.add(batch, f"batch {number}")
+        with measured(spark) as work:
+            found = history.complete_groups(batch, f"batch {number}", BUCKET)
+        assert sorted(found.collect()) == sorted(touched)
+        # The batch itself is read twice, which leaves this much for all earlier ones.
+        assert work.rows_read - 2 * len(rows) <= 8 * (len(touched) - len(rows))
+
+
+def test_a_resend_is_found_without_reading_the_book(spark, tmp_path):
+    job = BookIngest(spark, str(tmp_path))
+    ticks = [(n, n % 4, n // 500, 0, 1.0) for n in range(40_000)]
+    job.process(book(spark, *ticks), "first")
+    with measured(spark) as work:
+        job.process(book(spark, *ticks[7::4_000], (40_000, 0, 3, 0, 1.0)), "resends")
+    assert job.read().count() == 40_001
+    assert work.rows_read < 11 * 3 * PAGE_ROWS
+
+
 def test_snapshots_without_seq_are_refused_rather_than_dropped(spark, tmp_path):
     rows = [snapshot(None, 0, 0, second, 1.0)[1:] for second in range(3)]
     write_file(tmp_path / "feed" / "a.parquet", StructType(BOOK_SCHEMA.fields[1:]), rows)
