@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from quotevane.functions.metrics import rmspe
 from quotevane.jobs.forecast import stored_scoring_table
 from quotevane.jobs.live_features import LiveFeatures
+from quotevane.jobs.stored_book import StoredBook
 from quotevane.jobs.stored_labels import StoredLabels
 from quotevane.jobs.submission import submit_predictions
 from quotevane.models.learners import LIGHT, Boosting, fit_boosting, predict, save_model
@@ -21,6 +22,7 @@ from quotevane.operators.splits import ordered_split
 from quotevane.runtime import checkpoint, run_concurrently
 from quotevane.schemas import BUCKET, FEATURES
 from quotevane.sources import files
+from quotevane.sources.manifests import stamp_of
 from quotevane.sources.tables import Tables
 
 
@@ -57,6 +59,10 @@ class ModelRegistry:
         names = (name for name in files.list_names(self._spark, log) if name.endswith(".json"))
         return [Decision(**json.loads(files.read_text(self._spark, f"{log}/{n}"))) for n in names]
 
+    def decision_on(self, label: str) -> Decision | None:
+        """The decision with this label, if it has been made."""
+        return next((known for known in self.decisions() if known.label == label), None)
+
     def serving(self) -> PipelineModel:
         """The model that serves now."""
         return self._load(self.decisions()[-1].serving_model)
@@ -74,7 +80,7 @@ class ModelRegistry:
         Returns those rows with ``old_prediction``, ``new_prediction`` and ``promoted``. If
         ``label`` is decided already, its saved models predict and nothing is fitted or changed.
         """
-        decision = next((known for known in self.decisions() if known.label == label), None)
+        decision = self.decision_on(label)
         if decision:
             old, new = decision.old_model, decision.new_model
         else:
@@ -106,8 +112,10 @@ class ModelRegistry:
 def retrain(tables: Tables, folder: str, settings: Boosting = LIGHT) -> DataFrame:
     """Take in the late snapshots and labels, challenge the serving model and submit anew.
 
-    ``folder`` keeps the features, the labels, the ``models`` and each run's submission, so a rerun
-    resumes. Returns each held-out bucket with its features, both predictions and the decision.
+    ``folder`` keeps the book, the features, the labels, the ``models`` and the submissions, so each
+    delivery builds on the ones before. A delivery is known by its rows: a new one gets its own fit
+    and decision, a stopped one resumes, and one that is decided changes nothing. Returns each
+    held-out bucket with its features, both predictions and the decision.
     """
     spark, registry = tables.spark, ModelRegistry(tables.spark, f"{folder}/models")
 
@@ -116,33 +124,58 @@ def retrain(tables: Tables, folder: str, settings: Boosting = LIGHT) -> DataFram
         return fit_boosting(holdout.fitting, settings)
 
     registry.start_with(fit_first)
-    updated = _split_as_before(_updated_rows(tables, folder), tables.targets())
+    delivery = f"snapshots {stamp_of(tables.late_book())}, labels {stamp_of(tables.label_lines())}"
+    stored = _TrainingData(spark, folder)
+    if registry.decision_on(delivery) is None:
+        stored.apply_delivery(tables)
+    updated = _split_as_before(stored.labelled_features(), tables.targets())
     compared = registry.challenge(
-        "late deliveries", lambda: fit_boosting(updated.fitting, settings), updated.held_out
+        delivery, lambda: fit_boosting(updated.fitting, settings), updated.held_out
     )
-    scoring = stored_scoring_table(tables, f"{folder}/scoring_table")
-    n_submitted = len(files.list_names(spark, f"{folder}/submissions"))
-    submit_predictions(registry.serving(), scoring, f"{folder}/submissions/{n_submitted:08}")
+    _submit_once(registry, tables, folder)
     outcome = ["old_prediction", "new_prediction", "promoted"]
     return compared.select(*BUCKET, "target", F.array(*FEATURES).alias("features"), *outcome)
 
 
-def _updated_rows(tables: Tables, folder: str) -> DataFrame:
-    """The labels with their features, after both deliveries are applied to the stored ones."""
-    features = LiveFeatures(tables.spark, f"{folder}/features", count_copies=False)
-    labels = StoredLabels(tables.spark, folder)
-
-    def update_features() -> None:
-        features.load(tables.book())
-        features.apply_delivery(tables.book(), tables.late_book())
+class _TrainingData:
+    """The stored book, features and labels, with all deliveries so far applied."""
 
-    def update_labels() -> None:
-        labels.load(tables.targets())
-        labels.apply_delivery(tables.label_lines())
-
-    run_concurrently(tables.spark, update_features, update_labels)
-    labelled = labels.read().select(*BUCKET, "target").dropna(subset=["target"])
-    return checkpoint(labelled.join(features.read(), BUCKET, "left"))
+    def __init__(self, spark: SparkSession, folder: str):
+        self._book = StoredBook(spark, f"{folder}/book")
+        self._features = LiveFeatures(spark, f"{folder}/features", count_copies=False)
+        self._labels = StoredLabels(spark, folder)
+
+    def apply_delivery(self, tables: Tables) -> None:
+        """Take in the late snapshots and label lines, after the first tables if none are stored."""
+
+        def update_book() -> None:
+            self._book.load(tables.book())
+            self._features.load(tables.book())
+            self._features.apply_delivery(self._book.read(), tables.late_book())
+            self._book.upsert(tables.late_book())
+
+        def update_labels() -> None:
+            self._labels.load(tables.targets())
+            self._labels.apply_delivery(tables.label_lines())
+
+        run_concurrently(tables.spark, update_book, update_labels)
+
+    def labelled_features(self) -> DataFrame:
+        """The labels with their features."""
+        labelled = self._labels.read().select(*BUCKET, "target").dropna(subset=["target"])
+        return checkpoint(labelled.join(self._features.read(), BUCKET, "left"))
+
+
+def _submit_once(registry: ModelRegistry, tables: Tables, folder: str) -> None:
+    """Submit with the serving model, unless that has been done since the last decision."""
+    spark, marker = tables.spark, f"_AFTER_DECISION_{len(registry.decisions()) - 1}"
+    earlier = files.list_names(spark, f"{folder}/submissions")
+    if earlier and files.exists(spark, f"{folder}/submissions/{earlier[-1]}/{marker}"):
+        return
+    submission = f"{folder}/submissions/{len(earlier):08}"
+    scoring = stored_scoring_table(tables, f"{folder}/scoring_table")
+    submit_predictions(registry.serving(), scoring, submission)
+    files.publish_text(spark, f"{submission}/{marker}", "")
 
 
 def _split_as_before(rows: DataFrame, first_targets: DataFrame) -> Holdout:

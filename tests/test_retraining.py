@@ -4,6 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from quotevane.jobs.live_features import LiveFeatures
 from quotevane.jobs.retraining import ModelRegistry, retrain
 from quotevane.models.learners import Boosting, fit_boosting, predict
 from quotevane.operators.features import scoring_rows
@@ -13,6 +14,7 @@ from quotevane.schemas import FEATURES, SUBMISSION_SCHEMA
 from quotevane.sources.csv_files import read_csv
 from quotevane.sources.tables import Tables
 from tests.compare import assert_same_rows, run_sql
+from tests.made_up import label_lines, odd_tables, snapshot, write_tables
 from tests.stops import stopped_at_write
 
 TINY = Boosting(trees=2, depth=2, learning_rate=0.3, min_leaf_rows=1)
@@ -65,3 +67,28 @@ def test_retraining_resumes_and_submits_with_the_serving_model(spark, odd_dir, t
         expected.select("row_id", F.col("prediction").alias("target")),
     )
     assert_same_rows(retrain(tables, folder, TINY), result)
+
+
+def test_each_delivery_builds_on_the_last_and_is_decided_once(spark, odd_dir, tmp_path):
+    given, work = odd_tables(), tmp_path / "work"
+    # The first delivery has added a snapshot to this bucket too.
+    late = [snapshot(30_000, 3, 9, 31, 1.05)]
+    raised = [f"{stock},{period},0.5" for stock, period, _ in set(given["targets"])]
+    lines = label_lines({"later.csv": ["stock_id,time_id,target", *raised]}, first_id=1_000)
+    second_delivery = {"book_late": late, "target_lines": lines}
+    second_dir = write_tables(tmp_path / "second", given | second_delivery)
+    both_dir = write_tables(tmp_path / "both", given | {"book_late": given["book_late"] + late})
+
+    def mean_prediction(data_dir):
+        compared = retrain(Tables(spark, data_dir), str(work), TINY)
+        return compared.agg(F.avg("new_prediction")).first()[0]
+
+    assert mean_prediction(odd_dir) < 0.05 and mean_prediction(second_dir) > 0.4
+    _, first, second = ModelRegistry(spark, f"{work}/models").decisions()
+    assert second.promoted and second.old_model == first.serving_model
+    features = LiveFeatures(spark, f"{work}/features").read()
+    assert_same_rows(features, run_sql(MERGED_BOOK_FEATURES, both_dir))
+
+    before = set(work.rglob("*"))
+    assert mean_prediction(odd_dir) < 0.05
+    assert set(work.rglob("*")) == before
