@@ -9,8 +9,8 @@ from typing import BinaryIO, NamedTuple
 _VERSIONS = (b"WARC/1.0\r\n", b"WARC/1.1\r\n")
 _PLAIN_MAGIC, _GZIP_MAGIC = b"WARC/1.", b"\x1f\x8b\x08"
 _BLANK_LINE = b"\r\n\r\n"
-_FIELD = re.compile(rb"([\w-]+):(.*)\r\n")
-_MAX_HEADER_LINES = 256
+# A field's name is a token: any visible ASCII characters but the separators.
+_FIELD = re.compile(rb"([\w!#$%&'*+.^`|~-]+):(.*)\r\n")
 _GZIP_WINDOW, _GZIP_READ = 31, 16 << 10
 
 
@@ -89,8 +89,7 @@ def _read_header(source: BinaryIO, size: int) -> dict[str, str] | None:
     if source.read(len(_VERSIONS[0])) not in _VERSIONS:
         return None
     fields, name = {}, None
-    for _ in range(_MAX_HEADER_LINES):
-        line = source.readline()
+    while line := source.readline():
         if field := _FIELD.fullmatch(line):
             name = field[1].decode().lower()
             fields[name] = field[2].strip().decode(errors="replace")
