@@ -5,19 +5,24 @@ All of it is DataFrame code; no Python runs on the executors.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotevane.operators.groups import find_groups
-from quotevane.operators.ordered import number_rows
+from quotevane.operators.groups import Groups, groups_of_sizes, large_groups
+from quotevane.operators.ordered import look_back, rows_before, total_before
+
+# So much text weighs as much as one more turn in deciding whether a dialogue is hot.
+_BYTES_PER_TURN = 1_024
+_VIEW = ["conv_id", "perspective"]
 
 
 @dataclass(frozen=True)
 class ChatFormat:
-    """The markers around a message, the speakers with a fixed part, and the turns per example.
+    """The markers around a message, the speakers with a fixed part, and the size of a row.
 
     ``narrator`` is never a participant: its turns stay system messages in every perspective.
-    ``unnamed`` speaks the turns that have no speaker.
+    ``unnamed`` speaks the turns that have no speaker. A row has at most ``max_turns`` turns, and at
+    most ``max_bytes`` of text plus one turn; neither changes what is rendered.
     """
 
     begin: str = "<|im_start|>"
@@ -25,6 +30,7 @@ class ChatFormat:
     narrator: str = "system"
     unnamed: str = "unknown"
     max_turns: int = 512
+    max_bytes: int = 1 << 20
 
 
 def rotate_perspectives(
@@ -32,8 +38,8 @@ def rotate_perspectives(
 ) -> DataFrame:
     """Render the dialogues in ``conv_id, turn, text`` and a speaker column from every perspective.
 
-    A row is one training example, in which the turns of ``perspective`` are assistant messages and
-    those of the others are user messages that carry their name::
+    In each rendering, the turns of ``perspective`` are assistant messages and those of the others
+    are user messages that carry their name::
 
         <|im_start|>user name=ada
         Hello<|im_end|>
@@ -43,12 +49,13 @@ def rotate_perspectives(
     ``turn_mask`` flags the messages to learn from. ``loss_spans`` are the same mask in characters
     of ``text``, from 0 with the end excluded: each assistant message's content and end marker.
 
-    A dialogue of more than ``max_turns`` turns is cut into consecutive ``part``s, each rendered for
-    those who speak in it, so no turn is lost and no task gathers a whole huge dialogue. Ties in
-    ``turn`` are ordered by speaker and text, null turns come last and repeated rows are rendered
-    each time. A null text is empty. Markers inside texts and names are blanked, so that they cannot
-    forge a message. Rows without ``conv_id``, parts in which only the narrator speaks and empty
-    tables give no rows.
+    Every participant gets every turn. A long rendering comes in several rows, numbered by ``part``
+    from 0, whose texts and masks join up to the whole; ``start`` counts the characters before each.
+
+    Ties in ``turn`` are ordered by speaker and text, null turns come last and repeated rows are
+    rendered each time. A null text is empty. Markers inside texts and names are blanked, so that
+    they cannot forge a message. Rows without ``conv_id``, dialogues in which only the narrator
+    speaks and empty tables give no rows.
     """
     name = _without_markers(F.col(speaker).cast("string"), form)
     name = F.trim(F.regexp_replace(name, r"\s", " "))
@@ -58,25 +65,51 @@ def rotate_perspectives(
         F.coalesce(F.nullif(name, F.lit("")), F.lit(form.unnamed)).alias("speaker"),
         _without_markers(F.coalesce("text", F.lit("")), form).alias("text"),
     )
+    weight = F.sum(1 + F.floor(F.octet_length("text") / _BYTES_PER_TURN)).alias("count")
+    dialogues = groups_of_sizes(messages.groupBy("conv_id").agg(weight), ["conv_id"])
+    return dialogues.separately(messages, lambda some, groups: _render(some, groups, form))
+
+
+def _render(messages: DataFrame, dialogues: Groups, form: ChatFormat) -> DataFrame:
     order = [F.col("turn").asc_nulls_last(), "speaker", "text"]
-    numbered = number_rows(messages, find_groups(messages, ["conv_id"]), order, "place")
-    parts = numbered.groupBy(
-        "conv_id", F.floor((F.col("place") - 1) / form.max_turns).alias("part")
-    ).agg(F.sort_array(F.collect_list(F.struct("place", "speaker", "text"))).alias("turns"))
-
-    participants = F.array_remove(F.array_distinct("turns.speaker"), form.narrator)
-    views = parts.withColumn("perspective", F.explode(participants)).withColumn(
-        "messages", F.transform("turns", lambda turn: _message(turn, F.col("perspective"), form))
+    earlier = {"place": rows_before(), "n_bytes": total_before(F.octet_length("text"))}
+    chunk = F.floor(F.col("place") / form.max_turns) + F.floor(F.col("n_bytes") / form.max_bytes)
+    chunks = (
+        look_back(messages, dialogues, order, **earlier)
+        .groupBy("conv_id", chunk.alias("chunk"))
+        .agg(F.sort_array(F.collect_list(F.struct("place", "speaker", "text"))).alias("turns"))
     )
-    rendered = F.transform("messages", lambda m: F.concat(m["header"], m["body"], F.lit("\n")))
-    return views.select(
-        "conv_id",
-        "part",
-        "perspective",
-        F.array_join(rendered, "").alias("text"),
-        F.col("messages.own").alias("turn_mask"),
-        _loss_spans(F.col("messages")).alias("loss_spans"),
+    if dialogues.all_hot:
+        views = chunks.join(_every_view(messages, chunks), ["conv_id", "chunk"])
+    else:
+        speakers = F.collect_list("turns.speaker").over(Window.partitionBy("conv_id"))
+        views = chunks.withColumn("speakers", F.array_distinct(F.flatten(speakers)))
+        views = views.withColumn("perspective", F.explode("speakers"))
+
+    as_messages = F.transform("turns", lambda turn: _message(turn, F.col("perspective"), form))
+    lines = F.transform("messages", lambda m: F.concat(m["header"], m["body"], F.lit("\n")))
+    columns = {
+        "text": F.array_join(lines, ""),
+        "turn_mask": F.col("messages.own"),
+        "loss_spans": _loss_spans(F.col("messages")),
+    }
+    rendered = (
+        views.where(F.col("perspective") != form.narrator)
+        .withColumn("messages", as_messages)
+        .select(*_VIEW, "chunk", *(column.alias(name) for name, column in columns.items()))
     )
+    renderings = large_groups(_VIEW, distinct=True) if dialogues.all_hot else Groups(_VIEW)
+    earlier = {"part": rows_before(), "start": total_before(F.length("text"))}
+    parts = look_back(rendered, renderings, ["chunk"], **earlier)
+    return parts.select("conv_id", "part", "perspective", *columns, "start")
+
+
+def _every_view(messages: DataFrame, chunks: DataFrame) -> DataFrame:
+    """Each speaker of a hot dialogue with each of its chunks, by which the join is then spread."""
+    speakers = messages.select("conv_id", F.col("speaker").alias("perspective")).distinct()
+    ends = chunks.groupBy("conv_id").agg(F.max("chunk").alias("last"))
+    every_chunk = F.explode(F.sequence(F.lit(0), "last")).alias("chunk")
+    return speakers.join(ends, "conv_id").select(*_VIEW, every_chunk)
 
 
 def _without_markers(text: Column, form: ChatFormat) -> Column:

@@ -5,26 +5,29 @@ WITH turns AS (
     SELECT conv_id, turn, coalesce(role, 'unknown') AS speaker, coalesce(text, '') AS text
     FROM conversations WHERE conv_id IS NOT NULL
 ), placed AS (
-    SELECT *,
-        row_number() OVER (PARTITION BY conv_id ORDER BY turn NULLS LAST, speaker, text) AS place
-    FROM turns
+    SELECT *, row_number() OVER dialogue - 1 AS place,
+        place // 512 + (sum(strlen(text)) OVER dialogue - strlen(text)) // 1048576 AS chunk
+    FROM turns WINDOW dialogue AS (
+        PARTITION BY conv_id ORDER BY turn NULLS LAST, speaker, text ROWS UNBOUNDED PRECEDING)
 ), views AS (
-    SELECT DISTINCT conv_id, (place - 1) // 512 AS part, speaker AS perspective
-    FROM placed WHERE speaker <> 'system'
+    SELECT DISTINCT conv_id, speaker AS perspective FROM turns WHERE speaker <> 'system'
 ), messages AS (
-    SELECT views.*, place, speaker = perspective AS own, text || '<|im_end|>' AS body,
+    SELECT views.*, place, chunk, speaker = perspective AS own, text || '<|im_end|>' AS body,
         '<|im_start|>' || CASE WHEN own THEN 'assistant' WHEN speaker = 'system' THEN 'system'
             ELSE 'user name=' || speaker END || chr(10) || body || chr(10) AS message
-    FROM views JOIN placed ON placed.conv_id = views.conv_id AND (place - 1) // 512 = part
+    FROM views JOIN placed USING (conv_id)
 ), spanned AS (
-    SELECT *, (sum(length(message)) OVER (PARTITION BY conv_id, part, perspective ORDER BY place)
-        - 1)::BIGINT AS body_end
+    SELECT *, dense_rank() OVER (PARTITION BY conv_id, perspective ORDER BY chunk) - 1 AS part,
+        sum(length(message)) OVER (PARTITION BY conv_id, perspective ORDER BY place) AS so_far,
+        (sum(length(message)) OVER (PARTITION BY conv_id, perspective, chunk ORDER BY place)
+            - 1)::BIGINT AS body_end
     FROM messages
 )
 SELECT conv_id, part, perspective, string_agg(message, '' ORDER BY place) AS text,
     list(own ORDER BY place) AS turn_mask,
-    list({'start': body_end - length(body), 'end': body_end} ORDER BY place)
-        FILTER (own) AS loss_spans
+    coalesce(list({'start': body_end - length(body), 'end': body_end} ORDER BY place)
+        FILTER (own), []) AS loss_spans,
+    min(so_far - length(message))::BIGINT AS start
 FROM spanned GROUP BY conv_id, part, perspective
 """
 

@@ -7,6 +7,8 @@ from quotevane.llm.chat import ChatFormat, rotate_perspectives
 from tests.compare import run_sql
 from tests.llm.made_up import with_clashing_columns
 from tests.made_up import table
+from tests.measures import measured
+from tests.settings import TIGHT_LIMITS, settings
 
 BRIEF = ChatFormat(begin="[", end="]")
 
@@ -20,6 +22,17 @@ def masked(view):
     return [view.text[start:end] for start, end in view.loss_spans]
 
 
+def plain_rendering(said, perspective):
+    """The text, turn mask and loss spans of a whole dialogue of ``(speaker, text)``."""
+    text, spans = "", []
+    for speaker, words in said:
+        roles = {perspective: "assistant", "system": "system"}
+        text += f"[{roles.get(speaker, f'user name={speaker}')}\n"
+        spans += [(len(text), len(text) + len(words) + 1)] * (speaker == perspective)
+        text += f"{words}]\n"
+    return text, [speaker == perspective for speaker, _ in said], spans
+
+
 def test_each_of_three_speakers_is_the_assistant_once(spark):
     said = [("system", "Hush"), ("ada", "Hi \U0001f600"), ("bo", "Yo"), ("cy", "?"), ("ada", "!")]
     ada, bo, cy = rotated(spark, [(1, turn, *line) for turn, line in enumerate(said)][::-1])
@@ -51,6 +64,34 @@ def test_a_huge_dialogue_is_cut_into_parts_without_losing_a_turn(both_paths, spa
         assert learnt == [f"{text}]" for _, _, who, text in sorted(turns) if who == name]
 
 
+def test_the_parts_join_up_to_the_whole_dialogue_for_every_participant(both_paths, spark):
+    def dialogue(n_turns):
+        middle = [(f"s{turn % 2}", "é" * (turn % 9)) for turn in range(n_turns - 4)]
+        opening = [("system", "Begin"), ("early", "x" * 9_000)]
+        return [*opening, *middle, ("late", "!"), ("system", "End")]
+
+    dialogues = {n_turns: dialogue(n_turns) for n_turns in (511, 512, 513, 5_000)}
+    turns = [(n, turn, *line) for n, said in dialogues.items() for turn, line in enumerate(said)]
+    views = rotated(spark, turns, ChatFormat("[", "]", max_bytes=8_000))
+    assert max(len(view.turn_mask) for view in views) == 512
+    for conv_id, said in dialogues.items():
+        for name in ("early", "late", "s0", "s1"):
+            parts = [view for view in views if (view.conv_id, view.perspective) == (conv_id, name)]
+            assert [view.part for view in parts] == list(range(len(parts))) and len(parts) > 1
+            assert plain_rendering(said, name) == (
+                "".join(view.text for view in parts),
+                [own for view in parts for own in view.turn_mask],
+                [(v.start + start, v.start + end) for v in parts for start, end in v.loss_spans],
+            )
+
+
+def test_no_task_gets_a_whole_hot_dialogue(spark):
+    turns = [(1, turn, f"s{turn % 3}", "hm") for turn in range(2_000)]
+    with settings(spark, TIGHT_LIMITS), measured(spark) as work:
+        rotated(spark, turns, ChatFormat(max_turns=20))
+    assert work.most_rows_in_a_task < 1_000
+
+
 def test_the_query_matches_its_statement_in_one_shuffle_without_python(spark, medium_dir, capsys):
     result = queries.chat_perspectives(spark, medium_dir)
     expected = run_sql(f"{queries_sql.CHAT_PERSPECTIVES} ORDER BY 1, 2, 3", medium_dir)
