@@ -6,6 +6,7 @@ number of licences. A name must match whole. The long matches with a notice are
 of both texts, so a notice is still found when words of it are changed, added or left out.
 """
 
+import itertools
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
@@ -18,7 +19,7 @@ from quotevane.llm import licence_texts
 from quotevane.llm.documents import id_and_text
 from quotevane.llm.suffix_automaton import SuffixAutomaton
 from quotevane.llm.tasks import map_texts
-from quotevane.llm.words import split_words
+from quotevane.llm.words import slices_of, split_words
 
 _FINDINGS = """struct<
     n_words: long,
@@ -92,7 +93,14 @@ class Scanner:
 
     def scan(self, text: bytes) -> tuple[int, list[tuple], list[tuple]]:
         """The number of words, the mentions and the notices of a text."""
-        words, automaton, n_notices = split_words(text), self._automaton, len(self._notice_labels)
+        automaton, n_notices, n_words = self._automaton, len(self._notice_labels), []
+
+        def counted_words(part: bytes) -> list[bytes]:
+            words = split_words(part)
+            n_words.append(len(words))
+            return words
+
+        words = itertools.chain.from_iterable(map(counted_words, slices_of(text)))
         mentions, longest_from = [], {}
         for end, length, state in automaton.matching_statistics(words):
             for template, size in automaton.whole_suffixes(state):
@@ -108,7 +116,7 @@ class Scanner:
                 if template < n_notices:
                     match = _Span(start, start + length, end - length, end, covered=length)
                     matches[template].append(match)
-        return len(words), mentions, self._best_notices(matches)
+        return sum(n_words), mentions, self._best_notices(matches)
 
     def _best_notices(self, matches: Mapping[int, list[_Span]]) -> list[tuple]:
         """The well-covered chains in document order, without those that overlap a better one."""

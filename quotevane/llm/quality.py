@@ -8,10 +8,11 @@ maps ridge scores to probabilities; it learns from scores of models that did not
 
 import math
 import operator
+import re
 import string
 from collections import Counter
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -21,8 +22,9 @@ from pyspark.sql import functions as F
 
 from quotevane.llm.arrays import matrix
 from quotevane.llm.documents import id_and_text, utf8
-from quotevane.llm.labelled import one_label_each
+from quotevane.llm.labelled import may_be_labelled, one_label_each
 from quotevane.llm.tasks import map_texts, sum_over_partitions
+from quotevane.llm.words import slices_of
 from quotevane.runtime import checkpoint, max_broadcast_rows
 
 _STOPS = ".,;:?'\"()-"
@@ -39,6 +41,8 @@ _BYTE_CLASSES = np.array(
     ],
     dtype=float,
 )
+_WHITE_SPACE = 2
+_LINE_BREAK = re.compile(rb"[\r\n]")
 # Standardised statistics are clipped, as the kernel knows nothing of points far from all others.
 _CLIP = 4.0
 _MIN_SCALE = 0.05
@@ -109,18 +113,25 @@ class QualityModel:
 
 def text_statistics(text: bytes) -> Statistics:
     """The statistics of a whole UTF-8 text, which are all 0 for the empty one."""
-    words, lines = text.lower().split(), [line for line in text.splitlines() if line.strip()]
-    counts, n_words, n_pairs = Counter(words), max(len(words), 1), max(len(words) - 1, 0)
-    histogram = np.bincount(np.frombuffer(text, np.uint8), minlength=256)
+    counts, histogram, pairs, n_stuttered, words = Counter(), 0, [], 0, []
+    for part in slices_of(text):
+        counts.update(own_words := part.lower().split())
+        words = words[-1:] + own_words
+        histogram += np.bincount(np.frombuffer(part, np.uint8), minlength=256)
+        n_stuttered += sum(map(operator.eq, words, words[1:]))
+        pairs.append(np.fromiter(map(hash, pairwise(words)), np.int64))
+    lines = chain.from_iterable(map(bytes.splitlines, slices_of(text, _LINE_BREAK)))
+    lines = np.fromiter(map(hash, filter(bytes.strip, lines)), np.int64)
+    n_words, class_sizes = max(counts.total(), 1), _BYTE_CLASSES @ histogram
     return Statistics(
-        math.log1p(len(words)),
-        math.log1p(sum(map(len, words)) / n_words),
-        *(_BYTE_CLASSES @ histogram / max(len(text), 1)),
+        math.log1p(counts.total()),
+        math.log1p((len(text) - class_sizes[_WHITE_SPACE]) / n_words),
+        *(class_sizes / max(len(text), 1)),
         commonest_word=(max(counts.values(), default=1) - 1) / n_words,
-        stuttered_words=sum(map(operator.eq, words, words[1:])) / n_words,
-        repeated_words=(len(words) - len(counts)) / n_words,
-        repeated_word_pairs=(n_pairs - len(set(pairwise(words)))) / n_words,
-        repeated_lines=(len(lines) - len(set(lines))) / max(len(lines), 1),
+        stuttered_words=n_stuttered / n_words,
+        repeated_words=(counts.total() - len(counts)) / n_words,
+        repeated_word_pairs=_count_repeats(np.concatenate(pairs)) / n_words,
+        repeated_lines=_count_repeats(lines) / max(len(lines), 1),
     )
 
 
@@ -157,6 +168,11 @@ def isotonic_fit(means: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return np.array([mean for mean, _, size in pools for _ in range(size)])
 
 
+def _count_repeats(hashes: np.ndarray) -> int:
+    hashes.sort()
+    return np.count_nonzero(hashes[1:] == hashes[:-1])
+
+
 def _examples(documents: DataFrame, labels: DataFrame, label: str, n_folds: int) -> DataFrame:
     """``statistics, label, fold``, without shuffling text. Copies of a text share a fold."""
     known = checkpoint(one_label_each(labels, [label]).withColumnRenamed(label, "label"))
@@ -165,7 +181,8 @@ def _examples(documents: DataFrame, labels: DataFrame, label: str, n_folds: int)
     described = [statistics.alias("statistics"), F.pmod(F.xxhash64("text"), n_folds).alias("fold")]
     if known.count() <= max_broadcast_rows(documents.sparkSession):
         return texts.join(F.broadcast(known), "doc_id").select(*described, "label")
-    return texts.select("doc_id", *described).join(known, "doc_id").drop("doc_id")
+    likely = may_be_labelled(texts, known)
+    return likely.select("doc_id", *described).join(known, "doc_id").drop("doc_id")
 
 
 def _unpack(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -9,7 +9,7 @@ a crowded table entry is spread over tiles, and tasks pass on a spanning forest
 they verify rather than the pairs.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import combinations, islice, pairwise, repeat
 
@@ -22,6 +22,7 @@ from xxhash import xxh64_intdigest
 from quotevane.llm.components import EDGE_SCHEMA, as_stars, connected_components
 from quotevane.llm.documents import id_and_text, without_ids
 from quotevane.llm.tasks import Batches, Columns, map_partitions, map_texts
+from quotevane.llm.words import slices_of
 from quotevane.operators.joins import lookup
 from quotevane.runtime import checkpoint
 
@@ -50,14 +51,14 @@ def fingerprint(text: bytes, shingle_words: int = 3) -> int:
     Words are separated by ASCII white space, with A-Z lower-cased. A text of fewer words than a
     shingle is one shingle, and one without words has the fingerprint 0.
     """
-    words = text.lower().split()
-    shingles = zip(*(islice(words, skip, None) for skip in range(min(shingle_words, len(words)))))
-    hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, shingles), repeat(_SEED)), "<u8")
-    votes = np.zeros(_BITS, np.int64)
-    for first in range(0, len(hashes), _SHINGLES_AT_ONCE):
-        bits = np.unpackbits(hashes[first : first + _SHINGLES_AT_ONCE].view(np.uint8))
-        votes += bits.reshape(-1, _BITS).sum(axis=0, dtype=np.uint16)
-    return int.from_bytes(np.packbits(2 * votes > len(hashes)), "little", signed=True)
+    votes, n_shingles = np.zeros(_BITS, np.int64), 0
+    for shingles in _shingles_by_slice(text, shingle_words):
+        hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, shingles), repeat(_SEED)), "<u8")
+        n_shingles += len(hashes)
+        for first in range(0, len(hashes), _SHINGLES_AT_ONCE):
+            bits = np.unpackbits(hashes[first : first + _SHINGLES_AT_ONCE].view(np.uint8))
+            votes += bits.reshape(-1, _BITS).sum(axis=0, dtype=np.uint16)
+    return int.from_bytes(np.packbits(2 * votes > n_shingles), "little", signed=True)
 
 
 def near_duplicate_classes(documents: DataFrame, method: SimHash = SimHash()) -> DataFrame:
@@ -107,6 +108,17 @@ def drop_near_duplicates(documents: DataFrame, method: SimHash = SimHash()) -> D
     return kept.unionByName(repeated.groupBy("doc_id").agg(first).select("first.*"))
 
 
+def _shingles_by_slice(text: bytes, size: int) -> Iterator[Iterable[Sequence[bytes]]]:
+    """The shingles that end in each slice of a text, or all its words if they are too few."""
+    words, has_shingles = [], False
+    for part in slices_of(text):
+        words = words[max(0, len(words) + 1 - size) :] + part.lower().split()
+        has_shingles |= len(words) >= size
+        yield zip(*(islice(words, skip, None) for skip in range(size)))
+    if words and not has_shingles:
+        yield [words]
+
+
 def _spanning_links(distinct: DataFrame, method: SimHash) -> DataFrame:
     """Edges between the distinct fingerprints that connect just what all their links connect."""
     cuts = [_BITS * i // method.n_segments for i in range(method.n_segments + 1)]

@@ -1,9 +1,10 @@
 """Token ids from a ``tokenizers`` vocabulary file, with each distinct word encoded only once."""
 
 import os
+import re
 from collections.abc import Sequence
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -11,13 +12,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer, models, pre_tokenizers
+from tokenizers import AddedToken, Tokenizer, models, pre_tokenizers
 
 from quotevane.llm.arrays import bounds_of, ranges
+from quotevane.llm.words import in_slices
 
 ID_TYPE = np.dtype("<u4")
 
 _MAX_KNOWN_BYTES = 12 << 20
+_SLICES_PER_LOOKUP = 5
 _WORDS_PER_CALL = 2_000
 _WORDS_PER_GATHER = 100_000
 
@@ -41,17 +44,17 @@ _KINDS = bytes(map(_kind_of, range(256)))
 
 
 class Encoder:
-    """Encodes texts as the tokenizer does without special tokens, whose names are plain text.
+    """Encodes texts just as the tokenizer does when it adds no special tokens of its own.
 
-    A byte-level BPE never merges across words. Its texts are therefore cut into words, and the
-    tokenizer sees only those that a bounded memo lacks. Any other tokenizer gets whole texts.
+    A byte-level BPE never merges across words. Its texts are therefore cut into words, a slice at a
+    time, and the tokenizer sees only those that a bounded memo lacks. The name of an added token
+    is one word. Any other tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str):
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         vocabulary = self._tokenizer.get_vocab()
@@ -59,12 +62,17 @@ class Encoder:
         self._token_bytes = np.zeros(self.n_ids, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._by_word = _keeps_words_apart(self._tokenizer)
+        added = (t.content.encode() for t in self._tokenizer.get_added_tokens_decoder().values())
+        longest_first = map(re.escape, sorted(added, key=len, reverse=True))
+        self._added_token = re.compile(b"|".join(longest_first) or b"(?!)")
         self._known = pa.array([], pa.string())
         self._ids, self._bounds = np.empty(0, ID_TYPE), bounds_of([])
 
     def encode(self, texts: Sequence[bytes], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, each text closed by ``end_id``, and their bounds."""
-        ids, bounds = self._encode_words(texts) if self._by_word else self._encode_whole(texts)
+        if self._by_word:
+            return self._encode_slices(texts, end_id)
+        ids, bounds = self._encode_whole(texts)
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
     def _encode_whole(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -73,8 +81,19 @@ class Encoder:
         ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), ID_TYPE)
         return ids, bounds_of(list(map(len, encodings)))
 
+    def _encode_slices(self, texts: Sequence[bytes], end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """Put an end id ahead of every text and after the last, and then skip the very first."""
+        encoded, n_ids, last_owner = bytearray(), np.ones(len(texts), np.int64), -1
+        for owners, slices in in_slices(texts, _SLICES_PER_LOOKUP):
+            ids, bounds = self._encode_words(slices)
+            begins_text, last_owner = np.diff(owners, prepend=last_owner) > 0, owners[-1]
+            encoded += np.insert(ids, bounds[:-1][begins_text], end_id).data
+            np.add.at(n_ids, owners, np.diff(bounds))
+        encoded += np.array([end_id], ID_TYPE).data
+        return np.frombuffer(encoded, ID_TYPE)[1:], bounds_of(n_ids)
+
     def _encode_words(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        words, first_words = _cut_into_words(texts)
+        words, first_words = _cut_into_words(texts, self._added_token)
         entries = self._look_up(words)
         n_ids = np.diff(self._bounds)[entries]
         bounds = bounds_of(n_ids)
@@ -144,25 +163,36 @@ def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
         and isinstance(model, models.BPE)
         and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
         and all(tokenizer.token_to_id(byte) is not None for byte in splitter.alphabet())
-        and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
+        and all(map(_is_plain, tokenizer.get_added_tokens_decoder().values()))
     )
 
 
-def _cut_into_words(texts: Sequence[bytes]) -> tuple[pa.Array, np.ndarray]:
+def _is_plain(token: AddedToken) -> bool:
+    """Whether an added token is visible ASCII, and matches just itself wherever it stands."""
+    has_conditions = token.single_word or token.lstrip or token.rstrip
+    return bool(re.fullmatch("[!-~]+", token.content)) and not has_conditions
+
+
+def _cut_into_words(texts: Sequence[bytes], added_token: re.Pattern) -> tuple[pa.Array, np.ndarray]:
     """Cut texts only where the split pattern is sure to, and say at which word each begins.
 
     That is before the last space or line feed ahead of a visible character, after such a line
-    feed, and between a letter and a punctuation mark.
+    feed, and between a letter and a punctuation mark. An added token is like a text of its own.
     """
     joined, text_bounds = b"".join(texts), bounds_of(list(map(len, texts)))
     kinds = np.frombuffer(joined.translate(_KINDS), np.uint8)
     this, following = kinds[:-1], kinds[1:]
     cuts = np.zeros(len(joined) + 1, bool)
     cuts[text_bounds] = True
+    by_text = (added_token.finditer(joined, start, end) for start, end in pairwise(text_bounds))
+    added = [found.span() for found in chain.from_iterable(by_text)]
+    cuts[list(chain.from_iterable(added))] = True
     visible_follows = (following >= _VISIBLE) & ~cuts[1:-1]
     line_begins = (this == _NEWLINE) & visible_follows
     cuts[:-2] |= line_begins | (this == _SPACE) & visible_follows
     cuts[1:-1] |= line_begins | (this == _LETTER) & (following == _PUNCTUATION)
+    for start, end in added:
+        cuts[start + 1 : end] = False
     bounds = np.flatnonzero(cuts).astype(np.int32)
     words = pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(joined))
     return words, np.searchsorted(bounds, text_bounds.astype(np.int32))

@@ -23,7 +23,7 @@ from quotevane.llm.documents import id_and_text, utf8
 from quotevane.llm.labelled import one_label_each
 from quotevane.llm.logistic import SparseMatrix, fit_logistic, sigmoid
 from quotevane.llm.tasks import Batches, Columns, map_partitions, map_texts, text_chunks
-from quotevane.llm.words import Words, count_terms
+from quotevane.llm.words import Words, count_terms, min_hashes, tally
 from quotevane.runtime import checkpoint
 
 # Words that tell which kind of toxicity a text has, given that it is labelled as toxic.
@@ -68,11 +68,14 @@ class Evidence:
     @classmethod
     def of(cls, texts: Sequence[bytes], vocabulary: np.ndarray) -> Self:
         """Look up every word and stem of the texts."""
-        words = Words(texts)
-        owners, terms = _words_and_stems(words)
-        places = pc.index_in(terms, pa.array(vocabulary)).fill_null(-1).to_numpy()
-        owners, places, counts = count_terms(owners[places >= 0], places[places >= 0])
-        return cls(owners, places, counts.clip(max=_MAX_COUNT), words.per_text)
+
+        def in_vocabulary(words: Words) -> tuple[np.ndarray, np.ndarray]:
+            owners, terms = _words_and_stems(words)
+            places = pc.index_in(terms, pa.array(vocabulary)).fill_null(-1).to_numpy()
+            return owners[places >= 0], places[places >= 0]
+
+        owners, places, counts, n_words = tally(texts, in_vocabulary)
+        return cls(owners, places, counts.clip(max=_MAX_COUNT), n_words)
 
     def inputs(self, term_values: np.ndarray, earlier: Sequence[np.ndarray]) -> SparseMatrix:
         """A model's inputs: the terms, the earlier probabilities, the length and a constant."""
@@ -192,12 +195,10 @@ def _without_near_copies(sample: DataFrame, categories: Sequence[str]) -> DataFr
     Otherwise every word of one much-copied toxic text would pass for typical.
     """
 
-    def min_hashes(texts: list[bytes]) -> Iterator[tuple[int, int]]:
-        words = Words(texts)
-        terms = words.terms()
-        return zip(words.min_hashes(terms, shingle=3), words.min_hashes(terms, shingle=4))
+    def hashes(texts: list[bytes]) -> Iterator[tuple[int, int]]:
+        return zip(*min_hashes(texts, shingles=(3, 4)))
 
-    hashed = sample.withColumn("hashes", map_texts(F.col("text"), min_hashes, "array<long>"))
+    hashed = sample.withColumn("hashes", map_texts(F.col("text"), hashes, "array<long>"))
     for turn in range(2):
         alike = Window.partitionBy(F.col("hashes")[turn], *categories).orderBy("doc_id", "text")
         hashed = hashed.withColumn("place", F.row_number().over(alike)).where("place = 1")
@@ -219,7 +220,7 @@ def _typical_terms(
 
     def count(batches: Batches) -> Iterator[Columns]:
         for chunk in text_chunks(batches):
-            owners, terms, _ = count_terms(*_words_and_stems(Words(chunk["text"].to_pylist())))
+            owners, terms, *_ = tally(chunk["text"].to_pylist(), _words_and_stems)
             distinct, which = np.unique(terms, return_inverse=True)
             sums = {c: np.bincount(which, chunk[c].to_numpy()[owners]) for c in counters}
             yield {"term": distinct, **{c: total.astype(np.int32) for c, total in sums.items()}}

@@ -1,6 +1,7 @@
 """Words of UTF-8 texts: runs of digits, letters and non-ASCII characters, with A-Z lower-cased."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 
@@ -11,6 +12,35 @@ TERM_BITS = 40
 _TERM_MASK = (1 << TERM_BITS) - 1
 _FOLD = bytes(b if b > 127 or bytes([b]).isalnum() else ord(" ") for b in range(256)).lower()
 _FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+_SLICE_BYTES = 1 << 20
+# A space or line feed ahead of a letter or digit, where every rule for words or tokens has a cut.
+_WORD_BREAK = re.compile(rb"[ \n](?=[0-9A-Za-z\xC3-\xE0\xE4-\xF4])")
+
+
+def slices_of(text: bytes, before: re.Pattern = _WORD_BREAK) -> Iterator[bytes]:
+    """A text in slices of about a megabyte, so that a long one is never held whole as words."""
+    start = 0
+    while cut := before.search(text, start + _SLICE_BYTES):
+        yield text[start : cut.start()]
+        start = cut.start()
+    yield text[start:]
+
+
+def in_slices(
+    texts: Iterable[bytes], lot_size: int = 1
+) -> Iterator[tuple[np.ndarray, list[bytes]]]:
+    """The ``slices_of`` many texts, about ``lot_size`` full ones at a time, and whose they are."""
+    owners, lot, n_bytes = [], [], 0
+    for number, text in enumerate(texts):
+        for part in slices_of(text):
+            if n_bytes >= lot_size * _SLICE_BYTES:
+                yield np.array(owners), lot
+                owners, lot, n_bytes = [], [], 0
+            owners.append(number)
+            lot.append(part)
+            n_bytes += len(part)
+    if lot:
+        yield np.array(owners), lot
 
 
 def split_words(text: bytes) -> list[bytes]:
@@ -68,3 +98,39 @@ def count_terms(owners: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, ...]
     """The distinct pairs of text and term, in that order, and how often each occurs."""
     pairs, counts = np.unique(owners << TERM_BITS | terms, return_counts=True)
     return pairs >> TERM_BITS, pairs & _TERM_MASK, counts
+
+
+def min_hashes(texts: Sequence[bytes], shingles: Sequence[int] = (1,)) -> np.ndarray:
+    """For each length of shingle, the ``Words.min_hashes`` of the texts, a slice at a time."""
+    least = np.full((len(texts), len(shingles)), 1 << TERM_BITS)
+    for owners, slices in in_slices(texts):
+        words = Words(slices)
+        terms, has_words = words.terms(), words.per_text > 0
+        found = np.column_stack([words.min_hashes(terms, shingle) for shingle in shingles])
+        np.minimum.at(least, owners[has_words], found[has_words])
+    return least.T & _TERM_MASK
+
+
+def all_words(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the hash of every word."""
+    return words.owners, words.terms()
+
+
+def tally(
+    texts: Sequence[bytes], terms_of: Callable[[Words], tuple[np.ndarray, np.ndarray]]
+) -> tuple[np.ndarray, ...]:
+    """``count_terms`` of what ``terms_of`` picks, a slice at a time, and the words per text."""
+    found, last_owner = [(np.empty(0, np.int64),) * 2], None
+    n_words = np.zeros(len(texts), np.int64)
+    for owners, slices in in_slices(texts):
+        words = Words(slices)
+        np.add.at(n_words, owners, words.per_text)
+        of_slice, terms = terms_of(words)
+        pairs, counts = np.unique(owners[of_slice] << TERM_BITS | terms, return_counts=True)
+        if owners[0] == last_owner:
+            pairs, counts = map(np.concatenate, zip(found.pop(), (pairs, counts)))
+            pairs, which = np.unique(pairs, return_inverse=True)
+            counts = np.bincount(which, counts).astype(np.int64)
+        found, last_owner = [*found, (pairs, counts)], owners[-1]
+    pairs, counts = map(np.concatenate, zip(*found))
+    return pairs >> TERM_BITS, pairs & _TERM_MASK, counts, n_words

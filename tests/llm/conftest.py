@@ -12,5 +12,4 @@ from quotevane.llm.queries import default_tokenizer
 def encode() -> Callable[[str], list[int]]:
     """The ids of a whole text, straight from the tokenizer."""
     tokenizer = Tokenizer.from_file(default_tokenizer())
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text, add_special_tokens=False).ids

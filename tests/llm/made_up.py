@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from tests.made_up import table
 
-# Names that the operators use for columns of their own.
+# Names that the operators use for columns of their own, or that Spark reads as a path.
 CLASHING_NAMES = """
-    block component count digest fingerprint first fold found label n offset original part place
-    rank row salt score segment shard speaker start statistics value
+    block bucket commit component count digest fingerprint first fold found key label meta.url n
+    node offset original part place rank row salt score segment shard speaker start statistics value
 """.split()
 
 

@@ -8,12 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotevane.llm import queries, toxicity
+from quotevane.llm.labelled import may_be_labelled
 from quotevane.llm.logistic import SparseMatrix, fit_logistic, sigmoid
 from quotevane.llm.quality import KernelRidge, fit_quality_model, isotonic_fit, text_statistics
 from quotevane.llm.toxicity import ChainTraining, fit_chain
+from quotevane.llm.words import Words, split_words
+from quotevane.runtime import MAX_BROADCAST_ROWS
 from tests.compare import run_sql
 from tests.llm.made_up import ODD_DOCUMENTS, documents, prose, with_clashing_columns
 from tests.made_up import table
+from tests.settings import settings
 
 
 def labels(spark, columns, rows):
@@ -60,6 +64,36 @@ def test_summed_equations_give_the_ridge_solution_of_a_gaussian_kernel(both_path
     assert [round(scores[n]) for n in range(90)] == truth
 
 
+def test_calibrated_scores_are_those_of_a_dense_fit(spark):
+    chance = np.random.default_rng(3)
+    n_junk = chance.integers(0, 40, 80)
+    texts = [f"{prose(n, 40)}{' BUY!!!' * junk}" for n, junk in enumerate(n_junk)]
+    truth, method = (chance.random(80) > n_junk / 40).astype(int), KernelRidge()
+    rows = documents(spark, enumerate(texts))
+    model = fit_quality_model(rows, labels(spark, ["quality"], enumerate(truth.tolist())))
+    fold = F.pmod(F.xxhash64("text"), method.n_folds)
+    _, folds, scores = np.array(sorted(rows.select("doc_id", fold, model.score()).collect())).T
+
+    design = model.features(np.array([text_statistics(text.encode()) for text in texts]))
+
+    def ridge_scores(used):
+        gram = design[used].T @ design[used] + method.penalty * np.eye(design.shape[1])
+        return design @ np.linalg.solve(gram, design[used].T @ truth[used])
+
+    unseen = np.choose(folds.astype(int), [ridge_scores(folds != n) for n in range(method.n_folds)])
+    curve = np.sort(unseen), isotonic_fit(truth[np.argsort(unseen)], np.ones(80))
+    differences = np.abs(scores - np.interp(ridge_scores(folds >= 0), *curve))
+    # Scores less than a thousandth apart are pooled before they are calibrated.
+    assert len(set(scores.round(2))) > 4 and differences.mean() < 0.005
+
+
+def test_the_filter_of_labelled_ids_loses_none_and_lets_few_others_pass(spark):
+    texts = spark.range(50_000).selectExpr("id AS doc_id", "'' AS text")
+    with settings(spark, {MAX_BROADCAST_ROWS: 10}):
+        passed = may_be_labelled(texts, texts.where("doc_id % 50 = 0"))
+        assert passed.where("doc_id % 50 = 0").count() == 1_000 and passed.count() < 3_000
+
+
 @pytest.mark.parametrize(
     ("rows", "marks", "expected"),
     [
@@ -116,6 +150,45 @@ def test_later_links_learn_from_out_of_fold_probabilities_of_earlier_ones(spark)
     assert unseen.any() and fed_on[unseen] == pytest.approx(out_of_fold[unseen])
 
 
+def test_all_three_scores_are_those_of_a_dense_chain(spark):
+    endings = ["", "", "", "", " you idiot", " such scum", " idiot scum", " shut it"]
+    texts = [prose(n, 30) + endings[n % 8] for n in range(320)]
+    toxic = np.array([n % 8 >= 4 for n in range(320)]) ^ (np.arange(320) % 37 == 0)
+    rows = documents(spark, enumerate(texts))
+    chain = fit_chain(rows, labels(spark, ["toxic"], enumerate(toxic.astype(int).tolist())))
+    found = rows.select("doc_id", F.pmod(F.xxhash64("text"), 3), chain.probabilities()).collect()
+    _, folds, scores = map(np.array, zip(*sorted(found)))
+
+    words = [split_words(text.encode()) for text in texts]
+    stems = [[w[:n] for w in own for n in {4, 5, 7, len(w)} if n <= len(w)] for own in words]
+    counts = np.array([sum(Words(own).terms()[:, None] == chain.vocabulary) for own in stems])
+    length = np.log((np.array(list(map(len, words))) + 100) / 500)
+
+    def fit(truth, used, earlier):
+        sides = np.array([used & truth, used & ~truth])
+        seen, sizes = sides.astype(int) @ (counts > 0), sides.sum(axis=1, keepdims=True) + 1
+        by_chance = np.maximum(seen.sum(axis=0), 1) * sizes / sizes.sum()
+        ratio = np.subtract(*np.log((seen + 1) / sizes))
+        nats = (seen * np.log(np.maximum(seen, 1) / by_chance)).sum(axis=0)
+        values = np.where((ratio >= np.log(4)) & (nats >= 6), ratio, 0) * counts.clip(max=2)
+        inputs = np.column_stack([values, *earlier, length, np.ones(320)])
+        penalty, weights = np.diag([1] * (inputs.shape[1] - 1) + [1e-3]), np.zeros(inputs.shape[1])
+        for _ in range(30):
+            p = sigmoid(inputs @ weights)
+            hessian = inputs.T * (used * p * (1 - p)) @ inputs + penalty
+            weights -= np.linalg.solve(hessian, inputs.T @ (used * (p - truth)) + penalty @ weights)
+        return lambda fed: sigmoid(np.column_stack([values, *fed, *inputs.T[-2:]]) @ weights)
+
+    out_of_fold, expected = [], []
+    for word in ("idiot", "scum", ""):
+        truth = toxic & [word in text for text in texts]
+        by_fold = [fit(truth, folds != fold, out_of_fold)(out_of_fold) for fold in range(3)]
+        expected.append(fit(truth, folds >= 0, out_of_fold)(expected))
+        out_of_fold.append(np.choose(folds, by_fold))
+    np.testing.assert_allclose(scores.T, expected, atol=0.01)
+    assert scores[4:8].round().tolist() == [[1, 0, 1], [0, 1, 1], [1, 1, 1], [0, 0, 1]]
+
+
 def test_no_more_examples_are_collected_than_the_bound(spark):
     rows = documents(spark, [(n, prose(n, 10)) for n in range(100)])
     known = labels(spark, ["toxic"], [(n, n % 2) for n in range(1_000)])

@@ -16,6 +16,7 @@ from quotevane.llm.words import Words, split_words
 from tests.llm.made_up import prose
 
 FRAGMENTS = [*"aZ9 \n\t\r.,'!_é漢\x00\x1c\x85\u00a0\u2003\u3000 \U0001f600", "'s", "'ll", "the"]
+FRAGMENTS += ["<|endoftext|>", "<|endof", "text|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join) | st.text())
 
 
@@ -46,6 +47,12 @@ def test_encoding_word_by_word_gives_the_tokenizers_ids(encoder, encode, texts):
     assert encoded_lists(encoder, texts) == [[*encode(text), 2] for text in texts]
 
 
+def test_the_name_of_a_special_token_is_that_token_wherever_it_stands(encoder, encode):
+    texts = [one.replace("#", "<|endoftext|>") for one in ("a # b", "#a", "a  #", "in#side", "##")]
+    assert encoded_lists(encoder, texts)[0] == [64, 220, 50256, 275, 2]
+    assert encoded_lists(encoder, texts) == [[*encode(text), 2] for text in texts]
+
+
 def test_a_full_memo_is_thinned_without_harm(encoder, encode, monkeypatch):
     monkeypatch.setattr(tokens, "_MAX_KNOWN_BYTES", 500)
     for text in (prose(seed, 3_000) for seed in range(4)):
