@@ -11,6 +11,7 @@ words survives the edits too, so such a hit is verified only for the items that
 
 import math
 import re
+import uuid
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -22,13 +23,18 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotevane.functions.records import named
 from quotevane.llm.documents import id_and_text, identified, utf8
 from quotevane.llm.tasks import Batches, Columns, map_partitions, map_texts, text_chunks
-from quotevane.operators.joins import union_all
+from quotevane.operators.joins import lookup, union_all
 from quotevane.runtime import checkpoint
 
 _ASCII_SEPARATORS = bytes(b if b > 127 or bytes([b]).isalnum() else ord(" ") for b in range(256))
 _OTHER_SEPARATORS = re.compile(r"[^\x00-\x7F\w]")
+# Scripts that put no spaces between words: Thai, Lao, Myanmar, Khmer, kana and Han.
+_UNSPACED = re.compile(
+    r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\U00020000-\U000323AF]"
+)
 _MATCH_COLUMNS = ["doc_id", "item_id", "item_words", "distance", "start_word", "end_word"]
 
 # Where a piece comes from: the item's number, the word at which the piece ends, the item's length.
@@ -39,11 +45,13 @@ _Origin = tuple[int, int, int]
 class EditMatching:
     """The share of an item's words that may be edited, and the benchmark text per broadcast.
 
-    A benchmark with more text than ``block_bytes`` is matched in several passes.
+    A benchmark with more text than ``block_bytes`` is matched in several passes. An item of fewer
+    than ``min_words`` words turns up in texts by chance, so it matches only as a whole document.
     """
 
     max_edit_share: float = 0.2
     block_bytes: int = 8 << 20
+    min_words: int = 3
 
     def __post_init__(self):
         if not 0 <= self.max_edit_share < 1:
@@ -59,9 +67,10 @@ def find_contamination(
 ) -> DataFrame:
     """One row for each document of ``doc_id, text`` and item of ``item_id, text`` that it holds.
 
-    Words are runs of letters and digits, compared without case. A row gives the smallest edit
-    ``distance`` and the words, from 0 with the end excluded, of the passage that has it; on a tie
-    that is the one that ends first, and of those the shortest.
+    Words are runs of letters and digits, compared without case; in scripts without spaces each
+    character is a word. A row gives the smallest edit ``distance`` and the words, from 0 with the
+    end excluded, of the passage that has it; on a tie that is the one that ends first, and of
+    those the shortest.
 
     Null and empty texts match nothing, and long ones are searched whole. A repeated document gives
     repeated rows, while a repeated item counts once. Rows without an id take no part, and an empty
@@ -76,24 +85,28 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows with an id in which ``find_contamination`` finds nothing, with all their columns.
 
-    This is a plain filter, however many documents go.
+    For the first block of the benchmark this is a plain filter, however many documents go. Each
+    further block stores only a hash of the rows that it matches, and one join drops all those.
     """
-
-    def without(rows: DataFrame, items: DataFrame) -> DataFrame:
-        index = _share_index(items, method)
-        is_clean = map_texts(utf8("text"), lambda texts: map(index.value.misses, texts), "boolean")
-        return rows.where(is_clean)
-
     first, *further = _blocks(benchmark, method)
-    kept = without(identified(documents), first)
-    for items in further:
-        kept = without(checkpoint(kept), items)
-    return kept
+    index = _share_index(first, method)
+    is_clean = map_texts(utf8("text"), lambda texts: map(index.value.misses, texts), "boolean")
+    kept = identified(documents)
+    if further:
+        row_hash, key = F.xxhash64("doc_id", "text"), f"row_{uuid.uuid4().hex}"
+        texts = id_and_text(kept.select(row_hash.alias("doc_id"), "text"))
+        matched = union_all(_match_block(texts, items, method) for items in further)
+        unwanted = matched.select(F.col("doc_id").alias(key)).distinct()
+        kept = lookup(kept.withColumn(key, row_hash), unwanted, [key], "left_anti")
+    return kept.where(is_clean).select(*map(named, documents.columns))
 
 
 def normal_form(text: bytes) -> str:
     """The lower-cased words of a UTF-8 text, with one space before, between and after them."""
-    lowered = _OTHER_SEPARATORS.sub(" ", text.decode().lower()).encode()
+    lowered = text.lower()
+    if not text.isascii():
+        spaced = _UNSPACED.sub(r" \g<0> ", text.decode().lower())
+        lowered = _OTHER_SEPARATORS.sub(" ", spaced).encode()
     return b" ".join([b"", *lowered.translate(_ASCII_SEPARATORS).split(), b""]).decode()
 
 
@@ -152,6 +165,8 @@ class PieceIndex:
         for number, spans in self._windows(hits, words).items():
             item, item_ids = self._items[number]
             pattern = item.split()
+            if len(pattern) < self._method.min_words and words != pattern:
+                continue
             distance, end = min(
                 (distance, start + n_read)
                 for start, stop in _merged(spans)

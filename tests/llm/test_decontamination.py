@@ -35,7 +35,7 @@ def assert_matches_of_the_table(items, words, share):
     spans = [(start, end) for end in range(len(words) + 1) for start in range(end)]
     for item_id, item in enumerate(items):
         distance, end, back = min((levenshtein(item, words[s:e]), e, e - s) for s, e in spans)
-        if distance <= share * len(item):
+        if distance <= share * len(item) and (len(item) >= method.min_words or item == words):
             expected.append((item_id, len(item), distance, end - back, end))
     index = PieceIndex(enumerate(" ".join(item).encode() for item in items), method)
     assert sorted(index.matches(" ".join(words).encode())) == expected
@@ -117,6 +117,22 @@ def test_only_contaminated_documents_are_dropped(spark, block_bytes):
     ]
 
 
+def test_short_items_match_only_whole_documents_and_unspaced_scripts_by_character():
+    index = PieceIndex([(1, b"In"), (2, "水在零度结冰吗".encode())], EditMatching())
+    assert index.misses(b"lost in thought") and list(index.matches(b" IN!")) == [(1, 1, 0, 0, 1)]
+    assert list(index.matches("请问水在几度结冰吗我不知道".encode())) == [(2, 7, 1, 2, 9)]
+
+
+def test_further_blocks_store_no_text(spark):
+    rows = documents(spark, [*((n, prose(n, 30)) for n in range(6)), (1, "same id, other text")])
+    items, method = benchmark(spark, [(n, prose(n, 30)) for n in range(4)]), EditMatching(0.2, 300)
+    with patch.object(decontamination, "checkpoint", wraps=decontamination.checkpoint) as stored:
+        kept = drop_contaminated(rows, items, method).collect()
+    assert sorted(row.doc_id for row in kept) == [1, 4, 5]
+    _, *of_blocks = (call.args[0].columns for call in stored.call_args_list)
+    assert len(of_blocks) > 1 and not any("text" in columns for columns in of_blocks)
+
+
 @pytest.mark.parametrize(("rows", "items"), [(ODD_DOCUMENTS, []), ([], [(0, "one")])])
 def test_an_empty_side_gives_no_match(spark, rows, items):
     assert find_contamination(documents(spark, rows), benchmark(spark, items)).collect() == []
