@@ -14,8 +14,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import chain, groupby, pairwise
-from operator import itemgetter
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +27,7 @@ from pyspark.sql import functions as F
 from quotevane.llm import task_files
 from quotevane.llm.arrays import bounds_of
 from quotevane.llm.documents import identified
-from quotevane.llm.tasks import Batches, Columns, map_partitions, text_chunks
+from quotevane.llm.tasks import Batches, Columns, map_partitions, sorted_groups, text_chunks
 from quotevane.operators.joins import lookup, union_all
 from quotevane.runtime import checkpoint
 from quotevane.sources import files
@@ -277,13 +276,12 @@ def _fold_copies(
 
 def _rewrite_buckets(folder: str, batches: Batches) -> Iterator[Columns]:
     """Give each of an owner's buckets a new file, of its old entries merged with the new ones."""
-    for _, numbered in groupby(_by_bucket(batches), itemgetter(0)):
-        runs, chains = map(itemgetter(1), numbered), Chains()
-        first = next(runs)
+    for parts in sorted_groups(batches, "bucket"):
+        first, chains = next(parts), Chains()
         (bucket,) = first.select(list(_BUCKET_TYPES)).slice(0, 1).to_pylist()
         if bucket["file"]:
             chains.add(_read_bucket(folder, bucket, list(_ENTRY_TYPES)))
-        for entries in chain([first.slice(1)], runs):
+        for entries in chain([first.slice(1)], parts):
             chains.add(entries)
         bucket |= {"file": task_files.new_file_name(".parquet"), "n_bytes": chains.n_bytes}
         with task_files.create(f"{folder}/{bucket['file']}") as sink:
@@ -291,13 +289,6 @@ def _rewrite_buckets(folder: str, batches: Batches) -> Iterator[Columns]:
         yield {name: [value] for name, value in bucket.items()}
 
 
-def _by_bucket(batches: Batches) -> Iterator[tuple[int, pa.RecordBatch]]:
-    for batch in batches:
-        numbers = batch["bucket"].to_numpy()
-        for first, end in pairwise([*np.flatnonzero(np.diff(numbers, prepend=-1)), len(numbers)]):
-            yield numbers[first], batch.slice(first, end - first)
-
-
 def _read_bucket(folder: str, bucket: dict, columns: Sequence[str]) -> pa.Table:
     """The entries of a bucket's file that lie in its range of keys."""
     with task_files.open_for_reading(f"{folder}/{bucket['file']}") as source:

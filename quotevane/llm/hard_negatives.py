@@ -24,6 +24,7 @@ from quotevane.llm import task_files, vectors
 from quotevane.llm.arrays import ranges
 from quotevane.llm.tasks import Batches, Columns, map_partitions, row_blocks
 from quotevane.llm.vectors import LONG_MAX, SLACK, SPARSE_SHARE
+from quotevane.llm.waves import deal_out
 from quotevane.operators.joins import union_all
 from quotevane.runtime import checkpoint
 
@@ -62,12 +63,12 @@ def mine_hard_negatives(
     The score is the exact inner product, which saturates beyond 64 bits. An anchor's positives are
     the best other candidates with its label, and a positive's negatives the best candidates with
     another label within its range; a positive that scores below 0 has none. The columns are
-    ``anchor_id, positive_id, rank, negative_id, positive_score, negative_score``, with ranks from 1.
+    ``anchor_id, positive_id, rank, negative_id, positive_score, negative_score``; ranks start at 1.
 
     Ties go to the smaller id, and where there are too few candidates all are taken. Rows without an
-    id or a label, and vectors that are null or hold a null, take no part. Shorter vectors are padded
-    with zeros. Of rows that share an id, the one with the smallest vector and label counts. Other
-    columns are not read, and an empty table on either side gives no rows.
+    id or a label, and vectors that are null or hold a null, take no part. Shorter vectors are
+    padded with zeros. Of rows that share an id, the one with the smallest vector and label counts.
+    Other columns are not read, and an empty table on either side gives no rows.
     """
     search = _WindowSearch(anchors, candidates, mining)
     positives = search.fill(search.all_scores(), mining.n_positives, same_label=True).select(
@@ -210,7 +211,7 @@ class _WindowSearch:
         n_candidates, width = vectors.shape(candidates)
         self._width, self._mining = max(width, vectors.shape(anchors)[1], 1), mining
         self._block_rows = max(1, mining.block_values // self._width)
-        self._candidates = checkpoint(vectors.deal_out(candidates, n_candidates, self._block_rows))
+        self._candidates = checkpoint(deal_out(candidates, n_candidates, self._block_rows))
         self._anchors = anchors.withColumnRenamed("vec_id", "anchor_id").withColumn("norm", _norm())
 
     def all_scores(self) -> DataFrame:

@@ -1,13 +1,14 @@
 """Packing related documents into the same training sequence, by lexical retrieval.
 
-1. One pass sums the BM25 statistics of the whole corpus, and how much text each *anchor* has. A
-   document's anchor is the min-hash of its words, so documents share it as often as they share
-   words.
-2. The anchors are laid end to end and cut into shards with equal amounts of text. A heavy anchor,
-   such as that of a flood of copies, is spread over as many shards as it fills, whatever its ids.
-3. Each shard builds an inverted index. A seed document opens a window, all its words are the query,
-   and its best unused neighbours in the shard fill the window. The one that overflows is cut, and
-   seeds the next.
+1. One pass sums the BM25 statistics of the whole corpus.
+2. The documents are routed to shards with equal amounts of text, in one of two ways. By default
+   they go by the min-hash of their words. That costs one pass and brings documents together as
+   often as they share words, but misses most weak neighbours. With ``exact_routing`` every shard
+   of the index is asked for each document's best neighbour in the whole corpus, which the document
+   then follows; that work grows with the square of the corpus. Either way, a flood of copies is
+   spread over as many shards as it fills.
+3. In each shard a seed document opens a window, all its words are the query, and its best unused
+   neighbours there fill the window. The one that overflows is cut, and seeds the next.
 
 The text is shuffled once and encoded once, and only the last sequence of a shard is padded.
 """
@@ -17,30 +18,37 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotevane.llm.arrays import bounds_of, ranges
+from quotevane.llm.arrays import bounds_of
 from quotevane.llm.documents import id_and_text, number_repeats
+from quotevane.llm.retrieval import (
+    N_ANCHORS,
+    ROW_BYTES,
+    CorpusStatistics,
+    ShardIndex,
+    TermVectors,
+    corpus_statistics,
+    lexical_neighbours,
+)
 from quotevane.llm.tasks import (
     Batches,
     Columns,
     map_groups,
     map_partitions,
-    sum_over_partitions,
+    sorted_groups,
     text_chunks,
 )
-from quotevane.llm.tokens import ID_TYPE, encoder_for, share_tokenizer
-from quotevane.llm.words import TERM_BITS, Words, count_terms
-
-# Corpus statistics are kept by hash bucket, which fixes the size of what is broadcast.
-_TERM_BUCKETS, _ANCHORS = 1 << 18, 1 << 16
-# BM25's usual saturation of term frequency and weight of document length.
-_K1, _B = 1.2, 0.75
-# What a document adds to its shard besides its text, so that empty ones fill shards too.
-_ROW_BYTES = 256
-# From this share of a shard's documents on, a term's postings are quicker to add up as a full row.
-_FREQUENT_SHARE = 1 / 16
+from quotevane.llm.token_files import Run, SequenceFormat, write_runs
+from quotevane.llm.tokens import ID_TYPE, Encoder, encoder_for, share_tokenizer
+from quotevane.llm.words import min_hashes
+from quotevane.operators.groups import whole_table
+from quotevane.operators.joins import lookup
+from quotevane.operators.ordered import look_back, total_before
+from quotevane.runtime import checkpoint
+
 _SEQUENCE_BITS = 32
 _SEQUENCE_SCHEMA = (
     "sequence_id long, n_tokens long, token_ids binary, pieces array<struct<"
@@ -50,21 +58,13 @@ _SEQUENCE_SCHEMA = (
 
 @dataclass(frozen=True)
 class Packing:
-    """The shape of a sequence, and the text per shard."""
+    """The shape of a sequence, the text per shard, and how documents get to their shard."""
 
     length: int = 1_024
     end_id: int = 0
     pad_id: int = 0
     shard_bytes: int = 4 << 20
-
-
-@dataclass(frozen=True)
-class CorpusStatistics:
-    """Inverse document frequencies by term bucket, the mean length, and the anchors' bounds."""
-
-    idf: np.ndarray
-    mean_words: float
-    anchor_bounds: np.ndarray
+    exact_routing: bool = False
 
 
 def pack_by_retrieval(
@@ -80,35 +80,34 @@ def pack_by_retrieval(
     neighbours are taken in order of ``doc_id``, as are unrelated documents once no neighbour is
     left. Repeated rows are each packed, rows without an id are not, and no rows give no sequence.
     """
-    spark, texts = documents.sparkSession, id_and_text(documents)
-    statistics = corpus_statistics(texts)
-    corpus = spark.sparkContext.broadcast(statistics)
-    tokenizer = share_tokenizer(spark, tokenizer_path)
-
-    def route(batches: Batches) -> Iterator[Columns]:
-        bounds = corpus.value.anchor_bounds
-        for chunk in text_chunks(batches):
-            words = Words(chunk["text"].to_pylist())
-            anchors = words.min_hashes(words.terms()) % _ANCHORS
-            first, size = bounds[anchors], bounds[anchors + 1] - bounds[anchors]
-            shards = (first + chunk["salt"].to_numpy() % size) // packing.shard_bytes
-            yield {"shard": shards, "doc_id": chunk["doc_id"], "text": chunk["text"]}
+    shards, corpus = _in_shards(documents, packing)
+    tokenizer = share_tokenizer(documents.sparkSession, tokenizer_path)
 
     def pack(shard: pa.Table) -> Columns:
-        doc_ids, texts = zip(*sorted(zip(shard["doc_id"].to_pylist(), shard["text"].to_pylist())))
-        ids, bounds = encoder_for(tokenizer.value).encode(texts, packing.end_id)
-        index = ShardIndex(texts, corpus.value)
-        order = list(fill_windows(index, np.diff(bounds).tolist(), packing.length))
-        in_order = [ids[bounds[doc] : bounds[doc + 1]] for doc in order]
-        first_id = shard["shard"][0].as_py() << _SEQUENCE_BITS
-        return _sequences(np.array(doc_ids)[order], in_order, first_id, packing)
-
-    salted = number_repeats(texts).withColumn("salt", F.xxhash64("doc_id", "repeat"))
-    routed = map_partitions(salted, route, "shard int, doc_id long, text binary")
-    # Shards are dealt out in turn, as hashing would give some tasks several times their share.
-    n_shards = int(statistics.anchor_bounds[-1]) // packing.shard_bytes + 1
-    n_tasks = min(n_shards, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return map_groups(routed.repartitionById(n_tasks, "shard"), ["shard"], pack, _SEQUENCE_SCHEMA)
+        run = _in_filling_order(shard, encoder_for(tokenizer.value), corpus.value, packing)
+        return _sequences(run, shard["shard"][0].as_py() << _SEQUENCE_BITS, packing)
+
+    return map_groups(shards, ["shard"], pack, _SEQUENCE_SCHEMA)
+
+
+def write_packed_files(
+    documents: DataFrame, folder: str, tokenizer_path: str, packing: Packing = Packing()
+) -> DataFrame:
+    """Pack as ``pack_by_retrieval`` does, straight into token files, and return their manifest.
+
+    A task's shards follow one another in one file, so only its last sequence is padded.
+    """
+    shards, corpus = _in_shards(documents, packing)
+
+    def runs(batches: Batches, encoder: Encoder) -> Iterator[Run]:
+        room = 0
+        for shard in map(pa.Table.from_batches, sorted_groups(batches, "shard")):
+            run = _in_filling_order(shard, encoder, corpus.value, packing, room)
+            room = (room - len(run.ids)) % packing.length
+            yield run
+
+    form = SequenceFormat(packing.end_id, packing.length, pad_id=packing.pad_id)
+    return write_runs(shards.sortWithinPartitions("shard"), runs, folder, tokenizer_path, form)
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:
@@ -122,83 +121,15 @@ def pieces_of(sequences: DataFrame) -> DataFrame:
     return sequences.select("sequence_id", F.inline(F.transform("pieces", with_ids)))
 
 
-def corpus_statistics(texts: DataFrame) -> CorpusStatistics:
-    """Count documents, words, document frequencies and text per anchor over all ``utf8`` texts."""
-    parts = [_TERM_BUCKETS, _TERM_BUCKETS + _ANCHORS]
-
-    def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
-        frequencies, anchor_bytes, sizes = np.split(total, parts)
-        for chunk in text_chunks([batch]):
-            contents = chunk["text"].to_pylist()
-            words = Words(contents)
-            terms = words.terms()
-            np.add.at(frequencies, count_terms(words.owners, terms)[1] % _TERM_BUCKETS, 1.0)
-            weights = np.fromiter(map(len, contents), float) + _ROW_BYTES
-            np.add.at(anchor_bytes, words.min_hashes(terms) % _ANCHORS, weights)
-            sizes += len(contents), len(terms)
-
-    total = sum_over_partitions(texts.select("text"), add, (parts[-1] + 2,))
-    frequencies, anchor_bytes, (n_documents, n_words) = np.split(total, parts)
-    frequencies = np.minimum(frequencies, n_documents)
-    return CorpusStatistics(
-        idf=np.log1p((n_documents - frequencies + 0.5) / (frequencies + 0.5)),
-        mean_words=max(n_words, 1) / max(n_documents, 1),
-        anchor_bounds=bounds_of(anchor_bytes.astype(np.int64)),
-    )
-
-
-class ShardIndex:
-    """A BM25 inverted index of all the words of one shard's documents.
+def fill_windows(
+    index: ShardIndex, n_tokens: Sequence[int], length: int, room: int = 0
+) -> Iterator[int]:
+    """The documents of a shard, in the order in which they fill windows of ``length`` tokens.
 
-    A rare term has a list of postings, and a frequent one a row with a weight for every document.
+    ``room`` is what is left of a window that is open already.
     """
-
-    def __init__(self, texts: Sequence[bytes], corpus: CorpusStatistics):
-        n_postings, self._docs, self._weights = _shared_postings(Words(texts), corpus)
-        is_frequent = n_postings >= _FREQUENT_SHARE * len(texts)
-        terms = np.repeat(np.arange(len(n_postings)), n_postings)
-        in_row, in_list = np.flatnonzero(is_frequent[terms]), np.flatnonzero(~is_frequent[terms])
-
-        row_of_term = np.cumsum(is_frequent) - 1
-        self._rows = np.zeros((is_frequent.sum(), len(texts)), np.float32)
-        self._rows[row_of_term[terms[in_row]], self._docs[in_row]] = self._weights[in_row]
-
-        doc_terms = np.sort(self._docs[in_list] * len(n_postings) + terms[in_list])
-        docs, rare_terms = np.divmod(doc_terms, len(n_postings))
-        self._doc_bounds = bounds_of(np.bincount(docs, minlength=len(texts))).tolist()
-        self._list_starts = bounds_of(n_postings)[rare_terms]
-        self._list_lengths = n_postings[rare_terms]
-
-    def scores(self, seed: int) -> np.ndarray:
-        """The BM25 score of every other document, with all the seed's words as the query."""
-        rare = slice(self._doc_bounds[seed], self._doc_bounds[seed + 1])
-        hits = ranges(self._list_starts[rare], self._list_lengths[rare])
-        of_frequent = self._rows[self._rows[:, seed] > 0].sum(axis=0)
-        return of_frequent + np.bincount(self._docs[hits], self._weights[hits], len(of_frequent))
-
-
-def _shared_postings(words: Words, corpus: CorpusStatistics) -> tuple[np.ndarray, ...]:
-    """The length of each term's list, and the documents and BM25 weights of all lists end to end.
-
-    A term that only one document has adds to no neighbour's score, and gets no list.
-    """
-    doc_bits = 63 - TERM_BITS
-    postings, counts = np.unique(words.terms() << doc_bits | words.owners, return_counts=True)
-    term_firsts = np.flatnonzero(np.diff(postings >> doc_bits, prepend=-1))
-    n_postings = np.diff(term_firsts, append=len(postings))
-    shared = np.repeat(n_postings > 1, n_postings)
-    postings, counts = postings[shared], counts[shared]
-
-    docs = postings & (1 << doc_bits) - 1
-    damping = _K1 * (1 - _B + _B * words.per_text / corpus.mean_words)
-    idf = corpus.idf[(postings >> doc_bits) % _TERM_BUCKETS]
-    return n_postings[n_postings > 1], docs, idf * counts * (_K1 + 1) / (counts + damping[docs])
-
-
-def fill_windows(index: ShardIndex, n_tokens: Sequence[int], length: int) -> Iterator[int]:
-    """The documents of a shard, in the order in which they fill windows of ``length`` tokens."""
     penalty = np.zeros(len(n_tokens))
-    scores, room = penalty, 0
+    scores = penalty
     for _ in n_tokens:
         doc = int(np.argmax(scores))
         yield doc
@@ -208,28 +139,71 @@ def fill_windows(index: ShardIndex, n_tokens: Sequence[int], length: int) -> Ite
         room = (room - n_tokens[doc]) % length
 
 
-def _sequences(
-    doc_ids: np.ndarray, token_ids: list[np.ndarray], first_id: int, packing: Packing
-) -> Columns:
-    """Lay the documents end to end and cut them into sequences."""
-    length, doc_bounds = packing.length, bounds_of(list(map(len, token_ids)))
-    total = doc_bounds[-1]
-    padding = np.full(-total % length, packing.pad_id, ID_TYPE)
-    windows = np.concatenate([*token_ids, padding]).reshape(-1, length)
-    window_bounds = np.minimum(np.arange(len(windows) + 1) * length, total)
-    cuts = np.union1d(doc_bounds, window_bounds)
-    doc = np.searchsorted(doc_bounds, cuts[:-1], side="right") - 1
-    pieces = {
-        "doc_id": doc_ids[doc],
-        "start": cuts[:-1] - doc_bounds[doc],
-        "length": np.diff(cuts),
-        "doc_tokens": np.diff(doc_bounds)[doc],
-        "offset": cuts[:-1] % length,
-    }
+def _in_shards(documents: DataFrame, packing: Packing) -> tuple[DataFrame, Broadcast]:
+    """``shard, doc_id, text`` with each shard in one task, and the statistics of the corpus."""
+    spark, texts = documents.sparkSession, id_and_text(documents)
+    statistics = corpus_statistics(texts)
+    corpus = spark.sparkContext.broadcast(statistics)
+    route = _route_to_neighbours if packing.exact_routing else _route_by_anchor
+    routed = route(number_repeats(texts), corpus, packing.shard_bytes)
+    # Shards are dealt out in turn, as hashing would give some tasks several times their share.
+    n_shards = int(statistics.anchor_bounds[-1]) // packing.shard_bytes + 1
+    n_tasks = min(n_shards, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return routed.repartitionById(n_tasks, "shard"), corpus
+
+
+def _route_by_anchor(
+    texts: DataFrame, corpus: Broadcast[CorpusStatistics], shard_bytes: int
+) -> DataFrame:
+    def route(batches: Batches) -> Iterator[Columns]:
+        bounds = corpus.value.anchor_bounds
+        for chunk in text_chunks(batches):
+            (anchors,) = min_hashes(chunk["text"].to_pylist()) % N_ANCHORS
+            first, size = bounds[anchors], bounds[anchors + 1] - bounds[anchors]
+            shards = (first + chunk["salt"].to_numpy() % size) // shard_bytes
+            yield {"shard": shards, "doc_id": chunk["doc_id"], "text": chunk["text"]}
+
+    salted = texts.withColumn("salt", F.xxhash64("doc_id", "repeat"))
+    return map_partitions(salted, route, "shard int, doc_id long, text binary")
+
+
+def _route_to_neighbours(
+    texts: DataFrame, corpus: Broadcast[CorpusStatistics], shard_bytes: int
+) -> DataFrame:
+    """Lay out each best neighbour with those that follow it, and such stars by their own best."""
+    lists = lexical_neighbours(texts, corpus, 1, shard_bytes)
+    best = checkpoint(lists.select("doc_id", F.col("neighbour_id").alias("best")))
+    followed = best.select("best", F.lit(True)).distinct().toDF("doc_id", "is_followed")
+    row, size = ["doc_id", "repeat"], (F.length("text") + ROW_BYTES).alias("n_bytes")
+    linked = lookup(lookup(texts.select(*row, size), best, ["doc_id"]), followed, ["doc_id"])
+    centre = F.when(F.col("is_followed"), F.col("doc_id")).otherwise(F.coalesce("best", "doc_id"))
+    stars = lookup(linked.withColumn("centre", centre), best.toDF("centre", "onward"), ["centre"])
+    order = [F.least("centre", "onward"), "centre", *row]
+    laid_out = look_back(stars, whole_table(distinct=True), order, start=total_before("n_bytes"))
+    shards = laid_out.select(*row, F.expr(f"int(start DIV {shard_bytes:d})").alias("shard"))
+    return texts.join(shards, row).select("shard", "doc_id", "text")
+
+
+def _in_filling_order(
+    shard: pa.Table, encoder: Encoder, corpus: CorpusStatistics, packing: Packing, room: int = 0
+) -> Run:
+    doc_ids, texts = zip(*sorted(zip(shard["doc_id"].to_pylist(), shard["text"].to_pylist())))
+    ids, bounds = encoder.encode(texts, packing.end_id)
+    index, n_tokens = ShardIndex(TermVectors.of(texts, corpus)), np.diff(bounds)
+    order = list(fill_windows(index, n_tokens.tolist(), packing.length, room))
+    in_order = np.concatenate([ids[bounds[doc] : bounds[doc + 1]] for doc in order])
+    return Run(in_order, np.array(doc_ids)[order], bounds_of(n_tokens[order])[:-1])
+
+
+def _sequences(run: Run, first_id: int, packing: Packing) -> Columns:
+    length, total = packing.length, len(run.ids)
+    padded = np.pad(run.ids, (0, -total % length), constant_values=packing.pad_id)
+    window_bounds = np.minimum(np.arange(0, len(padded) + 1, length), total)
+    cuts, pieces = run.pieces(length)
     first_pieces = np.searchsorted(cuts, window_bounds).astype(np.int32)
     return {
-        "sequence_id": first_id + np.arange(len(windows)),
+        "sequence_id": first_id + np.arange(len(padded) // length),
         "n_tokens": np.diff(window_bounds),
-        "token_ids": [window.tobytes() for window in windows],
+        "token_ids": [window.tobytes() for window in padded.reshape(-1, length)],
         "pieces": pa.ListArray.from_arrays(first_pieces, pa.record_batch(pieces).to_struct_array()),
     }

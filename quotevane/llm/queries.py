@@ -15,13 +15,14 @@ from quotevane.llm.documents import identified
 from quotevane.llm.exact_dedup import TextIndex
 from quotevane.llm.hard_negatives import mine_hard_negatives
 from quotevane.llm.licences import scan_licences
-from quotevane.llm.packing import pack_by_retrieval, pieces_of
+from quotevane.llm.packing import Packing, pack_by_retrieval, pieces_of
 from quotevane.llm.quality import QualityModel, fit_quality_model
-from quotevane.llm.search import quantise, top_k
+from quotevane.llm.search import top_k
 from quotevane.llm.simhash import near_duplicate_classes
 from quotevane.llm.spelling import group_spellings, words_of
 from quotevane.llm.token_files import SequenceFormat, read_token_files, write_token_files
 from quotevane.llm.toxicity import ClassifierChain, fit_chain
+from quotevane.llm.vectors import quantise
 from quotevane.llm.warc_reader import page_inventory, read_warc
 from quotevane.llm.warc_writer import write_warc
 from quotevane.runtime import new_work_folder
@@ -69,10 +70,11 @@ def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
     return rotate_perspectives(read_table(spark, data_dir, "conversations"))
 
 
-def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+def packed_pieces(spark: SparkSession, data_dir: str, exact_routing: bool = False) -> DataFrame:
     """Pack all documents into sequences of 1,024 tokens, and list the pieces with a checksum."""
     documents = read_table(spark, data_dir, "documents")
-    return list_pieces(pack_by_retrieval(documents, default_tokenizer()))
+    packing = Packing(exact_routing=exact_routing)
+    return list_pieces(pack_by_retrieval(documents, default_tokenizer(), packing))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,7 +181,10 @@ def toxicity_chain(documents: DataFrame, data_dir: str) -> ClassifierChain:
 
 def list_pieces(sequences: DataFrame) -> DataFrame:
     """Where each piece of a document lies in packed sequences, and the CRC-32 of its ids there."""
-    checksum = F.crc32("token_ids").alias("ids_crc32")
-    return pieces_of(sequences).select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
-    )
+    return with_checksums(pieces_of(sequences))
+
+
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """Pieces of documents, with the CRC-32 of their token ids in place of those."""
+    crc = F.crc32("token_ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", crc, "doc_tokens", "sequence_id", "offset")

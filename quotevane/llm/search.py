@@ -6,8 +6,7 @@ distance, and it tightens as the segments get shorter. The statistics keep a vec
 same sum also bounds the inner product from above. A pair is dropped at the first resolution at
 which it cannot beat the query's k-th best score so far, and only the survivors are scored exactly.
 
-Blocks of queries and of candidates meet in tiles. A block holds a bounded number of components,
-however long the vectors are. Nothing is broadcast or collected.
+Blocks of candidates meet the queries in waves, each of which starts from the scores found so far.
 """
 
 import math
@@ -18,47 +17,31 @@ from typing import Literal
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegralType
 
-from quotevane.llm.tasks import Columns, map_groups
-from quotevane.runtime import checkpoint
+from quotevane.llm import task_files, vectors
+from quotevane.llm.tasks import Batches, Columns, row_blocks
+from quotevane.llm.vectors import SLACK, SPARSE_SHARE, exact_products, squared_norms
+from quotevane.llm.waves import best_in_waves, in_waves
 
-_LONG_MAX = 2**63 - 1
-_QUERIES_AT_ONCE, _CANDIDATES_AT_ONCE, _VALUES_AT_ONCE = 256, 512, 1 << 18
-# Bounds are floating-point sums, so they get this much room relative to the squared norms.
-_SLACK = 1e-9
+_QUERIES_AT_ONCE, _CANDIDATES_AT_ONCE = 256, 512
 
 
 @dataclass(frozen=True)
 class Search:
     """The ``k`` highest scores: inner products, or negated squared Euclidean distances.
 
-    The segment lengths, coarse to fine, and a tile's size change the cost but never the result.
-    Either side of a tile has about ``tile_values`` components at the most. Larger tiles mean fewer
-    copies of each vector in the shuffle, and a higher score to beat.
+    The other settings change the cost but never the result: the segment lengths, coarse to fine,
+    the candidates of the first wave, and the components of candidates that a task holds at once.
     """
 
     k: int = 5
     metric: Literal["inner_product", "euclidean"] = "inner_product"
     exclude_own_id: bool = True
     segment_lengths: tuple[int, ...] = (16, 4, 2)
-    tile_queries: int = 32_768
-    tile_candidates: int = 32_768
-    tile_values: int = 1 << 21
-
-
-def all_finite(vector: Column) -> Column:
-    """Whether a vector is there and has no null, NaN or infinite component."""
-    return F.forall(vector, lambda x: x.isNotNull() & (F.abs(x.cast("double")) < math.inf))
-
-
-def quantise(vector: Column, scale: int) -> Column:
-    """``floor(scale * x)`` for every component, or null unless the vector is ``all_finite``."""
-    floors = F.transform(vector, lambda x: F.floor(x.cast("double") * scale))
-    return F.when(all_finite(vector), floors)
+    first_wave: int = 4_096
+    block_values: int = 1 << 23
 
 
 def top_k(queries: DataFrame, candidates: DataFrame, search: Search = Search()) -> DataFrame:
@@ -73,169 +56,103 @@ def top_k(queries: DataFrame, candidates: DataFrame, search: Search = Search())
     """
     kinds = [side.schema["embedding"].dataType.elementType for side in (queries, candidates)]
     number = "long" if all(isinstance(kind, IntegralType) for kind in kinds) else "double"
-    queries, candidates = _usable(queries, number), _usable(candidates, number)
-    (n_queries, query_width), (n_candidates, width) = _shape(queries), _shape(candidates)
-    n_cores = queries.sparkSession.sparkContext.defaultParallelism
-    n_rows, n_columns = tile_grid(n_queries, n_candidates, max(query_width, width), n_cores, search)
-
-    def own(n_blocks: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id"), n_blocks).cast("int")
-
-    def every(n_blocks: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
-
-    def placed(side: DataFrame, row: Column, column: Column, is_query: bool) -> DataFrame:
-        place = [row.alias("row"), column.alias("column"), F.lit(is_query).alias("is_query")]
-        return side.select("vec_id", "embedding", *place)
-
-    tiles = placed(queries, own(n_rows), every(n_columns), True).unionByName(
-        placed(candidates, every(n_rows), own(n_columns), False)
-    )
-    tiles, schema = _dealt(tiles, n_rows, n_columns), f"query_id long, vec_id long, score {number}"
-    found = map_groups(tiles, ["task", "row", "column"], partial(_search_tile, search), schema)
-    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = found.withColumn("rank", F.row_number().over(best_first))
-    return ranked.where(F.col("rank") <= search.k).select("query_id", "rank", "vec_id", "score")
-
-
-def tile_grid(
-    n_queries: int, n_candidates: int, width: int, n_cores: int, search: Search
-) -> tuple[int, int]:
-    """The numbers of query blocks and candidate blocks, for vectors of up to ``width`` components.
-
-    Cores that would stay idle get a share of the queries, as fewer candidates would prune less.
-    """
-    rows_that_fit = max(1, search.tile_values // max(1, width))
-    n_rows = math.ceil(n_queries / min(search.tile_queries, rows_that_fit))
-    n_columns = max(1, math.ceil(n_candidates / min(search.tile_candidates, rows_that_fit)))
-    busy_rows = min(n_cores // n_columns, n_queries // _QUERIES_AT_ONCE)
-    return max(1, n_rows, busy_rows), n_columns
+    queries, candidates = (vectors.usable_vectors(side, number) for side in (queries, candidates))
+    n_candidates, width = vectors.shape(candidates)
+    width = max(width, vectors.shape(queries)[1], 1)
+    block_rows = max(1, search.block_values // width)
+    waves = in_waves(candidates, n_candidates, search.first_wave, block_rows)
+    step = partial(_search_blocks, width, block_rows, search)
+    return best_in_waves(queries, waves, step, search.k, number)
 
 
-def segment_statistics(vectors: np.ndarray, length: int) -> np.ndarray:
+def segment_statistics(rows: np.ndarray, length: int) -> np.ndarray:
     """Segment means and deviations, scaled so that their distances bound those of the vectors."""
-    padded = np.pad(vectors.astype(float), ((0, 0), (0, -vectors.shape[1] % length)))
-    segments = padded.reshape(len(vectors), padded.shape[1] // length, length)
+    padded = np.pad(rows.astype(float), ((0, 0), (0, -rows.shape[1] % length)))
+    segments = padded.reshape(len(rows), padded.shape[1] // length, length)
     return math.sqrt(length) * np.hstack([segments.mean(axis=2), segments.std(axis=2)])
 
 
-def _usable(rows: DataFrame, number: str) -> DataFrame:
-    return checkpoint(
-        rows.where(F.col("vec_id").isNotNull() & all_finite(F.col("embedding")))
-        .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-        .agg(F.min(F.col("embedding").cast(f"array<{number}>")).alias("embedding"))
-    )
-
-
-def _shape(vectors: DataFrame) -> tuple[int, int]:
-    """The number of vectors and the length of the longest."""
-    return vectors.agg(F.count("*"), F.zeroifnull(F.max(F.size("embedding")))).first()
-
-
-def _dealt(tiles: DataFrame, n_rows: int, n_columns: int) -> DataFrame:
-    """Deal the tiles to tasks in turn. They are too much work to be merged by their few bytes."""
-    n_partitions = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_tasks = min(n_rows * n_columns, n_partitions)
-    task = (F.col("row").cast("long") * n_columns + F.col("column")) % n_tasks
-    return tiles.withColumn("task", task.cast("int")).repartitionById(n_tasks, "task")
+class Resolutions:
+    """A block of queries or of candidates, exactly and at every level of segment statistics.
 
+    The product of a query's row and a candidate's is the metric's score, or a bound of it.
+    """
 
-def _search_tile(search: Search, tile: pa.Table) -> Columns:
-    tile = tile.sort_by("vec_id")
-    ids, is_query = tile["vec_id"].to_numpy(), tile["is_query"].to_numpy()
-    vectors = _padded_matrix(tile["embedding"].combine_chunks())
-    pruner = Pruner(ids[is_query], vectors[is_query], ids[~is_query], vectors[~is_query], search)
-    queries = np.arange(is_query.sum())
-    found = map(pruner.best, np.array_split(queries, 1 + len(queries) // _QUERIES_AT_ONCE))
-    return dict(zip(["query_id", "vec_id", "score"], map(np.concatenate, zip(*found))))
+    def __init__(self, ids: np.ndarray, rows: np.ndarray, search: Search, as_queries: bool):
+        def as_factor(values: np.ndarray) -> np.ndarray:
+            if search.metric == "inner_product":
+                return values
+            own, ones = -squared_norms(values), np.ones(len(values), values.dtype)
+            return np.column_stack([2 * values, own, ones] if as_queries else [values, ones, own])
 
+        self.ids, self.exact = ids, as_factor(rows)
+        self.levels = [as_factor(segment_statistics(rows, n)) for n in search.segment_lengths]
+        self.slack = SLACK * squared_norms(rows.astype(float))
 
-def _padded_matrix(lists: pa.ListArray) -> np.ndarray:
-    """The vectors as rows, of Python integers if 64-bit sums of their products could overflow."""
-    values, lengths = lists.flatten().to_numpy(), pc.list_value_length(lists).to_numpy()
-    vectors = np.zeros((len(lists), lengths.max()), values.dtype)
-    vectors[np.arange(lengths.max()) < lengths[:, None]] = values
-    is_huge = 8 * _squared_norms(vectors.astype(float)).max() > _LONG_MAX
-    return vectors.astype(object) if is_huge and values.dtype.kind == "i" else vectors
 
+def survivors(
+    queries: Resolutions, candidates: Resolutions, some: slice, to_beat: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs with ``some`` candidates whose bounds reach the score ``to_beat`` at every level.
 
-def _growing_steps(n: int, first_size: int) -> Iterator[np.ndarray]:
+    A level is one matrix product while many pairs are left, and then goes through just those.
+    """
+    needed = to_beat - queries.slack - candidates.slack[some].max()
+    alive = np.ones((len(queries.ids), len(candidates.ids[some])), bool)
+    levels = zip(queries.levels, candidates.levels)
+    for left, right in levels:
+        alive &= left @ right[some].T >= needed[:, None]
+        if alive.mean() <= SPARSE_SHARE:
+            break
+    query, candidate = np.nonzero(alive)
+    for left, right in levels:
+        reaches = exact_products(left, right[some], query, candidate) >= needed[query]
+        query, candidate = query[reaches], candidate[reaches]
+    return query, candidate + some.start
+
+
+def _search_blocks(
+    width: int, block_rows: int, search: Search, asked: str, batches: Batches
+) -> Iterator[Columns]:
+    """The pairs of a task's candidates and all queries that beat the earlier waves' k-th best."""
+
+    def resolved(rows: pa.Table, as_queries: bool) -> Resolutions:
+        matrix = vectors.padded_matrix(rows["embedding"], width)
+        return Resolutions(rows["vec_id"].to_numpy(), matrix, search, as_queries)
+
+    for block in row_blocks(batches, block_rows):
+        candidates = resolved(block, as_queries=False)
+        for rows in row_blocks(task_files.read_shared(asked), min(block_rows, _QUERIES_AT_ONCE)):
+            has_kth = rows["kth"].is_valid().to_numpy()
+            kth, kth_id = (rows[name].fill_null(0).to_numpy() for name in ("kth", "kth_id"))
+            queries, to_beat = resolved(rows, as_queries=True), np.where(has_kth, kth, -np.inf)
+            query, ids, scores = _best_pairs(queries, candidates, to_beat, search)
+            new = ~(has_kth[query] & (scores == kth[query]) & (ids > kth_id[query]))
+            yield {"query_id": queries.ids[query[new]], "vec_id": ids[new], "score": scores[new]}
+
+
+def _best_pairs(
+    queries: Resolutions, candidates: Resolutions, to_beat: np.ndarray, search: Search
+) -> list[np.ndarray]:
+    """Each query's number with the id and score of its ``k`` best, which raise ``to_beat``."""
+    nothing = np.empty(0, np.int64)
+    best = [nothing, nothing, exact_products(queries.exact, candidates.exact, nothing, nothing)]
+    for some in _growing_steps(len(candidates.ids), first_size=4 * search.k):
+        query, candidate = survivors(queries, candidates, some, to_beat)
+        ids = candidates.ids[candidate]
+        scores = exact_products(queries.exact, candidates.exact, query, candidate)
+        better = (scores >= to_beat[query]) & ~(search.exclude_own_id & (ids == queries.ids[query]))
+        best = [np.concatenate([old, new[better]]) for old, new in zip(best, (query, ids, scores))]
+        places = vectors.places_by_score(*best)
+        to_beat[best[0][places == search.k - 1]] = best[2][places == search.k - 1]
+        best = [part[places < search.k] for part in best]
+    return best
+
+
+def _growing_steps(n: int, first_size: int) -> Iterator[slice]:
     """``range(n)`` in steps that start small, as nothing is pruned until there is a k-th best."""
     done = 0
     while done < n:
-        size = min(max(first_size, done, 1), _CANDIDATES_AT_ONCE, n - done)
-        yield np.arange(done, done + size)
+        size = min(max(first_size, done, 1), _CANDIDATES_AT_ONCE)
+        yield slice(done, done + size)
         done += size
-
-
-def _squared_norms(vectors: np.ndarray) -> np.ndarray:
-    return (vectors * vectors).sum(axis=1)
-
-
-class Pruner:
-    """The queries and candidates of one tile at every resolution. Candidates are in id order."""
-
-    def __init__(
-        self,
-        query_ids: np.ndarray,
-        queries: np.ndarray,
-        candidate_ids: np.ndarray,
-        candidates: np.ndarray,
-        search: Search,
-    ):
-        self._query_ids, self._candidate_ids, self._search = query_ids, candidate_ids, search
-        self._exact = self._as_factors(queries, candidates)
-        self._levels = [
-            self._as_factors(segment_statistics(queries, n), segment_statistics(candidates, n))
-            for n in search.segment_lengths
-        ]
-        largest = _squared_norms(candidates.astype(float)).max(initial=0)
-        self._slack = _SLACK * (_squared_norms(queries.astype(float)) + largest)
-
-    def best(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The query id, candidate id and score of the ``k`` best pairs of each of some queries."""
-        k, to_beat = self._search.k, np.full(len(self._query_ids), -np.inf)
-        best = queries[:0], queries[:0], self._scores(queries[:0], queries[:0])
-        for some in _growing_steps(len(self._candidate_ids), first_size=4 * k):
-            query, candidate = self.survivors(queries, some, to_beat)
-            score = self._scores(query, candidate)
-            better = np.flatnonzero(score >= to_beat[query])
-            found = query[better], candidate[better], score[better]
-            query, candidate, score = map(np.concatenate, zip(best, found))
-            order = np.lexsort((candidate, -score, query))
-            place = np.arange(len(order)) - np.searchsorted(query[order], query[order])
-            kept, kth = order[place < k], order[place == k - 1]
-            best, to_beat[query[kth]] = (query[kept], candidate[kept], score[kept]), score[kth]
-        return self._query_ids[best[0]], self._candidate_ids[best[1]], best[2]
-
-    def survivors(
-        self, queries: np.ndarray, candidates: np.ndarray, to_beat: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs whose bounds reach the query's score ``to_beat`` at every resolution."""
-        alive = self._query_ids[queries, None] != self._candidate_ids[candidates]
-        alive |= not self._search.exclude_own_id
-        for left, right in self._levels:
-            bounds = left[queries] @ right[candidates].T
-            alive &= bounds >= (to_beat - self._slack)[queries, None]
-            rows, columns = alive.any(axis=1), alive.any(axis=0)
-            queries, candidates, alive = queries[rows], candidates[columns], alive[rows][:, columns]
-        rows, columns = np.nonzero(alive)
-        return queries[rows], candidates[columns]
-
-    def _as_factors(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Two matrices whose rows have the metric's score as their inner product."""
-        if self._search.metric == "inner_product":
-            return left, right
-        return (
-            np.column_stack([2 * left, -_squared_norms(left), np.ones(len(left), left.dtype)]),
-            np.column_stack([right, np.ones(len(right), right.dtype), -_squared_norms(right)]),
-        )
-
-    def _scores(self, queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
-        left, right = self._exact
-        n_steps = 1 + len(queries) * left.shape[1] // _VALUES_AT_ONCE
-        steps = zip(np.array_split(queries, n_steps), np.array_split(candidates, n_steps))
-        scores = np.concatenate([np.einsum("ij,ij->i", left[q], right[c]) for q, c in steps])
-        if scores.dtype == object:
-            return scores.clip(-_LONG_MAX, _LONG_MAX).astype(np.int64)
-        return scores

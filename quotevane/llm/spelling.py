@@ -4,8 +4,8 @@ Two words that differ by one edit agree in their first or in their last half. So
 length form a forward and a backward trie (Mihov and Schulz, 2004), and a walk starts half-way down,
 where few edges branch off. A state is a word, its position, a node and the edits spent. Each level
 joins the frontier of states with the edges of that level, and a state that ends a word of the trie
-with one edit names a neighbour. Only deletions and replacements by an earlier code point are walked,
-as the other edits are their mirror images.
+with one edit names a neighbour. Only deletions and replacements by an earlier code point are
+walked, as the other edits are their mirror images.
 
 The corpus is reduced to word counts first. No trie is ever held by one task or broadcast, and the
 states at a crowded node stay spread out.

@@ -1,7 +1,7 @@
 """Running NumPy and Arrow steps inside Spark tasks, on a bounded amount of text at a time."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +43,17 @@ def row_blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Tabl
         yield pa.Table.from_batches(held)
 
 
+def sorted_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[Batches]:
+    """For batches that are sorted by a non-negative number, the parts that each number has."""
+
+    def parts(batch: pa.RecordBatch) -> Batches:
+        firsts = np.flatnonzero(np.diff(batch[key].to_numpy(), prepend=-1))
+        return (batch.slice(first, end - first) for first, end in pairwise([*firsts, len(batch)]))
+
+    in_parts = (part for batch in batches for part in parts(batch))
+    return (group for _, group in groupby(in_parts, lambda part: part[key][0].as_py()))
+
+
 def map_partitions(
     rows: DataFrame, step: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:

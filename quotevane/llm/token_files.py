@@ -1,8 +1,8 @@
 """Token ids as Arrow stream files of equal-length sequences, which trainers map into memory.
 
-Documents follow one another in order of ``doc_id``, each closed by an end id, and run on from one
-sequence into the next. Every range of ids makes one file, of which only the last sequence is
-padded. A record batch has these columns:
+Documents follow one another, in order of ``doc_id`` or as they were packed. Each is closed by an
+end id, and they run on from one sequence into the next. Every task writes one file, of which only
+the last sequence is padded. A record batch has these columns:
 
 - ``input_ids``: a fixed-size list of 16-bit ids, or of 32-bit ids if the vocabulary needs them;
 - ``attention_mask``: a fixed-size list of bits, false for padding;
@@ -11,7 +11,7 @@ padded. A record batch has these columns:
 The manifest records where each batch begins, so any sequence is one seek away.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain, pairwise
 from typing import NamedTuple
@@ -33,7 +33,7 @@ from quotevane.runtime import checkpoint
 _TEXT_PER_ENCODING = 4 << 20
 _FILE_SCHEMA = (
     "file string, first_doc_id long, n_tokens long, n_sequences long, "
-    "sequences_per_batch int, batch_offsets array<long>"
+    "length int, sequences_per_batch int, batch_offsets array<long>"
 )
 
 
@@ -47,21 +47,37 @@ class SequenceFormat:
     pad_id: int = 0
 
 
-class _Run(NamedTuple):
+class Run(NamedTuple):
     """Consecutive ids, with the documents that begin among them and where they do."""
 
     ids: np.ndarray
     doc_ids: np.ndarray
     starts: np.ndarray
 
-    def then(self, other: "_Run") -> "_Run":
+    def then(self, other: "Run") -> "Run":
         moved = other._replace(starts=other.starts + len(self.ids))
-        return _Run(*map(np.concatenate, zip(self, moved)))
+        return Run(*map(np.concatenate, zip(self, moved)))
 
-    def cut(self, at: int) -> tuple["_Run", "_Run"]:
+    def cut(self, at: int) -> tuple["Run", "Run"]:
         n = np.searchsorted(self.starts, at)
-        head = _Run(self.ids[:at], self.doc_ids[:n], self.starts[:n])
-        return head, _Run(self.ids[at:], self.doc_ids[n:], self.starts[n:] - at)
+        head = Run(self.ids[:at], self.doc_ids[:n], self.starts[:n])
+        return head, Run(self.ids[at:], self.doc_ids[n:], self.starts[n:] - at)
+
+    def pieces(self, length: int, position: int = 0) -> tuple[np.ndarray, Columns]:
+        """The bounds and columns of the pieces into which sequences cut a run of whole documents.
+
+        ``position`` is how many ids come before the run.
+        """
+        doc_bounds = np.append(self.starts, len(self.ids))
+        cuts = np.union1d(doc_bounds, np.arange(-position % length, len(self.ids), length))
+        doc = np.searchsorted(doc_bounds, cuts[:-1], side="right") - 1
+        return cuts, {
+            "doc_id": self.doc_ids[doc],
+            "start": cuts[:-1] - doc_bounds[doc],
+            "length": np.diff(cuts),
+            "doc_tokens": np.diff(doc_bounds)[doc],
+            "offset": (position + cuts[:-1]) % length,
+        }
 
 
 def write_token_files(
@@ -74,17 +90,34 @@ def write_token_files(
     are many; rows without an id are not. An empty table writes no file. In the manifest,
     ``first_token`` and ``first_sequence`` place each file in the whole.
     """
-    spark = documents.sparkSession
+
+    def runs(batches: Batches, encoder: Encoder) -> Iterator[Run]:
+        for chunk in text_chunks(batches, _TEXT_PER_ENCODING):
+            ids, bounds = encoder.encode(chunk["text"].to_pylist(), form.end_id)
+            yield Run(ids, chunk["doc_id"].to_numpy(), bounds[:-1])
+
+    texts, order = number_repeats(id_and_text(documents)), ["doc_id", "repeat"]
+    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+    return write_runs(ordered, runs, folder, tokenizer_path, form)
+
+
+def write_runs(
+    rows: DataFrame,
+    runs: Callable[[Batches, Encoder], Iterable[Run]],
+    folder: str,
+    tokenizer_path: str,
+    form: SequenceFormat,
+) -> DataFrame:
+    """Write the ``runs`` of each partition as one file, in order, and return the manifest."""
+    spark = rows.sparkSession
     target = task_files.unused_folder(spark, folder)
     tokenizer = share_tokenizer(spark, tokenizer_path)
 
     def write(batches: Batches) -> Iterator[Columns]:
-        runs = _batch_sized_runs(batches, encoder_for(tokenizer.value), form)
-        return _write_file(runs, target, form)
+        encoder = encoder_for(tokenizer.value)
+        return _write_file(_batch_sized(runs(batches, encoder), encoder.n_ids, form), target, form)
 
-    texts, order = number_repeats(id_and_text(documents)), ["doc_id", "repeat"]
-    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
-    written = map_partitions(ordered, write, _FILE_SCHEMA)
+    written = map_partitions(rows, write, _FILE_SCHEMA)
     listing = look_back(
         checkpoint(written.withColumn("part", F.spark_partition_id())),
         whole_table(distinct=True),
@@ -102,21 +135,32 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     The ids include the end id, and come as little-endian unsigned 32-bit integers.
     """
 
-    def read(batches: Batches) -> Iterator[Columns]:
-        for file in chain.from_iterable(batch.to_pylist() for batch in batches):
-            position = file["first_token"]
-            for run in _whole_documents(_read_runs(file["path"])):
-                spans = pairwise([*run.starts, len(run.ids)])
-                yield {
-                    "doc_id": run.doc_ids,
-                    "start": position + run.starts,
-                    "token_ids": [run.ids[start:end].tobytes() for start, end in spans],
-                }
-                position += len(run.ids)
+    def documents(file: dict, position: int, run: Run) -> Columns:
+        spans = pairwise([*run.starts, len(run.ids)])
+        return {
+            "doc_id": run.doc_ids,
+            "start": file["first_token"] + position + run.starts,
+            "token_ids": [run.ids[start:end].tobytes() for start, end in spans],
+        }
+
+    return _map_documents(spark, folder, documents, "doc_id long, start long, token_ids binary")
 
-    listing = task_files.read_manifest(spark, folder).select("path", "first_token")
-    by_file = listing.repartition(max(1, listing.count()))
-    return map_partitions(by_file, read, "doc_id long, start long, token_ids binary")
+
+def read_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """One row for each part of a document that lies in one stored sequence, with its ``token_ids``.
+
+    ``start`` is its place among its ``doc_tokens``, and ``offset`` that in ``sequence_id``.
+    """
+
+    def pieces(file: dict, position: int, run: Run) -> Columns:
+        cuts, columns = run.pieces(file["length"], position)
+        return columns | {
+            "sequence_id": file["first_sequence"] + (position + cuts[:-1]) // file["length"],
+            "token_ids": [run.ids[start:end].tobytes() for start, end in pairwise(cuts)],
+        }
+
+    places = "doc_id long, start long, length long, doc_tokens long, offset long, sequence_id long"
+    return _map_documents(spark, folder, pieces, f"{places}, token_ids binary")
 
 
 def read_sequence(file: Row, index: int) -> tuple[np.ndarray, pa.BooleanArray]:
@@ -131,15 +175,13 @@ def read_sequence(file: Row, index: int) -> tuple[np.ndarray, pa.BooleanArray]:
     return batch["input_ids"][row].values.to_numpy(), batch["attention_mask"][row].values
 
 
-def _batch_sized_runs(batches: Batches, encoder: Encoder, form: SequenceFormat) -> Iterator[_Run]:
-    """Encode the documents, and cut the ids into runs that fill a record batch each."""
+def _batch_sized(runs: Iterable[Run], n_ids: int, form: SequenceFormat) -> Iterator[Run]:
+    """Cut the runs anew, so that each fills a record batch, with ids as narrow as they can be."""
     size = form.length * form.sequences_per_batch
-    fits_16_bits = max(encoder.n_ids - 1, form.end_id, form.pad_id) < 1 << 16
+    fits_16_bits = max(n_ids - 1, form.end_id, form.pad_id) < 1 << 16
     pending = _empty_run(np.dtype("<u2") if fits_16_bits else ID_TYPE)
-    for chunk in text_chunks(batches, _TEXT_PER_ENCODING):
-        ids, bounds = encoder.encode(chunk["text"].to_pylist(), form.end_id)
-        encoded = _Run(ids.astype(pending.ids.dtype), chunk["doc_id"].to_numpy(), bounds[:-1])
-        pending = pending.then(encoded)
+    for run in runs:
+        pending = pending.then(run._replace(ids=run.ids.astype(pending.ids.dtype)))
         while len(pending.ids) >= size:
             full, pending = pending.cut(size)
             yield full
@@ -147,7 +189,7 @@ def _batch_sized_runs(batches: Batches, encoder: Encoder, form: SequenceFormat)
         yield pending
 
 
-def _write_file(runs: Iterator[_Run], folder: str, form: SequenceFormat) -> Iterator[Columns]:
+def _write_file(runs: Iterator[Run], folder: str, form: SequenceFormat) -> Iterator[Columns]:
     """Write the runs as one stream and yield its manifest row, unless there are none."""
     first = next(runs, None)
     if first is None:
@@ -164,12 +206,13 @@ def _write_file(runs: Iterator[_Run], folder: str, form: SequenceFormat) -> Iter
         "first_doc_id": first.doc_ids[:1],
         "n_tokens": [n_tokens],
         "n_sequences": [-(-n_tokens // form.length)],
+        "length": [form.length],
         "sequences_per_batch": [form.sequences_per_batch],
         "batch_offsets": [offsets[:-1]],
     }
 
 
-def _as_batch(run: _Run, form: SequenceFormat) -> pa.RecordBatch:
+def _as_batch(run: Run, form: SequenceFormat) -> pa.RecordBatch:
     ids = np.pad(run.ids, (0, -len(run.ids) % form.length), constant_values=form.pad_id)
     mask = np.ones(len(ids), bool)
     mask[len(run.ids) :] = False
@@ -185,20 +228,36 @@ def _as_batch(run: _Run, form: SequenceFormat) -> pa.RecordBatch:
     )
 
 
-def _read_runs(path: str) -> Iterator[_Run]:
+def _map_documents(
+    spark: SparkSession, folder: str, step: Callable[[dict, int, Run], Columns], schema: str
+) -> DataFrame:
+    """Apply ``step`` to runs of whole documents, each with its file's row and its place there."""
+
+    def read(batches: Batches) -> Iterator[Columns]:
+        for file in chain.from_iterable(batch.to_pylist() for batch in batches):
+            position = 0
+            for run in _whole_documents(_read_runs(file["path"])):
+                yield step(file, position, run)
+                position += len(run.ids)
+
+    listing = task_files.read_manifest(spark, folder).drop("batch_offsets")
+    return map_partitions(listing.repartition(max(1, listing.count())), read, schema)
+
+
+def _read_runs(path: str) -> Iterator[Run]:
     with task_files.open_for_reading(path) as source:
         for batch in pa.ipc.open_stream(source):
             sequences, places = batch["input_ids"], batch["doc_starts"]
             ids = sequences.flatten()[: batch["attention_mask"].flatten().true_count]
             row_starts = pc.list_parent_indices(places).to_numpy() * sequences.type.list_size
-            yield _Run(
+            yield Run(
                 ids.to_numpy().astype(ID_TYPE),
                 batch["doc_ids"].flatten().to_numpy(),
                 row_starts + places.flatten().to_numpy(),
             )
 
 
-def _whole_documents(runs: Iterable[_Run]) -> Iterator[_Run]:
+def _whole_documents(runs: Iterable[Run]) -> Iterator[Run]:
     """Cut the runs anew, so that no document crosses from one into the next."""
     pending = _empty_run(ID_TYPE)
     for run in runs:
@@ -208,5 +267,5 @@ def _whole_documents(runs: Iterable[_Run]) -> Iterator[_Run]:
     yield pending
 
 
-def _empty_run(id_type: np.dtype) -> _Run:
-    return _Run(np.empty(0, id_type), np.empty(0, np.int64), np.empty(0, np.int64))
+def _empty_run(id_type: np.dtype) -> Run:
+    return Run(np.empty(0, id_type), np.empty(0, np.int64), np.empty(0, np.int64))

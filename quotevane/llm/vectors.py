@@ -17,7 +17,6 @@ SLACK = 1e-9
 SPARSE_SHARE = 1 / 16
 
 _VALUES_AT_ONCE = 1 << 18
-_MIN_TASK_ROWS = 1_000
 
 
 def all_finite(vector: Column) -> Column:
@@ -48,13 +47,6 @@ def shape(vectors: DataFrame) -> tuple[int, int]:
     return vectors.agg(F.count("*"), F.zeroifnull(F.max(F.size("embedding")))).first()
 
 
-def deal_out(vectors: DataFrame, n_rows: int, block_rows: int) -> DataFrame:
-    """Give each task about one block of the ``n_rows`` vectors, or less if cores would be idle."""
-    n_cores = vectors.sparkSession.sparkContext.defaultParallelism
-    n_busy = min(n_cores, n_rows // _MIN_TASK_ROWS)
-    return vectors.repartition(max(1, n_busy, math.ceil(n_rows / block_rows)))
-
-
 def padded_matrix(lists: pa.ChunkedArray, width: int) -> np.ndarray:
     """The vectors as rows, of Python integers if 64-bit sums of their products could overflow."""
     values, lengths = pc.list_flatten(lists).to_numpy(), pc.list_value_length(lists).to_numpy()

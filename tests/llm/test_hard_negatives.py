@@ -54,7 +54,8 @@ def test_blocks_and_thresholds_give_the_brute_force_result(spark, share_of_zeros
     chance = np.random.default_rng(2)
     values = chance.integers(-4, 5, (2_400, 11)) * (chance.random((2_400, 11)) >= share_of_zeros)
     values[1::3] = values[100]
-    labels = [f"c{n % 4 if n % 50 else n // 300}" if n < 2_000 else f"r{n % 90}" for n in range(2_400)]
+    labels = [f"common {n % 4 if n % 50 else n // 300}" for n in range(2_000)]
+    labels += [f"rare {n % 90}" for n in range(400)]
     rows = list(zip(range(2_400), values.tolist(), labels))
     mining = Mining(band=3, block_values=12_000)
     with losing_executors(spark):

@@ -9,13 +9,9 @@ import pytest
 
 from quotevane.llm import queries
 from quotevane.llm.documents import id_and_text
-from quotevane.llm.packing import (
-    Packing,
-    ShardIndex,
-    corpus_statistics,
-    fill_windows,
-    pack_by_retrieval,
-)
+from quotevane.llm.packing import Packing, fill_windows, pack_by_retrieval, write_packed_files
+from quotevane.llm.retrieval import ShardIndex, TermVectors, corpus_statistics, lexical_neighbours
+from quotevane.llm.token_files import read_pieces
 from quotevane.llm.words import Words, split_words
 from tests.compare import run_sql
 from tests.llm.brute_force import assert_exact_cover
@@ -26,6 +22,24 @@ def pack(rows, packing):
     return pack_by_retrieval(rows, queries.default_tokenizer(), packing)
 
 
+def plain_bm25(texts, n_buckets):
+    """Each text's score of every text, with document frequencies by hash bucket."""
+    counts = [Counter(split_words(text)) for text in texts]
+    mean_words = np.mean([words.total() for words in counts])
+    terms = list(set().union(*counts))
+    bucket_of = dict(zip(terms, Words(terms).terms() % n_buckets))
+    frequencies = Counter(bucket_of[term] for words in counts for term in words)
+
+    def weight(term, words):
+        n_with = min(frequencies[bucket_of[term]], len(texts))
+        damping = 1.2 * (0.25 + 0.75 * words.total() / mean_words)
+        idf = math.log(1 + (len(texts) - n_with + 0.5) / (n_with + 0.5))
+        return idf * words[term] * 2.2 / (words[term] + damping)
+
+    weights = [{term: weight(term, words) for term in words} for words in counts]
+    return np.array([[sum(own.get(t, 0) for t in query) for own in weights] for query in counts])
+
+
 def test_odd_documents_are_packed_whole_however_they_are_partitioned(spark, encode):
     rows, packing = documents(spark, ODD_DOCUMENTS), Packing(128, pad_id=9, shard_bytes=2_000)
     sequences = pack(rows, packing)
@@ -37,10 +51,18 @@ def test_odd_documents_are_packed_whole_however_they_are_partitioned(spark, enco
     assert sorted(pack(rows.repartition(5), packing).collect()) == collected
 
 
-def test_tables_without_words_or_rows(spark):
-    (sequence,) = pack(documents(spark, [(2, None), (1, "")]), Packing()).collect()
+def test_packed_files_hold_odd_documents_whole(spark, encode, tmp_path):
+    rows, packing = documents(spark, ODD_DOCUMENTS), Packing(128, shard_bytes=2_000)
+    manifest = write_packed_files(rows, str(tmp_path), queries.default_tokenizer(), packing)
+    pieces = queries.with_checksums(read_pieces(spark, str(tmp_path))).collect()
+    assert manifest.count() > 1 and assert_exact_cover(pieces, IDENTIFIED, encode, 128) > 0.99
+
+
+@pytest.mark.parametrize("packing", [Packing(), Packing(exact_routing=True)], ids=["hash", "exact"])
+def test_tables_without_words_or_rows(spark, packing):
+    (sequence,) = pack(documents(spark, [(2, None), (1, "")]), packing).collect()
     assert sequence.pieces == [(1, 0, 1, 1, 0), (2, 0, 1, 1, 1)]
-    assert pack(documents(spark, []), Packing()).collect() == []
+    assert pack(documents(spark, []), packing).collect() == []
 
 
 @pytest.mark.parametrize("n_in_shard", [1, 7, 90])
@@ -52,24 +74,27 @@ def test_index_scores_are_bm25_of_all_words_with_the_statistics_of_the_corpus(sp
     texts = [text_of(n).encode() for n in range(120)]
     rows = documents(spark, [(n, text.decode()) for n, text in enumerate(texts)])
     corpus = corpus_statistics(id_and_text(rows))
-    index = ShardIndex(texts[:n_in_shard], corpus)
+    index = ShardIndex(TermVectors.of(texts[:n_in_shard], corpus))
+    for seed, expected in enumerate(plain_bm25(texts, len(corpus.idf))[:n_in_shard, :n_in_shard]):
+        assert np.delete(index.scores(seed), seed) == pytest.approx(np.delete(expected, seed))
 
-    counts = [Counter(split_words(text)) for text in texts]
-    mean_words = np.mean([words.total() for words in counts])
-    terms = list(set().union(*counts))
-    bucket_of = dict(zip(terms, Words(terms).terms() % len(corpus.idf)))
-    frequencies = Counter(bucket_of[term] for words in counts for term in words)
 
-    def weight(term, words):
-        n_with = min(frequencies[bucket_of[term]], 120)
-        damping = 1.2 * (0.25 + 0.75 * words.total() / mean_words)
-        idf = math.log(1 + (120 - n_with + 0.5) / (n_with + 0.5))
-        return idf * words[term] * 2.2 / (words[term] + damping)
+def test_over_many_shards_the_neighbours_are_those_of_one_index_and_are_packed_together(spark):
+    texts = [prose(n, 40 + n % 50, topic=f"t{n % 150}x") for n in range(300)]
+    rows, shard_bytes = documents(spark, enumerate(texts)), 8_000
+    corpus = spark.sparkContext.broadcast(corpus_statistics(id_and_text(rows)))
+    assert corpus.value.anchor_bounds[-1] > 20 * shard_bytes
+    scores = plain_bm25([text.encode() for text in texts], len(corpus.value.idf))
+    np.fill_diagonal(scores, 0)
+    best = np.argsort(-scores)[:, :5]
 
-    in_shard = counts[:n_in_shard]
-    for seed, query in enumerate(in_shard):
-        expected = [sum(weight(term, words) for term in query & words) for words in in_shard]
-        assert np.delete(index.scores(seed), seed) == pytest.approx(np.delete(expected, seed))
+    found = sorted(lexical_neighbours(id_and_text(rows), corpus, 5, shard_bytes).collect())
+    assert [row.neighbour_id for row in found] == best.ravel().tolist()
+
+    sequences = pack(rows, Packing(shard_bytes=shard_bytes, exact_routing=True))
+    first_pieces = sorted(queries.list_pieces(sequences).where("start = 0").collect())
+    shards = np.array([piece.sequence_id >> 32 for piece in first_pieces])
+    assert len(shards) == 300 and np.mean(shards == shards[best[:, 0]]) >= 0.9
 
 
 def test_a_seed_takes_its_best_unused_neighbours_until_one_overflows():

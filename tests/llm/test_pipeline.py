@@ -1,12 +1,16 @@
 """The five stages take effect one after another, and survive stops and lost executors."""
 
+import shutil
+import zlib
 from itertools import pairwise
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from quotevane.llm import queries
+from quotevane.llm.token_files import read_sequence
 from quotevane.sources.stored import StoredTable
 from tests.compare import run_sql
 from tests.llm.brute_force import assert_exact_cover, plain_classes, plain_fingerprint
@@ -42,6 +46,13 @@ def test_each_stage_drops_what_it_should_despite_a_stop_and_losses(
     assert_exact_cover(pieces, list(clean.items()), encode, 1_024)
     assert len(clean) > 0.6 * len(given)
 
+    (file,) = corpus_pipeline.sequence_files(spark, str(tmp_path)).collect()
+    for piece in pieces:
+        ids, mask = read_sequence(file, piece.sequence_id)
+        span = slice(piece.offset, piece.offset + piece.length)
+        assert zlib.crc32(ids[span].astype("<u4")) == piece.ids_crc32
+        assert len(ids) == 1_024 and mask[span].true_count == piece.length
+
 
 @pytest.mark.parametrize(
     ("rows", "expected"),
@@ -52,4 +63,26 @@ def test_without_labels_or_benchmark_only_duplicates_go(spark, small_dir, tmp_pa
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     for name in ("labels.parquet", "benchmark.parquet"):
         pq.write_table(pq.read_schema(f"{small_dir}/{name}").empty_table(), tmp_path / name)
-    assert {row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect()} == expected
+    pieces = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/work")
+    assert {row.doc_id for row in pieces.collect()} == expected
+
+    filtered = StoredTable(spark, f"{tmp_path}/work/decontamination").read()
+    assert filtered.columns == documents(spark, rows).columns
+    assert set(filtered.collect()) <= set(documents(spark, rows).collect())
+
+
+def test_a_rerun_redoes_the_stages_whose_inputs_have_changed(spark, small_dir, tmp_path):
+    def run():
+        pieces = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/work").collect()
+        stages = (StoredTable(spark, f"{tmp_path}/work/{n}") for n, _ in corpus_pipeline.STAGES)
+        return {piece.doc_id for piece in pieces}, [stage.latest().number for stage in stages]
+
+    texts = [(1, "the first of two texts"), (2, "quite another line")]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    shutil.copyfile(f"{small_dir}/benchmark.parquet", tmp_path / "benchmark.parquet")
+    no_labels = pq.read_schema(f"{small_dir}/labels.parquet").empty_table()
+    pq.write_table(no_labels, tmp_path / "labels.parquet")
+    assert run() == run() == ({1, 2}, [0, 0, 0, 0, 0])
+    leaked = pa.table({"item_id": [0], "text": [texts[0][1]]})
+    pq.write_table(leaked, tmp_path / "benchmark.parquet")
+    assert run() == ({2}, [0, 0, 0, 1, 1])

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from quotevane.llm import queries_sql
 from quotevane.llm.__main__ import main
-from quotevane.llm.search import Pruner, Search, quantise, segment_statistics, tile_grid, top_k
+from quotevane.llm.search import Resolutions, Search, segment_statistics, survivors, top_k
+from quotevane.llm.vectors import quantise
 from tests.compare import assert_same_rows, run_sql
 from tests.llm.made_up import with_clashing_columns
 from tests.made_up import table
+from tests.measures import measured
 
 SCORES = {
     "inner_product": lambda x, y: x @ y,
@@ -37,14 +39,14 @@ def test_the_coarsest_level_alone_discards_most_smooth_vectors():
     walks, ids = np.random.default_rng(2).normal(size=(2_000, 64)).cumsum(axis=1), np.arange(2_000)
     fifth_best = np.sort(-np.square(walks[:20, None] - walks).sum(axis=2))[:, -6]
     search = Search(metric="euclidean", segment_lengths=(16,))
-    pruner = Pruner(ids[:20], walks[:20], ids, walks, search)
-    survivors, _ = pruner.survivors(ids[:20], ids, fifth_best)
-    assert 20 * 5 <= len(survivors) < 0.05 * 20 * 2_000
+    sides = Resolutions(ids[:20], walks[:20], search, True), Resolutions(ids, walks, search, False)
+    left, _ = survivors(*sides, slice(0, 2_000), fifth_best)
+    assert 20 * 5 <= len(left) < 0.05 * 20 * 2_000
 
 
 @pytest.mark.parametrize("metric", SCORES)
 @pytest.mark.parametrize("number", ["long", "double"])
-def test_tiles_and_pruning_give_the_brute_force_result(spark, metric, number):
+def test_waves_blocks_and_pruning_give_the_brute_force_result(spark, metric, number):
     values = np.random.default_rng(3).integers(-2, 3, (1_500, 7)).cumsum(axis=1)
     values[::3] = values[0]
     values = values if number == "long" else values / 4
@@ -54,27 +56,25 @@ def test_tiles_and_pruning_give_the_brute_force_result(spark, metric, number):
         best = sorted(pair for pair in scores if pair[1] != query)[:5]
         expected += [(query, rank, n, -score) for rank, (score, n) in enumerate(best, 1)]
     rows = vectors(spark, number, enumerate(values.tolist()))
-    search = Search(metric=metric, tile_queries=12, tile_candidates=800)
+    search = Search(metric=metric, first_wave=40, block_values=7 * 600)
     assert sorted(top_k(rows.where("vec_id % 50 = 0"), rows, search).collect()) == expected
 
 
-@pytest.mark.parametrize("width", [0, 64, 4_096, 100_000])
-def test_a_tile_holds_a_bounded_number_of_components(width):
-    search, sizes = Search(), (2_000_000, 100_000_000)
-    for n_vectors, n_blocks in zip(sizes, tile_grid(*sizes, width, 8_000, search)):
-        assert n_vectors / n_blocks * width <= search.tile_values
-        assert n_vectors / n_blocks <= search.tile_candidates
+def test_the_shuffle_grows_in_proportion_with_many_blocks_on_both_sides(spark):
+    def shuffled_bytes(n_rows):
+        values = np.random.default_rng(4).integers(-99, 99, (n_rows, 32))
+        rows = vectors(spark, "long", enumerate(values.tolist()))
+        search = Search(first_wave=100, block_values=32 * 100)
+        with measured(spark) as work:
+            assert top_k(rows.where("vec_id % 5 = 0"), rows, search).count() == n_rows
+        return work.shuffled_bytes
 
+    assert shuffled_bytes(6_000) < 4.5 * shuffled_bytes(1_500)
 
-def test_spare_cores_share_the_queries_and_not_the_candidates():
-    assert tile_grid(10_000, 60_000, 64, 8, Search()) == (4, 2)
-    assert tile_grid(10, 60_000, 64, 8, Search()) == (1, 2)
-    assert tile_grid(0, 0, 0, 8, Search()) == (1, 1)
 
-
-def test_one_long_vector_shrinks_the_tiles_and_changes_no_result(spark):
+def test_one_long_vector_shrinks_the_blocks_and_changes_no_result(spark):
     rows = vectors(spark, "long", [(0, [1] * 500), *((n, [n % 7, -n]) for n in range(1, 12))])
-    roomy, tight = (top_k(rows, rows, Search(tile_values=n)).collect() for n in (10**6, 1_500))
+    roomy, tight = (top_k(rows, rows, Search(block_values=n)).collect() for n in (10**6, 1_500))
     assert len(roomy) == 12 * 5 and sorted(tight) == sorted(roomy)
 
 
