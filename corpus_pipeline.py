@@ -1,20 +1,24 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage takes the documents that the one before kept. All but the last return them with their
-columns unchanged, and each result is stored as Parquet, so a run that was stopped resumes after its
-last finished stage.
+columns unchanged; the last writes the sequences and their masks as token files. Each result is
+stored as Parquet with a note of what it was made from, so a rerun does only the stages that were
+not finished or whose inputs have changed.
 
 In every stage a null text counts as empty, a long one is judged whole and a row without an id goes.
 Extra columns are carried along unread, whatever their names, and an empty table stays empty.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from quotevane.llm import queries
+from quotevane.llm import queries, task_files
 from quotevane.llm.decontamination import drop_contaminated
 from quotevane.llm.documents import identified
-from quotevane.llm.packing import pack_by_retrieval
+from quotevane.llm.packing import write_packed_files
 from quotevane.llm.simhash import drop_near_duplicates
+from quotevane.llm.token_files import read_pieces
 from quotevane.runtime import new_work_folder
 from quotevane.sources.stored import StoredTable
 
@@ -53,12 +57,14 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return drop_contaminated(docs, queries.read_table(spark, sf_dir, "benchmark"))
 
 
-def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 1,024 tokens, giving one row per piece.
+def pack(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Write sequences of 1,024 tokens to a new ``folder``, and list the pieces as read back.
 
     An empty text is one end token, repeated rows are each packed, and ties go to the smaller id.
     """
-    return queries.list_pieces(pack_by_retrieval(docs, queries.default_tokenizer()))
+    folder = folder or new_work_folder(spark, "sequences")
+    write_packed_files(docs, folder, queries.default_tokenizer())
+    return queries.with_checksums(read_pieces(spark, folder))
 
 
 STAGES = [
@@ -68,15 +74,29 @@ STAGES = [
     ("decontamination", keep_uncontaminated),
     ("packing", pack),
 ]
+# The tables that stages read besides their documents.
+_SIDE_TABLES = {"quality": ["labels"], "toxicity": ["labels"], "decontamination": ["benchmark"]}
 
 
 def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
     """Apply the stages to the ``documents`` in ``sf_dir``, storing each result in ``folder``."""
     folder = folder or new_work_folder(spark, "corpus")
     docs = queries.read_table(spark, sf_dir, "documents")
+    source = queries.table_stamp(spark, sf_dir, "documents")
     for name, stage in STAGES:
         result = StoredTable(spark, f"{folder}/{name}")
-        if not result.exists():
-            result.replace(stage(spark, docs, sf_dir))
-        docs = result.read()
+        sides = (queries.table_stamp(spark, sf_dir, table) for table in _SIDE_TABLES.get(name, ()))
+        inputs = " ".join([source, *sides])
+        if not result.just_wrote(inputs):
+            output = {"folder": f"{folder}/sequences/{uuid.uuid4().hex}"} if stage is pack else {}
+            result.replace(stage(spark, docs, sf_dir, **output), inputs, **output)
+        docs, source = result.read(), f"{name}-{result.latest().number}"
     return docs
+
+
+def sequence_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The manifest of the last run's token files, from whose rows ``read_sequence`` reads."""
+    packed = StoredTable(spark, f"{folder}/packing").latest()
+    if packed is None:
+        raise FileNotFoundError(f"no run in {folder} has finished")
+    return task_files.read_manifest(spark, packed.notes["folder"])
