@@ -104,13 +104,14 @@ class ShardIndex:
 
     def __init__(self, vectors: TermVectors):
         n_docs, by_term = len(vectors.n_terms), np.argsort(vectors.terms)
-        self._own_terms, self._own_bounds = vectors.terms, bounds_of(vectors.n_terms).tolist()
         self._docs = np.repeat(np.arange(n_docs), vectors.n_terms)[by_term]
         self._weights, terms = vectors.weights[by_term], vectors.terms[by_term]
         self._starts = np.flatnonzero(np.diff(terms, prepend=-1))
         self._lengths = np.diff(self._starts, append=len(terms))
         # The last entry matches no term, and gives every search a place to end.
         self._terms = np.append(terms[self._starts], np.iinfo(np.int64).max)
+        self._own_bounds, self._own_lists = bounds_of(vectors.n_terms), np.empty_like(by_term)
+        self._own_lists[by_term] = np.repeat(np.arange(len(self._starts)), self._lengths)
 
         frequent = np.flatnonzero(self._lengths >= max(2, _FREQUENT_SHARE * n_docs))
         self._row_of_term = np.full(len(self._starts), -1)
@@ -122,14 +123,16 @@ class ShardIndex:
 
     def scores(self, seed: int) -> np.ndarray:
         """The BM25 score of every document, with all the words of one of them as the query."""
-        return self.scores_for(self._own_terms[self._own_bounds[seed] : self._own_bounds[seed + 1]])
+        return self._sum_lists(self._own_lists[self._own_bounds[seed] : self._own_bounds[seed + 1]])
 
     def scores_for(self, query: np.ndarray) -> np.ndarray:
         """The BM25 score of every document for a query of distinct terms."""
         places = np.searchsorted(self._terms, query)
-        known = places[self._terms[places] == query]
-        rows = self._row_of_term[known]
-        rare, of_frequent = known[rows < 0], self._rows[rows[rows >= 0]].sum(axis=0)
+        return self._sum_lists(places[self._terms[places] == query])
+
+    def _sum_lists(self, lists: np.ndarray) -> np.ndarray:
+        rows = self._row_of_term[lists]
+        rare, of_frequent = lists[rows < 0], self._rows[rows[rows >= 0]].sum(axis=0)
         hits = ranges(self._starts[rare], self._lengths[rare])
         return of_frequent + np.bincount(self._docs[hits], self._weights[hits], len(of_frequent))
 
