@@ -30,8 +30,8 @@ class TreeBoosting:
     penalty: float = 0.0
 
     def __post_init__(self):
-        if self.min_leaf_rows < 1 or self.max_depth == self.max_leaves == math.inf:
-            raise ValueError("a tree needs a row per leaf, and a limit on its depth or its leaves")
+        if not 1 <= min(self.max_depth, self.max_leaves) < math.inf or self.min_leaf_rows < 1:
+            raise ValueError("a tree needs a limit on its depth or leaves, and no limit below 1")
 
 
 class Node(NamedTuple):

@@ -62,6 +62,7 @@ def second_grid(book: DataFrame) -> DataFrame:
         end = F.coalesce(F.get("observed", place + 1)["second"], F.lit(PERIOD_SECONDS))
         return F.array_repeat(close["wap"], end - start)
 
+    # A book without seq has one snapshot per second, which a null would hide from max_by.
     prices = _priced(book.where(within_period())).fillna(0, "seq")
     buckets = find_groups(book, BUCKET).separately(prices, last_of_each_second)
     return buckets.select(

@@ -25,6 +25,7 @@ QUERIES = [
     models.retrain_and_promote,
     models.train_and_score,
     models.compare_models,
+    models.forecast_significance,
     models.forecast_intervals,
     models.feature_importance,
     models.explain_forecasts,
@@ -146,6 +147,22 @@ def test_the_baselines_are_scored_on_the_rows_of_the_models(result_of, spark, me
     assert {score.n_pairs for score in scores} == set(result_of(models.compare_models)["n_holdout"])
 
 
+def test_significance_compares_the_forecasts_of_the_other_queries(result_of, spark, medium_dir):
+    rows = result_of(models.deep_trees_holdout).rename(columns={"prediction": "deep"})
+    rows = rows.merge(result_of(models.light_trees_holdout).rename(columns={"prediction": "light"}))
+    rows["row_id"] = [f"{stock}-{period}" for stock, period in rows[BUCKET].to_numpy()]
+    without_a_fit = {"naive": baselines.naive_forecast, "blended": baselines.blended_forecast}
+    for name, query in without_a_fit.items():
+        rows = rows.merge(query(spark, medium_dir).toDF("row_id", name).toPandas())
+    rows, result = rows.query("target != 0"), result_of(models.forecast_significance)
+    assert len(result) == 6
+    for pair in result.itertuples():
+        errors = [rmspe(rows["target"], rows[name]) for name in (pair.model_a, pair.model_b)]
+        assert [pair.rmspe_a, pair.rmspe_b] == pytest.approx(errors)
+        assert (pair.n_buckets, pair.n_periods) == (len(rows), rows["time_id"].nunique())
+        assert pair.model_a < pair.model_b and pair.lower_bound < pair.difference < pair.upper_bound
+
+
 def test_intervals_are_calibrated_on_the_light_models_holdout(result_of):
     held_out = result_of(models.light_trees_holdout).query("prediction > 0")
     ratios = np.sort(held_out["target"] / held_out["prediction"])
