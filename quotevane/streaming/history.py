@@ -21,7 +21,8 @@ from quotevane.schemas import PERIOD
 from quotevane.sources.folders import arrange_by_period
 from quotevane.sources.indexed import IndexedTable
 
-PAGE_ROWS = 64
+# About the snapshots of a typical bucket.
+PAGE_ROWS = 32
 
 _SMALL_PAGES = {"parquet.page.row.count.limit": PAGE_ROWS, "parquet.block.size": 2 << 20}
 # Finding a group costs up to two pages beyond its own rows.
