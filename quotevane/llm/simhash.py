@@ -22,12 +22,14 @@ from xxhash import xxh64_intdigest
 from quotevane.llm.components import EDGE_SCHEMA, as_stars, connected_components
 from quotevane.llm.documents import id_and_text, without_ids
 from quotevane.llm.tasks import Batches, Columns, map_partitions, map_texts
+from quotevane.llm.waves import deal_out
 from quotevane.llm.words import slices_of
 from quotevane.operators.joins import lookup
 from quotevane.runtime import checkpoint
 
 _BITS, _SEED = 64, 42
 _SHINGLES_AT_ONCE = 50_000
+_FINGERPRINTS_PER_TASK = 200_000
 _ENTRY = ["segment", "value"]
 
 
@@ -78,7 +80,10 @@ def near_duplicate_classes(documents: DataFrame, method: SimHash = SimHash()) ->
 
 def link_fingerprints(hashed: DataFrame, method: SimHash = SimHash()) -> DataFrame:
     """Add the ``component_id`` to stored rows of ``doc_id, fingerprint``."""
-    links = _spanning_links(checkpoint(hashed.select("fingerprint").distinct()), method)
+    distinct = checkpoint(hashed.select("fingerprint").distinct())
+    # Fingerprints are too few bytes for Spark to spread, but each turns into dozens of probes.
+    spread = checkpoint(deal_out(distinct, distinct.count(), _FINGERPRINTS_PER_TASK))
+    links = _spanning_links(spread, method)
     roots = connected_components(links).withColumnRenamed("node", "fingerprint")
     rooted = lookup(hashed.select("doc_id", "fingerprint"), roots, ["fingerprint"])
     rooted = checkpoint(rooted.withColumn("component", F.coalesce("component", "fingerprint")))
