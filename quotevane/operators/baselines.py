@@ -6,29 +6,30 @@ from pyspark.sql import functions as F
 from quotevane.functions import quotes
 from quotevane.functions.numeric import realized_volatility, root_sum_squares
 from quotevane.functions.ticks import row_id
-from quotevane.operators.groups import find_groups
+from quotevane.operators.groups import Groups, find_groups
 from quotevane.operators.joins import lookup
 from quotevane.operators.returns import with_log_returns
-from quotevane.schemas import BUCKET, STOCK, TICK
+from quotevane.schemas import BUCKET, STOCK, TICK_ORDER
 
 # The share of the level-mean price's volatility in the blend; the pooled price's has the rest.
 LEVEL_MEAN_WEIGHT = 0.6
 
 
-def bucket_volatilities(book: DataFrame) -> DataFrame:
+def bucket_volatilities(book: DataFrame, buckets: Groups | None = None) -> DataFrame:
     """Every bucket's ``n_snapshots`` and volatilities. Those that go unused are never computed.
 
     ``volatility`` is that of the pooled price, and ``level_mean_volatility`` that of the
     level-mean price; each is null if the price has no return. ``matched_volatility`` is that of
     the pooled price over just the snapshots at which the level-mean price has a return.
+
+    Pass the ``buckets`` if they are known; their keys come first in the result.
     """
-    prices = book.select(
-        *TICK, quotes.level_mean_wap().alias("level_mean"), quotes.pooled_wap().alias("pooled")
-    )
-    buckets = find_groups(book, BUCKET)
+    buckets = buckets or find_groups(book, BUCKET)
+    waps = quotes.level_mean_wap().alias("level_mean"), quotes.pooled_wap().alias("pooled")
+    prices = book.select(*buckets.keys, *TICK_ORDER, *waps)
     returns = with_log_returns(prices, buckets, level_mean="level_mean", pooled="pooled")
     matched = F.when(F.col("level_mean").isNotNull(), F.col("pooled"))
-    return returns.groupBy(*BUCKET).agg(
+    return returns.groupBy(*buckets.keys).agg(
         F.count("*").alias("n_snapshots"),
         root_sum_squares("pooled").alias("volatility"),
         root_sum_squares("level_mean").alias("level_mean_volatility"),

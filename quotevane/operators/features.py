@@ -124,8 +124,12 @@ def quote_change_leakage(book: DataFrame) -> DataFrame:
 def book_trade_features(book: DataFrame, trades: DataFrame) -> DataFrame:
     """The book features and trade statistics of every bucket that is quoted or traded."""
     quoted = link_buckets(summarise_buckets(book))
-    counts = ["n_snapshots", "n_trades"]
-    combined = quoted.join(trade_stats(trades, count_as="n_trades"), BUCKET, "full")
+    return join_feeds(quoted, trade_stats(trades, count_as="n_trades"))
+
+
+def join_feeds(quoted: DataFrame, traded: DataFrame) -> DataFrame:
+    """One row per bucket from its counted book features and trade statistics, or either."""
+    combined, counts = quoted.join(traded, BUCKET, "full"), ["n_snapshots", "n_trades"]
     return combined.select(*BUCKET, *counts, *FEATURES, *TRADE_STATISTICS).fillna(0, counts)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotevane.operators.aggregates import Median, Statistics, summarise
-from quotevane.operators.groups import find_groups
+from quotevane.operators.groups import Groups, find_groups
 from quotevane.schemas import BUCKET, STOCK
 
 # The names of the statistics, in output order. Each name says which aggregate of what it is.
@@ -39,15 +39,18 @@ def quote_statistics() -> Statistics:
     return {name: _AGGREGATES[aggregate](column) for name, (column, aggregate) in parts.items()}
 
 
-def trade_stats(trades: DataFrame, count_as: str | None = None) -> DataFrame:
+def trade_stats(
+    trades: DataFrame, count_as: str | None = None, buckets: Groups | None = None
+) -> DataFrame:
     """The fourteen statistics of each bucket's trades and, if it is given a name, their count."""
     count = {count_as: F.count("*")} if count_as else {}
-    return summarise(trades, find_groups(trades, BUCKET), {**_trade_statistics(), **count})
+    buckets = buckets or find_groups(trades, BUCKET)
+    return summarise(trades, buckets, {**_trade_statistics(), **count})
 
 
-def quote_stats(book: DataFrame) -> DataFrame:
+def quote_stats(book: DataFrame, buckets: Groups | None = None) -> DataFrame:
     """The twelve statistics of each bucket's bid and ask prices."""
-    return summarise(book, find_groups(book, BUCKET), quote_statistics())
+    return summarise(book, buckets or find_groups(book, BUCKET), quote_statistics())
 
 
 def target_stats(targets: DataFrame) -> DataFrame:

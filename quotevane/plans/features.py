@@ -9,7 +9,7 @@ from quotevane.operators.joins import union_tagged
 from quotevane.operators.splits import ordered_split
 from quotevane.runtime import map_concurrently, new_work_folder
 from quotevane.schemas import BUCKET, FEATURES, SPLITS
-from quotevane.sources.bucketed import BucketedBook
+from quotevane.sources.bucketed import BucketedBook, BucketedTrades
 from quotevane.sources.tables import Tables
 
 
@@ -28,6 +28,22 @@ def bucketed_book_features(
     return book.features().select(*BUCKET, *FEATURES)
 
 
+def bucketed_book_trade_features(
+    spark: SparkSession, data_dir: str, split: str = "train", folder: str | None = None
+) -> DataFrame:
+    """Book features and trade statistics from ticks that are stored once, and not shuffled again.
+
+    A book that ``bucketed_book_features`` has stored in ``folder`` is reused.
+    """
+    tables, folder = Tables(spark, data_dir), folder or new_work_folder(spark, "bucketed-ticks")
+    book = BucketedBook(spark, f"{folder}/{split}")
+    trades = BucketedTrades(spark, f"{folder}/{split}-trades")
+    for stored, delivered in (book, tables.book), (trades, tables.trades):
+        if not stored.exists():
+            stored.replace(delivered(split))
+    return features.join_feeds(book.features(), trades.statistics())
+
+
 def quote_change_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four quote-change volatilities, with no period reaching into another."""
     return features.quote_change_volatility(Tables(spark, data_dir).book())

@@ -1,8 +1,8 @@
-"""A stored order book from which features are built again and again without a shuffle.
+"""Stored books and trades that are reduced to buckets again and again without a shuffle.
 
 Each stock has a folder, in which its buckets are dealt into *lots* of about one file each, in time
 order. The files are written with ``bucketBy`` on the lot, so Spark knows on reading that all
-snapshots of a bucket come in one task. A large stock has many lots, and so spreads over many tasks.
+ticks of a bucket come in one task. A large stock has many lots, and so spreads over many tasks.
 
 Hot buckets would undo that balance. They are found once, on writing, and stored apart in files of
 any cut, from which they are read in slices.
@@ -13,15 +13,20 @@ a later session declares again by itself.
 
 import math
 import uuid
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from quotevane.operators.baselines import bucket_volatilities
 from quotevane.operators.features import link_buckets, summarise_buckets
 from quotevane.operators.groups import Groups, groups_of_sizes, large_groups
 from quotevane.operators.joins import lookup, union_all
+from quotevane.operators.statistics import quote_stats, trade_stats
 from quotevane.runtime import checkpoint, max_group_rows
-from quotevane.schemas import BOOK_SCHEMA, BUCKET, PERIOD, STOCK, TICK_ORDER
+from quotevane.schemas import BOOK_SCHEMA, BUCKET, PERIOD, STOCK, TICK_ORDER, TRADE_SCHEMA
 from quotevane.sources import files
 from quotevane.sources.folders import arrange_by_stock
 from quotevane.sources.stored import StoredTable
@@ -30,8 +35,11 @@ _LOT = "lot"
 _TIME_ORDER = [*PERIOD, *TICK_ORDER]
 
 
-class BucketedBook:
-    """The snapshots of some stocks, copies included, with ``lot_rows`` of them to a file."""
+class BucketedTicks:
+    """The ticks of some stocks, copies included, with ``lot_rows`` of them to a file."""
+
+    kind: str
+    schema: StructType
 
     def __init__(self, spark: SparkSession, path: str, lot_rows: int = 4_000_000):
         self._spark, self._lot_rows = spark, lot_rows
@@ -43,19 +51,19 @@ class BucketedBook:
         """Whether any write has finished."""
         return self._hot.exists()
 
-    def replace(self, book: DataFrame) -> None:
-        """Make ``book`` the stored one. This is the only shuffle of its ordinary snapshots."""
-        book, sizes = book.select(*BOOK_SCHEMA.names), checkpoint(book.groupBy(*BUCKET).count())
-        parts = {own.all_hot: rows for rows, own in groups_of_sizes(sizes, BUCKET).split(book)}
-        ordinary, hot = (parts.get(is_hot, book.limit(0)) for is_hot in (False, True))
-        table = f"quotevane_book_{uuid.uuid4().hex}"
+    def replace(self, ticks: DataFrame) -> None:
+        """Make ``ticks`` the stored ones. This is the only shuffle of the ordinary buckets."""
+        ticks, sizes = ticks.select(*self.schema.names), checkpoint(ticks.groupBy(*BUCKET).count())
+        parts = {own.all_hot: rows for rows, own in groups_of_sizes(sizes, BUCKET).split(ticks)}
+        ordinary, hot = (parts.get(is_hot, ticks.limit(0)) for is_hot in (False, True))
+        table = f"quotevane_{self.kind}_{uuid.uuid4().hex}"
         ordinary_sizes = sizes.where(F.col("count") <= max_group_rows(self._spark))
         n_tasks = self._write_in_lots(ordinary, ordinary_sizes, table)
         notes = {"table": table, "n_tasks": n_tasks, "any_hot": any(parts)}
         self._hot.replace(arrange_by_stock(hot), **notes)
 
     def parts(self) -> list[tuple[DataFrame, Groups]]:
-        """The ordinary snapshots and any hot ones, each with the groups that operators go by."""
+        """The ordinary ticks and any hot ones, each with the groups that operators go by."""
         if not self.exists():
             raise FileNotFoundError(f"no finished write in {self._hot.path}")
         notes = self._hot.latest().notes
@@ -65,19 +73,15 @@ class BucketedBook:
         return parts
 
     def read(self) -> DataFrame:
-        """All snapshots."""
-        return union_all(rows for rows, _ in self.parts()).select(*BOOK_SCHEMA.names)
-
-    def summaries(self) -> DataFrame:
-        """Each bucket's summary, in one scan and without counting the buckets first."""
-        return union_all(summarise_buckets(rows, buckets=groups) for rows, groups in self.parts())
+        """All ticks."""
+        return union_all(rows for rows, _ in self.parts()).select(*self.schema.names)
 
-    def features(self) -> DataFrame:
-        """Each bucket's summary with its nine features."""
-        return link_buckets(self.summaries())
+    def per_bucket(self, operator: Callable[..., DataFrame]) -> DataFrame:
+        """Run an operator that takes ticks and their ``buckets``, in one scan and with no count."""
+        return union_all(operator(rows, buckets=own).drop(_LOT) for rows, own in self.parts())
 
-    def _write_in_lots(self, book: DataFrame, sizes: DataFrame, table: str) -> int:
-        """Write the ordinary snapshots, and return the number of tasks that will read them."""
+    def _write_in_lots(self, ticks: DataFrame, sizes: DataFrame, table: str) -> int:
+        """Write the ordinary ticks, and return the number of tasks that will read them."""
         stocks = checkpoint(sizes.groupBy(*STOCK).agg(F.sum("count").alias("n_rows")))
         n_rows = stocks.agg(F.zeroifnull(F.sum("n_rows"))).first()[0]
         n_tasks = min(
@@ -86,7 +90,7 @@ class BucketedBook:
         )
         n_lots = F.ceil(F.col("n_rows") / max(1, n_rows / n_tasks))
         lot = F.hash(*STOCK, F.pmod(F.xxhash64(*PERIOD), n_lots))
-        in_lots = lookup(book, stocks, STOCK).select(*BOOK_SCHEMA.names, lot.alias(_LOT))
+        in_lots = lookup(ticks, stocks, STOCK).select(*self.schema.names, lot.alias(_LOT))
         # This is the bucketing's own hash, so no two tasks write files for the same lot.
         writer = in_lots.repartition(n_tasks, _LOT).write.partitionBy(*STOCK)
         writer.bucketBy(n_tasks, _LOT).sortBy(*_TIME_ORDER).saveAsTable(
@@ -97,10 +101,42 @@ class BucketedBook:
     def _declared(self, table: str, n_tasks: int) -> DataFrame:
         if not self._spark.catalog.tableExists(table):
             self._spark.sql(
-                f"""CREATE TABLE {table} ({BOOK_SCHEMA.toDDL()}, {_LOT} INT) USING parquet
+                f"""CREATE TABLE {table} ({self.schema.toDDL()}, {_LOT} INT) USING parquet
                 PARTITIONED BY (stock_id) CLUSTERED BY ({_LOT})
                 SORTED BY ({", ".join(_TIME_ORDER)}) INTO {n_tasks} BUCKETS LOCATION :path""",
                 {"path": f"{self._ordinary_path}/{table}"},
             )
             self._spark.catalog.recoverPartitions(table)
         return self._spark.table(table)
+
+
+class BucketedBook(BucketedTicks):
+    """Stored order-book snapshots."""
+
+    kind, schema = "book", BOOK_SCHEMA
+
+    def summaries(self) -> DataFrame:
+        """All that the features need from each bucket."""
+        return self.per_bucket(summarise_buckets)
+
+    def features(self) -> DataFrame:
+        """Each bucket's summary with its nine features."""
+        return link_buckets(self.summaries())
+
+    def volatilities(self) -> DataFrame:
+        """Each bucket's volatilities, from which the naive and the blended forecast are made."""
+        return self.per_bucket(bucket_volatilities)
+
+    def statistics(self) -> DataFrame:
+        """The twelve statistics of each bucket's bid and ask prices."""
+        return self.per_bucket(quote_stats)
+
+
+class BucketedTrades(BucketedTicks):
+    """Stored trades."""
+
+    kind, schema = "trades", TRADE_SCHEMA
+
+    def statistics(self) -> DataFrame:
+        """The fourteen statistics of each bucket's trades, and their count in ``n_trades``."""
+        return self.per_bucket(partial(trade_stats, count_as="n_trades"))

@@ -8,11 +8,14 @@ import pytest
 
 from quotevane import cli
 from quotevane.jobs.feature_store import FeatureStore
+from quotevane.operators.baselines import bucket_volatilities
 from quotevane.operators.features import book_features
+from quotevane.operators.statistics import quote_stats, trade_stats
 from quotevane.runtime import MAX_GROUP_ROWS
 from quotevane.schemas import BOOK_SCHEMA, BUCKET, FEATURES, PERIOD, TICK_ORDER
-from quotevane.sources.bucketed import BucketedBook
+from quotevane.sources.bucketed import BucketedBook, BucketedTrades
 from quotevane.sources.folders import read_stock_folders
+from quotevane.sources.tables import Tables
 from tests.compare import assert_same_rows
 from tests.made_up import book, odd_tables, snapshot, write_file
 from tests.measures import measured
@@ -52,6 +55,23 @@ def test_only_hot_buckets_are_shuffled_and_no_task_gets_a_whole_one(spark, tmp_p
     assert len(of_largest_stock) > 2 and all(t.equals(t.sort_by(in_time)) for t in of_largest_stock)
 
 
+@pytest.mark.parametrize("any_hot", [False, True], ids=["calm", "hot"])
+def test_forecasts_and_statistics_come_from_the_stored_ticks_too(spark, odd_dir, tmp_path, any_hot):
+    snapshots, trades = Tables(spark, odd_dir).book(), Tables(spark, odd_dir).trades()
+    quoted = BucketedBook(spark, str(tmp_path / "book"))
+    traded = BucketedTrades(spark, str(tmp_path / "trades"))
+    with settings(spark, {MAX_GROUP_ROWS: 8} if any_hot else {}):
+        quoted.replace(snapshots)
+        traded.replace(trades)
+        with measured(spark) as work:
+            reports = quoted.volatilities(), quoted.statistics(), traded.statistics()
+            results = [report.toArrow() for report in reports]
+    assert (work.shuffled_rows > 0) == any_hot
+    plain = bucket_volatilities(snapshots), quote_stats(snapshots), trade_stats(trades, "n_trades")
+    for result, expected in zip(results, plain):
+        assert_same_rows(result, expected)
+
+
 def test_a_sync_follows_new_changed_and_withdrawn_files_despite_stops(spark, tmp_path):
     rows, delivery, work = odd_tables()["book_train"], tmp_path / "book", tmp_path / "work"
     store = FeatureStore(spark, str(work))

@@ -33,6 +33,7 @@ from tests.settings import TIGHT_LIMITS, settings
 STATEMENTS = {
     features.book_features: features_sql.BOOK_FEATURES,
     features.bucketed_book_features: features_sql.BOOK_FEATURES,
+    features.bucketed_book_trade_features: features_sql.BOOK_AND_TRADE_FEATURES,
     features.quote_change_volatility: features_sql.QUOTE_CHANGE_VOLATILITY,
     features.quote_change_leakage: features_sql.QUOTE_CHANGE_LEAKAGE,
     features.training_table: features_sql.TRAINING_TABLE,
