@@ -1,12 +1,13 @@
 """Fitting boosted trees from histograms, and delivering them as a plain table of nodes.
 
 Scores, importances and the submission are all made from the stored nodes, which shows that the
-table is the whole model and can be served without this library.
+table is the whole model and can be served without this library. A fit stores its trees as it goes,
+so a stop costs only the last few.
 """
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,11 +15,12 @@ from pyspark.sql import functions as F
 
 from quotevane.jobs.forecast import stored_scoring_table, stored_training_table
 from quotevane.jobs.submission import write_submission
-from quotevane.models.histogram_boosting import HISTOGRAM_MODELS, BoostedTrees, fit_histogram_models
+from quotevane.models.histogram_boosting import HISTOGRAM_MODELS, BoostedTrees, Booster
+from quotevane.models.shapley import with_shapley_values
 from quotevane.models.tree_growth import TreeBoosting
-from quotevane.models.validation import hold_out, score_predictions
+from quotevane.models.validation import Holdout, hold_out, score_predictions
 from quotevane.operators.joins import union_tagged
-from quotevane.runtime import checkpoint, run_concurrently
+from quotevane.runtime import checkpoint, map_concurrently, run_concurrently
 from quotevane.schemas import FEATURES, MISSING_FEATURE
 from quotevane.sources import files
 from quotevane.sources.csv_files import write_csv
@@ -27,6 +29,8 @@ from quotevane.sources.tables import Tables
 
 logger = logging.getLogger(__name__)
 
+_TREES_PER_SAVE = 20
+
 
 class StoredTrees:
     """The nodes of some models as one Parquet table, whose commit notes each model's base value."""
@@ -34,15 +38,15 @@ class StoredTrees:
     def __init__(self, spark: SparkSession, path: str):
         self._table = StoredTable(spark, path)
 
-    def exists(self) -> bool:
-        """Whether models have been saved in full."""
-        return self._table.exists()
+    def exists(self, label: str | None = None) -> bool:
+        """Whether models have been saved in full, and under the ``label`` if one is given."""
+        return self._table.exists() if label is None else self._table.just_wrote(label)
 
-    def save(self, models: Mapping[str, BoostedTrees]) -> None:
+    def save(self, models: Mapping[str, BoostedTrees], label: str | None = None) -> None:
         """Put the models in the place of any earlier ones."""
         nodes = {name: model.nodes(self._table.spark) for name, model in models.items()}
         notes = {name: {"features": m.features, "base": m.base} for name, m in models.items()}
-        self._table.replace(union_tagged("model", nodes).coalesce(1), models=notes)
+        self._table.replace(union_tagged("model", nodes).coalesce(1), label, models=notes)
 
     def nodes(self) -> DataFrame:
         """One row per ``model``, ``tree`` and ``node``."""
@@ -82,21 +86,15 @@ def export_trees(
     if submit not in presets:
         raise ValueError(f"cannot submit {submit!r}: the models are {', '.join(presets)}")
     spark, stored = tables.spark, StoredTrees(tables.spark, f"{folder}/nodes")
-    holdout, scoring = run_concurrently(
-        spark,
-        lambda: hold_out(stored_training_table(tables, f"{folder}/training_table")),
-        lambda: stored_scoring_table(tables, f"{folder}/scoring_table"),
-    )
+    holdout, scoring = _feature_tables(tables, folder, route_missing)
     if not stored.exists():
-        stored.save(fit_histogram_models(holdout.fitting, presets, weighting=weighting))
+        stored.save(fit_resumably(holdout.fitting, f"{folder}/fits", presets, weighting=weighting))
 
     models, importances = stored.load(), split_importances(stored.nodes())
     held_out = {name: model.predict(holdout.held_out) for name, model in models.items()}
     scores = checkpoint(score_predictions(held_out, holdout))
     for score in scores.collect():
         logger.info("Holdout of the %s trees: R2 %s, RMSPE %s", score.model, score.r2, score.rmspe)
-    if route_missing:
-        scoring = scoring.replace(MISSING_FEATURE, None, FEATURES)
     predictions = models[submit].predict(scoring).withColumnRenamed("prediction", "target")
 
     reports = f"{folder}/reports/{len(files.list_names(spark, f'{folder}/reports')):08}"
@@ -110,6 +108,55 @@ def export_trees(
     return TreeExport(stored.nodes(), reports)
 
 
+def explain_submission(
+    tables: Tables,
+    folder: str,
+    presets: Mapping[str, TreeBoosting] = HISTOGRAM_MODELS,
+    *,
+    submit: str = "light",
+    weighting: str = "plain",
+    route_missing: bool = False,
+) -> DataFrame:
+    """The Shapley values of each prediction that ``export_trees`` submits with these arguments.
+
+    Unless ``folder`` holds an export, just that model is fitted, and a later export reuses it.
+    """
+    stored, wanted = StoredTrees(tables.spark, f"{folder}/nodes"), {submit: presets[submit]}
+    holdout, scoring = _feature_tables(tables, folder, route_missing)
+    if stored.exists():
+        models = stored.load()
+    else:
+        models = fit_resumably(holdout.fitting, f"{folder}/fits", wanted, weighting=weighting)
+    return with_shapley_values(models[submit], scoring).drop(*FEATURES)
+
+
+def fit_resumably(
+    rows: DataFrame,
+    folder: str,
+    presets: Mapping[str, TreeBoosting] = HISTOGRAM_MODELS,
+    features: Sequence[str] = FEATURES,
+    weighting: str = "plain",
+) -> dict[str, BoostedTrees]:
+    """Fit the models side by side, each from the trees that an earlier run left in ``folder``.
+
+    A rerun on the same rows may ask for more trees or fewer. If any other setting differs, the
+    model starts afresh.
+    """
+    spark, booster = rows.sparkSession, Booster(rows, features, weighting)
+
+    def fit(name: str) -> BoostedTrees:
+        settings, stored = presets[name], StoredTrees(spark, f"{folder}/{name}")
+        recipe = repr((replace(settings, trees=0), list(features), weighting))
+        model = stored.load()[name] if stored.exists(recipe) else booster.untrained
+        for model, _ in booster.steps(settings, model):
+            if len(model.trees) % _TREES_PER_SAVE == 0 or len(model.trees) == settings.trees:
+                stored.save({name: model}, recipe)
+                logger.info("Stored %d of %d %s trees", len(model.trees), settings.trees, name)
+        return replace(model, trees=model.trees[: settings.trees])
+
+    return dict(zip(presets, map_concurrently(spark, fit, presets)))
+
+
 def split_importances(nodes: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Each model's ``n_splits``, ``total_gain`` and ``mean_gain`` by feature; 0 for unused ones."""
     every_feature = F.explode(F.lit(list(features))).alias("feature")
@@ -120,3 +167,12 @@ def split_importances(nodes: DataFrame, features: Sequence[str] = FEATURES) -> D
         F.zeroifnull(F.sum("gain")).alias("total_gain"),
         F.zeroifnull(F.avg("gain")).alias("mean_gain"),
     )
+
+
+def _feature_tables(tables: Tables, folder: str, route_missing: bool) -> tuple[Holdout, DataFrame]:
+    holdout, scoring = run_concurrently(
+        tables.spark,
+        lambda: hold_out(stored_training_table(tables, f"{folder}/training_table")),
+        lambda: stored_scoring_table(tables, f"{folder}/scoring_table"),
+    )
+    return holdout, scoring.replace(MISSING_FEATURE, None, FEATURES) if route_missing else scoring

@@ -8,9 +8,9 @@ rows; these are added up along a tree of tasks, and only their fixed-size total
 
 import math
 import sys
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import closing
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, closing
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import batched, groupby, pairwise
 from typing import NamedTuple, Self
@@ -80,7 +80,7 @@ class BoostedTrees:
         """Add the ``prediction``. Features that are null or not finite count as missing."""
 
         def of_batch(*columns: pa.Array) -> pa.Array:
-            values = _as_matrix(columns)
+            values = as_matrix(columns)
             predictions = np.full(values.shape[1], self.base)
             for tree in self.trees:
                 predictions += _leaf_values(tree, values, math.inf)
@@ -91,35 +91,79 @@ class BoostedTrees:
         return rows.withColumn("prediction", F.arrow_udf(of_batch, "double")(*columns))
 
 
-def fit_histogram_models(
-    rows: DataFrame,
-    presets: Mapping[str, TreeBoosting] = HISTOGRAM_MODELS,
-    features: Sequence[str] = FEATURES,
-    weighting: str = "plain",
-) -> dict[str, BoostedTrees]:
-    """Learn ``target`` with several models side by side, on rows that are binned once for all.
+class Step(NamedTuple):
+    """A model that has just gained a tree, and its error on the watched rows, if there are any."""
+
+    model: BoostedTrees
+    error: float | None
+
+
+class Booster:
+    """Labelled rows with their candidate thresholds, from which any number of models learn.
 
     The ``relative`` weighting minimises RMSPE instead of the squared error, and bins by weight too.
     """
-    spark, weighted = rows.sparkSession, spread_evenly(with_weights(rows, weighting, features))
-    thresholds = candidate_thresholds(weighted, features)
-    base = weighted.agg(F.sum(F.col("weight") * F.col("target")) / F.sum("weight")).first()[0]
-    blocks = _binned_blocks(weighted, features, thresholds, base)
 
-    def with_threshold(node: Node) -> Node:
+    def __init__(
+        self, rows: DataFrame, features: Sequence[str] = FEATURES, weighting: str = "plain"
+    ):
+        self._features, self._weighting = features, weighting
+        self._rows = self._weighted(rows)
+        self._thresholds = candidate_thresholds(self._rows, features)
+        mean = F.sum(F.col("weight") * F.col("target")) / F.sum("weight")
+        self.untrained = BoostedTrees(features, self._rows.agg(mean).first()[0], [])
+
+    def fit(self, settings: TreeBoosting, start: BoostedTrees | None = None) -> BoostedTrees:
+        """The model after the last of the ``steps``."""
+        model = start or self.untrained
+        for step in self.steps(settings, model):
+            model = step.model
+        return model
+
+    def steps(
+        self,
+        settings: TreeBoosting,
+        start: BoostedTrees | None = None,
+        watched: DataFrame | None = None,
+    ) -> Iterator[Step]:
+        """Add one tree at a time to ``start``, until it has ``settings.trees``.
+
+        On the same rows that continues a stopped fit exactly; on others it adapts the model to
+        them. ``watched`` rows are not learnt from. Their error, which is the RMSE or under the
+        ``relative`` weighting the RMSPE, takes one more pass per tree, over them alone.
+        """
+        model = start or self.untrained
+        if list(model.features) != list(self._features):
+            raise ValueError(f"the model to continue has other features: {model.features}")
+        tables = [self._rows] if watched is None else [self._rows, self._weighted(watched)]
+        with ExitStack() as cached:
+            blocks = (_binned_blocks(rows, self._thresholds, model) for rows in tables)
+            fitting, *others = [cached.enter_context(closing(_Residuals(b))) for b in blocks]
+            while len(model.trees) < settings.trees:
+                tree = grow_tree(fitting.sum_histograms, settings)
+                for residuals in fitting, *others:
+                    residuals.subtract(tree)
+                model = replace(model, trees=[*model.trees, list(map(self._with_threshold, tree))])
+                yield Step(model, others[0].error() if others else None)
+
+    def _weighted(self, rows: DataFrame) -> DataFrame:
+        return spread_evenly(with_weights(rows, self._weighting, self._features))
+
+    def _with_threshold(self, node: Node) -> Node:
         if node.feature is None:
             return node
-        return node._replace(threshold=float(thresholds[node.feature, node.threshold]))
+        return node._replace(threshold=float(self._thresholds[node.feature, node.threshold]))
 
-    def fit(settings: TreeBoosting) -> BoostedTrees:
-        trees = []
-        with closing(_Residuals(blocks)) as residuals:
-            for _ in range(settings.trees):
-                trees.append(grow_tree(residuals.sum_histograms, settings))
-                residuals.subtract(trees[-1])
-        return BoostedTrees(features, base, [list(map(with_threshold, tree)) for tree in trees])
 
-    return dict(zip(presets, map_concurrently(spark, fit, presets.values())))
+def fit_histogram_models(
+    rows: DataFrame,
+    presets: Mapping[str, TreeBoosting] = HISTOGRAM_MODELS,
+    features: Sequence[str] = FEATURES,
+    weighting: str = "plain",
+) -> dict[str, BoostedTrees]:
+    """Learn ``target`` with several models side by side, which share one ``Booster``."""
+    fit = Booster(rows, features, weighting).fit
+    return dict(zip(presets, map_concurrently(rows.sparkSession, fit, presets.values())))
 
 
 def candidate_thresholds(weighted: DataFrame, features: Sequence[str]) -> np.ndarray:
@@ -137,6 +181,12 @@ def candidate_thresholds(weighted: DataFrame, features: Sequence[str]) -> np.nda
     return thresholds
 
 
+def as_matrix(columns: Sequence[pa.Array]) -> np.ndarray:
+    """A row per feature, with infinity for whatever is missing."""
+    values = np.array([column.to_numpy(zero_copy_only=False) for column in columns])
+    return np.where(np.isfinite(values), values, math.inf)
+
+
 class _Block(NamedTuple):
     """Some rows: their bins, with one array per feature, their weights and their residuals."""
 
@@ -160,10 +210,12 @@ class _Residuals:
 
     def sum_histograms(self, tree: Tree, leaves: Sequence[int]) -> np.ndarray:
         """The histogram of each of some leaves of a tree."""
-        of_blocks = self._blocks.map(partial(_histograms, tree, leaves))
-        total = of_blocks.treeReduce(np.add, self._sum_depth)
-        self._drop_outdated()
-        return total
+        return self._sum(partial(_histograms, tree, leaves))
+
+    def error(self) -> float:
+        """The root of the mean weighted squared residual."""
+        loss, n_rows = self._sum(_loss_and_rows)
+        return math.sqrt(loss / n_rows)
 
     def subtract(self, tree: Tree) -> None:
         """Take a finished tree off the residuals. The next pass does so on its way."""
@@ -178,20 +230,29 @@ class _Residuals:
         self._drop_outdated()
         self._blocks.unpersist()
 
+    def _sum(self, of_block: Callable[[_Block], np.ndarray]) -> np.ndarray:
+        total = self._blocks.map(of_block).treeReduce(np.add, self._sum_depth)
+        self._drop_outdated()
+        return total
+
     def _drop_outdated(self) -> None:
         if self._outdated is not None:
             self._outdated.unpersist()
             self._outdated = None
 
 
-def _binned_blocks(
-    weighted: DataFrame, features: Sequence[str], thresholds: np.ndarray, base: float
-) -> RDD:
+def _binned_blocks(weighted: DataFrame, thresholds: np.ndarray, model: BoostedTrees) -> RDD:
+    """The rows in blocks, with the residuals that ``model`` leaves."""
+    features = model.features
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in map(pa.concat_batches, batched(batches, _BATCHES_PER_BLOCK)):
+            values = as_matrix([rows[name] for name in features])
             # Missing values lie above the last threshold, and so fall into the null bin.
-            bins = map(np.searchsorted, thresholds, _as_matrix([rows[name] for name in features]))
-            residuals = rows["target"].to_numpy() - base
+            bins = map(np.searchsorted, thresholds, values)
+            residuals = rows["target"].to_numpy() - model.base
+            for tree in model.trees:
+                residuals -= _leaf_values(tree, values, math.inf)
             block = _Block(np.array(list(bins), np.uint16), rows["weight"].to_numpy(), residuals)
             yield pa.record_batch([[part.tobytes()] for part in block], list(_Block._fields))
 
@@ -204,12 +265,6 @@ def _binned_blocks(
     return weighted.mapInArrow(pack, schema).rdd.map(unpack)
 
 
-def _as_matrix(columns: Sequence[pa.Array]) -> np.ndarray:
-    """A row per feature, with infinity for whatever is missing."""
-    values = np.array([column.to_numpy(zero_copy_only=False) for column in columns])
-    return np.where(np.isfinite(values), values, math.inf)
-
-
 def _leaf_values(tree: Tree, values: np.ndarray, null: float) -> np.ndarray:
     found = np.empty(values.shape[1])
     for number, rows in rows_by_leaf(tree, values, null):
@@ -221,6 +276,10 @@ def _corrected(tree: Tree, block: _Block) -> _Block:
     return block._replace(residuals=block.residuals - _leaf_values(tree, block.bins, _NULL_BIN))
 
 
+def _loss_and_rows(block: _Block) -> np.ndarray:
+    return np.array([block.weights @ np.square(block.residuals), len(block.weights)])
+
+
 def _histograms(tree: Tree, leaves: Sequence[int], block: _Block) -> np.ndarray:
     rows_of = dict(rows_by_leaf(tree, block.bins, _NULL_BIN))
     histograms = np.empty((len(leaves), 3, len(block.bins), _NULL_BIN + 1))

@@ -53,6 +53,12 @@ Tree = Sequence[Node]
 SumHistograms = Callable[[Tree, Sequence[int]], np.ndarray]
 
 
+def goes_left(split: Node, column: np.ndarray, null: float) -> np.ndarray:
+    """Which values of a split's feature go left, where ``null`` is above every threshold."""
+    left = column <= split.threshold
+    return left | (column == null) if split.null_left else left
+
+
 def rows_by_leaf(tree: Tree, values: np.ndarray, null: float) -> Iterator[tuple[int, np.ndarray]]:
     """Each leaf's number and rows, given ``values`` by feature, of which ``null`` is highest."""
     reached = [(0, np.arange(values.shape[1]))]
@@ -62,11 +68,8 @@ def rows_by_leaf(tree: Tree, values: np.ndarray, null: float) -> Iterator[tuple[
         if node.feature is None:
             yield number, rows
         else:
-            column = values[node.feature][rows]
-            goes_left = column <= node.threshold
-            if node.null_left:
-                goes_left |= column == null
-            reached += (node.left_node, rows[goes_left]), (node.right_node, rows[~goes_left])
+            left = goes_left(node, values[node.feature][rows], null)
+            reached += (node.left_node, rows[left]), (node.right_node, rows[~left])
 
 
 def grow_tree(sum_histograms: SumHistograms, settings: TreeBoosting) -> Tree:

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from quotevane.jobs.export import as_delivery
 from quotevane.jobs.forecast import latest_run, run_forecast, unfinished_splits
 from quotevane.jobs.retraining import retrain
-from quotevane.jobs.tree_export import export_trees
+from quotevane.jobs.tree_export import explain_submission, export_trees
 from quotevane.models import explain, learners, validation
 from quotevane.models.audit import audit_models
+from quotevane.models.early_stopping import PATIENCE, choose_tree_counts
+from quotevane.models.histogram_boosting import HISTOGRAM_MODELS
 from quotevane.models.intervals import predict_intervals
 from quotevane.models.significance import compare_forecasts
 from quotevane.models.validation import Holdout, hold_out, predict_buckets
@@ -92,6 +94,25 @@ def fit_and_export_trees(
     return export_trees(tables, folder, weighting=weighting, route_missing=route_missing).nodes
 
 
+def shapley_forecasts(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    weighting: str = "plain",
+    route_missing: bool = False,
+) -> DataFrame:
+    """Each prediction of the exported trees as a base value plus a Shapley value per feature."""
+    tables, folder = Tables(spark, data_dir), folder or new_work_folder(spark, "trees")
+    return explain_submission(tables, folder, weighting=weighting, route_missing=route_missing)
+
+
+def early_stopped_trees(
+    spark: SparkSession, data_dir: str, weighting: str = "relative", patience: int = PATIENCE
+) -> DataFrame:
+    """How many trees each histogram model needs on a validation slice, and its holdout scores."""
+    return choose_tree_counts(_holdout(spark, data_dir), HISTOGRAM_MODELS, weighting, patience)
+
+
 def feature_bins(spark: SparkSession, data_dir: str, n_bins: int = bins.MAX_BINS) -> DataFrame:
     """Each feature in bins of about equal weight, under squared and under relative error."""
     return bins.feature_bins(_holdout(spark, data_dir).fitting, n_bins)

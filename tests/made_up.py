@@ -38,6 +38,13 @@ def table(spark: SparkSession, columns: str | StructType, rows: Iterable[Sequenc
     return small_table(spark, rows, columns)
 
 
+def labelled(
+    spark: SparkSession, rows: Iterable[Sequence], names: Sequence[str] = "x"
+) -> DataFrame:
+    """A table of the named features and, last in each row, the ``target``."""
+    return table(spark, ", ".join(f"{name} double" for name in [*names, "target"]), rows)
+
+
 def snapshot(seq: int, stock_id: int, time_id: int, second: int, mid: float | None) -> tuple:
     """A balanced snapshot whose weighted prices are both ``mid``."""
     prices = [None if mid is None else mid + offset for offset in (-0.01, 0.01, -0.02, 0.02)]

@@ -16,14 +16,10 @@ from quotevane.plans import features_sql
 from quotevane.schemas import FEATURES, MISSING_FEATURE
 from quotevane.sources.tables import Tables
 from tests.compare import r2, rmspe, run_sql
-from tests.made_up import table
+from tests.made_up import labelled
 from tests.stops import file_states, lose_executors
 
 
-def labelled(spark, rows, names="x"):
-    return table(spark, ", ".join(f"{name} double" for name in [*names, "target"]), rows)
-
-
 def plain_tree(values, residuals, weights, settings):
     """Split the leaf that gains most, trying every threshold and both sides for the nulls."""
 
