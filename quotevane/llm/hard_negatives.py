@@ -6,8 +6,9 @@ window's threshold and its top. Thresholds start high, where bounds prune most,
 the windows that are not yet full, down to their floor. So the result is exact.
 
 A join deals the candidates out in blocks, and every task indexes its own and streams the open
-windows past them from the shared folder. Only ids and scores are shuffled, at most a window's fill
-per block, and nothing is broadcast or collected.
+windows past them from the shared folder. The blocks come in growing waves, and a window that is
+full raises its threshold to its last entry. So each wave adds only a few fills per window, however
+many blocks it has. Only ids and scores are shuffled, and nothing is broadcast or collected.
 """
 
 from collections.abc import Iterator
@@ -24,9 +25,9 @@ from quotevane.llm import task_files, vectors
 from quotevane.llm.arrays import ranges
 from quotevane.llm.tasks import Batches, Columns, map_partitions, row_blocks
 from quotevane.llm.vectors import LONG_MAX, SLACK, SPARSE_SHARE
-from quotevane.llm.waves import deal_out
+from quotevane.llm.waves import in_waves
 from quotevane.operators.joins import union_all
-from quotevane.runtime import checkpoint
+from quotevane.runtime import checkpoint, small_table
 
 _WINDOWS_AT_ONCE, _CANDIDATES_PER_INDEX = 512, 1_024
 _WINDOW = ["anchor_id", "window_id"]
@@ -163,8 +164,8 @@ class _Windows:
 
     def __init__(self, rows: pa.Table, width: int, same_label: bool):
         self._rows, self._same_label = rows.sort_by("anchor_id"), same_label
-        self._lows, self._highs, self._n_wanted = (
-            self._rows[name].to_numpy() for name in ("low", "high", "n_wanted")
+        self._lows, self._highs, self._last_ids, self._n_wanted = (
+            self._rows[name].to_numpy() for name in ("low", "high", "last_id", "n_wanted")
         )
         self._anchor_ids, self._firsts, self._counts = np.unique(
             self._rows["anchor_id"].to_numpy(), return_index=True, return_counts=True
@@ -186,6 +187,7 @@ class _Windows:
         window = ranges(self._firsts[anchor], self._counts[anchor])
         ids, scores = (np.repeat(part, self._counts[anchor]) for part in (ids[candidate], scores))
         inside = (self._lows[window] <= scores) & (scores <= self._highs[window])
+        inside &= (self._lows[window] < scores) | (ids <= self._last_ids[window])
         best = np.hstack([self._best, np.stack([window, ids, scores])[:, inside]])
         self._best = best[:, vectors.places_by_score(*best) < self._n_wanted[best[0]]]
 
@@ -211,7 +213,8 @@ class _WindowSearch:
         n_candidates, width = vectors.shape(candidates)
         self._width, self._mining = max(width, vectors.shape(anchors)[1], 1), mining
         self._block_rows = max(1, mining.block_values // self._width)
-        self._candidates = checkpoint(deal_out(candidates, n_candidates, self._block_rows))
+        waves = in_waves(candidates, n_candidates, self._block_rows, self._block_rows)
+        self._candidates, self._waves = candidates, list(map(checkpoint, waves))
         self._anchors = anchors.withColumnRenamed("vec_id", "anchor_id").withColumn("norm", _norm())
 
     def all_scores(self) -> DataFrame:
@@ -236,7 +239,7 @@ class _WindowSearch:
             )
             if found and windows.isEmpty():
                 break
-            found.append(checkpoint(self._join(windows, same_label)))
+            found.append(self._join(windows, same_label))
             n_wanted = F.col("n_wanted") - F.zeroifnull("count").cast("int")
             windows = (
                 windows.join(found[-1].groupBy(*_WINDOW).count(), _WINDOW, "left")
@@ -247,12 +250,26 @@ class _WindowSearch:
 
     def _join(self, windows: DataFrame, same_label: bool) -> DataFrame:
         """The best ``n_wanted`` candidates of each window that score from ``low`` to ``high``."""
+        best = small_table(windows.sparkSession, [], f"{_HIT_SCHEMA}, rank int")
+        for wave in self._waves:
+            hits = self._hits(_raised(windows, best), wave, same_label)
+            ranked = best.drop("rank").unionByName(hits).withColumn("rank", _rank())
+            best = checkpoint(ranked.where("rank <= n_wanted"))
+        return best.drop("rank", "n_wanted")
+
+    def _hits(self, windows: DataFrame, wave: DataFrame, same_label: bool) -> DataFrame:
         probes = windows.join(self._anchors, "anchor_id")
         reach = probes.agg(F.zeroifnull(F.min(F.try_divide("low", "norm")))).first()[0]
         folder, band = task_files.share(probes, by="anchor_id"), self._mining.band
         join = _ThresholdJoin(folder, same_label, reach, self._width, band, self._block_rows)
-        hits = map_partitions(self._candidates, join, _HIT_SCHEMA).withColumn("rank", _rank())
-        return hits.where("rank <= n_wanted").drop("rank", "n_wanted")
+        return map_partitions(wave, join, _HIT_SCHEMA)
+
+
+def _raised(windows: DataFrame, best: DataFrame) -> DataFrame:
+    """Lift each full window's ``low`` to its last entry, which a tie must beat by ``last_id``."""
+    last_entries = best.where("rank = n_wanted").select(*_WINDOW, "vec_id", "score")
+    limits = {"low": F.coalesce("score", "low"), "last_id": F.coalesce("vec_id", F.lit(LONG_MAX))}
+    return windows.join(last_entries, _WINDOW, "left").withColumns(limits).drop("vec_id", "score")
 
 
 def _rank() -> Column:

@@ -8,6 +8,7 @@ from quotevane.llm.hard_negatives import Mining, PrefixIndex, mine_hard_negative
 from tests.compare import run_sql
 from tests.llm.made_up import with_clashing_columns
 from tests.made_up import table
+from tests.measures import measured
 from tests.stops import losing_executors
 
 LONG_MAX = 2**63 - 1
@@ -89,3 +90,16 @@ def test_the_given_embeddings(spark, large_dir):
     rows = list(zip(given["vec_id"], values, given["label"]))
     expected = plain_triplets([row for row in rows if row[0] % 100 == 0], rows)
     assert sorted(queries.hard_negatives(spark, large_dir).collect()) == expected
+
+
+@pytest.mark.parametrize("copies", [slice(0), slice(1, None, 3)], ids=["distinct", "flood"])
+def test_the_shuffle_holds_far_less_than_a_fill_per_window_and_block(spark, copies):
+    values = np.random.default_rng(3).integers(0, 60, (4_380, 4))
+    values[copies] = 45
+    rows = [(n, vector, f"label {n % 5}") for n, vector in enumerate(values.tolist())]
+    anchors, n_blocks = rows[::30], 73
+    mining = Mining(threshold_percents=(), block_values=values.size // n_blocks)
+    with measured(spark) as work:
+        result = mined(spark, anchors, rows, mining)
+    assert result == plain_triplets(anchors, rows, mining)
+    assert work.shuffled_rows < len(result) * n_blocks / 2
