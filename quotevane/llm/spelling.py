@@ -22,8 +22,9 @@ from quotevane.operators.groups import Groups, find_groups
 from quotevane.operators.joins import lookup, union_all
 from quotevane.runtime import checkpoint
 
-WORD_PATTERN = "[A-Za-zÀ-ÿ]+"
+LETTER = "[A-Za-zÀ-ÿ]"
 
+_SLICE_LENGTH = 1 << 20
 # A trie is named by the length of its words, negated if it reads them backwards. A node is named
 # by the code points that lead to it.
 _NODE = ["trie", "node"]
@@ -43,14 +44,15 @@ class Spelling:
     max_levels: int = 16
 
 
-def words_of(documents: DataFrame, pattern: str = WORD_PATTERN) -> DataFrame:
-    """``doc_id, word`` for every match of ``pattern`` in ``doc_id, text``, with A-Z lower-cased.
+def words_of(documents: DataFrame, letter: str = LETTER) -> DataFrame:
+    """``doc_id, word`` for every run of the class ``letter`` in ``doc_id, text``, A-Z lower-cased.
 
-    Null and empty texts have no words, long ones are read whole and a repeated row counts each
-    time. Rows without an id take no part, and other columns are not read.
+    Null and empty texts have no words, long ones are read to the end a slice at a time, and a
+    repeated row counts each time. Rows without an id take no part, and other columns are not read.
     """
-    runs = F.regexp_extract_all("text", F.lit(pattern), 0)
-    found = identified(documents).select("doc_id", F.explode(runs).alias("word"))
+    slices = F.explode(_slices(F.col("text"), letter)).alias("text")
+    runs = F.explode(F.regexp_extract_all("text", F.lit(f"{letter}++"), 0)).alias("word")
+    found = identified(documents).select("doc_id", slices).select("doc_id", runs)
     cases = string.ascii_uppercase, string.ascii_lowercase
     # The quick ``lower`` would fold other letters than A-Z too, so it gets only ASCII words.
     is_ascii = F.octet_length("word") == F.length("word")
@@ -120,6 +122,13 @@ def near_words(vocabulary: DataFrame, max_levels: int = Spelling.max_levels) ->
     return union_all([pairs.toDF("word", "near"), pairs.toDF("near", "word")])
 
 
+def _slices(text: Column, letter: str) -> Column:
+    """A text cut between words, as an array of all its words would take many times its memory."""
+    # Possessive quantifiers keep the matcher from stacking up places to go back to.
+    cut = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_SLICE_LENGTH}}}+{letter}*+"), 0)
+    return F.when(F.octet_length(text) > _SLICE_LENGTH, cut).otherwise(F.array(text))
+
+
 def _as_read(text: str, way: str) -> Column:
     return F.when(F.col(way) < 0, F.reverse(text)).otherwise(F.col(text))
 

@@ -1,14 +1,16 @@
 """Trie walks against comparing all pairs of words. The misspellings are made up for the tests."""
 
 import random
+import re
 from collections import Counter
 from itertools import permutations
 from os.path import commonprefix
 
 import pytest
 
+from quotevane.llm import spelling
 from quotevane.llm.spelling import Spelling, group_spellings, near_words, words_of
-from tests.llm.made_up import documents, with_clashing_columns
+from tests.llm.made_up import IDENTIFIED, ODD_DOCUMENTS, documents, with_clashing_columns
 from tests.made_up import table
 from tests.settings import TIGHT_LIMITS, settings
 from tests.stops import losing_executors
@@ -74,5 +76,22 @@ def test_only_a_to_z_are_lower_cased_and_odd_texts_have_no_words(spark):
     assert sorted(found) == [*in_first, (4, "x" * 10**6), (5, "twice"), (5, "twice")]
 
 
+@pytest.mark.parametrize("slice_length", [1, 7, 5_000])
+def test_slices_cut_no_word(spark, monkeypatch, slice_length):
+    monkeypatch.setattr(spelling, "_SLICE_LENGTH", slice_length)
+    found = words_of(documents(spark, ODD_DOCUMENTS)).groupBy("doc_id", "word").count().collect()
+    assert {(doc_id, word): n for doc_id, word, n in found} == Counter(
+        (doc_id, run.encode().lower().decode())
+        for doc_id, text in IDENTIFIED
+        for run in re.findall("[A-Za-zÀ-ÿ]+", text)
+    )
+
+
+def test_every_word_of_a_text_of_fifty_megabytes_counts(spark):
+    text = "repeat('Café \U0001f600 au lait\n', 2800000 + int(id)) AS text"
+    counts = words_of(spark.range(1).selectExpr("id AS doc_id", text)).groupBy("word").count()
+    assert dict(counts.collect()) == dict.fromkeys(["café", "au", "lait"], 2_800_000)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert group_spellings(words_of(documents(spark, []))).collect() == []
