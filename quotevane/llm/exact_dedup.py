@@ -10,6 +10,7 @@ Copies are folded before the shuffle, so a flood of them reaches its owner as on
 Bucket files are never changed, and count only once a committed directory lists them.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -38,6 +39,7 @@ _KEY_BITS = 63
 _ENTRY_BYTES = 256
 # Loads are summed this many bits finer than evenly filled buckets would need.
 _SPARE_DEPTH = 3
+_BUCKETS_PER_TASK = 8
 _ENTRY_TYPES = {"key": "long", "text": "binary", "keep_id": "long", "group_size": "long"}
 # Where several texts share a key, each is its own ``witness``. Elsewhere the key alone will do.
 _FILE_TYPES = {**_ENTRY_TYPES, "witness": "binary"}
@@ -152,7 +154,7 @@ class TextIndex:
         folded = map_partitions(entries, fold, _schema({"bucket": "long", **_ENTRY_TYPES}))
 
         n_buckets = len(directory.depths)
-        n_owners = min(n_buckets, int(self._spark.conf.get("spark.sql.shuffle.partitions")))
+        n_owners = self._n_tasks(n_buckets)
         owner = F.floor(F.col("bucket") * n_owners / n_buckets).cast("int")
         # A bucket's own row has no key, and so comes ahead of its entries.
         work = union_all([buckets.where("receives"), folded]).repartitionById(n_owners, owner)
@@ -246,9 +248,13 @@ class TextIndex:
                     yield {name: entries[name] for name in columns}
 
         filled = self.buckets().dropna(subset=["file"])
-        n_tasks = min(filled.count(), int(self._spark.conf.get("spark.sql.shuffle.partitions")))
         schema = _schema({name: _FILE_TYPES[name] for name in columns})
-        return map_partitions(filled.repartition(max(1, n_tasks)), read, schema)
+        return map_partitions(filled.repartition(self._n_tasks(filled.count())), read, schema)
+
+    def _n_tasks(self, n_buckets: int) -> int:
+        """Enough tasks that each has only a few buckets, however large the index grows."""
+        usual = min(n_buckets, int(self._spark.conf.get("spark.sql.shuffle.partitions")))
+        return max(1, usual, math.ceil(n_buckets / _BUCKETS_PER_TASK))
 
 
 def _schema(types: dict[str, str]) -> str:

@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from hashlib import sha256
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from quotevane.llm.exact_dedup import Directory, Hashing, TextIndex
 from tests.compare import assert_same_rows, run_sql
 from tests.llm.made_up import IDENTIFIED, ODD_DOCUMENTS, documents, prose
 from tests.measures import measured
+from tests.settings import settings
 from tests.stops import losing_executors, stopped_at_write
 
 
@@ -77,6 +79,20 @@ def test_a_flood_of_copies_is_folded_before_the_shuffle(spark, tmp_path):
     assert groups.collect() == [(29_999, 30_000, 30_000)]
 
 
+def test_owners_multiply_with_the_buckets_whatever_the_shuffle_partitions(spark, tmp_path):
+    texts = [(n, prose(n, 10)) for n in range(300)]
+    rows, index = documents(spark, texts), TextIndex(spark, str(tmp_path), Hashing(4_000))
+    deal = type(rows).repartitionById
+    with (
+        settings(spark, {"spark.sql.shuffle.partitions": 1}),
+        patch.object(type(rows), "repartitionById", autospec=True, side_effect=deal) as dealt,
+    ):
+        index.insert(rows, "many")
+        assert sorted(index.verdicts(rows).collect()) == plain_verdicts(texts)
+    _, n_owners, _ = dealt.call_args.args
+    assert n_owners >= index.buckets().count() / 8 > 3
+
+
 def test_an_empty_table_gives_an_empty_index(spark, tmp_path):
     index, rows = TextIndex(spark, str(tmp_path)), documents(spark, [])
     index.insert(rows, "nothing")
