@@ -141,8 +141,10 @@ def _query(arguments: argparse.Namespace) -> None:
 
 
 def _list(_: argparse.Namespace) -> None:
-    for name, query in sorted(available_queries().items()):
-        sys.stdout.write(f"{name:28}{_summary(query)}\n")
+    queries = available_queries()
+    width = max(map(len, queries))
+    for name, query in sorted(queries.items()):
+        sys.stdout.write(f"{name:{width}}  {_summary(query)}\n")
 
 
 def _sync(arguments: argparse.Namespace) -> None:
