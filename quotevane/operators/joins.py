@@ -6,9 +6,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotevane.functions.records import named
 from quotevane.operators.groups import Groups, find_groups
 from quotevane.runtime import checkpoint, max_broadcast_rows
 
+_BLOOM_BITS_PER_KEY = 3
+_BLOOM_WORDS_PER_ROW = 16
+
 
 def lookup(
     rows: DataFrame,
@@ -59,6 +63,29 @@ def keep_listed(rows: DataFrame, listing: DataFrame, column: str) -> DataFrame:
     return rows.where(id_in(column, ids))
 
 
+def keep_matching(rows: DataFrame, listing: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep the rows whose key occurs in ``listing``, and shuffle hardly any of the others."""
+    listed = checkpoint(listing.select(*keys).distinct())
+    if listed.count() > max_broadcast_rows(rows.sparkSession):
+        rows = may_be_listed(rows, listed, keys)
+    # Spark would move a semi-join ahead of the filter, and so shuffle every row.
+    return lookup(rows, listed, keys, "inner").select(*map(named, rows.columns))
+
+
+def may_be_listed(rows: DataFrame, listing: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop most rows whose key is not in ``listing``, and none whose key is, without a shuffle.
+
+    The listed keys go into a Bloom filter of a fixed size, whose 64-bit words are broadcast.
+    Being hashed, the keys must have the same types in both tables.
+    """
+    n_words, key = _BLOOM_WORDS_PER_ROW * max_broadcast_rows(rows.sparkSession), ", ".join(keys)
+    word = F.pmod(F.xxhash64(*keys), n_words).alias("_word")
+    bits = " | ".join(f"shiftleft(1L, hash({key}, {n}) & 63)" for n in range(_BLOOM_BITS_PER_KEY))
+    words = listing.groupBy(word).agg(F.bit_or(F.expr(bits)).alias("_is_set"))
+    looked_up = rows.select("*", word).join(F.broadcast(words), "_word")
+    return looked_up.where(f"({bits}) & ~_is_set = 0").select(*map(named, rows.columns))
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of the tables, matched by column name; a column that a table lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)

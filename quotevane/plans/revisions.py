@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotevane.jobs.layered_book import LayeredBook
 from quotevane.jobs.live_features import LiveFeatures
 from quotevane.jobs.stored_book import StoredBook
 from quotevane.jobs.stored_labels import StoredLabels
 from quotevane.runtime import new_work_folder
+from quotevane.schemas import BUCKET, FEATURES
 from quotevane.sources.tables import Tables
 
 
@@ -29,6 +31,17 @@ def refresh_features(spark: SparkSession, data_dir: str, folder: str | None = No
     return features.read()
 
 
+def layered_book_features(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """The nine features of a bucketed book in which late snapshots rewrite only their buckets."""
+    tables = Tables(spark, data_dir)
+    book = LayeredBook(spark, folder or new_work_folder(spark, "layered-book"))
+    book.load(tables.book())
+    book.upsert(tables.late_book())
+    return book.features().select(*BUCKET, *FEATURES)
+
+
 def merge_label_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store the labels, and upsert the revised and new ones from raw CSV deliveries."""
     tables = Tables(spark, data_dir)

@@ -81,6 +81,7 @@ STATEMENTS = {
     quality.arrival_order_audit: quality_sql.LATE_ARRIVALS,
     revisions.merge_late_snapshots: revisions_sql.MERGED_BOOK,
     revisions.refresh_features: revisions_sql.MERGED_BOOK_FEATURES,
+    revisions.layered_book_features: revisions_sql.MERGED_BOOK_FEATURES,
     revisions.merge_label_files: revisions_sql.MERGED_LABELS,
     microstructure.trade_volatility: microstructure_sql.TRADE_VOLATILITY,
     microstructure.window_volatility: microstructure_sql.WINDOW_VOLATILITY,
