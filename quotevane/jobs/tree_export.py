@@ -24,6 +24,7 @@ from quotevane.runtime import checkpoint, map_concurrently, run_concurrently
 from quotevane.schemas import FEATURES, MISSING_FEATURE
 from quotevane.sources import files
 from quotevane.sources.csv_files import write_csv
+from quotevane.sources.manifests import stamp_of
 from quotevane.sources.stored import StoredTable
 from quotevane.sources.tables import Tables
 
@@ -79,16 +80,18 @@ def export_trees(
 ) -> TreeExport:
     """Fit and store the models, score them on the holdout, and submit the predictions of one.
 
-    A rerun reuses the feature tables and the nodes in ``folder`` and writes new reports. The
-    scoring table has a sentinel for missing features, which is lower than any threshold;
-    ``route_missing`` sends those features the way that was learnt for nulls instead.
+    A rerun reuses the feature tables in ``folder``, and the nodes unless a setting differs, and
+    writes new reports. The scoring table has a sentinel for missing features, which is lower than
+    any threshold; ``route_missing`` sends those features the way that was learnt for nulls instead.
     """
     if submit not in presets:
         raise ValueError(f"cannot submit {submit!r}: the models are {', '.join(presets)}")
     spark, stored = tables.spark, StoredTrees(tables.spark, f"{folder}/nodes")
     holdout, scoring = _feature_tables(tables, folder, route_missing)
-    if not stored.exists():
-        stored.save(fit_resumably(holdout.fitting, f"{folder}/fits", presets, weighting=weighting))
+    recipe = repr((dict(presets), _lesson(holdout.fitting, FEATURES, weighting)))
+    if not stored.exists(recipe):
+        fitted = fit_resumably(holdout.fitting, f"{folder}/fits", presets, weighting=weighting)
+        stored.save(fitted, recipe)
 
     models, importances = stored.load(), split_importances(stored.nodes())
     held_out = {name: model.predict(holdout.held_out) for name, model in models.items()}
@@ -119,14 +122,11 @@ def explain_submission(
 ) -> DataFrame:
     """The Shapley values of each prediction that ``export_trees`` submits with these arguments.
 
-    Unless ``folder`` holds an export, just that model is fitted, and a later export reuses it.
+    Just that model is fitted, and an earlier or later export to ``folder`` shares the fit.
     """
-    stored, wanted = StoredTrees(tables.spark, f"{folder}/nodes"), {submit: presets[submit]}
     holdout, scoring = _feature_tables(tables, folder, route_missing)
-    if stored.exists():
-        models = stored.load()
-    else:
-        models = fit_resumably(holdout.fitting, f"{folder}/fits", wanted, weighting=weighting)
+    wanted = {submit: presets[submit]}
+    models = fit_resumably(holdout.fitting, f"{folder}/fits", wanted, weighting=weighting)
     return with_shapley_values(models[submit], scoring).drop(*FEATURES)
 
 
@@ -139,14 +139,15 @@ def fit_resumably(
 ) -> dict[str, BoostedTrees]:
     """Fit the models side by side, each from the trees that an earlier run left in ``folder``.
 
-    A rerun on the same rows may ask for more trees or fewer. If any other setting differs, the
-    model starts afresh.
+    A rerun may ask for more trees or fewer. If the rows or any other setting differ, the model
+    starts afresh.
     """
     spark, booster = rows.sparkSession, Booster(rows, features, weighting)
+    lesson = _lesson(rows, features, weighting)
 
     def fit(name: str) -> BoostedTrees:
         settings, stored = presets[name], StoredTrees(spark, f"{folder}/{name}")
-        recipe = repr((replace(settings, trees=0), list(features), weighting))
+        recipe = repr((replace(settings, trees=0), lesson))
         model = stored.load()[name] if stored.exists(recipe) else booster.untrained
         for model, _ in booster.steps(settings, model):
             if len(model.trees) % _TREES_PER_SAVE == 0 or len(model.trees) == settings.trees:
@@ -169,6 +170,11 @@ def split_importances(nodes: DataFrame, features: Sequence[str] = FEATURES) -> D
     )
 
 
+def _lesson(rows: DataFrame, features: Sequence[str], weighting: str) -> tuple:
+    """What a model learns from, in a form that can be noted beside it."""
+    return list(features), weighting, stamp_of(rows.select(*features, "target"))
+
+
 def _feature_tables(tables: Tables, folder: str, route_missing: bool) -> tuple[Holdout, DataFrame]:
     holdout, scoring = run_concurrently(
         tables.spark,

@@ -8,21 +8,21 @@ rows; these are added up along a tree of tasks, and only their fixed-size total
 
 import math
 import sys
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, closing
 from dataclasses import dataclass, replace
-from functools import partial
-from itertools import batched, groupby, pairwise
+from itertools import groupby, pairwise
+from operator import methodcaller
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from quotevane.models.blocks import Block, CachedBlocks, as_matrix, binned_blocks, leaf_values
 from quotevane.models.learners import spread_evenly
-from quotevane.models.tree_growth import Node, Tree, TreeBoosting, grow_tree, rows_by_leaf
+from quotevane.models.tree_growth import Node, Tree, TreeBoosting, grow_tree
 from quotevane.operators.bins import MAX_BINS, cut_into_bins, with_weights
 from quotevane.runtime import map_concurrently, small_table
 from quotevane.schemas import FEATURES
@@ -37,13 +37,8 @@ _NODE_SCHEMA = (
     "tree int, node int, feature string, threshold double, null_left boolean, left_node int, "
     "right_node int, n_rows long, gain double, leaf_value double"
 )
-_NULL_BIN = MAX_BINS
 # Values this close differ only by rounding, and would change sides if they were computed anew.
 _MIN_GAP = 1e-11
-_BATCHES_PER_BLOCK = 8
-_TREES_PER_CHECKPOINT = 10
-# A task of the summing tree adds up the histograms of about so many others.
-_FAN_IN = 64
 
 
 @dataclass(frozen=True)
@@ -76,6 +71,16 @@ class BoostedTrees:
         )
         return small_table(spark, rows, _NODE_SCHEMA)
 
+    def with_tree(self, tree: Tree, thresholds: np.ndarray) -> Self:
+        """The model with one more tree, whose bin numbers are turned into their ``thresholds``."""
+
+        def in_values(node: Node) -> Node:
+            if node.feature is None:
+                return node
+            return node._replace(threshold=float(thresholds[node.feature, node.threshold]))
+
+        return replace(self, trees=[*self.trees, list(map(in_values, tree))])
+
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the ``prediction``. Features that are null or not finite count as missing."""
 
@@ -83,7 +88,7 @@ class BoostedTrees:
             values = as_matrix(columns)
             predictions = np.full(values.shape[1], self.base)
             for tree in self.trees:
-                predictions += _leaf_values(tree, values, math.inf)
+                predictions += leaf_values(tree, values, math.inf)
             return pa.array(predictions)
 
         ship_library(rows.sparkSession)
@@ -137,22 +142,24 @@ class Booster:
             raise ValueError(f"the model to continue has other features: {model.features}")
         tables = [self._rows] if watched is None else [self._rows, self._weighted(watched)]
         with ExitStack() as cached:
-            blocks = (_binned_blocks(rows, self._thresholds, model) for rows in tables)
-            fitting, *others = [cached.enter_context(closing(_Residuals(b))) for b in blocks]
+            fitting, *others = [cached.enter_context(self._blocks(rows, model)) for rows in tables]
+
+            def sum_histograms(tree: Tree, leaves: Sequence[int]) -> np.ndarray:
+                return fitting.sum(methodcaller("histograms", tree, leaves))
+
             while len(model.trees) < settings.trees:
-                tree = grow_tree(fitting.sum_histograms, settings)
-                for residuals in fitting, *others:
-                    residuals.subtract(tree)
-                model = replace(model, trees=[*model.trees, list(map(self._with_threshold, tree))])
-                yield Step(model, others[0].error() if others else None)
+                tree = grow_tree(sum_histograms, settings)
+                for blocks in fitting, *others:
+                    blocks.correct(methodcaller("corrected", tree))
+                model = model.with_tree(tree, self._thresholds)
+                yield Step(model, error_of(others[0].sum(Block.loss_and_rows)) if others else None)
 
     def _weighted(self, rows: DataFrame) -> DataFrame:
         return spread_evenly(with_weights(rows, self._weighting, self._features))
 
-    def _with_threshold(self, node: Node) -> Node:
-        if node.feature is None:
-            return node
-        return node._replace(threshold=float(self._thresholds[node.feature, node.threshold]))
+    def _blocks(self, weighted: DataFrame, model: BoostedTrees) -> closing[CachedBlocks[Block]]:
+        blocks = binned_blocks(weighted, self._features, self._thresholds, model.base, model.trees)
+        return closing(CachedBlocks(blocks))
 
 
 def fit_histogram_models(
@@ -181,111 +188,7 @@ def candidate_thresholds(weighted: DataFrame, features: Sequence[str]) -> np.nda
     return thresholds
 
 
-def as_matrix(columns: Sequence[pa.Array]) -> np.ndarray:
-    """A row per feature, with infinity for whatever is missing."""
-    values = np.array([column.to_numpy(zero_copy_only=False) for column in columns])
-    return np.where(np.isfinite(values), values, math.inf)
-
-
-class _Block(NamedTuple):
-    """Some rows: their bins, with one array per feature, their weights and their residuals."""
-
-    bins: np.ndarray
-    weights: np.ndarray
-    residuals: np.ndarray
-
-
-class _Residuals:
-    """One model's copy of the blocks, which the executors cache from one tree to the next.
-
-    They are an RDD, as a fit is hundreds of short passes with no use for a query plan. A checkpoint
-    every few trees bounds what has to be redone for a lost executor.
-    """
-
-    def __init__(self, blocks: RDD):
-        self._blocks = blocks.map(_Block._make).persist(StorageLevel.MEMORY_AND_DISK)
-        self._outdated: RDD | None = None
-        self._n_trees = 0
-        self._sum_depth = max(1, math.ceil(math.log(blocks.getNumPartitions(), _FAN_IN)))
-
-    def sum_histograms(self, tree: Tree, leaves: Sequence[int]) -> np.ndarray:
-        """The histogram of each of some leaves of a tree."""
-        return self._sum(partial(_histograms, tree, leaves))
-
-    def error(self) -> float:
-        """The root of the mean weighted squared residual."""
-        loss, n_rows = self._sum(_loss_and_rows)
-        return math.sqrt(loss / n_rows)
-
-    def subtract(self, tree: Tree) -> None:
-        """Take a finished tree off the residuals. The next pass does so on its way."""
-        self._outdated, self._n_trees = self._blocks, self._n_trees + 1
-        corrected = self._blocks.map(partial(_corrected, tree))
-        self._blocks = corrected.persist(StorageLevel.MEMORY_AND_DISK)
-        if self._n_trees % _TREES_PER_CHECKPOINT == 0:
-            self._blocks.checkpoint()
-
-    def close(self) -> None:
-        """Free the executors' memory."""
-        self._drop_outdated()
-        self._blocks.unpersist()
-
-    def _sum(self, of_block: Callable[[_Block], np.ndarray]) -> np.ndarray:
-        total = self._blocks.map(of_block).treeReduce(np.add, self._sum_depth)
-        self._drop_outdated()
-        return total
-
-    def _drop_outdated(self) -> None:
-        if self._outdated is not None:
-            self._outdated.unpersist()
-            self._outdated = None
-
-
-def _binned_blocks(weighted: DataFrame, thresholds: np.ndarray, model: BoostedTrees) -> RDD:
-    """The rows in blocks, with the residuals that ``model`` leaves."""
-    features = model.features
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in map(pa.concat_batches, batched(batches, _BATCHES_PER_BLOCK)):
-            values = as_matrix([rows[name] for name in features])
-            # Missing values lie above the last threshold, and so fall into the null bin.
-            bins = map(np.searchsorted, thresholds, values)
-            residuals = rows["target"].to_numpy() - model.base
-            for tree in model.trees:
-                residuals -= _leaf_values(tree, values, math.inf)
-            block = _Block(np.array(list(bins), np.uint16), rows["weight"].to_numpy(), residuals)
-            yield pa.record_batch([[part.tobytes()] for part in block], list(_Block._fields))
-
-    def unpack(row: Row) -> tuple[np.ndarray, ...]:
-        bins = np.frombuffer(row.bins, np.uint16).reshape(len(features), -1)
-        return bins, np.frombuffer(row.weights), np.frombuffer(row.residuals)
-
-    ship_library(weighted.sparkSession)
-    schema = ", ".join(f"{name} binary" for name in _Block._fields)
-    return weighted.mapInArrow(pack, schema).rdd.map(unpack)
-
-
-def _leaf_values(tree: Tree, values: np.ndarray, null: float) -> np.ndarray:
-    found = np.empty(values.shape[1])
-    for number, rows in rows_by_leaf(tree, values, null):
-        found[rows] = tree[number].leaf_value
-    return found
-
-
-def _corrected(tree: Tree, block: _Block) -> _Block:
-    return block._replace(residuals=block.residuals - _leaf_values(tree, block.bins, _NULL_BIN))
-
-
-def _loss_and_rows(block: _Block) -> np.ndarray:
-    return np.array([block.weights @ np.square(block.residuals), len(block.weights)])
-
-
-def _histograms(tree: Tree, leaves: Sequence[int], block: _Block) -> np.ndarray:
-    rows_of = dict(rows_by_leaf(tree, block.bins, _NULL_BIN))
-    histograms = np.empty((len(leaves), 3, len(block.bins), _NULL_BIN + 1))
-    for histogram, rows in zip(histograms, map(rows_of.get, leaves)):
-        weights = block.weights[rows]
-        amounts = None, weights * block.residuals[rows], weights
-        for feature, bins in enumerate(block.bins.take(rows, axis=1).astype(np.intp)):
-            histogram[:, feature] = [np.bincount(bins, part, _NULL_BIN + 1) for part in amounts]
-    return histograms
+def error_of(loss_and_rows: np.ndarray) -> float:
+    """The root of the mean weighted squared residual."""
+    loss, n_rows = loss_and_rows
+    return math.sqrt(loss / n_rows)

@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotevane.models.histogram_boosting import BoostedTrees, as_matrix
+from quotevane.models.blocks import as_matrix
+from quotevane.models.histogram_boosting import BoostedTrees
 from quotevane.models.tree_growth import Tree, goes_left
 
 

@@ -8,7 +8,7 @@ Guestrin, 2016). The leaf whose split gains most is always split next (Ke et al.
 
 import heapq
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Generator, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import count
 from typing import NamedTuple
@@ -53,6 +53,13 @@ Tree = Sequence[Node]
 SumHistograms = Callable[[Tree, Sequence[int]], np.ndarray]
 
 
+class Draft(NamedTuple):
+    """A tree as far as it is known, and the leaves whose histograms are needed to go on."""
+
+    tree: Tree
+    leaves: Sequence[int]
+
+
 def goes_left(split: Node, column: np.ndarray, null: float) -> np.ndarray:
     """Which values of a split's feature go left, where ``null`` is above every threshold."""
     left = column <= split.threshold
@@ -73,14 +80,31 @@ def rows_by_leaf(tree: Tree, values: np.ndarray, null: float) -> Iterator[tuple[
 
 
 def grow_tree(sum_histograms: SumHistograms, settings: TreeBoosting) -> Tree:
-    """Grow one tree best-first. Its thresholds are bin numbers.
+    """Grow one tree best-first. Its thresholds are bin numbers."""
+    return grow_trees(lambda drafts: {0: sum_histograms(*drafts[0])}, {0: settings})[0]
+
+
+def grow_trees[Key](
+    sum_histograms: Callable[[Mapping[Key, Draft]], Mapping[Key, np.ndarray]],
+    settings: Mapping[Key, TreeBoosting],
+) -> dict[Key, Tree]:
+    """Grow several trees in step, so that together they take no more passes than the deepest."""
+    growing = {key: _drafts(limits) for key, limits in settings.items()}
+    drafts = {key: next(growth) for key, growth in growing.items()}
+    while unfinished := {key: draft for key, draft in drafts.items() if draft.leaves}:
+        drafts |= {key: growing[key].send(sums) for key, sums in sum_histograms(unfinished).items()}
+    return {key: draft.tree for key, draft in drafts.items()}
+
+
+def _drafts(settings: TreeBoosting) -> Generator[Draft, np.ndarray, None]:
+    """Ever better drafts of a tree, each from the histograms that the one before asked for.
 
     Asking for one leaf's histogram at a time would cost a pass over the rows per split. Instead the
     tree is drafted from the gains known so far, one pass looks below all the draft's newest splits,
     and it is drafted again. Once nothing is left to look at, the draft is the best-first tree,
     after about a pass per level. Only the smaller child is summed; the other is the remainder.
     """
-    (histogram,) = sum_histograms([Node()], [0])
+    (histogram,) = yield Draft([Node()], [0])
     root = _Branch(histogram[:, 0].sum(axis=1), depth=0)
     root.examine(histogram, settings)
     while True:
@@ -91,10 +115,8 @@ def grow_tree(sum_histograms: SumHistograms, settings: TreeBoosting) -> Tree:
         # The split that uses up the last leaf leaves none to its children.
         with_room = splits[:-1] if len(splits) == settings.max_leaves - 1 else splits
         unexplored = [split for split in with_room if split.has_open_children(settings)]
-        if not unexplored:
-            return draft
         by_size = [sorted(split.children, key=lambda c: c.sums[_ROWS]) for split in unexplored]
-        histograms = sum_histograms(draft, [numbers[smaller] for smaller, _ in by_size])
+        histograms = yield Draft(draft, [numbers[smaller] for smaller, _ in by_size])
         for parent, (smaller, larger), histogram in zip(unexplored, by_size, histograms):
             smaller.examine(histogram, settings)
             larger.examine(parent.histogram - histogram, settings)

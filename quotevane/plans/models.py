@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotevane.jobs.export import as_delivery
+from quotevane.jobs.fold_ensemble import N_FOLDS, FoldEnsemble
 from quotevane.jobs.forecast import latest_run, run_forecast, unfinished_splits
 from quotevane.jobs.retraining import retrain
 from quotevane.jobs.tree_export import explain_submission, export_trees
@@ -113,6 +114,25 @@ def early_stopped_trees(
     return choose_tree_counts(_holdout(spark, data_dir), HISTOGRAM_MODELS, weighting, patience)
 
 
+def cross_validated_trees(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    n_folds: int = N_FOLDS,
+    weighting: str = "relative",
+    patience: int = PATIENCE,
+) -> DataFrame:
+    """Each histogram model's error after every tree, over folds that keep their periods whole.
+
+    The out-of-fold predictions, and the nodes and submission of the better model, go to ``folder``.
+    """
+    tables, folder = Tables(spark, data_dir), folder or new_work_folder(spark, "folds")
+    ensemble = FoldEnsemble(tables, folder, n_folds=n_folds, weighting=weighting, patience=patience)
+    ensemble.fit()
+    ensemble.submit()
+    return ensemble.curves()
+
+
 def feature_bins(spark: SparkSession, data_dir: str, n_bins: int = bins.MAX_BINS) -> DataFrame:
     """Each feature in bins of about equal weight, under squared and under relative error."""
     return bins.feature_bins(_holdout(spark, data_dir).fitting, n_bins)

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from quotevane.jobs.tree_export import export_trees
-from quotevane.models import histogram_boosting
+from quotevane.models import blocks, histogram_boosting
 from quotevane.models.histogram_boosting import HISTOGRAM_MODELS, fit_histogram_models
 from quotevane.models.tree_growth import Node, TreeBoosting, grow_tree
 from quotevane.plans import features_sql
@@ -103,7 +103,8 @@ def test_trees_equal_those_of_an_exhaustive_search_although_executors_are_lost(s
 
     with (
         patch("quotevane.models.learners._MIN_TASK_ROWS", 300),
-        patch.multiple(histogram_boosting, grow_tree=grow_and_lose, _TREES_PER_CHECKPOINT=2),
+        patch.object(histogram_boosting, "grow_tree", grow_and_lose),
+        patch.object(blocks, "_TREES_PER_CHECKPOINT", 2),
     ):
         models = fit_histogram_models(rows, presets, list("xyz"), weighting)
 
@@ -120,11 +121,11 @@ def test_trees_equal_those_of_an_exhaustive_search_although_executors_are_lost(s
 
 def test_a_best_first_tree_takes_a_pass_per_level_and_not_per_leaf():
     bins = np.arange(2_048, dtype=np.uint16)[None] // 8
-    block, passes = histogram_boosting._Block(bins, np.ones(2_048), bins[0] - 127.5), []
+    block, passes = blocks.Block(bins, np.ones(2_048), bins[0] - 127.5), []
 
     def sum_histograms(tree, leaves):
         passes.append(leaves)
-        return histogram_boosting._histograms(tree, leaves, block)
+        return block.histograms(tree, leaves)
 
     tree = grow_tree(sum_histograms, TreeBoosting(1, 1.0, max_leaves=32))
     assert len(tree) == 63 and len(passes) <= 6

@@ -12,6 +12,7 @@ from quotevane.models.early_stopping import fit_until_stale
 from quotevane.models.histogram_boosting import Booster
 from quotevane.models.tree_growth import TreeBoosting, grow_tree
 from quotevane.plans.models import early_stopped_trees
+from quotevane.sources.tables import Tables
 from tests.made_up import labelled
 from tests.stops import stopped_at_write
 
@@ -53,6 +54,19 @@ def test_a_stopped_fit_grows_only_the_missing_trees_and_ends_the_same(spark, tmp
     assert n_grown == 2 and slower != unbroken[:2]
 
 
+def test_stored_trees_are_not_taken_for_those_of_other_rows(spark, tmp_path):
+    for rows in noisy_rows(spark, 1), noisy_rows(spark, 2, 4.0):
+        models = tree_export.fit_resumably(rows, str(tmp_path), {"small": SMALL}, FEATURES)
+    assert models["small"] == Booster(rows, FEATURES).fit(SMALL)
+
+
+def test_an_export_with_other_settings_does_not_return_the_old_nodes(spark, odd_dir, tmp_path):
+    for n_trees in 1, 2:
+        presets = {"light": replace(SMALL, trees=n_trees)}
+        export = tree_export.export_trees(Tables(spark, odd_dir), str(tmp_path), presets)
+        assert export.nodes.select("tree").distinct().count() == n_trees
+
+
 def test_a_model_adapts_to_other_rows_and_keeps_its_trees(spark):
     old, shifted = Booster(noisy_rows(spark, 1), FEATURES).fit(SMALL), noisy_rows(spark, 2, 4.0)
     booster, unseen = Booster(shifted, FEATURES), noisy_rows(spark, 3, 4.0)
