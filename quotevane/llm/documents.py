@@ -40,6 +40,21 @@ def number_repeats(texts: DataFrame) -> DataFrame:
     return lookup(first, repeated_ids, ["doc_id"], "left_anti").unionByName(numbered)
 
 
+def staying(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """One row with all its columns per id that ``stays``, given a verdict on every row with an id.
+
+    Of several rows with such an id, the one with the smallest text is taken.
+    """
+    by_id = verdicts.groupBy("doc_id").agg(F.bool_or("stays"), F.count("*"))
+    unusual = checkpoint(by_id.toDF("doc_id", "stays", "n").where("NOT stays OR n > 1"))
+    kept, repeated_ids = without_ids(documents, unusual), unusual.where("stays").select("doc_id")
+    if repeated_ids.isEmpty():
+        return kept
+    repeated = lookup(documents, repeated_ids, ["doc_id"], "left_semi")
+    first = F.min_by(F.struct("*"), F.coalesce("text", F.lit(""))).alias("first")
+    return kept.unionByName(repeated.groupBy("doc_id").agg(first).select("first.*"))
+
+
 def without_ids(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents with an id that ``unwanted`` does not list, with their columns as they were."""
     ids = unwanted.select("doc_id").distinct()

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from quotevane.llm import task_files
 from quotevane.llm.arrays import bounds_of
-from quotevane.llm.documents import identified
+from quotevane.llm.documents import identified, staying
 from quotevane.llm.tasks import Batches, Columns, map_partitions, sorted_groups, text_chunks
 from quotevane.operators.joins import lookup, union_all
 from quotevane.runtime import checkpoint
@@ -197,6 +197,14 @@ class TextIndex:
             "text_sha256",
         )
 
+    def drop_copies(self, documents: DataFrame) -> DataFrame:
+        """Those of some inserted documents that are kept, with all their columns.
+
+        A copy with a larger id in another delivery displaces a document too. Of several rows with a
+        kept id, the one with the smallest text stays.
+        """
+        return staying(documents, self.verdicts(documents).withColumnRenamed("kept", "stays"))
+
     def _keyed(self, documents: DataFrame) -> DataFrame:
         text, bits = F.coalesce("text", F.lit("")).cast("binary"), self._hashing.key_bits
         key = F.shiftleft(F.shiftrightunsigned(F.xxhash64(text), 64 - bits), _KEY_BITS - bits)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from quotevane.llm.components import EDGE_SCHEMA, as_stars, connected_components
-from quotevane.llm.documents import id_and_text, without_ids
+from quotevane.llm.documents import id_and_text, staying
 from quotevane.llm.tasks import Batches, Columns, map_partitions, map_texts
 from quotevane.llm.waves import deal_out
 from quotevane.llm.words import slices_of
@@ -98,19 +98,8 @@ def drop_near_duplicates(documents: DataFrame, method: SimHash = SimHash()) -> D
 
     Of several rows with that id, the one with the smallest text stays.
     """
-    verdicts = checkpoint(
-        near_duplicate_classes(documents, method)
-        .groupBy("doc_id")
-        .agg(F.bool_or(F.expr("doc_id = component_id")).alias("stays"), F.count("*").alias("n"))
-        .where("NOT stays OR n > 1")
-    )
-    kept = without_ids(documents, verdicts)
-    repeated_ids = verdicts.where("stays").select("doc_id")
-    if repeated_ids.isEmpty():
-        return kept
-    repeated = lookup(documents, repeated_ids, ["doc_id"], "left_semi")
-    first = F.min_by(F.struct("*"), F.coalesce("text", F.lit(""))).alias("first")
-    return kept.unionByName(repeated.groupBy("doc_id").agg(first).select("first.*"))
+    classes = near_duplicate_classes(documents, method)
+    return staying(documents, classes.withColumn("stays", F.expr("doc_id = component_id")))
 
 
 def _shingles_by_slice(text: bytes, size: int) -> Iterator[Iterable[Sequence[bytes]]]:

@@ -69,6 +69,16 @@ def test_an_index_grows_over_deliveries_despite_stops_and_losses(spark, tmp_path
     assert sorted(kept) == texts[-170:]
 
 
+def test_the_filter_keeps_one_row_per_text_with_all_columns_across_deliveries(spark, tmp_path):
+    odd, later = documents(spark, ODD_DOCUMENTS), documents(spark, [(50, "one"), (50, "one")])
+    index = TextIndex(spark, str(tmp_path))
+    for label, delivery in {"odd": odd, "later": later}.items():
+        index.insert(delivery, label)
+    assert_same_rows(index.drop_copies(odd), odd.where("doc_id NOT IN (1, 4, 8)"))
+    assert_same_rows(index.drop_copies(later), later.distinct())
+    assert index.drop_copies(documents(spark, [])).isEmpty()
+
+
 def test_a_flood_of_copies_is_folded_before_the_shuffle(spark, tmp_path):
     rows = spark.range(30_000, numPartitions=3).selectExpr("id AS doc_id", "'same' AS text")
     index = TextIndex(spark, str(tmp_path))
