@@ -5,11 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotevane.runtime import max_broadcast_rows
-
-_BITS_PER_ID = 3
-_WORDS_PER_ROW = 16
-
 
 def one_label_each(labels: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row of 0/1 labels per ``doc_id`` that has any. Where rows disagree, 1 prevails."""
@@ -17,16 +12,3 @@ def one_label_each(labels: DataFrame, columns: Sequence[str]) -> DataFrame:
     identified = labels.where(F.col("doc_id").isNotNull())
     by_id = identified.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(*flags)
     return by_id.dropna(how="all", subset=list(columns))
-
-
-def may_be_labelled(texts: DataFrame, labels: DataFrame) -> DataFrame:
-    """Drop most rows of ``doc_id, text`` that have no label, and none that has, without a shuffle.
-
-    The labelled ids go into a Bloom filter of a fixed size, whose 64-bit words are broadcast.
-    """
-    n_words = _WORDS_PER_ROW * max_broadcast_rows(texts.sparkSession)
-    word = F.pmod(F.xxhash64("doc_id"), n_words).alias("word")
-    bits = " | ".join(f"shiftleft(1L, hash(doc_id, {seed}) & 63)" for seed in range(_BITS_PER_ID))
-    words = labels.groupBy(word).agg(F.bit_or(F.expr(bits)).alias("is_set"))
-    looked_up = texts.select("*", word).join(F.broadcast(words), "word")
-    return looked_up.where(f"({bits}) & ~is_set = 0").select(*texts.columns)

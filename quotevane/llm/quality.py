@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 
 from quotevane.llm.arrays import matrix
 from quotevane.llm.documents import id_and_text, utf8
-from quotevane.llm.labelled import may_be_labelled, one_label_each
+from quotevane.llm.labelled import one_label_each
 from quotevane.llm.tasks import map_texts, sum_over_partitions
 from quotevane.llm.words import slices_of
+from quotevane.operators.joins import may_be_listed
 from quotevane.runtime import checkpoint, max_broadcast_rows
 
 _STOPS = ".,;:?'\"()-"
@@ -181,7 +182,7 @@ def _examples(documents: DataFrame, labels: DataFrame, label: str, n_folds: int)
     described = [statistics.alias("statistics"), F.pmod(F.xxhash64("text"), n_folds).alias("fold")]
     if known.count() <= max_broadcast_rows(documents.sparkSession):
         return texts.join(F.broadcast(known), "doc_id").select(*described, "label")
-    likely = may_be_labelled(texts, known)
+    likely = may_be_listed(texts, known, ["doc_id"])
     return likely.select("doc_id", *described).join(known, "doc_id").drop("doc_id")
 
 

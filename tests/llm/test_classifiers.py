@@ -8,11 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotevane.llm import queries, toxicity
-from quotevane.llm.labelled import may_be_labelled
 from quotevane.llm.logistic import SparseMatrix, fit_logistic, sigmoid
 from quotevane.llm.quality import KernelRidge, fit_quality_model, isotonic_fit, text_statistics
 from quotevane.llm.toxicity import ChainTraining, fit_chain
 from quotevane.llm.words import Words, split_words
+from quotevane.operators.joins import may_be_listed
 from quotevane.runtime import MAX_BROADCAST_ROWS
 from tests.compare import run_sql
 from tests.llm.made_up import ODD_DOCUMENTS, documents, prose, with_clashing_columns
@@ -90,7 +90,7 @@ def test_calibrated_scores_are_those_of_a_dense_fit(spark):
 def test_the_filter_of_labelled_ids_loses_none_and_lets_few_others_pass(spark):
     texts = spark.range(50_000).selectExpr("id AS doc_id", "'' AS text")
     with settings(spark, {MAX_BROADCAST_ROWS: 10}):
-        passed = may_be_labelled(texts, texts.where("doc_id % 50 = 0"))
+        passed = may_be_listed(texts, texts.where("doc_id % 50 = 0"), ["doc_id"])
         assert passed.where("doc_id % 50 = 0").count() == 1_000 and passed.count() < 3_000
 
 
