@@ -19,7 +19,7 @@ from quotevane.llm.packing import Packing, pack_by_retrieval, pieces_of
 from quotevane.llm.quality import QualityModel, fit_quality_model
 from quotevane.llm.search import top_k
 from quotevane.llm.simhash import near_duplicate_classes
-from quotevane.llm.spelling import group_spellings, words_of
+from quotevane.llm.spelling import Spelling, group_spellings, words_of
 from quotevane.llm.token_files import SequenceFormat, read_token_files, write_token_files
 from quotevane.llm.toxicity import ClassifierChain, fit_chain
 from quotevane.llm.vectors import quantise
@@ -144,7 +144,8 @@ def hard_negatives(spark: SparkSession, data_dir: str, anchor_step: int = 100) -
 
 def spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each word of the documents with the commoner spelling that it may be a variant of."""
-    return group_spellings(words_of(read_table(spark, data_dir, "documents")))
+    documents = read_table(spark, data_dir, "documents")
+    return group_spellings(words_of(documents, min_length=Spelling.min_length))
 
 
 def table_stamp(spark: SparkSession, data_dir: str, name: str) -> str:

@@ -44,14 +44,16 @@ class Spelling:
     max_levels: int = 16
 
 
-def words_of(documents: DataFrame, letter: str = LETTER) -> DataFrame:
+def words_of(documents: DataFrame, letter: str = LETTER, min_length: int = 1) -> DataFrame:
     """``doc_id, word`` for every run of the class ``letter`` in ``doc_id, text``, A-Z lower-cased.
 
+    Runs of fewer than ``min_length`` code points are passed over, which spares making rows of them.
     Null and empty texts have no words, long ones are read to the end a slice at a time, and a
     repeated row counts each time. Rows without an id take no part, and other columns are not read.
     """
     slices = F.explode(_slices(F.col("text"), letter)).alias("text")
-    runs = F.explode(F.regexp_extract_all("text", F.lit(f"{letter}++"), 0)).alias("word")
+    run = F.lit(f"{letter}{{{max(1, min_length)},}}+")
+    runs = F.explode(F.regexp_extract_all("text", run, 0)).alias("word")
     found = identified(documents).select("doc_id", slices).select("doc_id", runs)
     cases = string.ascii_uppercase, string.ascii_lowercase
     # The quick ``lower`` would fold other letters than A-Z too, so it gets only ASCII words.
@@ -73,8 +75,9 @@ def group_spellings(occurrences: DataFrame, method: Spelling = Spelling()) -> Da
     if method.min_ratio <= 1:
         raise ValueError("min_ratio must exceed 1, or forms could lead in a circle")
     counts = occurrences.groupBy("word").agg(F.count("*").alias("n"))
-    counts_enough = (F.length("word") >= method.min_length) & (F.col("n") >= method.min_count)
-    vocabulary = checkpoint(counts.where(counts_enough))
+    # Ahead of the checkpoint, Spark would test the length of every occurrence, not of every word.
+    frequent = checkpoint(counts.where(F.col("n") >= method.min_count))
+    vocabulary = frequent.where(F.length("word") >= method.min_length)
 
     pairs = near_words(vocabulary, method.max_levels)
     commonest = F.min(F.struct((-F.col("near_n")).alias("minus_n"), "near")).alias("commonest")

@@ -10,6 +10,7 @@ import pytest
 
 from quotevane.llm import spelling
 from quotevane.llm.spelling import Spelling, group_spellings, near_words, words_of
+from tests.compare import assert_same_rows
 from tests.llm.made_up import IDENTIFIED, ODD_DOCUMENTS, documents, with_clashing_columns
 from tests.made_up import table
 from tests.settings import TIGHT_LIMITS, settings
@@ -87,6 +88,12 @@ def test_slices_cut_no_word(spark, monkeypatch, slice_length):
     )
 
 
+def test_passing_over_short_runs_leaves_all_others_whole(spark, monkeypatch):
+    monkeypatch.setattr(spelling, "_SLICE_LENGTH", 7)
+    rows = documents(spark, ODD_DOCUMENTS)
+    assert_same_rows(words_of(rows, min_length=5), words_of(rows).where("length(word) >= 5"))
+
+
 def test_every_word_of_a_text_of_fifty_megabytes_counts(spark):
     text = "repeat('Café \U0001f600 au lait\n', 2800000 + int(id)) AS text"
     counts = words_of(spark.range(1).selectExpr("id AS doc_id", text)).groupBy("word").count()
