@@ -5,10 +5,11 @@ its positives, and one below each positive for the negatives. A join finds all c
 window's threshold and its top. Thresholds start high, where bounds prune most, and are lowered for
 the windows that are not yet full, down to their floor. So the result is exact.
 
-A join deals the candidates out in blocks, and every task indexes its own and streams the open
-windows past them from the shared folder. The blocks come in growing waves, and a window that is
-full raises its threshold to its last entry. So each wave adds only a few fills per window, however
-many blocks it has. Only ids and scores are shuffled, and nothing is broadcast or collected.
+A join deals the candidates out in blocks, and every task indexes its own and streams the anchors
+past them from the shared folder, each once with all its open windows. The blocks come in growing
+waves, and a window that is full raises its threshold to its last entry. So each wave adds only a
+few fills per window, however many blocks it has. No vector is shuffled once per block, and nothing
+is broadcast or collected.
 """
 
 from collections.abc import Iterator
@@ -22,14 +23,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from quotevane.llm import task_files, vectors
-from quotevane.llm.arrays import ranges
+from quotevane.llm.arrays import bounds_of, ranges
 from quotevane.llm.tasks import Batches, Columns, map_partitions, row_blocks
 from quotevane.llm.vectors import LONG_MAX, SLACK, SPARSE_SHARE
 from quotevane.llm.waves import in_waves
 from quotevane.operators.joins import union_all
 from quotevane.runtime import checkpoint, small_table
 
-_WINDOWS_AT_ONCE, _CANDIDATES_PER_INDEX = 512, 1_024
+_ANCHORS_AT_ONCE, _CANDIDATES_PER_INDEX = 256, 1_024
 _WINDOW = ["anchor_id", "window_id"]
 _HIT_SCHEMA = "anchor_id long, window_id long, n_wanted int, vec_id long, score long"
 
@@ -152,7 +153,7 @@ class _ThresholdJoin:
             for part in row_blocks(block.to_batches(), _CANDIDATES_PER_INDEX):
                 matrix = vectors.padded_matrix(part["embedding"], self.width)
                 parts.append((part, matrix, PrefixIndex(matrix, self.reach, self.band)))
-            for rows in row_blocks(task_files.read_shared(self.windows), _WINDOWS_AT_ONCE):
+            for rows in row_blocks(task_files.read_shared(self.windows), _ANCHORS_AT_ONCE):
                 windows = _Windows(rows, self.width, self.same_label)
                 for part in parts:
                     windows.offer(*part)
@@ -162,16 +163,16 @@ class _ThresholdJoin:
 class _Windows:
     """Some open windows with their best candidates so far. Those of an anchor share its scores."""
 
-    def __init__(self, rows: pa.Table, width: int, same_label: bool):
-        self._rows, self._same_label = rows.sort_by("anchor_id"), same_label
+    def __init__(self, anchors: pa.Table, width: int, same_label: bool):
+        self._rows = pa.Table.from_struct_array(pc.list_flatten(anchors["windows"]))
         self._lows, self._highs, self._last_ids, self._n_wanted = (
             self._rows[name].to_numpy() for name in ("low", "high", "last_id", "n_wanted")
         )
-        self._anchor_ids, self._firsts, self._counts = np.unique(
-            self._rows["anchor_id"].to_numpy(), return_index=True, return_counts=True
-        )
-        self._anchors = vectors.padded_matrix(self._rows["embedding"].take(self._firsts), width)
-        self._labels = self._rows["label"].take(self._firsts).combine_chunks()
+        self._counts = pc.list_value_length(anchors["windows"]).to_numpy()
+        self._firsts = bounds_of(self._counts)[:-1]
+        self._anchor_ids, self._same_label = anchors["anchor_id"].to_numpy(), same_label
+        self._anchors = vectors.padded_matrix(anchors["embedding"], width)
+        self._labels = anchors["label"].combine_chunks()
         self._best = np.empty((3, 0), np.int64)
 
     def offer(self, candidates: pa.Table, matrix: np.ndarray, index: PrefixIndex) -> None:
@@ -231,6 +232,7 @@ class _WindowSearch:
         """The ``vec_id`` and ``score`` of the ``size`` best candidates from each window's range."""
         percents = self._mining.threshold_percents
         thresholds = [F.ceil(_percent_of("top", percent)).cast("long") for percent in percents]
+        windows = windows.join(self._anchors.select("anchor_id", "norm"), "anchor_id")
         windows, found = windows.withColumns({"high": F.col("top"), "n_wanted": F.lit(size)}), []
         for threshold in (*thresholds, F.col("floor")):
             still_open = windows.where("n_wanted > 0 AND high >= floor")
@@ -251,15 +253,20 @@ class _WindowSearch:
     def _join(self, windows: DataFrame, same_label: bool) -> DataFrame:
         """The best ``n_wanted`` candidates of each window that score from ``low`` to ``high``."""
         best = small_table(windows.sparkSession, [], f"{_HIT_SCHEMA}, rank int")
+        limits = windows.withColumn("last_id", F.lit(LONG_MAX))
         for wave in self._waves:
-            hits = self._hits(_raised(windows, best), wave, same_label)
+            hits = self._hits(limits, wave, same_label)
             ranked = best.drop("rank").unionByName(hits).withColumn("rank", _rank())
             best = checkpoint(ranked.where("rank <= n_wanted"))
+            limits = _raised(windows, best)
         return best.drop("rank", "n_wanted")
 
     def _hits(self, windows: DataFrame, wave: DataFrame, same_label: bool) -> DataFrame:
-        probes = windows.join(self._anchors, "anchor_id")
-        reach = probes.agg(F.zeroifnull(F.min(F.try_divide("low", "norm")))).first()[0]
+        reach = windows.agg(F.zeroifnull(F.min(F.try_divide("low", "norm")))).first()[0]
+        # An anchor has no more windows than positives.
+        own = F.collect_list(F.struct(*_WINDOW, "low", "high", "last_id", "n_wanted"))
+        by_anchor = windows.groupBy("anchor_id").agg(own.alias("windows"))
+        probes = by_anchor.join(self._anchors.drop("norm"), "anchor_id")
         folder, band = task_files.share(probes, by="anchor_id"), self._mining.band
         join = _ThresholdJoin(folder, same_label, reach, self._width, band, self._block_rows)
         return map_partitions(wave, join, _HIT_SCHEMA)

@@ -1,9 +1,11 @@
 """Threshold joins against scoring every pair."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 
-from quotevane.llm import queries
+from quotevane.llm import queries, task_files
 from quotevane.llm.hard_negatives import Mining, PrefixIndex, mine_hard_negatives
 from tests.compare import run_sql
 from tests.llm.made_up import with_clashing_columns
@@ -69,6 +71,14 @@ def test_both_ends_of_the_range_count(spark):
     assert mined(spark, rows[:1], rows) == [(0, 1, 1, 90, 100, 90), (0, 1, 2, 30, 100, 30)]
 
 
+def test_tasks_read_an_anchor_once_however_many_positives_it_has(spark):
+    rows = [(n, [100 - n], "a" if n < 6 else "b") for n in range(40)]
+    with patch.object(task_files, "share", side_effect=task_files.share) as share:
+        result = mined(spark, rows[:2], rows, Mining(threshold_percents=()))
+    assert len(result) == 2 * 5 * 10 and result == plain_triplets(rows[:2], rows)
+    assert [call.args[0].count() for call in share.call_args_list] == [2, 2]
+
+
 def test_odd_vectors(spark):
     usable = [(0, [3, 1], "a"), (1, [4], "a"), (2, [], "a"), (3, [-5, 0, 9], "a"), (4, [0, 0], "b")]
     usable += [(5, [2, 2], "b"), (6, [1, -3], "b"), (7, [2**62], "a"), (8, [2**61], "b")]
