@@ -1,8 +1,10 @@
 """Binned rows with their residuals, which stay on the executors while trees are grown from them."""
 
 import math
-from collections.abc import Callable, Iterator, Sequence
-from itertools import batched
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import reduce
+from itertools import batched, groupby
+from operator import attrgetter
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -10,7 +12,7 @@ import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, Row
 
-from quotevane.models.tree_growth import Tree, rows_by_leaf
+from quotevane.models.tree_growth import Choice, Search, Tree, rows_by_leaf
 from quotevane.operators.bins import MAX_BINS
 from quotevane.shipping import ship_library
 
@@ -48,16 +50,30 @@ class Block(NamedTuple):
         return self._replace(residuals=self.residuals - leaf_values(tree, self.bins, _NULL_BIN))
 
 
+class _Share(NamedTuple):
+    """What one task, the ``origin``, adds to the histograms of one model in one pass."""
+
+    model: int
+    pass_number: int
+    origin: int
+    histograms: np.ndarray
+
+
 class CachedBlocks[Part]:
     """The blocks of one fit, which the executors cache from one tree to the next.
 
     They are an RDD, as a fit is hundreds of short passes with no use for a query plan. A checkpoint
     every few trees bounds what has to be redone for a lost executor.
+
+    The histograms of a fit add up to gigabytes. They are shuffled to the tasks that search them, so
+    that only the chosen splits are collected.
     """
 
     def __init__(self, blocks: RDD):
         self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
         self._outdated: RDD | None = None
+        self._passes: list[RDD] = []
+        self._models: dict[object, int] = {}
         self._n_trees = 0
         self._sum_depth = max(1, math.ceil(math.log(blocks.getNumPartitions(), _FAN_IN)))
 
@@ -67,18 +83,74 @@ class CachedBlocks[Part]:
         self._drop_outdated()
         return total
 
+    def histograms[Key](
+        self, of_block: Callable[[Part], Mapping[Key, np.ndarray]], models: Iterable[Key]
+    ) -> RDD:
+        """One pass, for ``search`` to run. The ``models`` must stay the same throughout a tree."""
+        self._models = numbers = {key: number for number, key in enumerate(models)}
+        pass_number, n_origins = len(self._passes), self._blocks.getNumPartitions()
+        n_searchers = min(len(numbers), n_origins)
+
+        def of_task(origin: int, blocks: Iterator[Part]) -> Iterable[tuple]:
+            totals = {}
+            for block in blocks:
+                for key, histograms in of_block(block).items():
+                    share = numbers[key], origin
+                    totals[share] = totals[share] + histograms if share in totals else histograms
+            return totals.items()
+
+        def with_neighbours(total: tuple) -> tuple:
+            (model, origin), histograms = total
+            return (model, origin // _FAN_IN), histograms
+
+        def by_model(total: tuple) -> tuple[int, _Share]:
+            (model, origin), histograms = total
+            return model, _Share(model, pass_number, origin, histograms)
+
+        totals = self._blocks.mapPartitionsWithIndex(of_task)
+        while n_origins > _FAN_IN:
+            n_origins = math.ceil(n_origins / _FAN_IN)
+            totals = totals.map(with_neighbours).reduceByKey(np.add, n_origins * n_searchers)
+        self._passes.append(totals.map(by_model).partitionBy(n_searchers))
+        return self._passes[-1]
+
+    def search[Key](
+        self, passes: Sequence[RDD], searches: Mapping[Key, Search]
+    ) -> dict[Key, list[Choice]]:
+        """Run each model's search on its ``histograms``, of which only the newest are computed."""
+        by_number = {self._models[key]: search for key, search in searches.items()}
+
+        def run(dealt: Iterator[tuple[int, _Share]]) -> Iterator[tuple[int, list[Choice]]]:
+            # Adding in a fixed order makes a fit repeat to the last bit.
+            shares = sorted(share for model, share in dealt if model in by_number)
+            for model, own in groupby(shares, attrgetter("model")):
+                by_pass = groupby(own, attrgetter("pass_number"))
+                totals = [reduce(np.add, (s.histograms for s in parts)) for _, parts in by_pass]
+                yield model, by_number[model](totals)
+
+        # The passes are partitioned alike, so their union has all of a model in one task.
+        choices = dict(self._blocks.context.union(list(passes)).mapPartitions(run).collect())
+        self._drop_outdated()
+        return {key: choices[self._models[key]] for key in searches}
+
     def correct(self, corrected: Callable[[Part], Part]) -> None:
         """Change every block after a finished tree. The next pass does so on its way."""
+        self._drop_histograms()
         self._outdated, self._n_trees = self._blocks, self._n_trees + 1
         self._blocks = self._blocks.map(corrected).persist(StorageLevel.MEMORY_AND_DISK)
         if self._n_trees % _TREES_PER_CHECKPOINT == 0:
             self._blocks.checkpoint()
 
     def close(self) -> None:
-        """Free the executors' memory."""
+        """Free the executors' memory and disks."""
+        self._drop_histograms()
         self._drop_outdated()
         self._blocks.unpersist()
 
+    def _drop_histograms(self) -> None:
+        while self._passes:
+            self._passes.pop().cleanShuffleDependencies()
+
     def _drop_outdated(self) -> None:
         if self._outdated is not None:
             self._outdated.unpersist()

@@ -8,7 +8,7 @@ learn from its fold, and after each tree to the errors of those that leave it ou
 The candidate thresholds are cut from all folds. Base values, splits and leaves are not.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass, replace
 from functools import partial
@@ -101,12 +101,12 @@ def fit_folds(
 
     with closing(CachedBlocks(blocks)) as cached:
 
-        def sum_histograms(drafts: Mapping[_Member, Draft]) -> dict[_Member, np.ndarray]:
-            return cached.sum(partial(_FoldBlock.histograms, drafts=drafts), _add_by_member)
+        def sum_histograms(members: Iterable[_Member], drafts: Mapping[_Member, Draft]) -> RDD:
+            return cached.histograms(partial(_FoldBlock.histograms, drafts=drafts), members)
 
         while running:
             members = {_Member(name, fold): presets[name] for name, fold in product(running, bases)}
-            trees = grow_trees(sum_histograms, members)
+            trees = grow_trees(partial(sum_histograms, members), members, cached.search)
             cached.correct(partial(_FoldBlock.corrected, trees=trees))
             losses = cached.sum(_FoldBlock.losses, _add_by_member)
             for name in running:
@@ -187,7 +187,7 @@ def _fold_blocks(
         return blocks.map(partial(viewed, fold))
 
     folds = list(map(of_fold, bases))
-    # Every task returns a full set of histograms, so the folds do not get tasks of their own.
+    # Every task writes a full set of histograms, so the folds do not get tasks of their own.
     return weighted.sparkSession.sparkContext.union(folds).coalesce(folds[0].getNumPartitions())
 
 

@@ -3,7 +3,7 @@
 MLlib's booster does none of these, and takes its thresholds from a sample. Here they come from a
 quantile sketch of all rows. The rows are binned once and stay on the executors with their
 residuals. Each step of a tree's growth is one pass in which every task sums histograms of its own
-rows; these are added up along a tree of tasks, and only their fixed-size total is collected.
+rows; another task adds these up and searches them, and only the splits it chooses are collected.
 """
 
 import math
@@ -17,12 +17,13 @@ from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from quotevane.models.blocks import Block, CachedBlocks, as_matrix, binned_blocks, leaf_values
 from quotevane.models.learners import spread_evenly
-from quotevane.models.tree_growth import Node, Tree, TreeBoosting, grow_tree
+from quotevane.models.tree_growth import Choice, Node, Search, Tree, TreeBoosting, grow_tree
 from quotevane.operators.bins import MAX_BINS, cut_into_bins, with_weights
 from quotevane.runtime import map_concurrently, small_table
 from quotevane.schemas import FEATURES
@@ -144,11 +145,14 @@ class Booster:
         with ExitStack() as cached:
             fitting, *others = [cached.enter_context(self._blocks(rows, model)) for rows in tables]
 
-            def sum_histograms(tree: Tree, leaves: Sequence[int]) -> np.ndarray:
-                return fitting.sum(methodcaller("histograms", tree, leaves))
+            def sum_histograms(tree: Tree, leaves: Sequence[int]) -> RDD:
+                return fitting.histograms(lambda block: {0: block.histograms(tree, leaves)}, [0])
+
+            def run_search(passes: Sequence[RDD], search: Search) -> list[Choice]:
+                return fitting.search(passes, {0: search})[0]
 
             while len(model.trees) < settings.trees:
-                tree = grow_tree(sum_histograms, settings)
+                tree = grow_tree(sum_histograms, settings, run_search)
                 for blocks in fitting, *others:
                     blocks.correct(methodcaller("corrected", tree))
                 model = model.with_tree(tree, self._thresholds)

@@ -10,6 +10,7 @@ import heapq
 import math
 from collections.abc import Callable, Generator, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 from itertools import count
 from typing import NamedTuple
 
@@ -49,8 +50,6 @@ class Node(NamedTuple):
 
 # Nodes in the order of their creation, the root first.
 Tree = Sequence[Node]
-# Sums a histogram over all rows for each of some leaves of a tree.
-SumHistograms = Callable[[Tree, Sequence[int]], np.ndarray]
 
 
 class Draft(NamedTuple):
@@ -60,6 +59,20 @@ class Draft(NamedTuple):
     leaves: Sequence[int]
 
 
+class Choice(NamedTuple):
+    """A node's three sums and, if any split gains, the best one and the sums of its children."""
+
+    sums: np.ndarray
+    split: Node | None = None
+    child_sums: Sequence[np.ndarray] = ()
+
+
+# Chooses the splits of some nodes, given what each pass for their tree has summed so far.
+Search = Callable[[Sequence[np.ndarray]], list[Choice]]
+# A node's histogram is the first of these minus the others, each named by its pass and its place.
+_Terms = Sequence[tuple[int, int]]
+
+
 def goes_left(split: Node, column: np.ndarray, null: float) -> np.ndarray:
     """Which values of a split's feature go left, where ``null`` is above every threshold."""
     left = column <= split.threshold
@@ -79,24 +92,53 @@ def rows_by_leaf(tree: Tree, values: np.ndarray, null: float) -> Iterator[tuple[
             reached += (node.left_node, rows[left]), (node.right_node, rows[~left])
 
 
-def grow_tree(sum_histograms: SumHistograms, settings: TreeBoosting) -> Tree:
-    """Grow one tree best-first. Its thresholds are bin numbers."""
-    return grow_trees(lambda drafts: {0: sum_histograms(*drafts[0])}, {0: settings})[0]
+def _search_locally(passes: Sequence[np.ndarray], search: Search) -> list[Choice]:
+    return search(passes)
+
 
+def _search_each_locally[Key](
+    passes: Sequence[Mapping[Key, np.ndarray]], searches: Mapping[Key, Search]
+) -> dict[Key, list[Choice]]:
+    return {key: search([sums[key] for sums in passes]) for key, search in searches.items()}
 
-def grow_trees[Key](
-    sum_histograms: Callable[[Mapping[Key, Draft]], Mapping[Key, np.ndarray]],
+
+def grow_tree[Sums](
+    sum_histograms: Callable[[Tree, Sequence[int]], Sums],
+    settings: TreeBoosting,
+    run_search: Callable[[Sequence[Sums], Search], list[Choice]] = _search_locally,
+) -> Tree:
+    """Grow one tree best-first. Its thresholds are bin numbers.
+
+    ``sum_histograms`` sums a histogram over all rows for each of some leaves. Only ``run_search``
+    looks into these sums, so they may stay on other machines.
+    """
+    growth, passes = _drafts(settings), []
+    draft, search = next(growth)
+    while draft.leaves:
+        passes.append(sum_histograms(*draft))
+        draft, search = growth.send(run_search(passes, search))
+    return draft.tree
+
+
+def grow_trees[Key, Sums](
+    sum_histograms: Callable[[Mapping[Key, Draft]], Sums],
     settings: Mapping[Key, TreeBoosting],
+    run_searches: Callable[
+        [Sequence[Sums], Mapping[Key, Search]], Mapping[Key, list[Choice]]
+    ] = _search_each_locally,
 ) -> dict[Key, Tree]:
     """Grow several trees in step, so that together they take no more passes than the deepest."""
-    growing = {key: _drafts(limits) for key, limits in settings.items()}
-    drafts = {key: next(growth) for key, growth in growing.items()}
-    while unfinished := {key: draft for key, draft in drafts.items() if draft.leaves}:
-        drafts |= {key: growing[key].send(sums) for key, sums in sum_histograms(unfinished).items()}
-    return {key: draft.tree for key, draft in drafts.items()}
+    growing, passes = {key: _drafts(limits) for key, limits in settings.items()}, []
+    newest = {key: next(growth) for key, growth in growing.items()}
+    while unfinished := {key: draft for key, (draft, _) in newest.items() if draft.leaves}:
+        passes.append(sum_histograms(unfinished))
+        searches = {key: search for key, (_, search) in newest.items() if key in unfinished}
+        for key, choices in run_searches(passes, searches).items():
+            newest[key] = growing[key].send(choices)
+    return {key: draft.tree for key, (draft, _) in newest.items()}
 
 
-def _drafts(settings: TreeBoosting) -> Generator[Draft, np.ndarray, None]:
+def _drafts(settings: TreeBoosting) -> Generator[tuple[Draft, Search], list[Choice], None]:
     """Ever better drafts of a tree, each from the histograms that the one before asked for.
 
     Asking for one leaf's histogram at a time would cost a pass over the rows per split. Instead the
@@ -104,10 +146,10 @@ def _drafts(settings: TreeBoosting) -> Generator[Draft, np.ndarray, None]:
     and it is drafted again. Once nothing is left to look at, the draft is the best-first tree,
     after about a pass per level. Only the smaller child is summed; the other is the remainder.
     """
-    (histogram,) = yield Draft([Node()], [0])
-    root = _Branch(histogram[:, 0].sum(axis=1), depth=0)
-    root.examine(histogram, settings)
-    while True:
+    root = _Branch(sums=None, depth=0)
+    root.terms = [(0, 0)]
+    yield from _examine(Draft([Node()], [0]), [root], settings)
+    for n_passes in count(1):
         splits = _best_first(root, settings.max_leaves - 1)
         branches = [root, *(child for split in splits for child in split.children)]
         numbers = {branch: number for number, branch in enumerate(branches)}
@@ -116,48 +158,73 @@ def _drafts(settings: TreeBoosting) -> Generator[Draft, np.ndarray, None]:
         with_room = splits[:-1] if len(splits) == settings.max_leaves - 1 else splits
         unexplored = [split for split in with_room if split.has_open_children(settings)]
         by_size = [sorted(split.children, key=lambda c: c.sums[_ROWS]) for split in unexplored]
-        histograms = yield Draft(draft, [numbers[smaller] for smaller, _ in by_size])
-        for parent, (smaller, larger), histogram in zip(unexplored, by_size, histograms):
-            smaller.examine(histogram, settings)
-            larger.examine(parent.histogram - histogram, settings)
+        for place, (parent, (smaller, larger)) in enumerate(zip(unexplored, by_size)):
+            smaller.terms = [(n_passes, place)]
+            larger.terms = [*parent.terms, *smaller.terms]
+        leaves = [numbers[smaller] for smaller, _ in by_size]
+        children = [child for pair in by_size for child in pair]
+        yield from _examine(Draft(draft, leaves), children, settings)
+
+
+def _examine(
+    draft: Draft, branches: Sequence["_Branch"], settings: TreeBoosting
+) -> Generator[tuple[Draft, Search], list[Choice], None]:
+    """Ask for one more pass, and note the best way to split each of the branches."""
+    choices = yield draft, partial(_search, [(b.terms, b.sums) for b in branches], settings)
+    for branch, choice in zip(branches, choices, strict=True):
+        branch.sums, branch.split = choice.sums, choice.split
+        branch.children = [_Branch(sums, branch.depth + 1) for sums in choice.child_sums]
+
+
+def _search(
+    nodes: Sequence[tuple[_Terms, np.ndarray | None]],
+    settings: TreeBoosting,
+    passes: Sequence[np.ndarray],
+) -> list[Choice]:
+    choices = []
+    for terms, known_sums in nodes:
+        histogram = reduce(np.subtract, (passes[number][place] for number, place in terms))
+        sums = histogram[:, 0].sum(axis=1) if known_sums is None else known_sums
+        choices.append(_choose(histogram, sums, settings))
+    return choices
+
+
+def _choose(histogram: np.ndarray, sums: np.ndarray, settings: TreeBoosting) -> Choice:
+    """Try every feature and bin with the nulls on either side, and pick the best that gains."""
+
+    def worth(side: np.ndarray) -> np.ndarray:
+        return side[_G] ** 2 / (side[_H] + settings.penalty)
+
+    below, nulls = histogram[..., :-1].cumsum(axis=2), histogram[..., -1:]
+    left = np.stack([below, below + nulls], axis=1)
+    right = sums[:, None, None, None] - left
+    smaller = np.minimum(left, right)
+    permitted = (smaller[_ROWS] >= settings.min_leaf_rows) & (smaller[_H] > 0)
+    gains = np.zeros(permitted.shape)
+    gains[permitted] = worth(left[:, permitted]) + worth(right[:, permitted]) - worth(sums)
+    best = null_left, feature, last_bin = np.unravel_index(gains.argmax(), gains.shape)
+    if gains[best] <= 0:
+        return Choice(sums)
+    if nulls[_ROWS, feature, 0] == 0:
+        # With no null to learn from, later ones follow the majority.
+        null_left = left[_ROWS, *best] >= right[_ROWS, *best]
+    split = Node(int(feature), int(last_bin), bool(null_left), gain=float(gains[best]))
+    return Choice(sums, split, [side[:, *best] for side in (left, right)])
 
 
 class _Branch:
     """A node's three sums and, once its histogram is examined, the best way to split it."""
 
-    def __init__(self, sums: np.ndarray, depth: int):
+    def __init__(self, sums: np.ndarray | None, depth: int):
         self.sums, self.depth = sums, depth
-        self.histogram: np.ndarray | None = None
+        self.terms: _Terms = []
         self.split: Node | None = None
         self.children: list[_Branch] = []
 
-    def examine(self, histogram: np.ndarray, settings: TreeBoosting) -> None:
-        """Try every feature and bin with the nulls on either side, and note the best that gains."""
-
-        def worth(sums: np.ndarray) -> np.ndarray:
-            return sums[_G] ** 2 / (sums[_H] + settings.penalty)
-
-        self.histogram = histogram
-        below, nulls = histogram[..., :-1].cumsum(axis=2), histogram[..., -1:]
-        left = np.stack([below, below + nulls], axis=1)
-        right = self.sums[:, None, None, None] - left
-        smaller = np.minimum(left, right)
-        permitted = (smaller[_ROWS] >= settings.min_leaf_rows) & (smaller[_H] > 0)
-        gains = np.zeros(permitted.shape)
-        gains[permitted] = worth(left[:, permitted]) + worth(right[:, permitted]) - worth(self.sums)
-        best = null_left, feature, last_bin = np.unravel_index(gains.argmax(), gains.shape)
-        if gains[best] <= 0:
-            return
-        self.children = [_Branch(side[:, *best], self.depth + 1) for side in (left, right)]
-        if nulls[_ROWS, feature, 0] == 0:
-            # With no null to learn from, later ones follow the majority.
-            null_left = left[_ROWS, *best] >= right[_ROWS, *best]
-        self.split = Node(int(feature), int(last_bin), bool(null_left), gain=float(gains[best]))
-
     def has_open_children(self, settings: TreeBoosting) -> bool:
         """Whether a child may be split in turn, but is not examined yet."""
         return self.depth + 1 < settings.max_depth and any(
-            child.histogram is None and child.sums[_ROWS] >= 2 * settings.min_leaf_rows
+            not child.terms and child.sums[_ROWS] >= 2 * settings.min_leaf_rows
             for child in self.children
         )
 

@@ -16,6 +16,7 @@ class Work:
     rows_read: int = 0
     shuffled_rows: int = 0
     shuffled_bytes: int = 0
+    collected_bytes: int = 0
     most_rows_in_a_task: int = 0
 
 
@@ -51,4 +52,5 @@ def measured(spark: SparkSession) -> Iterator[Work]:
         work.rows_read += task["Input Metrics"]["Records Read"]
         work.shuffled_rows += written["Shuffle Records Written"]
         work.shuffled_bytes += written["Shuffle Bytes Written"]
+        work.collected_bytes += task["Result Size"]
         work.most_rows_in_a_task = max(work.most_rows_in_a_task, read["Total Records Read"])
