@@ -44,3 +44,9 @@ def test_histograms_of_many_tasks_are_added_in_stages(rows):
     with patch.object(blocks, "_FAN_IN", 2):
         in_stages = booster.fit(BY_DEPTH).predict(rows).toArrow()["prediction"]
     np.testing.assert_allclose(in_stages, directly)
+
+
+def test_early_stopping_collects_no_histograms(spark, rows):
+    with measured(spark) as work:
+        fit = fit_until_stale(Booster(rows, FEATURES), BY_DEPTH, rows.where("fold = 0"))
+    assert len(fit.errors) == 2 and work.collected_bytes < MAX_COLLECTED_BYTES
