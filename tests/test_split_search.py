@@ -50,3 +50,9 @@ def test_early_stopping_collects_no_histograms(spark, rows):
     with measured(spark) as work:
         fit = fit_until_stale(Booster(rows, FEATURES), BY_DEPTH, rows.where("fold = 0"))
     assert len(fit.errors) == 2 and work.collected_bytes < MAX_COLLECTED_BYTES
+
+
+def test_a_stored_fit_collects_no_histograms(spark, rows, tmp_path):
+    with measured(spark) as work:
+        models = fit_resumably(rows, str(tmp_path), {"deep": BY_DEPTH}, FEATURES)
+    assert len(models["deep"].trees) == 2 and work.collected_bytes < MAX_COLLECTED_BYTES
