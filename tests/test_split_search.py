@@ -56,3 +56,10 @@ def test_a_stored_fit_collects_no_histograms(spark, rows, tmp_path):
     with measured(spark) as work:
         models = fit_resumably(rows, str(tmp_path), {"deep": BY_DEPTH}, FEATURES)
     assert len(models["deep"].trees) == 2 and work.collected_bytes < MAX_COLLECTED_BYTES
+
+
+def test_explaining_best_first_trees_collects_no_histograms(spark, rows):
+    with measured(spark) as work:
+        model = Booster(rows, FEATURES).fit(TreeBoosting(2, 0.1, max_leaves=20))
+        explained = with_shapley_values(model, rows.limit(10)).collect()
+    assert len(explained) == 10 and work.collected_bytes < MAX_COLLECTED_BYTES
