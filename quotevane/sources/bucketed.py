@@ -1,8 +1,9 @@
 """Stored books and trades that are reduced to buckets again and again without a shuffle.
 
-Each stock has a folder, in which its buckets are dealt into *lots* of about one file each, in time
-order. The files are written with ``bucketBy`` on the lot, so Spark knows on reading that all
-ticks of a bucket come in one task. A large stock has many lots, and so spreads over many tasks.
+The stocks are laid end to end and cut into *lots* of whole buckets, all of about the same bounded
+size. Each stock has a folder with a file, in time order, for each lot that it reaches into. The
+files are written with ``bucketBy`` on the lot, so Spark knows on reading that all ticks of a bucket
+come in one task. A task has one lot, so a large stock spreads over many tasks.
 
 Hot buckets would undo that balance. They are found once, on writing, and stored apart in files of
 any cut, from which they are read in slices.
@@ -22,8 +23,9 @@ from pyspark.sql.types import StructType
 
 from quotevane.operators.baselines import bucket_volatilities
 from quotevane.operators.features import link_buckets, summarise_buckets
-from quotevane.operators.groups import Groups, groups_of_sizes, large_groups
+from quotevane.operators.groups import Groups, groups_of_sizes, large_groups, whole_table
 from quotevane.operators.joins import lookup, union_all
+from quotevane.operators.ordered import look_back, total_before
 from quotevane.operators.statistics import quote_stats, trade_stats
 from quotevane.runtime import checkpoint, max_group_rows
 from quotevane.schemas import BOOK_SCHEMA, BUCKET, PERIOD, STOCK, TICK_ORDER, TRADE_SCHEMA
@@ -33,15 +35,17 @@ from quotevane.sources.stored import StoredTable
 
 _LOT = "lot"
 _TIME_ORDER = [*PERIOD, *TICK_ORDER]
+# Among so many numbers per task, every task is all but sure to have one that hashes to it.
+_TRIES_PER_TASK = 32
 
 
 class BucketedTicks:
-    """The ticks of some stocks, copies included, with ``lot_rows`` of them to a file."""
+    """The ticks of some stocks, copies included, with up to about ``lot_rows`` to a task."""
 
     kind: str
     schema: StructType
 
-    def __init__(self, spark: SparkSession, path: str, lot_rows: int = 4_000_000):
+    def __init__(self, spark: SparkSession, path: str, lot_rows: int = 1_000_000):
         self._spark, self._lot_rows = spark, lot_rows
         self._ordinary_path = files.absolute(spark, f"{path}/ordinary")
         # Written last, its commit also names the finished table of the ordinary buckets.
@@ -88,9 +92,15 @@ class BucketedTicks:
             max(math.ceil(n_rows / self._lot_rows), self._spark.sparkContext.defaultParallelism),
             int(self._spark.conf.get("spark.sql.sources.bucketing.maxBuckets")),
         )
-        n_lots = F.ceil(F.col("n_rows") / max(1, n_rows / n_tasks))
-        lot = F.hash(*STOCK, F.pmod(F.xxhash64(*PERIOD), n_lots))
-        in_lots = lookup(ticks, stocks, STOCK).select(*self.schema.names, lot.alias(_LOT))
+        spans = look_back(stocks, whole_table(distinct=True), STOCK, start=total_before("n_rows"))
+        place = F.col("start") + F.pmod(F.xxhash64(*BUCKET), F.col("n_rows"))
+        task = F.floor(place / max(1, math.ceil(n_rows / n_tasks)))
+        in_lots = (
+            lookup(ticks, spans, STOCK)
+            .withColumn("task", task)
+            .join(F.broadcast(self._lot_of_each_task(n_tasks)), "task", "left")
+            .select(*self.schema.names, F.zeroifnull(_LOT).alias(_LOT))
+        )
         # This is the bucketing's own hash, so no two tasks write files for the same lot.
         writer = in_lots.repartition(n_tasks, _LOT).write.partitionBy(*STOCK)
         writer.bucketBy(n_tasks, _LOT).sortBy(*_TIME_ORDER).saveAsTable(
@@ -98,6 +108,12 @@ class BucketedTicks:
         )
         return n_tasks
 
+    def _lot_of_each_task(self, n_tasks: int) -> DataFrame:
+        """A number that the bucketing hashes to each ``task``. Consecutive ones would collide."""
+        numbers = self._spark.range(_TRIES_PER_TASK * n_tasks).select(F.col("id").cast("int"))
+        task = F.pmod(F.hash("id"), n_tasks).alias("task")
+        return numbers.groupBy(task).agg(F.min("id").alias(_LOT))
+
     def _declared(self, table: str, n_tasks: int) -> DataFrame:
         if not self._spark.catalog.tableExists(table):
             self._spark.sql(
