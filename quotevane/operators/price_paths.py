@@ -12,12 +12,15 @@ from quotevane.functions import quotes
 from quotevane.functions.ticks import within_period
 from quotevane.operators.bucket_functions import expand_buckets
 from quotevane.operators.groups import Groups, find_groups
+from quotevane.runtime import max_group_rows
 from quotevane.schemas import BUCKET, PERIOD_SECONDS, TICK
 
 _MARK_COLUMNS = (
     "seq long, seconds_in_bucket int, wap double, mark_no long, log_move double, "
     "seconds_waited long"
 )
+# A task holds every observed second of its buckets, so it gets the rows of only a few full groups.
+_GROUPS_PER_TASK = 5
 
 
 class Mark(NamedTuple):
@@ -48,10 +51,13 @@ def second_grid(book: DataFrame) -> DataFrame:
     A second has the price of its last snapshot, or else that of the second before; those ahead of
     the ``first_second`` take its price. ``n_observed`` seconds have a price of their own.
     """
+    spark = book.sparkSession
+    task_rows = _GROUPS_PER_TASK * max_group_rows(spark)
+    n_tasks = max(math.ceil(book.count() / task_rows), spark.sparkContext.defaultParallelism)
 
     def last_of_each_second(part: DataFrame, buckets: Groups) -> DataFrame:
         # Both aggregates share one shuffle, except that a hot bucket is first thinned in place.
-        part = part if buckets.all_hot else part.repartition(*BUCKET)
+        part = part if buckets.all_hot else part.repartition(n_tasks, *BUCKET)
         second = F.col("seconds_in_bucket").alias("second")
         closes = part.groupBy(*BUCKET, second).agg(F.max_by("wap", "seq").alias("wap"))
         observed = F.sort_array(F.collect_list(F.struct("second", "wap")))

@@ -13,6 +13,7 @@ from quotevane.operators.bucket_functions import (
 from quotevane.operators.price_paths import price_marks, second_grid
 from quotevane.runtime import MAX_GROUP_ROWS
 from tests.made_up import book, table
+from tests.measures import measured
 from tests.settings import settings
 
 SMALL_PIECES = {MAX_GROUP_ROWS: 40, "spark.sql.execution.arrow.maxRecordsPerBatch": 7}
@@ -93,3 +94,12 @@ def test_the_grid_carries_prices_forward_and_the_first_one_back(spark):
     ticks = [(1, 0, 0, 2, 9.0), (2, 0, 0, 2, 2.0), (3, 0, 0, 5, None), (4, 0, 0, 598, 3.0)]
     (grid,) = second_grid(book(spark, *ticks, (5, 0, 0, 600, 7.0), (6, 0, 1, -1, 7.0))).collect()
     assert grid[:4] == (0, 0, 2, 2) and grid.waps == pytest.approx([2.0] * 598 + [3.0] * 2)
+
+
+def test_a_larger_book_gets_more_tasks_for_its_grid_not_larger_ones(spark):
+    rows = book(spark, *((n, 0, n // 4, n % 4, 1.0) for n in range(20_000)))
+    with settings(spark, {MAX_GROUP_ROWS: 200}):
+        grid = second_grid(rows)
+        with measured(spark) as work:
+            observed = grid.select("n_observed").collect()
+    assert observed == [(4,)] * 5_000 and work.most_rows_in_a_task < 1_500
