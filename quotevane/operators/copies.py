@@ -1,5 +1,7 @@
 """Folding identical rows into one, and unfolding them again."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,11 @@ from quotevane.runtime import max_group_rows
 _FEW_COPIES = 16
 
 
+def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that several rows have. No other column is read or shuffled."""
+    return fold_copies(rows.select(*keys)).where(F.col("copies") > 1).drop("copies")
+
+
 def fold_copies(rows: DataFrame) -> DataFrame:
     """Each distinct row once, with its number of ``copies``, which are counted map-side first."""
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))

@@ -78,12 +78,28 @@ def may_be_listed(rows: DataFrame, listing: DataFrame, keys: Sequence[str]) -> D
     The listed keys go into a Bloom filter of a fixed size, whose 64-bit words are broadcast.
     Being hashed, the keys must have the same types in both tables.
     """
-    n_words, key = _BLOOM_WORDS_PER_ROW * max_broadcast_rows(rows.sparkSession), ", ".join(keys)
+    word, words, has_bits = _bloom_filter(listing, keys)
+    looked_up = rows.select("*", word).join(F.broadcast(words), "_word")
+    return looked_up.where(has_bits).select(*map(named, rows.columns))
+
+
+def split_by_listing(
+    rows: DataFrame, listing: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that ``may_be_listed``, and all others. Each is a scan of ``rows``, no shuffle."""
+    word, words, has_bits = _bloom_filter(listing, keys)
+    looked_up = rows.select("*", word).join(F.broadcast(checkpoint(words)), "_word", "left")
+    is_match, columns = F.coalesce(has_bits, F.lit(False)), list(map(named, rows.columns))
+    return looked_up.where(is_match).select(columns), looked_up.where(~is_match).select(columns)
+
+
+def _bloom_filter(listing: DataFrame, keys: Sequence[str]) -> tuple[Column, DataFrame, Column]:
+    """A key's ``_word``, the words of the listed keys, and whether a word has a key's bits set."""
+    n_words, key = _BLOOM_WORDS_PER_ROW * max_broadcast_rows(listing.sparkSession), ", ".join(keys)
     word = F.pmod(F.xxhash64(*keys), n_words).alias("_word")
     bits = " | ".join(f"shiftleft(1L, hash({key}, {n}) & 63)" for n in range(_BLOOM_BITS_PER_KEY))
     words = listing.groupBy(word).agg(F.bit_or(F.expr(bits)).alias("_is_set"))
-    looked_up = rows.select("*", word).join(F.broadcast(words), "_word")
-    return looked_up.where(f"({bits}) & ~_is_set = 0").select(*map(named, rows.columns))
+    return word, words, F.expr(f"({bits}) & ~_is_set = 0")
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

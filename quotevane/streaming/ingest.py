@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quotevane.functions import quotes
+from quotevane.operators.copies import repeated_keys
+from quotevane.operators.joins import split_by_listing
+from quotevane.runtime import checkpoint
 from quotevane.schemas import BOOK_SCHEMA, PERIOD, STOCK
 from quotevane.sources.folders import arrange_by_stock
 from quotevane.sources.required import require_seq
@@ -30,13 +33,20 @@ class BookIngest(StreamJob):
 
     def process(self, batch: DataFrame, label: str) -> None:
         if not self._book.just_wrote(label):
-            unseen = require_seq(batch).dropDuplicates(["seq"])
-            if self._seen.exists():
-                resent = self._seen.rows_of(batch.select(*_IDENTITY))
-                unseen = unseen.join(resent, "seq", "left_anti")
+            unseen = self._unseen(require_seq(batch))
             prices = {"wap": quotes.pooled_wap(), "bas": quotes.bid_ask_spread()}
-            self._book.append(arrange_by_stock(unseen.withColumns(prices)), label)
+            # Added last, the prices are neither shuffled nor sorted.
+            self._book.append(arrange_by_stock(unseen).withColumns(prices), label)
         self._seen.add(self._book.read([self._book.latest()]).select(*_IDENTITY), label)
 
     def read(self) -> DataFrame:
         return self._book.read()
+
+    def _unseen(self, batch: DataFrame) -> DataFrame:
+        """Each new snapshot once. Only those that may be copies are shuffled to find out."""
+        resent = batch.select("seq").limit(0)
+        if self._seen.exists():
+            resent = checkpoint(self._seen.rows_of(batch.select(*_IDENTITY)).select("seq"))
+        copied = repeated_keys(batch, ["seq"]).unionByName(resent)
+        doubtful, new = split_by_listing(batch, copied, ["seq"])
+        return new.unionByName(doubtful.dropDuplicates(["seq"]).join(resent, "seq", "left_anti"))

@@ -201,6 +201,21 @@ def test_a_resend_is_found_without_reading_the_book(spark, tmp_path):
     assert work.rows_read < 11 * 3 * PAGE_ROWS
 
 
+def test_ingested_snapshots_are_shuffled_once_and_stored_in_time_order(spark, tmp_path):
+    chance, job = random.Random(5), BookIngest(spark, str(tmp_path))
+    ticks = [(n, n % 2, n % 7, chance.randrange(600), 1 + chance.random()) for n in range(20_000)]
+    batch = book(spark, *ticks, *ticks[::200])
+    with measured(spark) as once:
+        batch.repartition("stock_id").toArrow()
+    with measured(spark) as work:
+        job.process(batch, "first")
+    assert job.read().count() == 20_000 and work.shuffled_bytes < 1.6 * once.shuffled_bytes
+
+    stored = [ds.dataset(path).to_table() for path in tmp_path.glob("book/**/*.parquet")]
+    in_time = [(name, "ascending") for name in ("time_id", "seconds_in_bucket", "seq")]
+    assert stored and all(rows.equals(rows.sort_by(in_time)) for rows in stored)
+
+
 def test_snapshots_without_seq_are_refused_rather_than_dropped(spark, tmp_path):
     rows = [snapshot(None, 0, 0, second, 1.0)[1:] for second in range(3)]
     write_file(tmp_path / "feed" / "a.parquet", StructType(BOOK_SCHEMA.fields[1:]), rows)
