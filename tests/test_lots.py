@@ -3,7 +3,9 @@
 import pyarrow.parquet as pq
 import pytest
 
+from quotevane.jobs.feature_store import FeatureStore
 from quotevane.sources import bucketed
+from quotevane.sources.folders import write_stock_folders
 from tests.made_up import book
 
 N_ROWS = 24_000
@@ -24,6 +26,12 @@ def assert_even_tasks(folder, n_tasks):
     assert sum(sizes) == N_ROWS and max(sizes) < 1.25 * N_ROWS / n_tasks
 
 
+def test_a_sync_stores_its_book_in_even_tasks(spark, ticks, tmp_path):
+    write_stock_folders(ticks, str(tmp_path / "delivery"))
+    FeatureStore(spark, str(tmp_path / "store")).sync(str(tmp_path / "delivery"))
+    assert_even_tasks(tmp_path, spark.sparkContext.defaultParallelism)
+
+
 def test_no_task_gets_more_than_one_lot_of_snapshots(spark, ticks, tmp_path):
     bucketed.BucketedBook(spark, str(tmp_path), lot_rows=1_000).replace(ticks)
     assert_even_tasks(tmp_path, max(24, spark.sparkContext.defaultParallelism))
