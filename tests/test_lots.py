@@ -35,3 +35,9 @@ def test_a_sync_stores_its_book_in_even_tasks(spark, ticks, tmp_path):
 def test_no_task_gets_more_than_one_lot_of_snapshots(spark, ticks, tmp_path):
     bucketed.BucketedBook(spark, str(tmp_path), lot_rows=1_000).replace(ticks)
     assert_even_tasks(tmp_path, max(24, spark.sparkContext.defaultParallelism))
+
+
+def test_no_task_gets_more_than_one_lot_of_trades(spark, ticks, tmp_path):
+    trades = ticks.selectExpr("*", "bid_price1 AS price", "bid_size1 AS size", "1L AS order_count")
+    bucketed.BucketedTrades(spark, str(tmp_path), lot_rows=1_000).replace(trades)
+    assert_even_tasks(tmp_path, max(24, spark.sparkContext.defaultParallelism))
