@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from quotevane.jobs.feature_store import FeatureStore
+from quotevane.jobs.layered_book import LayeredBook
 from quotevane.sources import bucketed
 from quotevane.sources.folders import write_stock_folders
 from tests.made_up import book
@@ -41,3 +42,8 @@ def test_no_task_gets_more_than_one_lot_of_trades(spark, ticks, tmp_path):
     trades = ticks.selectExpr("*", "bid_price1 AS price", "bid_size1 AS size", "1L AS order_count")
     bucketed.BucketedTrades(spark, str(tmp_path), lot_rows=1_000).replace(trades)
     assert_even_tasks(tmp_path, max(24, spark.sparkContext.defaultParallelism))
+
+
+def test_a_layer_is_stored_in_even_tasks(spark, ticks, tmp_path):
+    LayeredBook(spark, str(tmp_path)).load(ticks)
+    assert_even_tasks(tmp_path, spark.sparkContext.defaultParallelism)
