@@ -123,9 +123,10 @@ def retrain(tables: Tables, folder: str, settings: Boosting = LIGHT) -> DataFram
         holdout = hold_out(training_rows(tables.targets(), tables.book()))
         return fit_boosting(holdout.fitting, settings)
 
-    registry.start_with(fit_first)
-    delivery = f"snapshots {stamp_of(tables.late_book())}, labels {stamp_of(tables.label_lines())}"
     stored = _TrainingData(spark, folder)
+    # A fit is hundreds of short jobs, which leave cores free for storing the first tables.
+    run_concurrently(spark, lambda: registry.start_with(fit_first), lambda: stored.load(tables))
+    delivery = f"snapshots {stamp_of(tables.late_book())}, labels {stamp_of(tables.label_lines())}"
     if registry.decision_on(delivery) is None:
         stored.apply_delivery(tables)
     updated = _split_as_before(stored.labelled_features(), tables.targets())
@@ -145,17 +146,23 @@ class _TrainingData:
         self._features = LiveFeatures(spark, f"{folder}/features", count_copies=False)
         self._labels = StoredLabels(spark, folder)
 
+    def load(self, tables: Tables) -> None:
+        """Store the first book, its features and the first labels, unless they are stored."""
+        run_concurrently(
+            tables.spark,
+            lambda: self._book.load(tables.book()),
+            lambda: self._features.load(tables.book()),
+            lambda: self._labels.load(tables.targets()),
+        )
+
     def apply_delivery(self, tables: Tables) -> None:
-        """Take in the late snapshots and label lines, after the first tables if none are stored."""
+        """Take in the late snapshots and label lines."""
 
         def update_book() -> None:
-            self._book.load(tables.book())
-            self._features.load(tables.book())
             self._features.apply_delivery(self._book.read(), tables.late_book())
             self._book.upsert(tables.late_book())
 
         def update_labels() -> None:
-            self._labels.load(tables.targets())
             self._labels.apply_delivery(tables.label_lines())
 
         run_concurrently(tables.spark, update_book, update_labels)

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotevane.operators.joins import union_all
+from quotevane.operators.copies import repeated_keys
+from quotevane.operators.joins import split_by_listing, union_all
 from quotevane.runtime import checkpoint
 from quotevane.schemas import STOCK
 from quotevane.sources.folders import arrange_by_stock
@@ -26,8 +27,10 @@ class StoredBook:
     def load(self, book: DataFrame) -> None:
         """Store the distinct snapshots of ``book``, unless a first load has already finished."""
         if not self._table.exists():
-            kept = require_seq(book).distinct().withColumn("origin", F.lit("kept"))
-            self._table.append(arrange_by_stock(kept), "first load")
+            repeated = repeated_keys(require_seq(book), ["seq"])
+            doubtful, single = split_by_listing(book, repeated, ["seq"])
+            kept = arrange_by_stock(single.unionByName(doubtful.distinct()))
+            self._table.append(kept.withColumn("origin", F.lit("kept")), "first load")
 
     def read(self) -> DataFrame:
         """The book, with each stock taken from the last write that covered it."""

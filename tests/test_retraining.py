@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from quotevane.jobs.live_features import LiveFeatures
 from quotevane.jobs.retraining import ModelRegistry, retrain
+from quotevane.jobs.stored_book import StoredBook
 from quotevane.models.learners import Boosting, fit_boosting, predict
 from quotevane.operators.features import scoring_rows
 from quotevane.plans.features_sql import ORDERED_SPLIT
@@ -14,7 +15,8 @@ from quotevane.schemas import FEATURES, SUBMISSION_SCHEMA
 from quotevane.sources.csv_files import read_csv
 from quotevane.sources.tables import Tables
 from tests.compare import assert_same_rows, run_sql
-from tests.made_up import label_lines, odd_tables, snapshot, write_tables
+from tests.made_up import book, label_lines, odd_tables, snapshot, write_tables
+from tests.measures import measured
 from tests.stops import stopped_at_write
 
 TINY = Boosting(trees=2, depth=2, learning_rate=0.3, min_leaf_rows=1)
@@ -92,3 +94,13 @@ def test_each_delivery_builds_on_the_last_and_is_decided_once(spark, odd_dir, tm
     before = set(work.rglob("*"))
     assert mean_prediction(odd_dir) < 0.05
     assert set(work.rglob("*")) == before
+
+
+def test_the_first_book_is_shuffled_once_on_its_way_into_the_store(spark, tmp_path):
+    ticks = [(n, n % 2, n % 7, n % 600, 2 + math.sin(n)) for n in range(20_000)]
+    rows, stored = book(spark, *ticks, *ticks[::200]), StoredBook(spark, str(tmp_path))
+    with measured(spark) as once:
+        rows.repartition("stock_id").toArrow()
+    with measured(spark) as work:
+        stored.load(rows)
+    assert stored.read().count() == 20_000 and work.shuffled_bytes < 1.5 * once.shuffled_bytes
