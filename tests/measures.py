@@ -11,13 +11,14 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Work:
-    """The totals of some tasks, and the most shuffled rows that one of them was given."""
+    """The totals of some tasks, and the most shuffled rows and bytes that one of them was given."""
 
     rows_read: int = 0
     shuffled_rows: int = 0
     shuffled_bytes: int = 0
     collected_bytes: int = 0
     most_rows_in_a_task: int = 0
+    most_bytes_in_a_task: int = 0
 
 
 def event_log_settings(folder: Path) -> dict[str, object]:
@@ -54,3 +55,5 @@ def measured(spark: SparkSession) -> Iterator[Work]:
         work.shuffled_bytes += written["Shuffle Bytes Written"]
         work.collected_bytes += task["Result Size"]
         work.most_rows_in_a_task = max(work.most_rows_in_a_task, read["Total Records Read"])
+        n_bytes = read["Local Bytes Read"] + read["Remote Bytes Read"]
+        work.most_bytes_in_a_task = max(work.most_bytes_in_a_task, n_bytes)
