@@ -29,7 +29,7 @@ class StoredBook:
         if not self._table.exists():
             repeated = repeated_keys(require_seq(book), ["seq"])
             doubtful, single = split_by_listing(book, repeated, ["seq"])
-            kept = arrange_by_stock(single.unionByName(doubtful.distinct()))
+            kept = arrange_by_stock(single.unionByName(doubtful.distinct()), sized_like=book)
             self._table.append(kept.withColumn("origin", F.lit("kept")), "first load")
 
     def read(self) -> DataFrame:
@@ -46,5 +46,7 @@ class StoredBook:
 
         origin = F.when(F.col("origin") != "inserted", "replaced").otherwise("inserted")
         incoming = late.join(outdated.drop(*STOCK), "seq", "left").withColumn("origin", origin)
-        surviving = self._table.read_for(stocks).join(outdated, "seq", "left_anti")
-        self._table.replace_keys(stocks, arrange_by_stock(surviving.unionByName(incoming)))
+        stored = self._table.read_for(stocks)
+        merged = stored.join(outdated, "seq", "left_anti").unionByName(incoming)
+        arranged = arrange_by_stock(merged, sized_like=union_all([stored, late]))
+        self._table.replace_keys(stocks, arranged)

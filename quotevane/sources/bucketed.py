@@ -12,7 +12,6 @@ Spark keeps a bucketing only in its catalog. The files are therefore an external
 a later session declares again by itself.
 """
 
-import math
 import uuid
 from collections.abc import Callable
 from functools import partial
@@ -23,20 +22,18 @@ from pyspark.sql.types import StructType
 
 from quotevane.operators.baselines import bucket_volatilities
 from quotevane.operators.features import link_buckets, summarise_buckets
-from quotevane.operators.groups import Groups, groups_of_sizes, large_groups, whole_table
-from quotevane.operators.joins import lookup, union_all
-from quotevane.operators.ordered import look_back, total_before
+from quotevane.operators.groups import Groups, groups_of_sizes, large_groups
+from quotevane.operators.joins import union_all
 from quotevane.operators.statistics import quote_stats, trade_stats
 from quotevane.runtime import checkpoint, max_group_rows
 from quotevane.schemas import BOOK_SCHEMA, BUCKET, PERIOD, STOCK, TICK_ORDER, TRADE_SCHEMA
 from quotevane.sources import files
 from quotevane.sources.folders import arrange_by_stock
+from quotevane.sources.lots import LOT_ROWS, cut_into_lots
 from quotevane.sources.stored import StoredTable
 
 _LOT = "lot"
 _TIME_ORDER = [*PERIOD, *TICK_ORDER]
-# Among so many numbers per task, every task is all but sure to have one that hashes to it.
-_TRIES_PER_TASK = 32
 
 
 class BucketedTicks:
@@ -45,7 +42,7 @@ class BucketedTicks:
     kind: str
     schema: StructType
 
-    def __init__(self, spark: SparkSession, path: str, lot_rows: int = 1_000_000):
+    def __init__(self, spark: SparkSession, path: str, lot_rows: int = LOT_ROWS):
         self._spark, self._lot_rows = spark, lot_rows
         self._ordinary_path = files.absolute(spark, f"{path}/ordinary")
         # Written last, its commit also names the finished table of the ordinary buckets.
@@ -86,21 +83,7 @@ class BucketedTicks:
 
     def _write_in_lots(self, ticks: DataFrame, sizes: DataFrame, table: str) -> int:
         """Write the ordinary ticks, and return the number of tasks that will read them."""
-        stocks = checkpoint(sizes.groupBy(*STOCK).agg(F.sum("count").alias("n_rows")))
-        n_rows = stocks.agg(F.zeroifnull(F.sum("n_rows"))).first()[0]
-        n_tasks = min(
-            max(math.ceil(n_rows / self._lot_rows), self._spark.sparkContext.defaultParallelism),
-            int(self._spark.conf.get("spark.sql.sources.bucketing.maxBuckets")),
-        )
-        spans = look_back(stocks, whole_table(distinct=True), STOCK, start=total_before("n_rows"))
-        place = F.col("start") + F.pmod(F.xxhash64(*BUCKET), F.col("n_rows"))
-        task = F.floor(place / max(1, math.ceil(n_rows / n_tasks)))
-        in_lots = (
-            lookup(ticks, spans, STOCK)
-            .withColumn("task", task)
-            .join(F.broadcast(self._lot_of_each_task(n_tasks)), "task", "left")
-            .select(*self.schema.names, F.zeroifnull(_LOT).alias(_LOT))
-        )
+        in_lots, n_tasks = cut_into_lots(ticks, sizes, self._lot_rows, _LOT)
         # This is the bucketing's own hash, so no two tasks write files for the same lot.
         writer = in_lots.repartition(n_tasks, _LOT).write.partitionBy(*STOCK)
         writer.bucketBy(n_tasks, _LOT).sortBy(*_TIME_ORDER).saveAsTable(
@@ -108,12 +91,6 @@ class BucketedTicks:
         )
         return n_tasks
 
-    def _lot_of_each_task(self, n_tasks: int) -> DataFrame:
-        """A number that the bucketing hashes to each ``task``. Consecutive ones would collide."""
-        numbers = self._spark.range(_TRIES_PER_TASK * n_tasks).select(F.col("id").cast("int"))
-        task = F.pmod(F.hash("id"), n_tasks).alias("task")
-        return numbers.groupBy(task).agg(F.min("id").alias(_LOT))
-
     def _declared(self, table: str, n_tasks: int) -> DataFrame:
         if not self._spark.catalog.tableExists(table):
             self._spark.sql(

@@ -14,18 +14,29 @@ from quotevane.operators.missing import null_non_finite
 from quotevane.runtime import small_table
 from quotevane.schemas import BUCKET, STOCK, TICK_ORDER
 from quotevane.sources import files
+from quotevane.sources.lots import LOT_ROWS, cut_into_lots
 from quotevane.sources.required import read_parquet
 
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 
-def arrange_by_stock(ticks: DataFrame) -> DataFrame:
+def arrange_by_stock(ticks: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     """Bring each stock's ticks together, in time order, ready to be written to its folder.
 
-    Adaptive execution splits a large stock over several files. The time order lets readers skip
-    row groups by period.
+    Ticks that fill more than one lot are cut into even ones, so a large stock gets several files.
+    Adaptive execution splits a lot that a hot bucket overfills. Alone it would not do, as it never
+    splits what one input task has sent. The time order lets readers skip row groups by period.
+
+    This runs jobs to count the stocks. If ``ticks`` are costly to compute, pass a table that is
+    cheap to read and has about as many rows of each stock as ``sized_like``.
     """
-    return ticks.hint("rebalance", "stock_id").sortWithinPartitions(*BUCKET, *TICK_ORDER)
+    counted = ticks if sized_like is None else sized_like
+    if counted.count() <= LOT_ROWS:
+        dealt = ticks.hint("rebalance", *STOCK)
+    else:
+        in_lots, n_tasks = cut_into_lots(ticks, counted.groupBy(*STOCK).count(), LOT_ROWS, "_lot")
+        dealt = in_lots.hint("rebalance", n_tasks, "_lot").drop("_lot")
+    return dealt.sortWithinPartitions(*BUCKET, *TICK_ORDER)
 
 
 def arrange_by_period(rows: DataFrame, then: str = "stock_id") -> DataFrame:

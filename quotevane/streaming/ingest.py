@@ -33,10 +33,10 @@ class BookIngest(StreamJob):
 
     def process(self, batch: DataFrame, label: str) -> None:
         if not self._book.just_wrote(label):
-            unseen = self._unseen(require_seq(batch))
+            unseen = arrange_by_stock(self._unseen(require_seq(batch)), sized_like=batch)
             prices = {"wap": quotes.pooled_wap(), "bas": quotes.bid_ask_spread()}
             # Added last, the prices are neither shuffled nor sorted.
-            self._book.append(arrange_by_stock(unseen).withColumns(prices), label)
+            self._book.append(unseen.withColumns(prices), label)
         self._seen.add(self._book.read([self._book.latest()]).select(*_IDENTITY), label)
 
     def read(self) -> DataFrame:

@@ -1,4 +1,6 @@
-"""Bucketed ticks are dealt evenly to their tasks, whatever the sizes of the stocks."""
+"""Stored ticks are dealt evenly to their tasks, whatever the sizes of the stocks."""
+
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -6,8 +8,11 @@ import pytest
 from quotevane.jobs.feature_store import FeatureStore
 from quotevane.jobs.layered_book import LayeredBook
 from quotevane.sources import bucketed
-from quotevane.sources.folders import write_stock_folders
+from quotevane.sources.folders import arrange_by_stock, write_stock_folders
+from tests.compare import assert_same_rows
 from tests.made_up import book
+from tests.measures import measured
+from tests.settings import settings
 
 N_ROWS = 24_000
 
@@ -47,3 +52,51 @@ def test_no_task_gets_more_than_one_lot_of_trades(spark, ticks, tmp_path):
 def test_a_layer_is_stored_in_even_tasks(spark, ticks, tmp_path):
     LayeredBook(spark, str(tmp_path)).load(ticks)
     assert_even_tasks(tmp_path, spark.sparkContext.defaultParallelism)
+
+
+def test_a_large_stock_from_one_input_task_is_written_by_several(spark, tmp_path):
+    ticks = spark.range(2_400_000, numPartitions=1).selectExpr(
+        "id AS seq",
+        "greatest(0, id % 24 - 20) AS stock_id",
+        "id % 5003 AS time_id",
+        "0 AS seconds_in_bucket",
+    )
+    with measured(spark) as work:
+        write_stock_folders(ticks, str(tmp_path / "book"))
+    assert work.most_rows_in_a_task < 1_000_000
+
+    paths = list(tmp_path.glob("book/*/*.parquet"))
+    periods = [pq.ParquetFile(path).read(["time_id"])["time_id"].to_pandas() for path in paths]
+    assert sum(map(len, periods)) == 2_400_000
+    assert all(in_file.is_monotonic_increasing for in_file in periods)
+    assert sum(in_file.nunique() for in_file in periods) == 4 * 5003
+    assert len(paths) < 4 + max(3, spark.sparkContext.defaultParallelism)
+
+
+def test_a_hot_bucket_is_split_although_it_lies_in_one_lot(spark, tmp_path):
+    ticks = spark.range(N_ROWS, numPartitions=8).selectExpr(
+        "xxhash64(id) AS seq", "0 AS stock_id", "0 AS time_id", "0 AS seconds_in_bucket"
+    )
+    with (
+        patch("quotevane.sources.folders.LOT_ROWS", N_ROWS // 8),
+        settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"}),
+        measured(spark) as work,
+    ):
+        write_stock_folders(ticks, str(tmp_path / "book"))
+    assert work.most_rows_in_a_task == N_ROWS // 8
+
+
+@pytest.mark.usefixtures("both_paths")
+def test_lots_keep_copies_null_keys_and_stocks_that_were_not_counted(spark):
+    once = spark.range(300).selectExpr(
+        "id AS seq",
+        "nullif(id % 13, 0) AS stock_id",
+        "nullif(id % 7, 0) AS time_id",
+        "0 AS seconds_in_bucket",
+        "-id AS lot",
+    )
+    ticks = once.union(once)
+    with patch("quotevane.sources.folders.LOT_ROWS", 50):
+        arranged = arrange_by_stock(ticks, sized_like=ticks.where("NOT stock_id <=> 5"))
+    assert arranged.dtypes == ticks.dtypes
+    assert_same_rows(arranged, ticks)
